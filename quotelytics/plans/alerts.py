@@ -1,0 +1,93 @@
+"""Queries that run the fast-change, trend and turnover analyses over the whole quote history."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quotelytics.operators import digest, estimates, fast_change, trend, turnover
+from quotelytics.sources.datasets import read_quotes, read_table
+
+
+def fast_change_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 30-second window in which a stock moved by more than 0.25%."""
+    return fast_change.fast_changes(read_quotes(spark, data_dir))
+
+
+def fast_change_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overlapping alerts of each fast move, merged into one episode."""
+    return fast_change.episodes(fast_change.fast_changes(read_quotes(spark, data_dir)))
+
+
+def fast_change_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the price went on 30, 60 and 300 seconds after each fast-change alert."""
+    return fast_change.forward_returns(read_quotes(spark, data_dir))
+
+
+def fast_change_with_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fast-change alert with the volume traded during and before its window."""
+    return fast_change.with_turnover(read_quotes(spark, data_dir))
+
+
+def approx_window_range_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated percentiles of the 30-second price range in each market."""
+    return estimates.window_range_percentiles(read_quotes(spark, data_dir))
+
+
+def mid_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The midpoint between each quote's price and its stock's previous price."""
+    return trend.mid_prices(read_quotes(spark, data_dir))
+
+
+def price_change_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A running count of each stock's price changes."""
+    return trend.change_counts(read_quotes(spark, data_dir))
+
+
+def price_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The direction, length and price path of its stock's streak after each quote."""
+    return trend.streaks(read_quotes(spark, data_dir)).select(
+        "seq", "name", "price", "streak_no", "direction", "move_count", "prices"
+    )
+
+
+def trend_alerts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote at which a stock had moved one way more than four times and 0.3%."""
+    return trend.trend_alerts(read_quotes(spark, data_dir)).select(
+        "seq", "name", "code", "epoch_s", "price", "direction", "move_count", "prices", "rate"
+    )
+
+
+def trend_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sustained trend once, with its start, first alert and end."""
+    return trend.trend_episodes(read_quotes(spark, data_dir))
+
+
+def trend_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of 25 pairs of trend thresholds would have raised."""
+    return trend.threshold_sweep(read_quotes(spark, data_dir))
+
+
+def share_count_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's first and last estimate of its tradable shares per day."""
+    return turnover.share_counts(read_quotes(spark, data_dir))
+
+
+def turnover_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each stock changed hands between one quote and the next."""
+    return turnover.increments(read_quotes(spark, data_dir)).select(
+        "seq", "trade_date", "name", "code", "price", "volume_delta", "shares", "rate"
+    )
+
+
+def turnover_leaderboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of the board of the five largest turnover increments."""
+    return turnover.leaderboard_history(read_quotes(spark, data_dir))
+
+
+def turnover_daily_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's five stocks with the largest turnover increment per day."""
+    return turnover.daily_leaders(read_quotes(spark, data_dir))
+
+
+def watchlist_daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per followed stock and day, with its return and its alerts."""
+    watchlist = read_table(spark, data_dir, "watchlist")
+    return digest.watchlist_digest(read_quotes(spark, data_dir), watchlist)

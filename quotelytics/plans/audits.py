@@ -1,0 +1,47 @@
+"""Queries that check the quality of the feed, the archive and the history."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quotelytics.operators import audits, envelopes, estimates, lateness
+from quotelytics.sources.datasets import read_quotes, read_table
+
+
+def quote_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's messages that never reach the analyses, each with its reason."""
+    return envelopes.message_rejects(read_table(spark, data_dir, "quote_messages"))
+
+
+def relay_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of raw-topic offsets that the relay never delivered."""
+    return audits.offset_gaps(read_table(spark, data_dir, "quote_messages"))
+
+
+def approx_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated percentiles, per hour, of the time that quotes take to reach the topic."""
+    return estimates.feed_latency(read_table(spark, data_dir, "quote_messages"))
+
+
+def archive_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the archive and the raw topic received the same lines, per stock and day."""
+    lines = read_table(spark, data_dir, "snapshot_lines")
+    return audits.reconcile(lines, read_table(spark, data_dir, "raw_messages"))
+
+
+def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each snapshot's stocks, compared with the day's and with the previous snapshot's."""
+    return audits.snapshot_coverage(read_table(spark, data_dir, "snapshot_lines"))
+
+
+def late_quote_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes that arrived too late for some or all of their alert windows."""
+    return lateness.late_quotes(read_quotes(spark, data_dir))
+
+
+def quote_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which missing fields keep quotes, and whole stocks, away from the alert analyses."""
+    return audits.completeness_profile(read_quotes(spark, data_dir))
+
+
+def volume_rollback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes whose cumulative volume fell below a level already reported that day."""
+    return audits.volume_rollbacks(read_quotes(spark, data_dir))

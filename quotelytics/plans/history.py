@@ -1,0 +1,86 @@
+"""Queries that select from, reorder, merge and summarize the quote history."""
+
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quotelytics.jobs import upkeep
+from quotelytics.operators import envelopes, estimates, history, selection
+from quotelytics.operators.lines import accepted, parse_lines
+from quotelytics.operators.snapshots import snapshot_quotes
+from quotelytics.session import new_work_folder
+from quotelytics.sources.datasets import read_quotes, read_table
+
+_SUMMARY_LOADS = 3
+
+
+def watchlist_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes of the stocks that a user follows by name."""
+    watchlist = read_table(spark, data_dir, "watchlist")
+    return selection.followed(read_quotes(spark, data_dir), watchlist)
+
+
+def trading_session_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes taken during collection hours, labelled by session."""
+    return selection.in_trading_session(read_quotes(spark, data_dir)).select(
+        "seq", "code", "price", "trade_date", "local_time", "session_name"
+    )
+
+
+def export_quotes_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the whole history in one time order, and read it back."""
+    export_dir = new_work_folder(spark, "export")
+    return upkeep.export_by_time(read_quotes(spark, data_dir), export_dir).read(spark)
+
+
+def compact_unchanged_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history with each run of unchanged quotes folded into one row."""
+    table = upkeep.compact_history(read_quotes(spark, data_dir), new_work_folder(spark, "compacted"))
+    return table.read(spark).select(
+        "seq", "trade_date", "code", "price", "volume", "epoch_s", "last_epoch_s", "quote_count"
+    )
+
+
+def daily_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the per-stock daily summary by merging in the history as three successive loads."""
+    quotes = read_quotes(spark, data_dir)
+    table_dir = new_work_folder(spark, "daily-summary")
+    first, last = quotes.agg(F.min("seq"), F.max("seq")).fillna(0).first()
+    cuts = [first + (last + 1 - first) * n // _SUMMARY_LOADS for n in range(_SUMMARY_LOADS + 1)]
+    for start, end in pairwise(cuts):
+        upkeep.merge_into_summary(quotes.where(F.col("seq").between(start, end - 1)), table_dir)
+    return upkeep.read_summary(spark, table_dir)
+
+
+def merge_quote_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the history, the archive and both topics into one quote per stock and second."""
+    raw_lines = envelopes.raw_lines(read_table(spark, data_dir, "raw_messages"))
+    wrapped_lines = envelopes.unwrap(read_table(spark, data_dir, "quote_messages"))
+    sources = {
+        "history": read_quotes(spark, data_dir),
+        "archive": snapshot_quotes(read_table(spark, data_dir, "snapshot_lines")),
+        "raw_topic": accepted(parse_lines(raw_lines)),
+        "quote_topic": accepted(parse_lines(wrapped_lines)),
+    }
+    table_dir = new_work_folder(spark, "merged-quotes")
+    for source, quotes in sources.items():
+        upkeep.merge_source(quotes, source, table_dir)
+    return upkeep.read_merged_quotes(spark, table_dir)
+
+
+def stock_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each code's successive names, with validity periods."""
+    return history.name_history(read_quotes(spark, data_dir))
+
+
+def stock_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of codes that shared or handed-over names tie together."""
+    return history.identity_groups(read_quotes(spark, data_dir))
+
+
+def approx_active_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct stocks per minute, per day and overall, from stored minute sketches."""
+    table_dir = new_work_folder(spark, "minute-sketches")
+    sketches = upkeep.store_minute_sketches(read_quotes(spark, data_dir), table_dir)
+    return estimates.active_stocks(sketches.read(spark))

@@ -1,0 +1,71 @@
+"""Queries for bars, breadth, risk and relations between stocks."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quotelytics.operators import bars, correlation, daily, market
+from quotelytics.sources.datasets import read_quotes
+
+
+def market_breadth_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's daily rising, flat and falling counts, one row per outcome."""
+    return daily.breadth_by_outcome(read_quotes(spark, data_dir))
+
+
+def intraday_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rising, flat and falling stocks per market as of each minute."""
+    return market.intraday_breadth(read_quotes(spark, data_dir))
+
+
+def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's daily bar, with volume, average traded price and overnight gap."""
+    return bars.daily_bars(read_quotes(spark, data_dir))
+
+
+def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute bars, with the volume traded in each."""
+    return bars.minute_bars(read_quotes(spark, data_dir))
+
+
+def rolling_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A moving five-day view of each stock's close, high, low and return."""
+    return bars.rolling_stats(read_quotes(spark, data_dir))
+
+
+def intraday_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's realized volatility, deepest fall and steepest rise per day."""
+    return bars.intraday_risk(read_quotes(spark, data_dir))
+
+
+def smoothed_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's price, smoothed quote by quote through the day."""
+    return bars.smoothed_prices(read_quotes(spark, data_dir))
+
+
+def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's five biggest gainers and losers per day."""
+    return market.top_movers(read_quotes(spark, data_dir))
+
+
+def market_index_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A value-weighted index and an advance-decline line per market."""
+    return market.index_history(read_quotes(spark, data_dir))
+
+
+def traded_amount_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares and money traded by day and market, with subtotals."""
+    return market.traded_totals(read_quotes(spark, data_dir))
+
+
+def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's daily return fitted against that of all other stocks."""
+    return market.betas(read_quotes(spark, data_dir))
+
+
+def return_correlation_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stock, the five others whose daily returns are most like its own."""
+    return correlation.peers(read_quotes(spark, data_dir))
+
+
+def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of stocks that strongly correlated daily returns chain together."""
+    return correlation.comovement_groups(read_quotes(spark, data_dir))

@@ -1,0 +1,14 @@
+"""What each named query returns, stated as plainly as possible in DuckDB SQL.
+
+The statements make no attempt to scale; they are what the tests hold the Spark plans against. Tables
+go by their names in a data folder, and ``@name`` stands for the statement in ``name.sql``.
+"""
+
+import re
+from importlib.resources import files
+
+
+def statement(name: str) -> str:
+    """The complete SQL text of ``name``, with the statements that it builds on filled in."""
+    text = (files(__package__) / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"@(\w+)", lambda match: f"(\n{statement(match[1])})", text)

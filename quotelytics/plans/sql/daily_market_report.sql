@@ -1,0 +1 @@
+SELECT * EXCLUDE (line_count) FROM @stream_archive_breadth

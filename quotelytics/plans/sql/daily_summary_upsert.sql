@@ -1,0 +1,2 @@
+SELECT trade_date, code, quote_count, first_price, last_price, high, low, avg_price, last_epoch_s
+FROM @stock_days

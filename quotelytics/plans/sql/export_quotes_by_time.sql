@@ -1,0 +1 @@
+SELECT row_number() OVER (ORDER BY epoch_s, seq) AS sort_no, * FROM quotes

@@ -1,0 +1,4 @@
+WITH input_quotes AS (
+    SELECT *, epoch_s AS time_s, epoch_s AS tie, epoch_s AS sense FROM @ordered_quotes
+)
+SELECT * FROM @fast_windows

@@ -1,0 +1,3 @@
+-- The turnover increments of the history.
+WITH input_quotes AS @ordered_quotes
+SELECT * FROM @volume_increments

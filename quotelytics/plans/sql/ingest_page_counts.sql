@@ -1,0 +1,2 @@
+SELECT round_no, page, epoch_s, trade_date, outcome, coalesce(len(items), 0) AS quote_count
+FROM @responses

@@ -1,0 +1 @@
+SELECT * EXCLUDE (page, item_no) FROM @round_snapshots

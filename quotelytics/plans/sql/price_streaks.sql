@@ -1,0 +1 @@
+SELECT seq, name, price, streak_no, direction, move_count, prices FROM @history_streaks

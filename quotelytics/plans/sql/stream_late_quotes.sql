@@ -1,0 +1,3 @@
+SELECT msg_offset, name, code, price, epoch_s, lag_s
+FROM @message_lags
+WHERE epoch_s // 5 * 5 + 30 <= epoch_s + lag_s - 2

@@ -1,0 +1 @@
+SELECT msg_offset, name, code, price, direction, move_count, prices, rate FROM @topic_trend_alerts

@@ -1,0 +1 @@
+SELECT msg_offset, trade_date, name, code, price, volume_delta, shares, rate FROM @topic_increments

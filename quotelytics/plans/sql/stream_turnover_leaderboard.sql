@@ -1,0 +1,4 @@
+SELECT CAST(row_number() OVER (ORDER BY rate DESC, msg_offset) AS INTEGER) AS place,
+       msg_offset, name, code, price, volume_delta, shares, rate
+FROM @topic_increments
+QUALIFY place <= 5

@@ -1,0 +1 @@
+SELECT seq, trade_date, name, code, price, volume_delta, shares, rate FROM @history_increments

@@ -1,0 +1 @@
+SELECT * FROM quotes WHERE name <> '' AND name IN (SELECT name FROM watchlist)

@@ -1,0 +1,259 @@
+"""Queries that run the streaming jobs over recorded input, and return what they wrote.
+
+Jobs that depend on arrival order read the recording through a folder topic, which serves it in
+offset order. All others stream the table's files as they are.
+"""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quotelytics.functions.clock import DAY_S
+from quotelytics.operators import envelopes
+from quotelytics.operators.lateness import is_wholly_late
+from quotelytics.session import new_work_folder
+from quotelytics.sources.datasets import read_quotes, read_table, stream_table
+from quotelytics.sources.tables import BATCH_ID
+from quotelytics.sources.topics import SEGMENTS_PER_TRIGGER, FolderTopic
+from quotelytics.streaming import boards, intake, keyed, live_tables, monitor, windowed
+from quotelytics.streaming.app import StreamApp
+from quotelytics.streaming.breakouts import start_breakout_alerts
+from quotelytics.streaming.late_quotes import start_routing
+from quotelytics.streaming.windowed import Watermark
+
+# Even a short recording is replayed in several batches, so that state is carried as it is live.
+_MIN_TRIGGERS = 2
+
+
+def _new_app(spark: SparkSession, label: str) -> StreamApp:
+    return StreamApp(spark, new_work_folder(spark, label), catch_up=True)
+
+
+def _replay(app: StreamApp, data_dir: str, *, wide: bool = False) -> FolderTopic:
+    """A topic that holds the recorded quote messages.
+
+    ``wide`` lets micro-batches grow with the cluster, for jobs that keep no stock in one task.
+    """
+    cores = app.spark.sparkContext.defaultParallelism
+    segments = max(cores, SEGMENTS_PER_TRIGGER) if wide else SEGMENTS_PER_TRIGGER
+    topic = FolderTopic(app.path("quote_topic"), segments_per_trigger=segments)
+    topic.load(read_table(app.spark, data_dir, "quote_messages"), "recording", _MIN_TRIGGERS)
+    return topic
+
+
+def _quotes_of(app: StreamApp, topic: FolderTopic) -> DataFrame:
+    return intake.decode(app, topic.read_stream(app.spark))
+
+
+def _quotes_in_any_order(app: StreamApp, data_dir: str) -> DataFrame:
+    return intake.decode(app, stream_table(app.spark, data_dir, "quote_messages"))
+
+
+def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive responses as they land, de-duplicating each round across batches."""
+    times = read_table(spark, data_dir, "quote_pages").agg(F.max("epoch_s") - F.min("epoch_s"))
+    recorded_days = (times.first()[0] or 0) // DAY_S + 1
+    with _new_app(spark, "page-archive") as app:
+        landed = stream_table(spark, data_dir, "quote_pages")
+        archive = intake.start_page_archive(app, landed, late_days=recorded_days)
+    return archive.read(spark)
+
+
+def stream_archive_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each day's market breadth current as snapshot files land."""
+    with _new_app(spark, "live-breadth") as app:
+        breadth = live_tables.start_breadth(app, stream_table(spark, data_dir, "snapshot_lines"))
+    return breadth.read(spark)
+
+
+def relay_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relay each raw record once, in an envelope that names its origin, and read them back."""
+    with _new_app(spark, "relay") as app:
+        topic = FolderTopic(app.path("quote_topic"))
+        intake.start_relay(app, stream_table(spark, data_dir, "raw_messages"), topic)
+    return envelopes.unwrap(topic.read(spark)).select(
+        *envelopes.ORIGIN, "msg_key", "line", F.col("msg_value").alias("envelope")
+    )
+
+
+def stream_drop_relay_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the envelopes that the relay sent more than once."""
+    with _new_app(spark, "repeat-filter") as app:
+        messages = _replay(app, data_dir, wide=True).read_stream(spark)
+        passed = intake.start_repeat_filter(app, messages)
+    return passed.read(spark)
+
+
+def stream_decode_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode and validate the quote topic into a typed table."""
+    with _new_app(spark, "decode") as app:
+        table = intake.start_quote_table(app, _quotes_in_any_order(app, data_dir))
+    return table.read(spark)
+
+
+def stream_latest_quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a table of each stock's newest quote."""
+    with _new_app(spark, "latest-quotes") as app:
+        table = live_tables.start_latest_quotes(app, _quotes_in_any_order(app, data_dir))
+    return table.read(spark).drop("bucket")
+
+
+def stream_heavy_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stocks with at least 5% of the topic's messages, found with bounded state."""
+    with _new_app(spark, "heavy-stocks") as app:
+        summaries = boards.start_message_counts(app, _quotes_in_any_order(app, data_dir))
+    return boards.heavy_stocks(summaries.read_latest(spark))
+
+
+def stream_late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divert the quotes that arrive after all their alert windows have closed."""
+    with _new_app(spark, "late-quotes") as app:
+        quotes = _quotes_of(app, _replay(app, data_dir, wide=True))
+        routed = start_routing(app, quotes, is_wholly_late())
+    return routed.late.read(spark).select("msg_offset", "name", "code", "price", "epoch_s", "lag_s")
+
+
+def stream_fast_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a JSON alert whenever a stock moves by more than 0.25% within 30 seconds."""
+    with _new_app(spark, "fast-change") as app:
+        topic = _replay(app, data_dir, wide=True)
+        watermark = Watermark.lossless(topic.read(spark))
+        alerts = windowed.start_fast_change_alerts(app, _quotes_of(app, topic), watermark)
+    return alerts.read(spark)
+
+
+def stream_fast_change_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish fast-change alerts with the legacy quirks, for comparison during a migration."""
+    with _new_app(spark, "legacy-fast-change") as app:
+        topic = _replay(app, data_dir, wide=True)
+        watermark = Watermark.lossless(topic.read(spark), windowed.legacy_time())
+        alerts = windowed.start_legacy_fast_change_alerts(app, _quotes_of(app, topic), watermark)
+    return alerts.read(spark)
+
+
+def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the quote topic into one-minute price bars."""
+    with _new_app(spark, "minute-bars") as app:
+        topic = _replay(app, data_dir, wide=True)
+        watermark = Watermark.lossless(topic.read(spark))
+        bars = windowed.start_minute_bars(app, _quotes_of(app, topic), watermark)
+    return bars.read(spark)
+
+
+def stream_quote_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's spells of continuous quoting, ended by a silence of more than a minute."""
+    with _new_app(spark, "quote-spells") as app:
+        topic = _replay(app, data_dir, wide=True)
+        watermark = Watermark.lossless(topic.read(spark))
+        spells = windowed.start_quote_spells(app, _quotes_of(app, topic), watermark)
+    return spells.read(spark)
+
+
+def stream_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert while a stock keeps moving one way for more than four moves and 0.3%."""
+    with _new_app(spark, "trend") as app:
+        alerts = monitor.start_trend_alerts(app, _quotes_of(app, _replay(app, data_dir)))
+    return alerts.read(spark)
+
+
+def stream_turnover_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every turnover increment as it happens."""
+    with _new_app(spark, "turnover") as app:
+        quotes = _quotes_of(app, _replay(app, data_dir))
+        increments = app.append(keyed.turnover_increments(quotes), "turnover_increments")
+    return increments.read(spark)
+
+
+def stream_turnover_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the board of the five largest jumps in turnover, and return its final state."""
+    with _new_app(spark, "leaderboard") as app:
+        board = monitor.start_turnover_leaderboard(app, _quotes_of(app, _replay(app, data_dir)))
+    return board.read_latest(spark)
+
+
+def stream_turnover_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turnover rates and final places with the legacy quirks, for comparison during a migration."""
+    with _new_app(spark, "legacy-turnover") as app:
+        rates = keyed.legacy_turnover_rates(_quotes_of(app, _replay(app, data_dir)))
+        published = app.append(rates, "legacy_turnover_rates")
+        app.settle()
+        board = boards.start_leaderboard(app, published.read_stream(spark), name="legacy_board")
+    places = board.read_latest(spark).select("msg_offset", "place")
+    return published.read(spark).join(places, "msg_offset", "left")
+
+
+def stream_confirmed_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the trend alerts that a turnover jump in the same stock has just confirmed."""
+    with _new_app(spark, "confirmed-trends") as app:
+        topic = _replay(app, data_dir)
+        tolerance_s = Watermark.lossless(topic.read(spark)).tolerance_s
+        confirmed = keyed.confirmed_trends(_quotes_of(app, topic), tolerance_s=tolerance_s)
+        alerts = app.append(confirmed, "confirmed_trends", file_format="json")
+    return alerts.read(spark)
+
+
+def stream_watchlist_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert once a day when a followed stock leaves the range of its last stored day."""
+    history, watchlist = read_quotes(spark, data_dir), read_table(spark, data_dir, "watchlist")
+    with _new_app(spark, "breakouts") as app:
+        quotes = _quotes_of(app, _replay(app, data_dir, wide=True))
+        alerts = start_breakout_alerts(app, quotes, history, watchlist)
+    return alerts.read(spark).drop(BATCH_ID)
+
+
+def stream_quote_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all three analyses together, stop halfway, resume, and summarize what each wrote."""
+    recorded = read_table(spark, data_dir, "quote_messages")
+    folder = new_work_folder(spark, "monitor")
+    topic = FolderTopic(f"{folder}/quote_topic")
+    settings = monitor.MonitorSettings(Watermark.lossless(recorded))
+    first, last = recorded.agg(F.min("msg_offset"), F.max("msg_offset")).fillna(0).first()
+    before_stop = F.col("msg_offset") <= (first + last) // 2
+    for delivery, part in (("before-stop", before_stop), ("after-stop", ~before_stop)):
+        topic.load(recorded.where(part), delivery)
+        with StreamApp(spark, folder, catch_up=True) as app:
+            outputs = monitor.start_monitor(app, topic.read_stream(spark), settings=settings)
+
+    results = {
+        "fast_change": outputs["fast_change"].read(spark).withColumnRenamed("stock_name", "name"),
+        "trend": outputs["trend"].read(spark),
+        "turnover": outputs["turnover"].read_latest(spark),
+    }
+    rates = (rows.select(F.lit(a).alias("analysis"), "name", "rate") for a, rows in results.items())
+    return (
+        reduce(DataFrame.unionByName, rates)
+        .groupBy("analysis", "name")
+        .agg(F.count("*").alias("result_count"), F.max("rate").alias("max_rate"))
+    )
+
+
+def raw_topic_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream side end to end: raw topic, relay, decoding, and fast-change alerts."""
+    with _new_app(spark, "raw-alerts") as app:
+        records = stream_table(spark, data_dir, "raw_messages")
+        alerts = monitor.start_alerts_from_raw_topic(app, records, watermark=None)
+    return alerts.read(spark)
+
+
+def live_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join a topic at its newest offset, let the recording arrive, and return what was delivered.
+
+    ``type`` tells the fast-change alerts, whose ``epoch_s`` is their window's start, from the
+    quotes that were diverted for trailing by more than two seconds.
+    """
+    with _new_app(spark, "live-feed") as app:
+        topic = FolderTopic(app.path("quote_topic"))
+        messages = monitor.join_topic(app, topic)
+        topic.load(read_table(spark, data_dir, "quote_messages"), "recording", _MIN_TRIGGERS)
+        alerts, late = monitor.start_live_feed(app, messages, input_complete=True)
+    diverted = late.read(spark).select(
+        F.col("name").alias("stock_name"),
+        "epoch_s",
+        F.lit("late_quote").alias("type"),
+        F.col("code").alias("stock_code"),
+        "msg_offset",
+        "lag_s",
+    )
+    delivered = alerts.read(spark).withColumnRenamed("window_start", "epoch_s")
+    return delivered.unionByName(diverted, allowMissingColumns=True)

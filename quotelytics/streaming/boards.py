@@ -1,0 +1,72 @@
+"""Small running results: the turnover leaderboard and the stocks that flood the topic.
+
+Each micro-batch is reduced in parallel to a few rows, merged with what the previous batch left, and
+stored under its own id. A batch that is repeated after a stop therefore gives the same rows again.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quotelytics.operators.leaderboard import top_places
+from quotelytics.rules import LEADERBOARD_SIZE
+from quotelytics.sources.tables import BatchTable, schema_of
+from quotelytics.streaming.app import StreamApp
+
+HEAVY_STOCK_COUNTERS = 200
+
+
+def start_leaderboard(
+    app: StreamApp, entries: DataFrame, size: int = LEADERBOARD_SIZE, name: str = "leaderboard"
+) -> BatchTable:
+    """After each batch, publish the entries with the largest ``rate`` so far.
+
+    The lower offset wins a tie, a stock may hold several places, and nothing expires.
+    """
+    boards = app.batch_table(name, f"place int, {schema_of(entries)}")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        holders = boards.read_batch(app.spark, batch_id - 1).drop("place")
+        board = top_places(holders.unionByName(batch), [F.desc("rate"), "msg_offset"], size)
+        boards.write(board, batch_id)
+
+    app.on_each_batch(entries, name, publish)
+    return boards
+
+
+def start_message_counts(
+    app: StreamApp, quotes: DataFrame, counters: int = HEAVY_STOCK_COUNTERS
+) -> BatchTable:
+    """Keep a Misra-Gries summary of the messages per code, in at most ``counters`` rows.
+
+    A count is never too high, and too low by at most ``total / (counters + 1)``. One further row,
+    with a null code, holds the exact total.
+    """
+    summaries = app.batch_table("message_counts", "code string, count bigint")
+    count, is_total = F.col("count"), F.col("code").isNull()
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        merged = (
+            summaries.read_batch(app.spark, batch_id - 1)
+            .unionByName(batch.rollup("code").count())
+            .groupBy("code")
+            .agg(F.sum(count).alias("count"))
+        )
+        largest = top_places(merged, [count.desc(), F.asc_nulls_first("code")], counters + 2)
+        overflow = F.max(F.when(F.col("place") == counters + 2, count)).over(Window.partitionBy())
+        reduced = F.when(is_total, count).otherwise(count - F.zeroifnull(overflow))
+        summaries.write(largest.select("code", reduced.alias("count")).where(count > 0), batch_id)
+
+    app.on_each_batch(quotes.select("code"), "message_counts", update)
+    return summaries
+
+
+def heavy_stocks(
+    summary: DataFrame, min_share: float = 0.05, counters: int = HEAVY_STOCK_COUNTERS
+) -> DataFrame:
+    """From one summary, every code that may hold at least ``min_share`` of all messages."""
+    total = F.max("count").over(Window.partitionBy())
+    estimates = summary.select(
+        "code", F.col("count").alias("count_estimate"), total.alias("total_count")
+    )
+    floor = F.col("total_count") * (min_share - 1 / (counters + 1))
+    return estimates.where(F.col("code").isNotNull() & (F.col("count_estimate") >= floor))

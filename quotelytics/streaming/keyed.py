@@ -1,0 +1,223 @@
+"""Per-stock state on the quote stream: streaks, turnover, and the two combined.
+
+These analyses take a stock's quotes in arrival order, which built-in streaming operators cannot do.
+Each state function gets one stock's share of one micro-batch, whose size the topic reader bounds,
+and handles it as arrays. Thresholds are applied afterwards, by the expressions of the batch forms.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from quotelytics.operators import turnover
+from quotelytics.operators.trend import sustained
+from quotelytics.rules import DISORDER_TOLERANCE_S, TREND, TrendRule
+from quotelytics.session import ship_task_code
+from quotelytics.sources.tables import schema_of
+
+CONFIRMATION_WINDOW_S = 30
+
+_STREAK_STATE = "direction int, path array<double>"
+_NO_STREAK = (1, [])
+
+# Takes a key's new quotes and its state, if any; returns output rows and the new state.
+Step = Callable[[pd.DataFrame, tuple | None], tuple[pd.DataFrame, tuple]]
+
+
+def _in_arrival_order(
+    quotes: DataFrame, keys: Iterable[str], step: Step, state_schema: str, added_schema: str
+) -> DataFrame:
+    """Run ``step`` per key and micro-batch. It returns quotes with the ``added_schema`` columns."""
+
+    def advance(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        arrived = pd.concat(chunks).sort_values("msg_offset", ignore_index=True)
+        rows, new_state = step(arrived, state.getOption)
+        state.update(new_state)
+        if not rows.empty:
+            yield rows
+
+    ship_task_code()
+    return quotes.groupBy(*keys).applyInPandasWithState(
+        advance,
+        f"{schema_of(quotes)}, {added_schema}",
+        state_schema,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
+def trend_alerts(quotes: DataFrame, rule: TrendRule = TREND) -> DataFrame:
+    """The quotes of a stream at which their name's streak alerts."""
+    states = _in_arrival_order(
+        quotes.select("msg_offset", "name", "code", "price"),
+        ["name"],
+        lambda arrived, streak: _long_streaks(arrived, streak or _NO_STREAK, rule.warn_count),
+        _STREAK_STATE,
+        "direction int, move_count bigint, prices array<double>",
+    )
+    return sustained(states, F.get("prices", 0), rule)
+
+
+def _long_streaks(quotes: pd.DataFrame, streak: tuple, warn_count: int) -> tuple[pd.DataFrame, tuple]:
+    """The quotes whose streak has more than ``warn_count`` moves, and the streak left open."""
+    direction, path = streak
+    prices = np.concatenate([path, quotes["price"]])
+    is_point = np.r_[True, prices[1:] != prices[:-1]]
+    points = prices[is_point]
+    moves = np.r_[direction, np.where(points[1:] > points[:-1], 1, -1)]
+    turns = np.r_[True, moves[1:] != moves[:-1]]
+    starts = np.maximum.accumulate(np.where(turns, np.arange(len(points)), 0))
+
+    at = np.cumsum(is_point)[len(path) :] - 1
+    is_long = at - starts[at] > warn_count
+    at = at[is_long]
+    found = quotes[is_long].assign(direction=moves[at], move_count=at - starts[at])
+    found["prices"] = pd.Series([points[starts[i] : i + 1] for i in at], found.index, object)
+    return found, (int(moves[-1]), points[starts[-1] :].tolist())
+
+
+def _volume_steps(quotes: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Traded quotes with their number, the previous volume, and the first's volume and shares."""
+
+    def step(arrived: pd.DataFrame, state: tuple | None) -> tuple[pd.DataFrame, tuple]:
+        volumes = arrived["volume"].to_numpy()
+        opening = (0, int(arrived["estimate"][0]), int(volumes[0]), int(volumes[0]))
+        seen, shares, first_volume, last_volume = state or opening
+        steps = arrived.assign(
+            quote_no=np.arange(len(arrived)) + seen + 1,
+            shares=shares,
+            first_volume=first_volume,
+            previous_volume=np.r_[last_volume, volumes[:-1]],
+        )
+        return steps, (seen + len(arrived), shares, first_volume, int(volumes[-1]))
+
+    traded = quotes.where(turnover.is_traded()).select(
+        "msg_offset",
+        "trade_date",
+        "name",
+        "code",
+        "price",
+        "volume",
+        "turnover_rate",
+        F.zeroifnull(turnover.share_estimate()).alias("estimate"),
+    )
+    counters = "quote_no bigint, shares bigint, first_volume bigint, previous_volume bigint"
+    return _in_arrival_order(traded, keys, step, counters, counters)
+
+
+def turnover_increments(quotes: DataFrame) -> DataFrame:
+    """The turnover increments of a stream, per stock name and date."""
+    return turnover.increments_of(_volume_steps(quotes, turnover.NAME_DAY)).select(
+        "msg_offset", "trade_date", "name", "code", "price", "volume_delta", "shares", "rate"
+    )
+
+
+def legacy_turnover_rates(quotes: DataFrame) -> DataFrame:
+    """Turnover rates with the legacy quirks, for comparison during a migration.
+
+    Nothing is reset overnight. A name's first quote passes with its cumulative rate, the second is
+    lost, and the third is measured from the first. A rate of exactly -1 is taken for "none".
+    """
+    quote_no = F.col("quote_no")
+    base = F.when(quote_no == 3, F.col("first_volume")).otherwise(F.col("previous_volume"))
+    rate = F.when(quote_no == 1, F.col("turnover_rate")).when(
+        quote_no > 2, turnover.turnover_rate(F.try_subtract("volume", base))
+    )
+    return (
+        _volume_steps(quotes, ["name"])
+        .select("msg_offset", "name", "code", "price", rate.alias("rate"))
+        .where(~F.col("rate").isin(0.0, -1.0))
+    )
+
+
+def confirmed_trends(
+    quotes: DataFrame,
+    rule: TrendRule = TREND,
+    tolerance_s: int = DISORDER_TOLERANCE_S,
+    window_s: int = CONFIRMATION_WINDOW_S,
+) -> DataFrame:
+    """The trend alerts with a turnover jump of the same name at most ``window_s`` before them.
+
+    Only jumps that have arrived by the alert count. Both analyses run in one state function, which
+    keeps jump totals per second; a stream-stream join would pair every alert with every jump. An
+    alert that is later than ``tolerance_s`` may find its jumps already forgotten.
+    """
+
+    def step(arrived: pd.DataFrame, state: tuple | None) -> tuple[pd.DataFrame, tuple]:
+        direction, path, days, totals = state or (*_NO_STREAK, [], [])
+        alerts, streak = _long_streaks(arrived, (direction, path), rule.warn_count)
+        new_jumps, days = _jumps(arrived, days)
+        earlier = pd.DataFrame(totals, [-1] * len(totals), new_jumps.columns, np.int64)
+        jumps = pd.concat([earlier, new_jumps])
+        recent = jumps[jumps["epoch_s"] >= arrived["epoch_s"].max() - tolerance_s - window_s]
+        totals = recent.groupby("epoch_s", as_index=False).sum().to_numpy().tolist()
+        return _with_jump_totals(alerts, jumps, window_s), (*streak, days, totals)
+
+    states = _in_arrival_order(
+        quotes.select(
+            "msg_offset",
+            "name",
+            "price",
+            "epoch_s",
+            F.unix_date("trade_date").alias("day"),
+            F.coalesce(turnover.is_traded(), F.lit(False)).alias("traded"),
+            F.zeroifnull("volume").alias("volume"),
+            F.zeroifnull(turnover.share_estimate()).alias("estimate"),
+        ),
+        ["name"],
+        step,
+        f"{_STREAK_STATE}, days array<array<bigint>>, totals array<array<bigint>>",
+        "direction int, move_count bigint, prices array<double>, "
+        "jump_count bigint, jump_volume bigint",
+    )
+    return (
+        sustained(states, F.get("prices", 0), rule)
+        .where(F.col("jump_count") > 0)
+        .select("msg_offset", "name", "direction", "rate", "jump_count", "jump_volume")
+    )
+
+
+def _jumps(quotes: pd.DataFrame, days: list) -> tuple[pd.DataFrame, list]:
+    """The positive turnover increments among a name's quotes, indexed by arrival.
+
+    ``days`` lists each day's shares and last volume so far, and is returned up to date.
+    """
+    known = {day: (shares, volume) for day, shares, volume in days}
+    traded_volume = np.zeros(len(quotes), np.int64)
+    for day, traded in quotes[quotes["traded"]].groupby("day"):
+        volumes = traded["volume"].to_numpy()
+        shares, last_volume = known.get(day, (int(traded["estimate"].iloc[0]), volumes[0]))
+        known[int(day)] = (shares, int(volumes[-1]))
+        if shares:
+            deltas = np.diff(volumes, prepend=last_volume)
+            rounds_above_zero = deltas / shares * 100 * 100 + 0.5 >= 1
+            traded_volume[traded.index] = np.where(rounds_above_zero, deltas, 0)
+    jumps = quotes[["epoch_s"]].assign(jump_count=1, jump_volume=traded_volume)
+    return jumps[traded_volume != 0], [[day, *rest] for day, rest in known.items()]
+
+
+def _with_jump_totals(alerts: pd.DataFrame, jumps: pd.DataFrame, window_s: int) -> pd.DataFrame:
+    """Add to each alert the count and volume of the jumps in its window that arrived by it.
+
+    Both frames are indexed by arrival, with -1 for earlier batches. Sorted by second and arrival,
+    the jumps that count in one second are a contiguous range, and so a difference of running sums.
+    """
+
+    def slot(seconds: np.ndarray, arrival: np.ndarray | int) -> np.ndarray:
+        return (seconds << 28) + arrival + 1
+
+    slots = slot(jumps["epoch_s"].to_numpy(), jumps.index.to_numpy(np.int64))
+    order = np.argsort(slots)
+    amounts = jumps[["jump_count", "jump_volume"]].to_numpy()[order]
+    slots, running = slots[order], np.vstack([[0, 0], amounts.cumsum(axis=0)])
+
+    totals = np.zeros((len(alerts), 2), np.int64)
+    for age_s in range(window_s + 1):
+        seconds = alerts["epoch_s"].to_numpy() - age_s
+        totals += running[np.searchsorted(slots, slot(seconds, alerts.index.to_numpy()), "right")]
+        totals -= running[np.searchsorted(slots, slot(seconds, -1), "left")]
+    return alerts.assign(jump_count=totals[:, 0], jump_volume=totals[:, 1])

@@ -1,0 +1,122 @@
+"""Whole streaming applications, assembled from the jobs in this package."""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quotelytics.rules import (
+    DISORDER_TOLERANCE_S,
+    FAST_CHANGE,
+    LEADERBOARD_SIZE,
+    TREND,
+    FastChangeRule,
+    TrendRule,
+)
+from quotelytics.sources.tables import BatchTable, Table
+from quotelytics.sources.topics import FolderTopic, Topic
+from quotelytics.streaming import boards, intake, keyed, late_quotes, windowed
+from quotelytics.streaming.app import StreamApp
+from quotelytics.streaming.windowed import LIVE, Watermark
+
+ANALYSES = ("fast_change", "trend", "turnover")
+
+
+@dataclass(frozen=True)
+class MonitorSettings:
+    """The parameters of the three analyses."""
+
+    watermark: Watermark = LIVE
+    fast_change: FastChangeRule = FAST_CHANGE
+    trend: TrendRule = TREND
+    leaderboard_size: int = LEADERBOARD_SIZE
+
+
+def start_trend_alerts(app: StreamApp, quotes: DataFrame, rule: TrendRule = TREND) -> Table:
+    """Publish a JSON alert for each quote at which its stock's streak is long and steep enough."""
+    return app.append(keyed.trend_alerts(quotes, rule), "trend_alerts", file_format="json")
+
+
+def start_turnover_leaderboard(
+    app: StreamApp, quotes: DataFrame, size: int = LEADERBOARD_SIZE
+) -> BatchTable:
+    """Publish the board of the largest turnover increments after each micro-batch."""
+    return boards.start_leaderboard(app, keyed.turnover_increments(quotes).drop("trade_date"), size)
+
+
+def start_monitor(
+    app: StreamApp,
+    messages: DataFrame,
+    analyses: Collection[str] = ANALYSES,
+    settings: MonitorSettings | None = None,
+) -> dict[str, Table | BatchTable]:
+    """Run the chosen analyses over one quote topic, and return the output of each.
+
+    Every analysis has its own checkpoint, so any of them can be switched off and on again later.
+    """
+    if unknown := set(analyses) - set(ANALYSES):
+        raise ValueError(f"unknown analyses: {sorted(unknown)}")
+    settings = settings or MonitorSettings()
+    quotes = intake.decode(app, messages)
+    outputs = {}
+    if "fast_change" in analyses:
+        outputs["fast_change"] = windowed.start_fast_change_alerts(
+            app, quotes, settings.watermark, settings.fast_change
+        )
+    if "trend" in analyses:
+        outputs["trend"] = start_trend_alerts(app, quotes, settings.trend)
+    if "turnover" in analyses:
+        outputs["turnover"] = start_turnover_leaderboard(app, quotes, settings.leaderboard_size)
+    return outputs
+
+
+def start_alerts_from_raw_topic(
+    app: StreamApp,
+    records: DataFrame,
+    watermark: Watermark | None = LIVE,
+    rule: FastChangeRule = FAST_CHANGE,
+) -> Table:
+    """Relay raw records into a folder topic, and raise fast-change alerts from its envelopes.
+
+    Pass no ``watermark`` when catching up on a complete recording: it is then measured, so that
+    nothing is dropped and all windows close. Partitions interleave arbitrarily, so an alert names
+    the smallest code in its window rather than the first to arrive.
+    """
+    relayed = FolderTopic(app.path("quote_topic"))
+    intake.start_relay(app, records, relayed)
+    app.settle()
+    watermark = watermark or Watermark.lossless(relayed.read(app.spark))
+    quotes = intake.decode(app, relayed.read_stream(app.spark))
+    return windowed.start_fast_change_alerts(app, quotes, watermark, rule, code_by="code")
+
+
+def join_topic(app: StreamApp, topic: Topic) -> DataFrame:
+    """The messages that reach ``topic`` from the application's first start on."""
+    return topic.read_new(app.spark, app.path("checkpoints/joined_at"))
+
+
+def start_live_feed(
+    app: StreamApp,
+    messages: DataFrame,
+    tolerance_s: int = DISORDER_TOLERANCE_S,
+    rule: FastChangeRule = FAST_CHANGE,
+    *,
+    input_complete: bool = False,
+) -> tuple[Table, BatchTable]:
+    """Divert quotes beyond the tolerance, and raise fast-change alerts from all others.
+
+    Returns the alerts and the diverted quotes. What passes the first stage is within the tolerance,
+    so the watermark of the second drops nothing. With ``input_complete``, a run that catches up
+    closes the last windows too.
+    """
+    quotes = intake.decode(app, messages)
+    routed = late_quotes.start_routing(app, quotes, F.col("lag_s") > tolerance_s)
+    app.settle()
+    final_offset = None
+    if input_complete:
+        (final_offset,) = routed.timely.read(app.spark).agg(F.max("msg_offset")).first()
+    alerts = windowed.start_fast_change_alerts(
+        app, routed.timely.read_stream(app.spark), Watermark(tolerance_s, final_offset), rule
+    )
+    return alerts, routed.late
