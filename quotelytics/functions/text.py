@@ -3,19 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A field that opens with a double quote is enclosed up to the closing one or the end of the line.
-_ENCLOSED = r'"((?:[^"]++|"")*+)"?'
-_FIELD_AFTER_COMMA = rf",((?:{_ENCLOSED})?[^,]*)"
-_OPENS_ENCLOSED = rf"\A{_ENCLOSED}"
+from quotelytics.functions.evaluation import with_columns_once
 
-
-def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add a column that is costly to compute, and have it computed once per row.
-
-    The optimizer copies a projected expression into every filter that mentions it. It cannot do so
-    through a generator, hence the one-element array.
-    """
-    return rows.withColumn(name, F.explode(F.array(parsed)))
+# A comma and its field. If that opens with a double quote, it is enclosed up to the closing one or
+# the end of the line. The groups are the enclosed text and the plain text.
+_FIELD = r',(?:"((?:[^"]++|"")*+)"?)?([^,]*)'
 
 
 def market(code: Column) -> Column:
@@ -38,15 +30,11 @@ def split_fields(line: Column) -> Column:
 
     Unlike ``from_csv`` this reveals how many fields there are, and it never trims.
     """
-    line = without_line_breaks(line)
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
-
-
-def _unquote(field: Column) -> Column:
-    enclosed = F.replace(F.regexp_extract(field, _OPENS_ENCLOSED, 1), F.lit('""'), F.lit('"'))
-    rest = F.regexp_replace(field, _OPENS_ENCLOSED, "")
-    return F.when(field.startswith('"'), F.concat(enclosed, rest)).otherwise(field)
+    bare = without_line_breaks(line)
+    # The line breaks are now free to serve as marks: LF before a field, CR after its enclosed text.
+    marked = F.regexp_replace(F.concat(F.lit(","), bare), _FIELD, "\n$1\r$2")
+    unquoted = F.regexp_replace(marked, r'\A\n|"(")|\r([^\n]*)', "$1$2")
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(bare, ","))
 
 
 def is_utf8(payload: Column) -> Column:
@@ -62,10 +50,9 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """
     seal = F.crc32(text.cast("binary")).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    intact = F.try_variant_get(name, "$[1]", "string") == seal
-    return with_parsed(rows, name, sealed).withColumn(
-        name, F.when(intact, F.try_variant_get(name, "$[0]", "variant"))
-    )
+    intact = F.try_variant_get("_sealed", "$[1]", "string") == seal
+    value = F.when(intact, F.try_variant_get("_sealed", "$[0]", "variant"))
+    return with_columns_once(rows, _sealed=sealed).withColumn(name, value).drop("_sealed")
 
 
 def json_member(document: Column, member: str, kind: str) -> Column:

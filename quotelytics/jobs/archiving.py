@@ -27,8 +27,7 @@ def ingest_pages(landed: DataFrame, archive_dir: str, quarantine_dir: str) -> No
 
 def quarantine_lines(lines: DataFrame, quarantine_dir: str) -> Table:
     """Store the lines that cannot be loaded, with their reasons, by the date of their folder."""
-    folder_date = F.regexp_extract("file_path", r"\A(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
-    rejects = snapshots.line_rejects(lines).withColumn("trade_date", folder_date)
+    rejects = snapshots.line_rejects(lines).withColumn("trade_date", snapshots.folder_date())
     return write_by_date(rejects, quarantine_dir)
 
 

@@ -52,7 +52,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of raw-topic offsets that no relayed envelope names."""
     offset, previous = F.col("source_offset"), F.col("previous")
     delivered = materialize(
-        unwrap(messages).select(*ORIGIN).where(offset.isNotNull()), "delivered-offsets"
+        unwrap(messages, with_origin=True).select(*ORIGIN).dropna(), "delivered-offsets"
     )
     partition = Series(("source_topic", "source_partition"), ("source_offset",))
     steps = partition.scan(

@@ -3,6 +3,8 @@
 Windows here run over bars, whose number per stock is fixed by the calendar, or over slices.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,33 +140,48 @@ def intraday_risk(quotes: DataFrame) -> DataFrame:
 def smoothed_prices(quotes: DataFrame) -> DataFrame:
     """Smooth each code's price through the day: ``smoothed = (price + previous smoothed) / 2``.
 
-    Unrolled, that is a running sum in which each price weighs twice the one before. The sum is
-    taken in blocks of quotes, which keeps the weights within range and spreads a busy stock over
-    many tasks; each block starts from where the previous block's own sum ends.
+    Unrolled, each price adds half of itself, and that part halves again with every later quote. So
+    a slice needs only one number from the slices before it, and the same rule yields that number.
     """
-    numbered = _DAY.scan(priced_quotes(with_slices(quotes)), quote_no=_DAY.row_number())
-    index = F.col("quote_no") - 1
-    # The day's first price stands in for the smoothed value before it, and so counts twice.
-    halvings = _SMOOTHING_BLOCK - index % _SMOOTHING_BLOCK - (index == 0).cast("int")
-    terms = numbered.select(
-        "seq",
-        "code",
-        "trade_date",
-        "price",
-        F.floor(index / _SMOOTHING_BLOCK).alias("block"),
-        (index % _SMOOTHING_BLOCK + 1).alias("step"),
-        (F.col("price") * F.pow(0.5, halvings)).alias("term"),
-    ).repartition(*STOCK_DAY, "block")
-    starts = (
-        terms.groupBy(*STOCK_DAY, "block")
-        .agg(F.sum("term").alias("start"))
-        .withColumn("block", F.col("block") + 1)
+    price, step = F.col("price"), F.col("step")
+    numbered = priced_quotes(with_slices(quotes)).withColumn("step", F.row_number().over(_DAY.inside))
+    remaining = F.count("*").over(Window.partitionBy(*_DAY.slice_keys)) - step
+    slices = (
+        numbered.withColumn("left_at_end", price / 2 * F.pow(0.5, remaining))
+        .groupBy(*_DAY.slice_keys)
+        .agg(
+            F.count("*").alias("size"),
+            F.sum("left_at_end").alias("term"),
+            F.min_by(price, step).alias("opening"),
+        )
+        .withColumn("step", F.sum("size").over(so_far(_DAY.across)))
+    )
+    # The day's first price stands in for the smoothed value before it.
+    seed = F.first("opening").over(so_far(_DAY.across)) * F.pow(0.5, step - F.col("size"))
+    inherited = _with_fading_sum(slices, _DAY.keys).select(
+        *_DAY.slice_keys, (F.lag("faded", default=0.0).over(_DAY.across) + seed).alias("inherited")
     )
-    block = so_far(Window.partitionBy(*STOCK_DAY, "block").orderBy("step"))
-    own = F.sum("term").over(block) * F.pow(2.0, _SMOOTHING_BLOCK - F.col("step"))
-    inherited = F.coalesce(F.col("start") * F.pow(0.5, "step"), F.lit(0.0))
+    own = _with_fading_sum(numbered.withColumn("term", price / 2), _DAY.slice_keys)
+    smoothed = F.col("faded") + F.col("inherited") * F.pow(0.5, step)
+    return own.join(inherited, _DAY.slice_keys, "left").select(
+        "seq", "code", "trade_date", price, smoothed.alias("smoothed")
+    )
+
+
+def _with_fading_sum(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``faded``: the sum of each ``term`` so far, halved once for every ``step`` since.
+
+    This is a running sum with rising weights. It restarts every block of steps to keep the weights
+    within range, and takes over what the block before it added.
+    """
+    step, block = F.col("step"), F.col("block")
+    ordered = Window.partitionBy(*keys).orderBy(block, step)
+    weight = F.pow(2.0, step % _SMOOTHING_BLOCK)
+    in_block = so_far(Window.partitionBy(*keys, block).orderBy(step))
+    handed_over = F.lag("own").over(ordered) * F.pow(0.5, step - F.lag(step).over(ordered))
     return (
-        terms.withColumn("own", own)
-        .join(starts, [*STOCK_DAY, "block"], "left")
-        .select("seq", "code", "trade_date", "price", (F.col("own") + inherited).alias("smoothed"))
+        rows.withColumn("block", F.floor(step / _SMOOTHING_BLOCK))
+        .withColumn("own", F.sum(F.col("term") * weight).over(in_block) / weight)
+        .withColumn("handed_over", F.coalesce(handed_over * weight, F.lit(0.0)))
+        .withColumn("faded", F.col("own") + F.first("handed_over").over(in_block) / weight)
     )

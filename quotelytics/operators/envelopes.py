@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelytics.functions.clock import trade_date
+from quotelytics.functions.evaluation import with_columns_once
 from quotelytics.functions.text import is_utf8, json_member, json_object, with_json
 from quotelytics.operators.lines import accepted, parse_lines, rejected
 from quotelytics.schema import QUOTE_FIELDS
@@ -50,44 +51,47 @@ def wrap_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"msg_key": F.lit(MESSAGE_KEY), "msg_value": envelope}).drop("line")
 
 
-def unwrap(messages: DataFrame) -> DataFrame:
-    """Add ``is_envelope``, the enclosed ``line`` and the origin columns.
+def unwrap(messages: DataFrame, *, with_origin: bool = False) -> DataFrame:
+    """Add ``is_envelope``, the enclosed ``line`` and, on request, the origin columns.
 
     The origin is all null unless the envelope names a topic, a partition and an offset.
     """
     document = F.col("_document")
-    topic = json_member(document, "topic", "string")
-    partition = json_member(document, "partition", "bigint").try_cast("int")
-    offset = json_member(document, "offset", "bigint")
-    has_origin = topic.isNotNull() & partition.isNotNull() & offset.isNotNull()
-    contents = {
-        "is_envelope": document.isNotNull() & F.col("msg_value").rlike(r"\A\s*\{"),
-        "line": json_member(document, "value", "string"),
-        "source_topic": F.when(has_origin, topic),
-        "source_partition": F.when(has_origin, partition),
-        "source_offset": F.when(has_origin, offset),
-    }
-    parsed = with_json(messages, "_document", F.col("msg_value"))
-    return parsed.withColumns(contents).drop("_document")
-
-
-def valid_quotes(messages: DataFrame, *keep: str) -> DataFrame:
-    """The messages that hold a valid quote line, as typed quotes with offset and broker time.
-
-    ``keep`` names further columns to pass on. An amount that is no number reads as 0.
+    opened = with_json(messages, "_document", F.col("msg_value")).withColumns(
+        {
+            "is_envelope": document.isNotNull() & F.col("msg_value").rlike(r"\A\s*\{"),
+            "line": json_member(document, "value", "string"),
+        }
+    )
+    if with_origin:
+        opened = with_columns_once(
+            opened,
+            source_topic=json_member(document, "topic", "string"),
+            source_partition=json_member(document, "partition", "bigint").try_cast("int"),
+            source_offset=json_member(document, "offset", "bigint"),
+        )
+        topic, partition, offset = map(F.col, ORIGIN)
+        is_whole = topic.isNotNull() & partition.isNotNull() & offset.isNotNull()
+        opened = opened.withColumns({part: F.when(is_whole, F.col(part)) for part in ORIGIN})
+    return opened.drop("_document")
+
+
+def judge_messages(messages: DataFrame) -> DataFrame:
+    """Add each message's typed quote fields, and the ``reason`` why it is not valid, if any."""
+    return parse_lines(unwrap(messages), strict=True)
+
+
+def valid_quotes(judged: DataFrame) -> DataFrame:
+    """The judged messages that are valid, as typed quotes with their offset and broker time.
+
+    An amount that is no number reads as 0.
     """
-    quotes = accepted(parse_lines(unwrap(messages), strict=True))
-    return quotes.select(
-        "msg_offset",
-        "record_ts",
-        trade_date(F.col("epoch_s")).alias("trade_date"),
-        *QUOTE_FIELDS,
-        *keep,
-    ).withColumn("amount", F.coalesce("amount", F.lit(0.0)))
-
-
-def message_rejects(messages: DataFrame) -> DataFrame:
-    """Exactly the messages that :func:`valid_quotes` leaves out, each with its reason."""
+    day = trade_date(F.col("epoch_s")).alias("trade_date")
+    quotes = accepted(judged).select("msg_offset", "record_ts", day, *QUOTE_FIELDS)
+    return quotes.withColumn("amount", F.coalesce("amount", F.lit(0.0)))
+
+
+def message_rejects(judged: DataFrame) -> DataFrame:
+    """Exactly the judged messages that :func:`valid_quotes` leaves out, each with its reason."""
     reason = F.when(F.col("is_envelope"), F.col("reason")).otherwise("no_envelope")
-    invalid = rejected(parse_lines(unwrap(messages), strict=True))
-    return invalid.select("msg_offset", reason.alias("reason"), "msg_value")
+    return rejected(judged).select("msg_offset", reason.alias("reason"), "msg_value")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from quotelytics.functions.clock import HOUR_S, MINUTE_S, day_start, floor_to
 from quotelytics.functions.numbers import percent_change
 from quotelytics.functions.text import market
-from quotelytics.operators.envelopes import valid_quotes
+from quotelytics.operators.envelopes import judge_messages, valid_quotes
 from quotelytics.operators.selection import dated_quotes, priced_quotes
-from quotelytics.operators.windows import group_by_window, pane_start
+from quotelytics.operators.windows import pane_start, sliding_windows, total
 from quotelytics.rules import DISORDER_TOLERANCE_S, FAST_CHANGE, FastChangeRule
 
 # Percentiles are off by at most one part in this many ranks.
@@ -33,7 +33,6 @@ def window_range_percentiles(
     rule: FastChangeRule = FAST_CHANGE,
 ) -> DataFrame:
     """Per market, how wide the price range of an alert window with two or more quotes gets."""
-    high, low = F.max("high").alias("high"), F.min("low").alias("low")
     panes = (
         priced_quotes(quotes)
         .groupBy(pane_start(rule), "code")
@@ -41,8 +40,7 @@ def window_range_percentiles(
     )
     ranges = _percentile_map(percent_change(F.col("low"), F.col("high")), percentiles)
     return (
-        group_by_window(panes, "code", rule)
-        .agg(high, low, F.sum("quotes").alias("quotes"))
+        sliding_windows(panes, "code", rule, high=F.greatest, low=F.least, quotes=total)
         .where(F.col("quotes") >= 2)
         .groupBy(market(F.col("code")).alias("market"))
         .agg(F.count("*").alias("window_count"), ranges.alias("ranges"))
@@ -59,7 +57,7 @@ def feed_latency(
     """Per hour, how long valid quotes took to reach the broker, and how many took too long."""
     delay_ms = F.unix_millis("record_ts") - F.col("epoch_s") * 1000
     return (
-        valid_quotes(messages)
+        valid_quotes(judge_messages(messages))
         .select(floor_to(F.col("epoch_s"), HOUR_S).alias("hour_start"), delay_ms.alias("delay"))
         .groupBy("hour_start")
         .agg(

@@ -10,7 +10,7 @@ from quotelytics.functions.numbers import percent_change, percent_of, round_half
 from quotelytics.operators.selection import complete_quotes
 from quotelytics.operators.series import so_far
 from quotelytics.operators.turnover import increments
-from quotelytics.operators.windows import group_by_window, pane_start, spans_between
+from quotelytics.operators.windows import pane_start, sliding_windows, spans_between, total
 from quotelytics.rules import FAST_CHANGE, FastChangeRule
 from quotelytics.schema import QUOTE_ORDER
 
@@ -58,11 +58,8 @@ def fast_changes(quotes: DataFrame, rule: FastChangeRule = FAST_CHANGE) -> DataF
             F.count("*").alias("quote_count"),
         )
     )
-    windows = group_by_window(panes, "name", rule).agg(
-        F.min("peak").alias("peak"),
-        F.min("trough").alias("trough"),
-        F.min_by("code", "pane_start").alias("code"),
-        F.sum("quote_count").alias("quote_count"),
+    windows = sliding_windows(
+        panes, "name", rule, peak=F.least, trough=F.least, code=F.coalesce, quote_count=total
     )
     return alerting(windows, rule).select(
         "name", "window_start", "code", "state", "rate", "high", "low", "quote_count"
@@ -158,14 +155,14 @@ def with_turnover(
     )
     timeline = _timeline(fast_changes(quotes, rule), traded, lookback_s, rule.window_s, rule)
 
-    def total(column: str, from_s: int, to_s: int) -> Column:
+    def sum_between(column: str, from_s: int, to_s: int) -> Column:
         upper, lower = (F.zeroifnull(F.sum(column).over(_before(s))) for s in (to_s, from_s))
         return upper - lower
 
     totals = {
-        "increment_count": total("increments", 0, rule.window_s),
-        "volume_during": total("volume", 0, rule.window_s),
-        "volume_before": total("volume", -lookback_s, 0),
+        "increment_count": sum_between("increments", 0, rule.window_s),
+        "volume_during": sum_between("volume", 0, rule.window_s),
+        "volume_before": sum_between("volume", -lookback_s, 0),
     }
     return (
         timeline.withColumns(totals)

@@ -56,6 +56,7 @@ def name_history(quotes: DataFrame) -> DataFrame:
     versions = runs.groupBy("code", F.col("run_no").alias("version_no"), "name").agg(
         F.min("epoch_s").alias("valid_from_s"), F.count("*").alias("quote_count")
     )
+    versions = materialize(versions, "name-versions")
     successors = versions.select(
         "code",
         (F.col("version_no") - 1).alias("version_no"),
@@ -90,12 +91,16 @@ def identity_groups(quotes: DataFrame) -> DataFrame:
 
 
 def source_offers(quotes: DataFrame, source: str) -> DataFrame:
-    """One source's best quote per code and second, ready for :func:`best_offers`."""
+    """One source's usable quotes, marked with that source for :func:`best_offers`."""
     rank = SOURCES.index(source)
-    offers = dated_quotes(quotes, "code", "price").withColumns(
-        {"source_rank": F.lit(rank), "source_bits": F.lit(1 << rank)}
+    return dated_quotes(quotes, "code", "price").select(
+        "epoch_s",
+        *STOCK_DAY,
+        "price",
+        "volume",
+        F.lit(rank).alias("source_rank"),
+        F.lit(1 << rank).alias("source_bits"),
     )
-    return best_offers(offers)
 
 
 def best_offers(offers: DataFrame) -> DataFrame:

@@ -4,11 +4,14 @@ Parsing never raises. Every row gets a ``reason``, which is null for a usable li
 expression decides what is analysed and what is quarantined.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelytics.functions.evaluation import with_columns_once
 from quotelytics.functions.numbers import to_number, to_whole_number
-from quotelytics.functions.text import non_empty, split_fields, with_parsed
+from quotelytics.functions.text import non_empty, split_fields
 from quotelytics.schema import QUOTE_FIELDS, QUOTE_TYPES
 
 _READERS = {"string": non_empty, "double": to_number, "bigint": to_whole_number}
@@ -27,6 +30,13 @@ def parse_lines(rows: DataFrame, *, strict: bool = False) -> DataFrame:
     A line is readable with 13 fields, a price and a time. With ``strict`` it must also be valid for
     the alert analyses: its time is not 0 and none of its fields is empty.
     """
+    split = with_columns_once(rows, _fields=split_fields(F.col("line")))
+    return split.withColumns(_typed_fields(strict)).drop("_fields")
+
+
+@cache
+def _typed_fields(strict: bool) -> dict[str, Column]:
+    """Built once, because an expression this wide takes hundreds of calls into the JVM."""
     values = {
         field: read_field(field, F.get("_fields", index))
         for index, field in enumerate(QUOTE_FIELDS)
@@ -40,8 +50,7 @@ def parse_lines(rows: DataFrame, *, strict: bool = False) -> DataFrame:
     if strict:
         reason = reason.when(values["epoch_s"] == 0, "zero_time")
         reason = reason.when(F.array_contains("_fields", ""), "empty_field")
-    split = with_parsed(rows, "_fields", split_fields(F.col("line")))
-    return split.withColumns({**values, "reason": reason}).drop("_fields")
+    return {**values, "reason": reason}
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -30,9 +30,9 @@ def _is_present(field: str) -> Column:
 
 def dated_quotes(quotes: DataFrame, *required: str) -> DataFrame:
     """Quotes with a known time and the ``required`` fields, with their ``trade_date`` added."""
-    return quotes.where(has("epoch_s", *required)).withColumn(
-        "trade_date", trade_date(F.col("epoch_s"))
-    )
+    dated = quotes.withColumn("trade_date", trade_date(F.col("epoch_s")))
+    # Joins on the date would add this check to one side only, and could then not share a shuffle.
+    return dated.where(has("epoch_s", *required) & F.col("trade_date").isNotNull())
 
 
 def complete_quotes(quotes: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelytics.functions.text import without_line_breaks
@@ -12,7 +12,7 @@ from quotelytics.operators.lines import accepted, parse_lines, rejected
 FILE_ORDER = ("round_no", "line_no")
 TIME_ORDER = ("epoch_s", *FILE_ORDER)
 
-_SNAPSHOT_PATH = r"\A((?!0000)\d{4}-\d{2}-\d{2})/stock_\1_([1-9]\d{0,17})th\.txt\z"
+_SNAPSHOT_PATH = r"\A((?!0000)\d{4}-\d{2}-\d{2})/stock_\1_[1-9]\d{0,17}th\.txt\z"
 
 
 def of_date(lines: DataFrame, trade_date: date | None) -> DataFrame:
@@ -22,19 +22,21 @@ def of_date(lines: DataFrame, trade_date: date | None) -> DataFrame:
     return lines.where(F.col("file_path").startswith(f"{trade_date.isoformat()}/"))
 
 
-def _with_round(lines: DataFrame) -> DataFrame:
-    """Add ``trade_date`` and ``round_no`` from the path. Other files get a null date."""
-    return lines.withColumns(
-        {
-            "trade_date": F.regexp_extract("file_path", _SNAPSHOT_PATH, 1).try_cast("date"),
-            "round_no": F.regexp_extract("file_path", _SNAPSHOT_PATH, 2).try_cast("bigint"),
-        }
-    )
+def folder_date() -> Column:
+    """The date that a line's ``file_path`` starts with, or null."""
+    return F.substring("file_path", 1, 10).try_cast("date")
+
+
+def _in_snapshot_file() -> Column:
+    return F.col("file_path").rlike(_SNAPSHOT_PATH) & folder_date().isNotNull()
 
 
 def snapshot_lines(lines: DataFrame) -> DataFrame:
     """The lines of snapshot files, readable or not, with their ``trade_date`` and ``round_no``."""
-    return _with_round(lines).where(F.col("trade_date").isNotNull())
+    round_no = F.substring_index(F.substring_index("file_path", "_", -1), "th", 1)
+    return lines.where(_in_snapshot_file()).withColumns(
+        {"trade_date": folder_date(), "round_no": round_no.try_cast("bigint")}
+    )
 
 
 def snapshot_quotes(lines: DataFrame) -> DataFrame:
@@ -45,9 +47,9 @@ def snapshot_quotes(lines: DataFrame) -> DataFrame:
 def line_rejects(lines: DataFrame) -> DataFrame:
     """Exactly the lines that :func:`snapshot_quotes` leaves out, each with its reason."""
     reason = (
-        F.when(F.col("trade_date").isNull(), "bad_path")
+        F.when(~_in_snapshot_file(), "bad_path")
         .when(without_line_breaks(F.col("line")) == "", "blank")
         .otherwise(F.col("reason"))
     )
-    judged = parse_lines(_with_round(lines)).withColumn("reason", reason)
+    judged = parse_lines(lines).withColumn("reason", reason)
     return rejected(judged).select("file_path", "line_no", "reason", "line")

@@ -5,11 +5,13 @@ fixed length, and those near the edge of a span are copied to its neighbour. A t
 holds more than about an hour of panes of one stock.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 
 from quotelytics.functions.clock import floor_to
+from quotelytics.functions.evaluation import with_columns_once
 from quotelytics.rules import FastChangeRule
 
 _PANES_PER_SPAN = 720
@@ -23,23 +25,53 @@ def pane_start(rule: FastChangeRule) -> Column:
 def spans_between(first_s: Column, last_s: Column, rule: FastChangeRule) -> Column:
     """Generator: the start of each span that holds a moment from ``first_s`` to ``last_s``."""
     span_s = _PANES_PER_SPAN * rule.slide_s
-    return F.explode(F.sequence(floor_to(first_s, span_s), floor_to(last_s, span_s), F.lit(span_s)))
+    return _steps(floor_to(first_s, span_s), floor_to(last_s, span_s), span_s)
+
+
+def total(*counts: Column) -> Column:
+    """The sum of those ``counts`` that are not null."""
+    return sum(F.coalesce(count, F.lit(0)) for count in counts)
 
 
-def group_by_window(panes: DataFrame, key: str, rule: FastChangeRule) -> GroupedData:
-    """Group panes by ``key`` and by the ``window_start`` of each window that they lie in.
+def sliding_windows(
+    panes: DataFrame, key: str, rule: FastChangeRule, **merges: Callable[..., Column]
+) -> DataFrame:
+    """One row per ``key`` and ``window_start`` that has a pane.
 
-    Panes are multiplied only after the shuffle, which so moves about one row per pane.
+    Each of ``merges`` names a column of the panes, and a function such as ``least`` that combines
+    its values in a window. These come in time order, padded with nulls.
+
+    A window is produced by its first pane, which looks ahead to the others. That spares copying
+    each pane into all its windows and grouping the copies.
     """
-    pane, span = F.col("pane_start"), F.col("span")
-    first_window = pane - (rule.window_s - rule.slide_s)
-    last_in_span = span + (_PANES_PER_SPAN - 1) * rule.slide_s
-    starts = F.sequence(
-        F.greatest(first_window, span), F.least(pane, last_in_span), F.lit(rule.slide_s)
-    )
-    return (
-        panes.withColumn("span", spans_between(first_window, pane, rule))
-        .repartition(key, "span")
-        .withColumn("window_start", F.explode(starts))
-        .groupBy("window_start", key, "span")
+    pane, span, start = F.col("pane_start"), F.col("span"), F.col("window_start")
+    timeline = Window.partitionBy(span, key).orderBy(pane)
+    reach = range(rule.window_s // rule.slide_s)
+    ahead = {
+        f"{column}_{n}": F.lead(column, n).over(timeline)
+        for column in ("pane_start", *merges)
+        for n in reach
+    }
+    earliest = pane - (rule.window_s - rule.slide_s)
+    own_windows = {
+        "first_start": F.greatest(earliest, F.lag(pane).over(timeline) + rule.slide_s, span),
+        "last_start": F.least(pane, span + (_PANES_PER_SPAN - 1) * rule.slide_s),
+    }
+
+    def in_window(column: str) -> list[Column]:
+        end = start + rule.window_s
+        return [F.when(F.col(f"pane_start_{n}") < end, F.col(f"{column}_{n}")) for n in reach]
+
+    windows = (
+        panes.withColumn("span", spans_between(earliest, pane, rule))
+        .withColumns({**ahead, **own_windows})
+        .where(F.col("first_start") <= F.col("last_start"))
+        .withColumn("window_start", _steps(F.col("first_start"), F.col("last_start"), rule.slide_s))
+        .drop(*merges)
     )
+    merged = {column: merge(*in_window(column)) for column, merge in merges.items()}
+    return with_columns_once(windows, **merged).select(key, start, *merges)
+
+
+def _steps(first: Column, last: Column, step: int) -> Column:
+    return F.explode(F.sequence(first, last, F.lit(step)))

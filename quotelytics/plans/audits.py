@@ -8,7 +8,8 @@ from quotelytics.sources.datasets import read_quotes, read_table
 
 def quote_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's messages that never reach the analyses, each with its reason."""
-    return envelopes.message_rejects(read_table(spark, data_dir, "quote_messages"))
+    messages = read_table(spark, data_dir, "quote_messages")
+    return envelopes.message_rejects(envelopes.judge_messages(messages))
 
 
 def relay_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

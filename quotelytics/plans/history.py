@@ -9,7 +9,7 @@ from quotelytics.jobs import upkeep
 from quotelytics.operators import envelopes, estimates, history, selection
 from quotelytics.operators.lines import accepted, parse_lines
 from quotelytics.operators.snapshots import snapshot_quotes
-from quotelytics.session import new_work_folder
+from quotelytics.session import cached, new_work_folder
 from quotelytics.sources.datasets import read_quotes, read_table
 
 _SUMMARY_LOADS = 3
@@ -57,15 +57,16 @@ def merge_quote_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the history, the archive and both topics into one quote per stock and second."""
     raw_lines = envelopes.raw_lines(read_table(spark, data_dir, "raw_messages"))
     wrapped_lines = envelopes.unwrap(read_table(spark, data_dir, "quote_messages"))
-    sources = {
-        "history": read_quotes(spark, data_dir),
+    parsed_sources = {
         "archive": snapshot_quotes(read_table(spark, data_dir, "snapshot_lines")),
         "raw_topic": accepted(parse_lines(raw_lines)),
         "quote_topic": accepted(parse_lines(wrapped_lines)),
     }
     table_dir = new_work_folder(spark, "merged-quotes")
-    for source, quotes in sources.items():
-        upkeep.merge_source(quotes, source, table_dir)
+    upkeep.merge_source(read_quotes(spark, data_dir), "history", table_dir)
+    for source, parsed in parsed_sources.items():
+        with cached(parsed.select("code", "epoch_s", "price", "volume")) as quotes:
+            upkeep.merge_source(quotes, source, table_dir)
     return upkeep.read_merged_quotes(spark, table_dir)
 
 

@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from quotelytics.functions.clock import DAY_S
 from quotelytics.operators import envelopes
-from quotelytics.operators.lateness import is_wholly_late
 from quotelytics.session import new_work_folder
 from quotelytics.sources.datasets import read_quotes, read_table, stream_table
 from quotelytics.sources.tables import BATCH_ID
 from quotelytics.sources.topics import SEGMENTS_PER_TRIGGER, FolderTopic
-from quotelytics.streaming import boards, intake, keyed, live_tables, monitor, windowed
+from quotelytics.streaming import applications, boards, intake, live_tables, windowed
 from quotelytics.streaming.app import StreamApp
 from quotelytics.streaming.breakouts import start_breakout_alerts
-from quotelytics.streaming.late_quotes import start_routing
+from quotelytics.streaming.late_quotes import start_side_output
 from quotelytics.streaming.windowed import Watermark
 
 # Even a short recording is replayed in several batches, so that state is carried as it is live.
@@ -72,7 +71,7 @@ def relay_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     with _new_app(spark, "relay") as app:
         topic = FolderTopic(app.path("quote_topic"))
         intake.start_relay(app, stream_table(spark, data_dir, "raw_messages"), topic)
-    return envelopes.unwrap(topic.read(spark)).select(
+    return envelopes.unwrap(topic.read(spark), with_origin=True).select(
         *envelopes.ORIGIN, "msg_key", "line", F.col("msg_value").alias("envelope")
     )
 
@@ -109,8 +108,7 @@ def stream_heavy_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert the quotes that arrive after all their alert windows have closed."""
     with _new_app(spark, "late-quotes") as app:
-        quotes = _quotes_of(app, _replay(app, data_dir, wide=True))
-        routed = start_routing(app, quotes, is_wholly_late())
+        routed = start_side_output(app, _quotes_of(app, _replay(app, data_dir, wide=True)))
     return routed.late.read(spark).select("msg_offset", "name", "code", "price", "epoch_s", "lag_s")
 
 
@@ -153,7 +151,7 @@ def stream_quote_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert while a stock keeps moving one way for more than four moves and 0.3%."""
     with _new_app(spark, "trend") as app:
-        alerts = monitor.start_trend_alerts(app, _quotes_of(app, _replay(app, data_dir)))
+        alerts = applications.start_trend_alerts(app, _quotes_of(app, _replay(app, data_dir)))
     return alerts.read(spark)
 
 
@@ -161,35 +159,31 @@ def stream_turnover_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every turnover increment as it happens."""
     with _new_app(spark, "turnover") as app:
         quotes = _quotes_of(app, _replay(app, data_dir))
-        increments = app.append(keyed.turnover_increments(quotes), "turnover_increments")
+        increments = applications.start_turnover_increments(app, quotes)
     return increments.read(spark)
 
 
 def stream_turnover_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the board of the five largest jumps in turnover, and return its final state."""
     with _new_app(spark, "leaderboard") as app:
-        board = monitor.start_turnover_leaderboard(app, _quotes_of(app, _replay(app, data_dir)))
+        board = applications.start_turnover_leaderboard(app, _quotes_of(app, _replay(app, data_dir)))
     return board.read_latest(spark)
 
 
 def stream_turnover_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover rates and final places with the legacy quirks, for comparison during a migration."""
     with _new_app(spark, "legacy-turnover") as app:
-        rates = keyed.legacy_turnover_rates(_quotes_of(app, _replay(app, data_dir)))
-        published = app.append(rates, "legacy_turnover_rates")
-        app.settle()
-        board = boards.start_leaderboard(app, published.read_stream(spark), name="legacy_board")
-    places = board.read_latest(spark).select("msg_offset", "place")
-    return published.read(spark).join(places, "msg_offset", "left")
+        rates, board = applications.start_legacy_turnover(app, _quotes_of(app, _replay(app, data_dir)))
+    places = F.broadcast(board.read_latest(spark).select("msg_offset", "place"))
+    return rates.read(spark).join(places, "msg_offset", "left")
 
 
 def stream_confirmed_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the trend alerts that a turnover jump in the same stock has just confirmed."""
     with _new_app(spark, "confirmed-trends") as app:
         topic = _replay(app, data_dir)
-        tolerance_s = Watermark.lossless(topic.read(spark)).tolerance_s
-        confirmed = keyed.confirmed_trends(_quotes_of(app, topic), tolerance_s=tolerance_s)
-        alerts = app.append(confirmed, "confirmed_trends", file_format="json")
+        watermark = Watermark.lossless(topic.read(spark))
+        alerts = applications.start_confirmed_trends(app, _quotes_of(app, topic), watermark)
     return alerts.read(spark)
 
 
@@ -207,13 +201,13 @@ def stream_quote_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     recorded = read_table(spark, data_dir, "quote_messages")
     folder = new_work_folder(spark, "monitor")
     topic = FolderTopic(f"{folder}/quote_topic")
-    settings = monitor.MonitorSettings(Watermark.lossless(recorded))
+    settings = applications.MonitorSettings(Watermark.lossless(recorded))
     first, last = recorded.agg(F.min("msg_offset"), F.max("msg_offset")).fillna(0).first()
     before_stop = F.col("msg_offset") <= (first + last) // 2
     for delivery, part in (("before-stop", before_stop), ("after-stop", ~before_stop)):
         topic.load(recorded.where(part), delivery)
         with StreamApp(spark, folder, catch_up=True) as app:
-            outputs = monitor.start_monitor(app, topic.read_stream(spark), settings=settings)
+            outputs = applications.start_monitor(app, topic.read_stream(spark), settings=settings)
 
     results = {
         "fast_change": outputs["fast_change"].read(spark).withColumnRenamed("stock_name", "name"),
@@ -232,7 +226,7 @@ def raw_topic_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream side end to end: raw topic, relay, decoding, and fast-change alerts."""
     with _new_app(spark, "raw-alerts") as app:
         records = stream_table(spark, data_dir, "raw_messages")
-        alerts = monitor.start_alerts_from_raw_topic(app, records, watermark=None)
+        alerts = applications.start_alerts_from_raw_topic(app, records, watermark=None)
     return alerts.read(spark)
 
 
@@ -244,9 +238,9 @@ def live_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with _new_app(spark, "live-feed") as app:
         topic = FolderTopic(app.path("quote_topic"))
-        messages = monitor.join_topic(app, topic)
+        messages = applications.join_topic(app, topic)
         topic.load(read_table(spark, data_dir, "quote_messages"), "recording", _MIN_TRIGGERS)
-        alerts, late = monitor.start_live_feed(app, messages, input_complete=True)
+        alerts, late = applications.start_live_feed(app, messages, input_complete=True)
     diverted = late.read(spark).select(
         F.col("name").alias("stock_name"),
         "epoch_s",

@@ -55,21 +55,24 @@ class Table:
     ) -> list:
         """Rewrite the partitions that ``incoming`` touches as ``combine(stored, incoming)``.
 
-        Other partitions are neither read nor written. Returns the touched partition values.
+        Other partitions are neither read nor written. Returns the touched partition values; finding
+        them takes a pass over that column of ``incoming``, so cache it if it is costly.
         """
         partition = self._partition_column()
-        with cached(incoming):
-            touched = [row[0] for row in incoming.select(partition).distinct().collect()]
-            if touched:
-                stored = self.read(spark).where(F.col(partition).isin(touched))
-                self.replace_partitions(combine(stored, incoming).hint("rebalance", partition))
+        touched = [row[0] for row in incoming.select(partition).distinct().collect()]
+        if touched:
+            stored = self.read(spark).where(F.col(partition).isin(touched))
+            self.replace_partitions(combine(stored, incoming).hint("rebalance", partition))
         return touched
 
     def upsert(self, spark: SparkSession, incoming: DataFrame, keys: list[str]) -> list:
         """Insert ``incoming``, replacing stored rows with equal ``keys``. See :meth:`merge`."""
-        return self.merge(
-            spark, incoming, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new)
-        )
+
+        def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
+            return stored.join(changed, keys, "left_anti").unionByName(changed)
+
+        with cached(incoming):
+            return self.merge(spark, incoming, combine)
 
     def _partition_column(self) -> str:
         if self.partition_by is None:

@@ -25,12 +25,13 @@ ANALYSES = ("fast_change", "trend", "turnover")
 
 @dataclass(frozen=True)
 class MonitorSettings:
-    """The parameters of the three analyses."""
+    """The parameters of the three analyses. If ``stocks`` names any, only those are analysed."""
 
     watermark: Watermark = LIVE
     fast_change: FastChangeRule = FAST_CHANGE
     trend: TrendRule = TREND
     leaderboard_size: int = LEADERBOARD_SIZE
+    stocks: tuple[str, ...] = ()
 
 
 def start_trend_alerts(app: StreamApp, quotes: DataFrame, rule: TrendRule = TREND) -> Table:
@@ -45,6 +46,27 @@ def start_turnover_leaderboard(
     return boards.start_leaderboard(app, keyed.turnover_increments(quotes).drop("trade_date"), size)
 
 
+def start_turnover_increments(app: StreamApp, quotes: DataFrame) -> Table:
+    """Write every turnover increment as it happens."""
+    return app.append(keyed.turnover_increments(quotes), "turnover_increments")
+
+
+def start_legacy_turnover(app: StreamApp, quotes: DataFrame) -> tuple[Table, BatchTable]:
+    """Write the turnover rates with their legacy quirks, and keep the board of the largest."""
+    rates = app.append(keyed.legacy_turnover_rates(quotes), "legacy_turnover_rates")
+    app.settle()
+    entries = rates.read_stream(app.spark)
+    return rates, boards.start_leaderboard(app, entries, name="legacy_leaderboard")
+
+
+def start_confirmed_trends(
+    app: StreamApp, quotes: DataFrame, watermark: Watermark = LIVE, rule: TrendRule = TREND
+) -> Table:
+    """Publish as JSON the trend alerts that a turnover jump has just confirmed."""
+    confirmed = keyed.confirmed_trends(quotes, rule, watermark.tolerance_s)
+    return app.append(confirmed, "confirmed_trends", file_format="json")
+
+
 def start_monitor(
     app: StreamApp,
     messages: DataFrame,
@@ -59,6 +81,8 @@ def start_monitor(
         raise ValueError(f"unknown analyses: {sorted(unknown)}")
     settings = settings or MonitorSettings()
     quotes = intake.decode(app, messages)
+    if settings.stocks:
+        quotes = quotes.where(F.col("name").isin(*settings.stocks))
     outputs = {}
     if "fast_change" in analyses:
         outputs["fast_change"] = windowed.start_fast_change_alerts(

@@ -17,14 +17,17 @@ from quotelytics.sources.tables import Table
 from quotelytics.sources.topics import Topic
 from quotelytics.streaming.app import StreamApp
 
+LATE_DAYS = 7
+
 _BLOCK_BITS = 12
 _OFFSETS_PER_BLOCK = 1 << _BLOCK_BITS
 
 
 def decode(app: StreamApp, messages: DataFrame) -> DataFrame:
     """The stream of valid quotes. Starts a query that quarantines all other messages."""
-    app.append(envelopes.message_rejects(messages), "rejected_messages")
-    return envelopes.valid_quotes(messages)
+    judged = envelopes.judge_messages(messages)
+    app.append(envelopes.message_rejects(judged), "rejected_messages")
+    return envelopes.valid_quotes(judged)
 
 
 def start_quote_table(app: StreamApp, quotes: DataFrame) -> Table:
@@ -32,7 +35,7 @@ def start_quote_table(app: StreamApp, quotes: DataFrame) -> Table:
     return app.append(quotes.drop("record_ts"), "quotes", partition_by="trade_date")
 
 
-def start_page_archive(app: StreamApp, landed: DataFrame, late_days: int = 7) -> Table:
+def start_page_archive(app: StreamApp, landed: DataFrame, late_days: int = LATE_DAYS) -> Table:
     """Archive the quotes of responses as they land, de-duplicated within each round.
 
     Pages may land in any order and repeatedly. A round is remembered until pages more than
@@ -67,7 +70,7 @@ def start_relay(app: StreamApp, records: DataFrame, topic: Topic) -> None:
 def start_repeat_filter(app: StreamApp, messages: DataFrame) -> Table:
     """Pass on the first envelope of each raw record, and every message that names no origin."""
     # Under the null topic, a message's own offset is an origin that no other message has.
-    named = envelopes.unwrap(messages).select(
+    named = envelopes.unwrap(messages, with_origin=True).select(
         "msg_offset",
         "source_topic",
         F.coalesce("source_partition", F.lit(0)).alias("source_partition"),

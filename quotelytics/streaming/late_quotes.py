@@ -10,11 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelytics.operators.lateness import with_lag
+from quotelytics.operators.lateness import is_wholly_late, with_lag
 from quotelytics.operators.series import with_slices
 from quotelytics.session import cached
 from quotelytics.sources.tables import BatchTable, schema_of
 from quotelytics.streaming.app import StreamApp
+from quotelytics.streaming.windowed import LIVE, Watermark
 
 
 class RoutedQuotes(NamedTuple):
@@ -24,6 +25,11 @@ class RoutedQuotes(NamedTuple):
     late: BatchTable
 
 
+def start_side_output(app: StreamApp, quotes: DataFrame, watermark: Watermark = LIVE) -> RoutedQuotes:
+    """Divert the quotes that arrive after all their alert windows have closed."""
+    return start_routing(app, quotes, is_wholly_late(watermark.tolerance_s))
+
+
 def start_routing(app: StreamApp, quotes: DataFrame, is_late: Column) -> RoutedQuotes:
     """Write timely and late quotes apart. ``is_late`` may use ``newest_s`` and ``lag_s``."""
     schema = f"{schema_of(quotes)}, lag_s bigint"

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelytics.operators.bars import bar_measures
-from quotelytics.operators.envelopes import valid_quotes
+from quotelytics.operators.envelopes import judge_messages
 from quotelytics.operators.fast_change import alerting, extremes
+from quotelytics.operators.lines import accepted
 from quotelytics.operators.series import SLICE, Series, so_far, with_slices
 from quotelytics.rules import DISORDER_TOLERANCE_S, FAST_CHANGE, FastChangeRule
 from quotelytics.sources.tables import Table
@@ -53,7 +54,7 @@ class Watermark:
         feed = Series((), ("msg_offset",))
         second = F.unix_seconds(quote_time() if time is None else time)
         slices = (
-            valid_quotes(with_slices(recorded, feed.order), SLICE)
+            accepted(judge_messages(with_slices(recorded, feed.order)))
             .groupBy(SLICE)
             .agg(
                 F.min(second).alias("oldest"),
