@@ -25,26 +25,26 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def market_report(spark: SparkSession, args: Namespace) -> None:
     """Publish each market's daily counts of rising, flat and falling stocks."""
-    lines = read_lines(spark, args.archive, args.date)
+    lines = _lines(spark, args)
     report = reports.publish_market_report(lines, args.output, args.quarantine, args.date)
     report.read(spark).orderBy("trade_date", "market", ascending=[False, True]).show()
 
 
 def stock_report(spark: SparkSession, args: Namespace) -> None:
     """Publish each stock's daily average, high, low and return."""
-    lines = read_lines(spark, args.archive, args.date)
+    lines = _lines(spark, args)
     reports.publish_stock_report(lines, args.output, args.quarantine, args.date)
 
 
 def load_archive(spark: SparkSession, args: Namespace) -> None:
     """Load the archive's text files into a typed table stored by trade date."""
-    lines = read_lines(spark, args.archive, args.date)
+    lines = _lines(spark, args)
     archiving.load_quotes(lines, args.output, args.quarantine, args.date)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Send archived lines to the quote topic, to rerun the stream analyses on them."""
-    lines = read_lines(spark, args.archive, args.date)
+    lines = _lines(spark, args)
     archiving.publish_lines(lines, open_topic(args.topic), args.date)
 
 
@@ -77,6 +77,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_lines(spark, args.archive, [args.date] if args.date else None)
+
+
 def _quotes(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(QUOTE_HISTORY).parquet(args.quotes)
 

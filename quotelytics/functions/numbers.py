@@ -36,7 +36,7 @@ def round_half_up(number: Column, decimals: int) -> Column:
     """
     scale = 10.0**decimals
     shifted = number * scale + 0.5
-    return F.when(F.abs(shifted) < _NO_FRACTION_FROM, F.floor(shifted)).otherwise(shifted) / scale
+    return F.when(F.abs(shifted) < _NO_FRACTION_FROM, F.floor(shifted) / scale).otherwise(number)
 
 
 def percent_of(part: Column, whole: Column) -> Column:

@@ -1,5 +1,6 @@
 """Filling the snapshot archive, loading it into a typed table, and sending it to a topic."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -54,4 +55,4 @@ def publish_lines(lines: DataFrame, topic: Topic, trade_date: date | None = None
     archived = snapshots.snapshot_lines(snapshots.of_date(lines, trade_date))
     numbered = day.scan(with_slices(archived, FILE_ORDER), send_no=day.row_number())
     messages = envelopes.wrap_lines(numbered.select("trade_date", "send_no", *FILE_ORDER, "line"))
-    topic.send(messages, ["trade_date", "send_no"], delivery=f"archive-{trade_date or 'all'}")
+    topic.send(messages, ["trade_date", "send_no"], delivery=f"archive-{uuid.uuid4().hex}")

@@ -3,7 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quotelytics.functions import clock
 from quotelytics.jobs.archiving import ingest_pages, quarantine_lines
 from quotelytics.operators import daily, snapshots
 from quotelytics.sources import archive
@@ -29,9 +31,10 @@ def publish_stock_report(
 def ingest_and_report(
     landed: DataFrame, archive_dir: str, report_dir: str, quarantine_dir: str
 ) -> Table:
-    """Archive landed responses, then publish the market report from what the archive holds."""
+    """Archive landed responses, then publish their dates' market report from the archive."""
     ingest_pages(landed, archive_dir, quarantine_dir)
-    quotes = snapshots.snapshot_quotes(archive.read_lines(landed.sparkSession, archive_dir))
+    dates = [day for (day,) in landed.select(clock.trade_date(F.col("epoch_s"))).distinct().collect()]
+    quotes = snapshots.snapshot_quotes(archive.read_lines(landed.sparkSession, archive_dir, dates))
     return write_by_date(daily.market_report(quotes), report_dir)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quotelytics.operators.components import connected_components
 from quotelytics.operators.daily import stock_days
 from quotelytics.operators.leaderboard import top_places
-from quotelytics.session import materialize, ship_task_code
+from quotelytics.session import materialize, partition_count, ship_task_code
 
 MIN_SHARED_DAYS = 8
 STOCKS_PER_BLOCK = 1000
@@ -115,11 +115,14 @@ def _map_tiles(
 
     ship_task_code()
     block_count = max(math.ceil(series.count() / block_size), 1)
+    # Tiles are small but slow, so their tasks are counted out rather than sized by bytes.
+    tasks = min(math.comb(block_count + 1, 2), 4 * partition_count(series.sparkSession))
     return (
         series.where(F.size("days") >= min_days)
         .withColumn("block", F.pmod(F.xxhash64("code"), F.lit(block_count)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
         .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
+        .repartition(tasks, "row", "column")
         .groupBy("row", "column")
         .applyInPandas(on_tile, schema)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelytics.functions.clock import day_start
 from quotelytics.functions.numbers import percent_change, percent_of, round_half_up
-from quotelytics.operators.selection import complete_quotes
+from quotelytics.operators.selection import BY_NAME, AlertScope, complete_quotes, has
 from quotelytics.operators.series import so_far
 from quotelytics.operators.turnover import increments
 from quotelytics.operators.windows import pane_start, sliding_windows, spans_between, total
@@ -47,21 +47,28 @@ def alerting(windows: DataFrame, rule: FastChangeRule = FAST_CHANGE) -> DataFram
     ).where(F.col("rate") > rule.threshold_pct)
 
 
-def fast_changes(quotes: DataFrame, rule: FastChangeRule = FAST_CHANGE) -> DataFrame:
-    """One row per stock name and window that alerts. Overlapping windows each do."""
+def fast_changes(
+    quotes: DataFrame,
+    rule: FastChangeRule = FAST_CHANGE,
+    scope: AlertScope = BY_NAME,
+    direction_by: str = "epoch_s",
+) -> DataFrame:
+    """One row per stock and window that alerts. Overlapping windows each do.
+
+    Whichever of name and code is not the key is that of the window's first quote.
+    """
+    label = "code" if scope.key == "name" else "name"
     panes = (
-        complete_quotes(quotes)
-        .groupBy(pane_start(rule), "name")
+        scope.select(quotes)
+        .groupBy(pane_start(rule), scope.key)
         .agg(
-            *extremes(),
-            F.min_by("code", F.struct(*QUOTE_ORDER)).alias("code"),
+            *extremes(direction_by=direction_by),
+            F.min_by(label, F.when(has(label), F.struct(*QUOTE_ORDER))).alias(label),
             F.count("*").alias("quote_count"),
         )
     )
-    windows = sliding_windows(
-        panes, "name", rule, peak=F.least, trough=F.least, code=F.coalesce, quote_count=total
-    )
-    return alerting(windows, rule).select(
+    merges = {"peak": F.least, "trough": F.least, label: F.coalesce, "quote_count": total}
+    return alerting(sliding_windows(panes, scope.key, rule, **merges), rule).select(
         "name", "window_start", "code", "state", "rate", "high", "low", "quote_count"
     )
 

@@ -1,7 +1,9 @@
 """Which quotes an analysis looks at."""
 
 import operator
-from functools import reduce
+from dataclasses import dataclass
+from functools import cache, reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from quotelytics.rules import AFTERNOON_END, AFTERNOON_START, MORNING_END
 from quotelytics.schema import QUOTE_FIELDS, QUOTE_TYPES
 
 
+@cache
 def has(*fields: str) -> Column:
     """Whether none of the fields is null, empty text, a non-finite number or an unknown time."""
     return reduce(operator.and_, map(_is_present, fields))
@@ -40,6 +43,25 @@ def complete_quotes(quotes: DataFrame) -> DataFrame:
     return dated_quotes(quotes, *QUOTE_FIELDS)
 
 
+@dataclass(frozen=True)
+class AlertScope:
+    """What an alert analysis takes for one stock, and which fields a quote needs to count.
+
+    By default a stock is a name and every field is needed. Two codes under one name are then mixed,
+    and a stock without a P/E ratio never alerts.
+    """
+
+    key: Literal["name", "code"] = "name"
+    required: tuple[str, ...] = QUOTE_FIELDS
+
+    def select(self, quotes: DataFrame) -> DataFrame:
+        """The quotes in scope, with their ``trade_date``."""
+        return dated_quotes(quotes, *dict.fromkeys((self.key, "price", *self.required)))
+
+
+BY_NAME = AlertScope()
+
+
 def priced_quotes(quotes: DataFrame) -> DataFrame:
     """Quotes with a code, a known time and a positive price: the input of price statistics."""
     return dated_quotes(quotes, "code", "price").where(F.col("price") > 0)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelytics.functions.numbers import move_sign, percent_of, round_half_up
-from quotelytics.operators.selection import complete_quotes
+from quotelytics.operators.selection import BY_NAME, AlertScope, complete_quotes
 from quotelytics.operators.series import SLICE, Series, earlier, so_far, with_slices
 from quotelytics.rules import TREND, TrendRule
 
@@ -132,9 +132,9 @@ def _inherited_streaks(sliced: DataFrame, series: Series) -> DataFrame:
     return states.withColumns(before).where(leg == 0).select(*series.slice_keys, *before)
 
 
-def streaks(quotes: DataFrame) -> DataFrame:
-    """The complete quotes, each with the state of its stock name's streak after it."""
-    return with_streaks(complete_quotes(with_slices(quotes)), _STOCK)
+def streaks(quotes: DataFrame, scope: AlertScope = BY_NAME) -> DataFrame:
+    """The quotes in scope, each with the state of its stock's streak after it."""
+    return with_streaks(scope.select(with_slices(quotes)), Series((scope.key,)))
 
 
 def sustained(states: DataFrame, start_price: Column, rule: TrendRule = TREND) -> DataFrame:
@@ -147,9 +147,11 @@ def sustained(states: DataFrame, start_price: Column, rule: TrendRule = TREND) -
     )
 
 
-def trend_alerts(quotes: DataFrame, rule: TrendRule = TREND) -> DataFrame:
+def trend_alerts(
+    quotes: DataFrame, rule: TrendRule = TREND, scope: AlertScope = BY_NAME
+) -> DataFrame:
     """The quotes at which a streak alerts, with the streak's state and ``rate``."""
-    return sustained(streaks(quotes), F.col("start.price"), rule)
+    return sustained(streaks(quotes, scope), F.col("start.price"), rule)
 
 
 def trend_episodes(quotes: DataFrame, rule: TrendRule = TREND) -> DataFrame:

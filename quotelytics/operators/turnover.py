@@ -11,7 +11,7 @@ from quotelytics.functions.numbers import percent_change, percent_of, round_half
 from quotelytics.functions.text import market
 from quotelytics.operators.leaderboard import board_history, top_places
 from quotelytics.operators.lines import accepted, parse_lines
-from quotelytics.operators.selection import complete_quotes
+from quotelytics.operators.selection import BY_NAME, AlertScope, complete_quotes, has
 from quotelytics.operators.series import SLICE, Series, with_slices
 from quotelytics.operators.snapshots import FILE_ORDER, snapshot_lines
 from quotelytics.rules import LEADERBOARD_SIZE
@@ -22,7 +22,7 @@ NAME_DAY = ("name", "trade_date")
 
 def is_traded() -> Column:
     """Whether a quote has the volume and nonzero turnover rate that the analysis needs."""
-    return F.col("volume").isNotNull() & (F.col("turnover_rate") != 0)
+    return has("volume", "turnover_rate") & (F.col("turnover_rate") != 0)
 
 
 def share_estimate() -> Column:
@@ -58,9 +58,9 @@ def _increments_along(sliced: DataFrame, day: Series) -> DataFrame:
     return increments_of(steps)
 
 
-def increments(quotes: DataFrame) -> DataFrame:
-    """The complete quotes that are turnover increments, per stock name and date."""
-    return _increments_along(complete_quotes(with_slices(quotes)), Series(NAME_DAY))
+def increments(quotes: DataFrame, scope: AlertScope = BY_NAME) -> DataFrame:
+    """The quotes in scope that are turnover increments. Nothing carries over between dates."""
+    return _increments_along(scope.select(with_slices(quotes)), Series((scope.key, "trade_date")))
 
 
 def share_counts(quotes: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def sliding_windows(
     """
     pane, span, start = F.col("pane_start"), F.col("span"), F.col("window_start")
     timeline = Window.partitionBy(span, key).orderBy(pane)
-    reach = range(rule.window_s // rule.slide_s)
+    # ``least`` and ``greatest`` need two arguments even where a window is a single pane.
+    reach = range(max(rule.window_s // rule.slide_s, 2))
     ahead = {
         f"{column}_{n}": F.lead(column, n).over(timeline)
         for column in ("pane_start", *merges)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelytics.operators import digest, estimates, fast_change, trend, turnover
+from quotelytics.operators import alert_review, digest, estimates, fast_change, trend, turnover
+from quotelytics.operators.selection import AlertScope
 from quotelytics.sources.datasets import read_quotes, read_table
 
 
@@ -87,6 +88,21 @@ def turnover_daily_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnover.daily_leaders(read_quotes(spark, data_dir))
 
 
+def alerts_hidden_by_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per name, the alerts raised now and those raised if unused fields could be missing."""
+    return alert_review.scope_effect(read_quotes(spark, data_dir), AlertScope(required=()))
+
+
+def alerts_keyed_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per code, the alerts raised now and those raised if stocks were told apart by code."""
+    return alert_review.scope_effect(read_quotes(spark, data_dir), AlertScope(key="code"))
+
+
+def fast_change_direction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how alert directions by time compare with the legacy ones by market value."""
+    return alert_review.direction_agreement(read_quotes(spark, data_dir))
+
+
 def watchlist_daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per followed stock and day, with its return and its alerts."""
     watchlist = read_table(spark, data_dir, "watchlist")

@@ -4,8 +4,8 @@
 WITH windows AS (
     SELECT name, time_s - (time_s % 5 + 5) % 5 - age_s AS window_start,
            first(code ORDER BY turn) AS code,
-           max(price) AS high, first(sense ORDER BY price DESC, tie) AS high_at,
-           min(price) AS low, first(sense ORDER BY price, tie) AS low_at,
+           max(price) AS high, first(sense ORDER BY price DESC, tie, sense) AS high_at,
+           min(price) AS low, first(sense ORDER BY price, tie, sense) AS low_at,
            count(*) AS quote_count
     FROM (SELECT *, unnest([0, 5, 10, 15, 20, 25]) AS age_s FROM input_quotes)
     GROUP BY name, window_start

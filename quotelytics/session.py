@@ -1,6 +1,7 @@
 """Session set-up, and the shared storage in which jobs keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -13,6 +14,11 @@ import quotelytics
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# No job adds classes to a session, and a class loader per session defeats the generated-code cache.
+SHARED_CLASS_LOADER = {"spark.sql.artifact.isolation.enabled": "false"}
+
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(
     app_name: str = "quotelytics",
@@ -26,6 +32,8 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         # Recording a Python call site for every column operation slows down building wide plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        **SHARED_CLASS_LOADER,
     }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
@@ -88,14 +96,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Inside the block, apply those of ``defaults`` that the session has not set itself."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def ship_task_code() -> None:

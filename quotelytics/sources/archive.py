@@ -8,6 +8,8 @@ Two layouts are read, also side by side in one folder:
 A snapshot file lists each stock about once, so it is small and is read in one piece.
 """
 
+from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quotelytics.operators.pages import LISTING_ORDER, ROUND
 from quotelytics.schema import QUOTE, QUOTE_FIELDS, SNAPSHOT_LINES
+from quotelytics.session import default_settings, partition_count
 from quotelytics.sources import folders
 from quotelytics.sources.tables import empty
 
@@ -53,19 +56,22 @@ def write_snapshots(snapshots: DataFrame, folder: str, lines_per_file: int = LIN
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The quotes that :func:`write_snapshots` archived, typed, with their date and round."""
     schema = f"{QUOTE}, trade_date date, round_no bigint"
-    archived = spark.read.load(folder, "csv", schema, multiLine="true", **_CSV)
+    with _listing_many_folders(spark):
+        archived = spark.read.load(folder, "csv", schema, multiLine="true", **_CSV)
     return archived.select(*ROUND, *QUOTE_FIELDS)
 
 
-def read_lines(spark: SparkSession, folder: str, trade_date: date | None = None) -> DataFrame:
-    """The archive's lines as ``file_path``, ``line_no`` and ``line``, of one date or of all."""
+def read_lines(spark: SparkSession, folder: str, dates: Iterable[date] | None = None) -> DataFrame:
+    """The archive's lines as ``file_path``, ``line_no`` and ``line``, of some dates or of all."""
     paths = [folder]
-    if trade_date is not None:
-        layouts = (f"{folder}/{trade_date}", f"{folder}/trade_date={trade_date}")
+    if dates is not None:
+        layouts = (f"{folder}/{prefix}{day}" for day in dates for prefix in ("", "trade_date="))
         paths = [path for path in layouts if folders.exists(spark, path)]
     if not paths:
         return empty(spark, SNAPSHOT_LINES)
-    return _split_into_lines(spark.read.load(paths, "text", **_WHOLE_FILES))
+    with _listing_many_folders(spark):
+        files = spark.read.load(paths, "text", **_WHOLE_FILES)
+    return _split_into_lines(files)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_trigger: int = 10_000) -> DataFrame:
@@ -74,6 +80,12 @@ def stream_lines(spark: SparkSession, folder: str, files_per_trigger: int = 10_0
     return _split_into_lines(files)
 
 
+def _listing_many_folders(spark: SparkSession) -> AbstractContextManager:
+    """Have each listing task take many round folders, rather than start one task for each."""
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(partition_count(spark))}
+    return default_settings(spark, tasks)
+
+
 def _split_into_lines(files: DataFrame) -> DataFrame:
     """Split files into lines. The part files of a round appear as that round's one snapshot file."""
     path, text = F.col("_metadata.file_path"), F.col("value")

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is reached through the machine's own file system."""
+    system, _ = _resolve(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def create(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     system, location = _resolve(spark, path)
@@ -23,12 +29,12 @@ def create(spark: SparkSession, path: str) -> None:
 
 
 def names_in(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder that Spark does not treat as hidden; none if it does not exist."""
+    """The names in a folder that Spark does not treat as hidden, oldest first."""
     system, location = _resolve(spark, path)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return [name for name in names if not name.startswith(("_", "."))]
+    entries = ((s.getModificationTime(), s.getPath().getName()) for s in system.listStatus(location))
+    return [name for _, name in sorted(entries) if not name.startswith(("_", "."))]
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

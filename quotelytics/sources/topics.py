@@ -81,9 +81,12 @@ class FolderTopic:
             self._deliver(_in_segments(records, ["msg_offset"], at_least), delivery)
 
     def _next_offset(self, spark: SparkSession) -> int:
-        if not folders.names_in(spark, self.path):
-            return 0
-        return self.read(spark).agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        for delivery in reversed(folders.names_in(spark, self.path)):
+            records = spark.read.schema(self.schema).parquet(f"{self.path}/{delivery}")
+            (newest,) = records.agg(F.max("msg_offset")).first()
+            if newest is not None:
+                return newest + 1
+        return 0
 
     def _deliver(self, segments: DataFrame, delivery: str) -> None:
         spark = segments.sparkSession

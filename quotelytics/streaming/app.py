@@ -5,7 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quotelytics.session import SHUFFLE_PARTITIONS, default_settings, partition_count
+from quotelytics.session import (
+    SHARED_CLASS_LOADER,
+    SHUFFLE_PARTITIONS,
+    default_settings,
+    partition_count,
+)
+from quotelytics.sources import folders
 from quotelytics.sources.tables import BatchTable, Table, schema_of
 
 _STREAM_DEFAULTS = {
@@ -16,6 +22,16 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Without this a session window would shuffle every quote of a busy stock to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    **SHARED_CLASS_LOADER,
+}
+
+# On a local disk the default checkpoint manager forks several processes per file, and Hadoop keeps
+# checksums of its own.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -81,6 +97,8 @@ class StreamApp:
         if self.catch_up:
             writer = writer.trigger(availableNow=True)
         settings = {**_STREAM_DEFAULTS, SHUFFLE_PARTITIONS: str(partition_count(self.spark))}
+        if folders.is_on_local_disk(self.spark, self.folder):
+            settings.update(_LOCAL_DISK_DEFAULTS)
         # A query copies the session's settings when it starts, so they need not outlast this call.
         with default_settings(self.spark, settings):
             self.queries.append(writer.queryName(self.path(name)).start())

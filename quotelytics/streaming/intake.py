@@ -59,8 +59,12 @@ def start_relay(app: StreamApp, records: DataFrame, topic: Topic) -> None:
     """
 
     def send(batch: DataFrame, batch_id: int) -> None:
+        # The query's id lasts as long as its checkpoint, and so as long as its batch ids do.
+        query_id = app.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(batch):
-            topic.send(batch, ["source_time_us", *ORIGIN], delivery=f"relay-{batch_id}")
+            # State is saved only if the batch is evaluated, also when the topic already has it.
+            batch.count()
+            topic.send(batch, ["source_time_us", *ORIGIN], delivery=f"relay-{query_id}-{batch_id}")
 
     app.append(envelopes.undecodable_records(records), "undecodable_records")
     fresh = _first_per_origin(envelopes.wrap_records(records), arrival="source_time_us")

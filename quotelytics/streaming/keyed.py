@@ -151,7 +151,7 @@ def confirmed_trends(
         direction, path, days, totals = state or (*_NO_STREAK, [], [])
         alerts, streak = _long_streaks(arrived, (direction, path), rule.warn_count)
         new_jumps, days = _jumps(arrived, days)
-        earlier = pd.DataFrame(totals, [-1] * len(totals), new_jumps.columns, np.int64)
+        earlier = pd.DataFrame(totals, np.full(len(totals), -1), new_jumps.columns, np.int64)
         jumps = pd.concat([earlier, new_jumps])
         recent = jumps[jumps["epoch_s"] >= arrived["epoch_s"].max() - tolerance_s - window_s]
         totals = recent.groupby("epoch_s", as_index=False).sum().to_numpy().tolist()

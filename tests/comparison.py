@@ -32,6 +32,18 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select_from(name: str, expressions: str, data_dir: str) -> list[tuple]:
+    """Evaluate ``expressions`` over the rows of the statement ``name``."""
+    with connect(data_dir) as connection:
+        return connection.sql(f"SELECT {expressions} FROM ({statement(name)})").fetchall()
+
+
+def columns_of(name: str, data_dir: str) -> list[str]:
+    """The column names of the statement ``name``."""
+    with connect(data_dir) as connection:
+        return connection.sql(statement(name)).columns
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> int:
     """Check column names, types and rows against the statement ``name``; return the row count."""
     with connect(data_dir) as connection:

@@ -1,22 +1,45 @@
 """Every named query that has a SQL statement returns exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
 from quotelytics.plans import sql
 from quotelytics.plans.catalog import named_queries
+from quotelytics.sources.datasets import SCHEMAS
+from tests.builders import write_tables
 from tests.comparison import assert_matches_sql
 
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if (files(sql) / f"{name}.sql").is_file()]
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_sample_tables(spark, sample_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir) > 0
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_awkward_tables(spark, awkward_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir) > 0
+CASES = [
+    *((name, "sample") for name in STATED),
+    *((name, "awkward") for name in STATED),
+    *((name, "empty") for name in QUERIES),
+]
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, awkward_dir, tmp_path_factory):
+    """The selected cases, running a few at a time: one small query leaves most cores idle."""
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def check(name: str, tables: str) -> None:
+        result = QUERIES[name](spark, folders[tables])
+        if tables == "empty" and name not in STATED:
+            assert result.collect() == []
+        else:
+            row_count = assert_matches_sql(result, name, folders[tables])
+            assert row_count > 0 or tables == "empty"
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(check, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_returns_what_its_sql_states(checks, name, tables):
+    checks[name, tables].result()
