@@ -167,7 +167,7 @@ _APP = (
 )
 _QUOTE_TOPIC = (
     TOPIC,
-    optional("--start", "where a first run starts", choices=("newest", "earliest"), default="newest"),
+    optional("--start", "offset of a first run", choices=("newest", "earliest"), default="newest"),
 )
 _RAW_TOPIC = required("--raw-topic", "raw topic: kafka://host:port/name, or a folder")
 _TOLERANCE = optional("--tolerance", "seconds of disorder", type=int, default=DISORDER_TOLERANCE_S)
@@ -189,7 +189,7 @@ _MONITOR = (
         choices=applications.ANALYSES,
         default=applications.ANALYSES,
     ),
-    optional("--trend-moves", "moves that a streak must exceed", type=int, default=TREND.warn_count),
+    optional("--trend-moves", "moves a streak must exceed", type=int, default=TREND.warn_count),
     optional("--trend-threshold", "percent", type=float, default=TREND.threshold_pct),
     optional("--leaderboard-size", "places", type=int, default=LEADERBOARD_SIZE),
     optional("--stocks", "analyse only these stock names", nargs="+", metavar="NAME"),

@@ -33,7 +33,8 @@ def ingest_and_report(
 ) -> Table:
     """Archive landed responses, then publish their dates' market report from the archive."""
     ingest_pages(landed, archive_dir, quarantine_dir)
-    dates = [day for (day,) in landed.select(clock.trade_date(F.col("epoch_s"))).distinct().collect()]
+    landed_dates = landed.select(clock.trade_date(F.col("epoch_s"))).distinct()
+    dates = [day for (day,) in landed_dates.collect()]
     quotes = snapshots.snapshot_quotes(archive.read_lines(landed.sparkSession, archive_dir, dates))
     return write_by_date(daily.market_report(quotes), report_dir)
 

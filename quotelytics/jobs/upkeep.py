@@ -32,7 +32,8 @@ def compact_history(quotes: DataFrame, table_dir: str) -> Table:
 
 def store_minute_sketches(quotes: DataFrame, table_dir: str) -> Table:
     """Store by date one small summary per minute, from which longer periods can be derived."""
-    return write_by_date(estimates.minute_sketches(quotes).hint("rebalance", "trade_date"), table_dir)
+    sketches = estimates.minute_sketches(quotes)
+    return write_by_date(sketches.hint("rebalance", "trade_date"), table_dir)
 
 
 def merge_into_summary(load: DataFrame, table_dir: str) -> None:

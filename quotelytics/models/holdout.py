@@ -4,11 +4,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelytics.session import materialize
+
 SCORED_DAYS = 3
 
 
 def split_by_date(examples: DataFrame, scored_days: int) -> tuple[DataFrame, DataFrame]:
     """The examples before the latest ``scored_days`` dates that have any, and those on them."""
+    examples = materialize(examples, "examples")
     latest = examples.select("trade_date").distinct().orderBy(F.desc("trade_date"))
     is_scored = F.col("trade_date").isin([row[0] for row in latest.take(scored_days)])
     return examples.where(~is_scored), examples.where(is_scored)

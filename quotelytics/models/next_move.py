@@ -55,12 +55,14 @@ def move_examples(quotes: DataFrame) -> DataFrame:
     )
 
 
-def score_next_moves(quotes: DataFrame, model_dir: str, scored_days: int = SCORED_DAYS) -> DataFrame:
+def score_next_moves(
+    quotes: DataFrame, model_dir: str, scored_days: int = SCORED_DAYS
+) -> DataFrame:
     """Fit a logistic regression to the earlier dates, save it, and score the latest ones.
 
     Without earlier dates there is nothing to learn from, and every move gets even odds.
     """
-    training, scored = split_by_date(materialize(move_examples(quotes), "examples"), scored_days)
+    training, scored = split_by_date(move_examples(quotes), scored_days)
     if training.isEmpty():
         scored = scored.withColumn("p_up", F.lit(0.5))
     else:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quotelytics.models.holdout import SCORED_DAYS, fit_and_save, split_by_date
 from quotelytics.operators.selection import dated_quotes
-from quotelytics.session import materialize
 
 FEATURES = ("gap_to_usual", "gap_to_day_before")
 
@@ -24,6 +23,7 @@ def turnover_examples(quotes: DataFrame) -> DataFrame:
     days = Window.partitionBy("code").orderBy("trade_date")
     level = F.log("actual")
     previous_level = F.lag(level).over(days)
+    usual_level = F.avg(level).over(days.rowsBetween(-_USUAL_DAYS, -1))
     return (
         dated_quotes(quotes, "code", "turnover_rate")
         .where(F.col("turnover_rate") > 0)
@@ -33,7 +33,7 @@ def turnover_examples(quotes: DataFrame) -> DataFrame:
             {
                 "previous": F.lag("actual").over(days),
                 "label": level - previous_level,
-                "gap_to_usual": F.avg(level).over(days.rowsBetween(-_USUAL_DAYS, -1)) - previous_level,
+                "gap_to_usual": usual_level - previous_level,
                 "gap_to_day_before": F.zeroifnull(F.lag(level, 2).over(days) - previous_level),
             }
         )
@@ -41,13 +41,15 @@ def turnover_examples(quotes: DataFrame) -> DataFrame:
     )
 
 
-def forecast_turnover(quotes: DataFrame, model_dir: str, scored_days: int = SCORED_DAYS) -> DataFrame:
+def forecast_turnover(
+    quotes: DataFrame, model_dir: str, scored_days: int = SCORED_DAYS
+) -> DataFrame:
     """Fit a ridge regression to the earlier dates, save it, and forecast the latest ones.
 
     Unless turnover changed on some earlier date there is nothing to learn from, and the forecast is
     the previous day's turnover.
     """
-    training, scored = split_by_date(materialize(turnover_examples(quotes), "examples"), scored_days)
+    training, scored = split_by_date(turnover_examples(quotes), scored_days)
     if training.where(F.col("label") != 0).isEmpty():
         scored = scored.withColumn("prediction", F.lit(0.0))
     else:

@@ -1,8 +1,8 @@
 """How unusual each stock-day is, judged by its prices, turnover and alerts.
 
 Every measure is first taken relative to the stock's own median, so a stock that is always lively is
-not always unusual. Normal trading is modelled as a Gaussian over these deviations, and a day's score
-is its Mahalanobis distance from it.
+not always unusual. Normal trading is modelled as a Gaussian over these deviations, and a day's
+score is its Mahalanobis distance from it.
 """
 
 from dataclasses import dataclass
@@ -44,7 +44,8 @@ class NormalDay:
         covariances = [F.covar_pop(row, column) for row in MEASURES for column in MEASURES]
         moments = np.nan_to_num(np.array(deviations.agg(*means, *covariances).first(), float))
         size = len(MEASURES)
-        return cls(moments[:size], moments[size:].reshape(size, size) + _MIN_VARIANCE * np.eye(size))
+        covariance = moments[size:].reshape(size, size) + _MIN_VARIANCE * np.eye(size)
+        return cls(moments[:size], covariance)
 
     def score(self) -> Column:
         """The Mahalanobis distance of a row."""

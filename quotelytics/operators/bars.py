@@ -89,6 +89,10 @@ def rolling_stats(quotes: DataFrame, days: int = 5) -> DataFrame:
     )
 
 
+def _sliced_days(quotes: DataFrame) -> DataFrame:
+    return _DAY.distribute(priced_quotes(with_slices(quotes)))
+
+
 def intraday_risk(quotes: DataFrame) -> DataFrame:
     """Realized volatility, deepest fall and steepest rise per code and date.
 
@@ -103,7 +107,7 @@ def intraday_risk(quotes: DataFrame) -> DataFrame:
         return percent_of(peak - price, peak)
 
     price, inside, across = F.col("price"), _DAY.inside, _DAY.across
-    steps = priced_quotes(with_slices(quotes)).withColumns(
+    steps = _sliced_days(quotes).withColumns(
         {
             "variance": squared_log_step(F.lag(price).over(inside), price),
             "fall": fall(F.max(price).over(so_far(inside)), price),
@@ -144,7 +148,7 @@ def smoothed_prices(quotes: DataFrame) -> DataFrame:
     a slice needs only one number from the slices before it, and the same rule yields that number.
     """
     price, step = F.col("price"), F.col("step")
-    numbered = priced_quotes(with_slices(quotes)).withColumn("step", F.row_number().over(_DAY.inside))
+    numbered = _sliced_days(quotes).withColumn("step", F.row_number().over(_DAY.inside))
     remaining = F.count("*").over(Window.partitionBy(*_DAY.slice_keys)) - step
     slices = (
         numbered.withColumn("left_at_end", price / 2 * F.pow(0.5, remaining))

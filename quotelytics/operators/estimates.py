@@ -36,7 +36,9 @@ def window_range_percentiles(
     panes = (
         priced_quotes(quotes)
         .groupBy(pane_start(rule), "code")
-        .agg(F.max("price").alias("high"), F.min("price").alias("low"), F.count("*").alias("quotes"))
+        .agg(
+            F.max("price").alias("high"), F.min("price").alias("low"), F.count("*").alias("quotes")
+        )
     )
     ranges = _percentile_map(percent_change(F.col("low"), F.col("high")), percentiles)
     return (

@@ -16,6 +16,8 @@ from quotelytics.schema import QUOTE_FIELDS, QUOTE_TYPES
 
 _READERS = {"string": non_empty, "double": to_number, "bigint": to_whole_number}
 
+_PLAIN_LINE = r'\A(?:[^,"]*+,){2}\d{1,15}(?:\.\d+)?(?:,[^,"]*+){9},\d{1,10}\z'
+
 
 def read_field(field: str, text: Column) -> Column:
     """The typed value of a quote field; null if its text is empty or not of that type."""
@@ -24,6 +26,11 @@ def read_field(field: str, text: Column) -> Column:
     return _READERS[QUOTE_TYPES[field]](text)
 
 
+def is_plainly_readable(line: Column) -> Column:
+    """A cheap test that most readable lines pass and no unreadable one does."""
+    return line.isNotNull() & line.rlike(_PLAIN_LINE)
+
+
 def parse_lines(rows: DataFrame, *, strict: bool = False) -> DataFrame:
     """Add the typed quote fields of ``line``, and the ``reason`` why it cannot be used, if any.
 

@@ -1,6 +1,6 @@
 """Market-wide views, built from one row per stock and day or minute."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelytics.functions.clock import MINUTE_S, floor_to
@@ -16,7 +16,7 @@ from quotelytics.schema import QUOTE_ORDER
 INDEX_BASE = 1000
 
 
-def _daily_returns(quotes: DataFrame, *measures) -> DataFrame:
+def _daily_returns(quotes: DataFrame, *measures: Column) -> DataFrame:
     """One row per code and date with ``market``, ``return_pct`` and the given aggregates."""
     position = F.struct(*QUOTE_ORDER)
     change = percent_change(F.min_by("price", position), F.max_by("price", position))
@@ -56,13 +56,14 @@ def intraday_breadth(quotes: DataFrame) -> DataFrame:
         .withColumn("move", move_sign(F.first("first.price").over(stock), F.col("last.price")))
         .withColumn("previous_move", F.lag("move").over(stock))
     )
-    changes = moves.groupBy(market(F.col("code")).alias("market"), "minute_start", "trade_date").agg(
-        *(
-            (F.count_if(F.col("move") == sign) - F.count_if(F.col("previous_move") == sign)).alias(
-                outcome
-            )
-            for outcome, sign in OUTCOMES.items()
-        )
+
+    def net_change(sign: int) -> Column:
+        return F.count_if(F.col("move") == sign) - F.count_if(F.col("previous_move") == sign)
+
+    changes = (
+        moves.withColumn("market", market(F.col("code")))
+        .groupBy("market", "minute_start", "trade_date")
+        .agg(*(net_change(sign).alias(outcome) for outcome, sign in OUTCOMES.items()))
     )
     day = so_far(Window.partitionBy("market", "trade_date").orderBy("minute_start"))
     return changes.withColumns({outcome: F.sum(outcome).over(day) for outcome in OUTCOMES})
@@ -70,7 +71,8 @@ def intraday_breadth(quotes: DataFrame) -> DataFrame:
 
 def index_history(quotes: DataFrame) -> DataFrame:
     """A value-weighted index and an advance-decline line per market."""
-    position_if_valued = F.when(has("market_cap") & (F.col("market_cap") > 0), F.struct(*QUOTE_ORDER))
+    is_valued = has("market_cap") & (F.col("market_cap") > 0)
+    position_if_valued = F.when(is_valued, F.struct(*QUOTE_ORDER))
     change, weight = F.col("return_pct"), F.col("weight")
     days = (
         _daily_returns(quotes, F.min_by("market_cap", position_if_valued).alias("weight"))
@@ -98,7 +100,8 @@ def traded_totals(quotes: DataFrame) -> DataFrame:
         dated_quotes(quotes, "code", "volume", "amount")
         .groupBy("code", "trade_date")
         .agg(*(F.max_by(total, position).alias(total) for total in ("volume", "amount")))
-        .withColumns({"period": F.col("trade_date").cast("string"), "market": market(F.col("code"))})
+        .withColumn("period", F.col("trade_date").cast("string"))
+        .withColumn("market", market(F.col("code")))
     )
     return (
         closes.cube("period", "market")
@@ -126,8 +129,9 @@ def betas(quotes: DataFrame, min_days: int = 5) -> DataFrame:
         F.when(F.count("exact") == F.count("*"), F.try_sum("exact")).alias("exact_total"),
     )
     rest = F.coalesce((F.col("exact_total") - F.col("exact")).cast("double"), F.col("total") - own)
+    # The totals are one row per date, so the calendar bounds their size.
     fits = (
-        days.join(totals.where(F.col("others") > 0), "trade_date")
+        days.join(F.broadcast(totals.where(F.col("others") > 0)), "trade_date")
         .withColumn("benchmark", rest / F.col("others"))
         .groupBy("code")
         .agg(

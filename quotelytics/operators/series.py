@@ -121,6 +121,10 @@ class Series:
         """The window over the slice summaries of one series; ``MAX_SLICES`` bounds its size."""
         return Window.partitionBy(*self.keys).orderBy(SLICE)
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows to their slices, uncoalesced: windows cost more than their bytes suggest."""
+        return rows.repartition(partition_count(rows.sparkSession), *self.slice_keys)
+
     def scan(self, rows: DataFrame, **values: Running) -> DataFrame:
         """Add running values under the given new names, shuffling the rows once."""
         summaries = rows.groupBy(*self.slice_keys).agg(
@@ -132,7 +136,8 @@ class Series:
             for name, value in values.items()
         }
         return (
-            rows.withColumns({name: value.inside for name, value in values.items()})
+            self.distribute(rows)
+            .withColumns({name: value.inside for name, value in values.items()})
             .join(summaries.withColumns(inherited).drop(*values), self.slice_keys, "left")
             .withColumns(combined)
             .drop(*inherited)
@@ -194,7 +199,7 @@ class Series:
 
         Adds ``run_no``, from 1, and ``previous_value``, which is null on the first row.
         """
-        marked = rows.withColumn("previous_value", F.lag(value).over(self.inside))
+        marked = self.distribute(rows).withColumn("previous_value", F.lag(value).over(self.inside))
         changed = value != F.col("previous_value")
         summaries = marked.groupBy(*self.slice_keys).agg(
             F.min_by(value, self.position).alias("_opening"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelytics.functions.text import without_line_breaks
-from quotelytics.operators.lines import accepted, parse_lines, rejected
+from quotelytics.operators.lines import accepted, is_plainly_readable, parse_lines, rejected
 
 # The order in which a day's lines were written, and the order of their quotes in time.
 FILE_ORDER = ("round_no", "line_no")
@@ -51,5 +51,6 @@ def line_rejects(lines: DataFrame) -> DataFrame:
         .when(without_line_breaks(F.col("line")) == "", "blank")
         .otherwise(F.col("reason"))
     )
-    judged = parse_lines(lines).withColumn("reason", reason)
+    suspects = lines.where(~(_in_snapshot_file() & is_plainly_readable(F.col("line"))))
+    judged = parse_lines(suspects).withColumn("reason", reason)
     return rejected(judged).select("file_path", "line_no", "reason", "line")

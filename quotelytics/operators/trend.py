@@ -49,6 +49,7 @@ def with_streaks(sliced: DataFrame, series: Series) -> DataFrame:
     unless ``prices`` is selected.
     """
     price, move, turns = F.col("price"), F.col("move"), F.col("_turns")
+    sliced = series.distribute(sliced)
     inherited = _inherited_streaks(sliced, series)
     heading = F.last(F.when(move != 0, move), ignorenulls=True).over(earlier(series.inside))
     starts_streak = move.isNull() | (move == -F.col("_heading"))
@@ -66,11 +67,12 @@ def with_streaks(sliced: DataFrame, series: Series) -> DataFrame:
     own_prices = F.collect_list(on_path).over(streak)
     own_start = F.first(F.struct(*series.order, price)).over(streak)
     continues = turns == 0
+    earlier_prices = F.when(continues, F.col("_old_prices")).otherwise(F.array())
     state = {
         "streak_no": F.coalesce("_old_streak_no", F.lit(0)) + turns,
         "direction": F.when(move != 0, move).otherwise(F.col("_heading")),
         "move_count": F.when(continues, F.col("_old_move_count")).otherwise(-1) + own_points,
-        "prices": F.concat(F.when(continues, F.col("_old_prices")).otherwise(F.array()), own_prices),
+        "prices": F.concat(earlier_prices, own_prices),
         "start": F.when(continues, F.col("_old_start")).otherwise(own_start),
     }
     return marked.withColumns(state).select(*sliced.columns, "move", *state)

@@ -16,6 +16,7 @@ from quotelytics.operators.series import SLICE, Series, with_slices
 from quotelytics.operators.snapshots import FILE_ORDER, snapshot_lines
 from quotelytics.rules import LEADERBOARD_SIZE
 from quotelytics.schema import QUOTE_ORDER
+from quotelytics.session import materialize
 
 NAME_DAY = ("name", "trade_date")
 
@@ -49,7 +50,8 @@ def increments_of(steps: DataFrame) -> DataFrame:
     )
 
 
-def _increments_along(sliced: DataFrame, day: Series) -> DataFrame:
+def increments_along(sliced: DataFrame, day: Series) -> DataFrame:
+    """The increments among sliced quotes, where ``day`` is the series of one stock on one date."""
     steps = day.scan(
         sliced.where(is_traded()),
         shares=day.first(share_estimate()),
@@ -60,7 +62,7 @@ def _increments_along(sliced: DataFrame, day: Series) -> DataFrame:
 
 def increments(quotes: DataFrame, scope: AlertScope = BY_NAME) -> DataFrame:
     """The quotes in scope that are turnover increments. Nothing carries over between dates."""
-    return _increments_along(scope.select(with_slices(quotes)), Series((scope.key, "trade_date")))
+    return increments_along(scope.select(with_slices(quotes)), Series((scope.key, "trade_date")))
 
 
 def share_counts(quotes: DataFrame) -> DataFrame:
@@ -105,8 +107,11 @@ def daily_leaders(quotes: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
 
 def replayed_leaderboards(lines: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
     """The board that each archived day would end with if its lines were sent in file order."""
-    valid = accepted(parse_lines(with_slices(snapshot_lines(lines), FILE_ORDER), strict=True))
-    found = _increments_along(valid, Series(NAME_DAY, FILE_ORDER))
+    valid = accepted(parse_lines(snapshot_lines(lines), strict=True))
+    parsed = materialize(
+        valid.select(*NAME_DAY, *FILE_ORDER, "code", "volume", "turnover_rate"), "parsed-lines"
+    )
+    found = increments_along(with_slices(parsed, FILE_ORDER), Series(NAME_DAY, FILE_ORDER))
     return top_places(found, [F.desc("rate"), *FILE_ORDER], size, per=["trade_date"]).select(
         "trade_date", "place", *FILE_ORDER, "name", "code", "volume_delta", "shares", "rate"
     )

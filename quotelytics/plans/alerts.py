@@ -1,8 +1,16 @@
-"""Queries that run the fast-change, trend and turnover analyses over the whole quote history."""
+"""Queries that run the fast-change, trend and turnover analyses in batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelytics.operators import alert_review, digest, estimates, fast_change, trend, turnover
+from quotelytics.operators import (
+    alert_review,
+    digest,
+    estimates,
+    fast_change,
+    topic_backfill,
+    trend,
+    turnover,
+)
 from quotelytics.operators.selection import AlertScope
 from quotelytics.sources.datasets import read_quotes, read_table
 
@@ -88,6 +96,16 @@ def turnover_daily_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnover.daily_leaders(read_quotes(spark, data_dir))
 
 
+def topic_trend_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend alerts that the stream would raise on the recorded quote topic."""
+    return topic_backfill.trend_alerts(read_table(spark, data_dir, "quote_messages"))
+
+
+def topic_turnover_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turnover increments that the stream would publish for the recorded quote topic."""
+    return topic_backfill.turnover_increments(read_table(spark, data_dir, "quote_messages"))
+
+
 def alerts_hidden_by_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per name, the alerts raised now and those raised if unused fields could be missing."""
     return alert_review.scope_effect(read_quotes(spark, data_dir), AlertScope(required=()))

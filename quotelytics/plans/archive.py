@@ -9,26 +9,26 @@ from quotelytics.operators.daily import OUTCOMES
 from quotelytics.schema import QUOTE_MESSAGES
 from quotelytics.session import new_work_folder
 from quotelytics.sources.archive import read_snapshots
-from quotelytics.sources.datasets import read_table
+from quotelytics.sources.datasets import read_pages, read_table
 from quotelytics.sources.topics import FolderTopic
 
 
 def ingest_pages_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the landed responses as de-duplicated CSV snapshots, and read them back."""
     work = new_work_folder(spark, "ingest")
-    landed = read_table(spark, data_dir, "quote_pages")
+    landed = read_pages(spark, data_dir)
     archiving.ingest_pages(landed, f"{work}/archive", f"{work}/quarantine")
     return read_snapshots(spark, f"{work}/archive")
 
 
 def ingest_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each request to the quote service, and its number of quotes."""
-    return pages.page_counts(read_table(spark, data_dir, "quote_pages"))
+    return pages.page_counts(read_pages(spark, data_dir))
 
 
 def ingest_round_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl round's quotes before and after de-duplication, and whether it finished."""
-    return pages.round_counts(read_table(spark, data_dir, "quote_pages"))
+    return pages.round_counts(read_pages(spark, data_dir))
 
 
 def load_archive_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def pages_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch side end to end: landed responses, the CSV archive, the market report."""
     work = new_work_folder(spark, "ingest-and-report")
     report = reports.ingest_and_report(
-        read_table(spark, data_dir, "quote_pages"),
+        read_pages(spark, data_dir),
         f"{work}/archive",
         f"{work}/report",
         f"{work}/quarantine",

@@ -36,7 +36,8 @@ def export_quotes_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_unchanged_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history with each run of unchanged quotes folded into one row."""
-    table = upkeep.compact_history(read_quotes(spark, data_dir), new_work_folder(spark, "compacted"))
+    table_dir = new_work_folder(spark, "compacted")
+    table = upkeep.compact_history(read_quotes(spark, data_dir), table_dir)
     return table.read(spark).select(
         "seq", "trade_date", "code", "price", "volume", "epoch_s", "last_epoch_s", "quote_count"
     )

@@ -1,7 +1,7 @@
 """What each named query returns, stated as plainly as possible in DuckDB SQL.
 
-The statements make no attempt to scale; they are what the tests hold the Spark plans against. Tables
-go by their names in a data folder, and ``@name`` stands for the statement in ``name.sql``.
+The statements make no attempt to scale; they are what the tests hold the Spark plans against.
+Tables go by their names in a data folder, and ``@name`` stands for the statement in ``name.sql``.
 """
 
 import re

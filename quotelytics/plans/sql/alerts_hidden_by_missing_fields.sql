@@ -1,3 +1,4 @@
+-- Per name, the alerts raised now and those raised if unused fields could be missing.
 WITH input_quotes AS (
     SELECT *, epoch_s AS time_s, epoch_s AS tie, epoch_s AS sense,
            row_number() OVER (ORDER BY epoch_s, seq) AS turn

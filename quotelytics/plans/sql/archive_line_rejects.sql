@@ -1,3 +1,4 @@
+-- Quarantine the archived lines that cannot be loaded, each with its reason.
 SELECT file_path, line_no,
        CASE WHEN trade_date IS NULL THEN 'bad_path'
             WHEN bare_line = '' THEN 'blank'

@@ -1,3 +1,4 @@
+-- The groups of stocks that strongly correlated daily returns chain together.
 WITH RECURSIVE links AS (
     SELECT code, peer_code FROM @return_correlations WHERE correlation >= 0.9
 ), reached AS (

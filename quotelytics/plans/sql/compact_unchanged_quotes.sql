@@ -1,3 +1,4 @@
+-- Store the history with each run of unchanged quotes folded into one row.
 WITH compared AS (
     SELECT *,
            (name, price, chg, pct_chg, ytd_pct, volume, amount, turnover_rate, pe_ttm,
@@ -9,7 +10,8 @@ WITH compared AS (
               lag(contents) OVER (PARTITION BY code, trade_date ORDER BY epoch_s, seq) AS changed
     FROM compared
 ), runs AS (
-    SELECT *, count(*) FILTER (changed) OVER (PARTITION BY code, trade_date ORDER BY epoch_s, seq) AS run
+    SELECT *, count(*) FILTER (changed)
+               OVER (PARTITION BY code, trade_date ORDER BY epoch_s, seq) AS run
     FROM marked
 )
 SELECT first(seq ORDER BY epoch_s, seq) AS seq, trade_date, code, price, volume,

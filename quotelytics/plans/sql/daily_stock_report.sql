@@ -1,3 +1,4 @@
+-- Publish each stock's daily average, high, low and return from the archive.
 WITH days AS (
     SELECT trade_date, name,
            first(code ORDER BY epoch_s, round_no, line_no) AS code,
@@ -12,6 +13,7 @@ WITH days AS (
 SELECT trade_date, name, code,
        sign(units) * ((abs(units) + 5 * lines) // (10 * lines)) / 1000 AS avg_price,
        high, low,
-       floor((last_price - first_price) / nullif(first_price, 0) * 100 * 1000 + 0.5) / 1000 AS return_pct,
+       floor((last_price - first_price) / nullif(first_price, 0) * 100 * 1000 + 0.5) / 1000
+           AS return_pct,
        regexp_replace(printf('%.3f', return_pct), '0{1,2}$', '') || '%' AS return_text
 FROM days

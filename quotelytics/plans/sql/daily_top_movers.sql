@@ -1,3 +1,4 @@
+-- Each market's five biggest gainers and losers per day.
 WITH movers AS (
     SELECT *, floor(day_return * 1000 + 0.5) / 1000 AS return_pct,
            if(return_pct > 0, 'gainer', 'loser') AS side

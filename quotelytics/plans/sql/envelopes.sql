@@ -11,6 +11,7 @@ SELECT msg_offset, record_ts, msg_value,
        json_type(document) = 'OBJECT' AS is_envelope,
        CASE WHEN json_type(document, '$.value') = 'VARCHAR' THEN document ->> '$.value' END AS line,
        CASE WHEN has_origin THEN document ->> '$.topic' END AS source_topic,
-       CASE WHEN has_origin THEN CAST(document ->> '$.partition' AS INTEGER) END AS source_partition,
+       CASE WHEN has_origin THEN CAST(document ->> '$.partition' AS INTEGER) END
+           AS source_partition,
        CASE WHEN has_origin THEN CAST(document ->> '$.offset' AS BIGINT) END AS source_offset
 FROM documents

@@ -1,3 +1,4 @@
+-- Per day, how alert directions by time compare with the legacy ones by market value.
 WITH by_time AS @fast_change_backfill, input_quotes AS (
     SELECT *, epoch_s AS time_s, epoch_s AS tie, market_cap AS sense FROM @ordered_quotes
 )

@@ -1,3 +1,4 @@
+-- How the price went on 30, 60 and 300 seconds after each fast-change alert.
 WITH closes AS (
     SELECT name, epoch_s, arg_max(price, seq) AS price FROM @complete_quotes GROUP BY name, epoch_s
 ), alerts AS (

@@ -12,7 +12,8 @@ WITH windows AS (
 )
 SELECT name, window_start, code,
        if(high_at > low_at, 'rise', 'fall') AS state,
-       floor((high - low) / nullif(if(high_at > low_at, low, high), 0) * 100 * 100 + 0.5) / 100 AS rate,
+       floor((high - low) / nullif(if(high_at > low_at, low, high), 0) * 100 * 100 + 0.5) / 100
+           AS rate,
        high, low, quote_count
 FROM windows
 WHERE high_at <> low_at AND rate > 0.25

@@ -1,3 +1,4 @@
+-- Each crawl round's quotes before and after de-duplication, and whether it finished.
 WITH kept AS (SELECT trade_date, round_no, count(*) AS quotes FROM @round_snapshots GROUP BY ALL)
 SELECT trade_date, round_no,
        count(*) AS page_count,

@@ -1,3 +1,4 @@
+-- Rising, flat and falling stocks per market as of each minute.
 WITH bars AS (
     SELECT market, trade_date, code, epoch_s - (epoch_s % 60 + 60) % 60 AS bar_start,
            first(price ORDER BY epoch_s, seq) AS open_price,

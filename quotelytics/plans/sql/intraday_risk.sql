@@ -1,3 +1,4 @@
+-- Each stock's realized volatility, deepest fall and steepest rise per day.
 WITH steps AS (
     SELECT *, lag(price) OVER stock_day AS previous,
            max(price) OVER stock_day AS peak, min(price) OVER stock_day AS trough

@@ -1,3 +1,4 @@
+-- The quotes that arrived too late for some or all of their alert windows.
 WITH arrivals AS (
     SELECT *, max(epoch_s) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
               AS newest_s

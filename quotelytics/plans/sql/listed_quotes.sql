@@ -7,7 +7,8 @@ WITH objects AS (
     SELECT *,
            list_transform(
                json_extract_string(item, ['current', 'chg', 'percent', 'current_year_percent',
-                   'volume', 'amount', 'turnover_rate', 'pe_ttm', 'dividend_yield', 'market_capital']),
+                   'volume', 'amount', 'turnover_rate', 'pe_ttm', 'dividend_yield',
+                       'market_capital']),
                lambda f: CASE WHEN regexp_full_match(f, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
                                    AND isfinite(TRY_CAST(f AS DOUBLE))
                               THEN TRY_CAST(f AS DOUBLE) END) AS numbers

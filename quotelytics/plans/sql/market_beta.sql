@@ -1,6 +1,8 @@
+-- Each stock's daily return fitted against that of all other stocks.
 WITH days AS @stock_days, benchmarked AS (
     SELECT own.code, own.day_return, avg(other.day_return ORDER BY other.day_return) AS benchmark
-    FROM days AS own JOIN days AS other ON own.trade_date = other.trade_date AND own.code <> other.code
+    FROM days AS own JOIN days AS other
+        ON own.trade_date = other.trade_date AND own.code <> other.code
     GROUP BY own.code, own.trade_date, own.day_return
 )
 SELECT code, count(*) AS day_count,

@@ -1,3 +1,4 @@
+-- Each market's daily rising, flat and falling counts, one row per outcome.
 WITH days AS (
     SELECT trade_date, market,
            sign(last(price ORDER BY epoch_s, seq) - first(price ORDER BY epoch_s, seq)) AS move

@@ -1,3 +1,4 @@
+-- A value-weighted index and an advance-decline line per market.
 WITH days AS (
     SELECT market, trade_date,
            coalesce(sum(day_return * weight) / sum(weight), 0) AS return_pct,

@@ -1,3 +1,4 @@
+-- Merge the history, the archive and both topics into one quote per stock and second.
 WITH wrapped AS (
     WITH input_lines AS @envelopes
     SELECT * FROM @parsed_lines WHERE unreadable IS NULL

@@ -1,3 +1,4 @@
+-- One-minute bars, with the volume traded in each.
 WITH bars AS (
     SELECT code, trade_date, epoch_s - (epoch_s % 60 + 60) % 60 AS minute_start,
            first(price ORDER BY epoch_s, seq) AS open_price, max(price) AS high, min(price) AS low,

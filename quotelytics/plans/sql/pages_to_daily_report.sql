@@ -1,3 +1,4 @@
+-- The batch side end to end: landed responses, the CSV archive, the market report.
 WITH days AS (
     SELECT trade_date, code, count(*) AS lines,
            last(price ORDER BY epoch_s, round_no, page, item_no)

@@ -1,3 +1,4 @@
+-- Which missing fields keep quotes, and whole stocks, away from the alert analyses.
 WITH flags AS (
     SELECT nullif(code, '') AS known_code,
            list_transform(
@@ -9,7 +10,8 @@ WITH flags AS (
 ), fields AS (
     SELECT known_code, list_sum(gaps) AS gap_count, unnest(gaps) = 1 AS missing,
            unnest(['name', 'code', 'price', 'chg', 'pct_chg', 'ytd_pct', 'volume', 'amount',
-                   'turnover_rate', 'pe_ttm', 'dividend_yield', 'market_cap', 'epoch_s']) AS field_name
+                   'turnover_rate', 'pe_ttm', 'dividend_yield', 'market_cap', 'epoch_s'])
+                       AS field_name
     FROM flags
 )
 SELECT coalesce(substr(known_code, 1, 2), 'unknown') AS market, field_name,

@@ -8,5 +8,6 @@ SELECT round_no, page, epoch_s,
             WHEN document IS NULL THEN 'not_json'
             WHEN json_type(document, '$.data.list') = 'ARRAY' THEN 'listed'
             ELSE 'no_list' END AS outcome,
-       list_filter(json_extract(document, '$.data.list[*]'), lambda j: json_type(j) = 'OBJECT') AS items
+       list_filter(json_extract(document, '$.data.list[*]'), lambda j: json_type(j) = 'OBJECT')
+           AS items
 FROM documents

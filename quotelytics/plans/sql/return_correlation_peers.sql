@@ -1,3 +1,4 @@
+-- For each stock, the five others whose daily returns are most like its own.
 SELECT code,
        CAST(row_number() OVER (PARTITION BY code ORDER BY correlation DESC, peer_code) AS INTEGER)
            AS place,

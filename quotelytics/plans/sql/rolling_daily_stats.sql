@@ -1,3 +1,4 @@
+-- A moving five-day view of each stock's close, high, low and return.
 SELECT code, trade_date,
        CAST(count(*) OVER span AS INTEGER) AS day_count,
        last_price AS close_price,

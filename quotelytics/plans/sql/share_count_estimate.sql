@@ -1,3 +1,4 @@
+-- Each stock's first and last estimate of its tradable shares per day.
 WITH estimates AS (
     SELECT *, CAST(trunc(volume / turnover_rate) AS BIGINT) * 100 AS estimate
     FROM @complete_quotes

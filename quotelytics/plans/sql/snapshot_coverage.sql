@@ -1,6 +1,8 @@
+-- Each snapshot's stocks, compared with the day's and with the previous snapshot's.
 WITH snapshots AS (
     SELECT trade_date, round_no, count(*) AS line_count,
-           coalesce(list(DISTINCT code) FILTER (unreadable IS NULL AND code IS NOT NULL), []) AS codes
+           coalesce(list(DISTINCT code) FILTER (unreadable IS NULL AND code IS NOT NULL), [])
+               AS codes
     FROM @archive_files
     WHERE trade_date IS NOT NULL
     GROUP BY trade_date, round_no

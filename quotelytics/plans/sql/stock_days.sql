@@ -10,8 +10,10 @@ SELECT code, trade_date, market,
        last(name ORDER BY epoch_s, seq) AS last_name,
        first(market_cap ORDER BY epoch_s, seq)
            FILTER (isfinite(market_cap) AND market_cap > 0) AS weight,
-       last(volume ORDER BY epoch_s, seq) FILTER (volume NOTNULL AND isfinite(amount)) AS day_volume,
-       last(amount ORDER BY epoch_s, seq) FILTER (volume NOTNULL AND isfinite(amount)) AS day_amount,
+       last(volume ORDER BY epoch_s, seq) FILTER (volume NOTNULL AND isfinite(amount))
+           AS day_volume,
+       last(amount ORDER BY epoch_s, seq) FILTER (volume NOTNULL AND isfinite(amount))
+           AS day_amount,
        (last_price - first_price) / first_price * 100 AS day_return
 FROM @priced_quotes
 GROUP BY code, trade_date, market

@@ -1,3 +1,4 @@
+-- The groups of codes that shared or handed-over names tie together.
 WITH RECURSIVE carried AS (
     SELECT DISTINCT code, name FROM quotes WHERE code <> '' AND name <> ''
 ), reached AS (

@@ -1,5 +1,7 @@
+-- Each code's successive names, with validity periods.
 WITH marked AS (
-    SELECT *, name IS DISTINCT FROM lag(name) OVER (PARTITION BY code ORDER BY epoch_s, seq) AS renamed
+    SELECT *,
+           name IS DISTINCT FROM lag(name) OVER (PARTITION BY code ORDER BY epoch_s, seq) AS renamed
     FROM @dated_quotes
     WHERE code <> '' AND name <> ''
 ), runs AS (

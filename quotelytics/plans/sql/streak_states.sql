@@ -7,12 +7,14 @@ WITH moves AS (
                    OVER (PARTITION BY name ORDER BY turn) AS INTEGER) AS direction
     FROM moves
 ), flips AS (
-    SELECT *, direction IS DISTINCT FROM lag(direction) OVER (PARTITION BY name ORDER BY turn) AS flip
+    SELECT *,
+           direction IS DISTINCT FROM lag(direction) OVER (PARTITION BY name ORDER BY turn) AS flip
     FROM directions
 ), numbered AS (
     SELECT *, count(*) FILTER (flip) OVER (PARTITION BY name ORDER BY turn) AS streak_no FROM flips
 ), paths AS (
-    SELECT *, list(price) FILTER (move <> 0) OVER (PARTITION BY name, streak_no ORDER BY turn) AS prices
+    SELECT *, list(price) FILTER (move <> 0)
+               OVER (PARTITION BY name, streak_no ORDER BY turn) AS prices
     FROM numbered
 )
 SELECT *,

@@ -1,3 +1,4 @@
+-- Keep each day's market breadth current as snapshot files land.
 WITH days AS (
     SELECT trade_date, code, count(*) AS lines,
            last(price ORDER BY epoch_s, round_no, line_no)

@@ -1,3 +1,4 @@
+-- Publish the trend alerts that a turnover jump in the same stock has just confirmed.
 SELECT alerts.msg_offset, alerts.name, direction, alerts.rate,
        count(*) AS jump_count, CAST(sum(volume_delta) AS BIGINT) AS jump_volume
 FROM @topic_trend_alerts AS alerts

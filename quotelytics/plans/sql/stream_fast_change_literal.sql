@@ -1,3 +1,4 @@
+-- Publish fast-change alerts with the legacy quirks, for comparison during a migration.
 WITH input_quotes AS (
     SELECT *, epoch_us(record_ts) // 1000000 AS time_s, msg_offset AS tie, market_cap AS sense,
            msg_offset AS turn

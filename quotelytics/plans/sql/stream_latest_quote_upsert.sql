@@ -1,3 +1,4 @@
+-- Keep a table of each stock's newest quote.
 SELECT code, msg_offset, name, price, volume, epoch_s,
        count(*) OVER (PARTITION BY code) AS message_count
 FROM @valid_messages

@@ -1,3 +1,4 @@
+-- Turnover rates and final places with the legacy quirks, for comparison during a migration.
 WITH steps AS (
     SELECT *,
            row_number() OVER stock AS quote_no,
@@ -14,6 +15,7 @@ WITH steps AS (
     FROM steps
     WHERE rate NOT IN (0, -1)
 )
-SELECT *, CASE WHEN row_number() OVER board <= 5 THEN CAST(row_number() OVER board AS INTEGER) END AS place
+SELECT *, CASE WHEN row_number() OVER board <= 5 THEN CAST(row_number() OVER board
+           AS INTEGER) END AS place
 FROM rates
 WINDOW board AS (ORDER BY rate DESC, msg_offset)

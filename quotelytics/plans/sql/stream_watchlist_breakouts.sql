@@ -1,3 +1,4 @@
+-- Alert once a day when a followed stock leaves the range of its last stored day.
 WITH ranges AS (
     SELECT code, arg_max(high, trade_date) AS high, arg_max(low, trade_date) AS low
     FROM @stock_days

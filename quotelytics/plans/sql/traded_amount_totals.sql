@@ -1,3 +1,4 @@
+-- Shares and money traded by day and market, with subtotals.
 WITH closes AS (
     SELECT *
     FROM @dated_quotes

@@ -1,3 +1,4 @@
+-- Each sustained trend once, with its start, first alert and end.
 SELECT arg_min(seq, turn) AS start_seq, name, direction, min(epoch_s) AS start_s,
        min(epoch_s) FILTER (alerts) AS first_alert_s, max(epoch_s) AS end_s,
        count(*) FILTER (alerts) AS alert_count,

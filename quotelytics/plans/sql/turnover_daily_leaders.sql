@@ -1,3 +1,4 @@
+-- Each market's five stocks with the largest turnover increment per day.
 WITH best AS (
     SELECT *
     FROM @history_increments

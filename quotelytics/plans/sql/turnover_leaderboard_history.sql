@@ -1,3 +1,4 @@
+-- Every state of the board of the five largest turnover increments.
 WITH boards AS (
     SELECT seq AS trigger_seq,
            min({'rank': -rate, 'turn': turn, 'seq': seq, 'name': name, 'rate': rate}, 5)

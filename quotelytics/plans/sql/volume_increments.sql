@@ -1,4 +1,5 @@
--- The turnover increments of input_quotes, which the including statement defines and orders by turn.
+-- The turnover increments of input_quotes, which the including statement defines and orders by
+-- turn.
 WITH steps AS (
     SELECT *,
            volume - lag(volume) OVER stock_day AS volume_delta,

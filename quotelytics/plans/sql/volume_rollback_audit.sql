@@ -1,3 +1,4 @@
+-- The quotes whose cumulative volume fell below a level already reported that day.
 WITH peaks AS (
     SELECT *, min({'rank': -volume, 'epoch_s': epoch_s, 'seq': seq})
               OVER (PARTITION BY code, trade_date ORDER BY epoch_s, seq) AS peak

@@ -1,3 +1,4 @@
+-- One line per followed stock and day, with its return and its alerts.
 WITH days AS (
     SELECT trade_date, name, count(*) AS quote_count,
            first(price ORDER BY epoch_s, seq) FILTER (isfinite(price)) AS first_price,
@@ -19,7 +20,8 @@ WITH days AS (
     SELECT trade_date, name, max(rate) AS top_turnover_rate FROM @history_increments GROUP BY ALL
 )
 SELECT trade_date, name, quote_count,
-       floor((last_price - first_price) / nullif(first_price, 0) * 100 * 1000 + 0.5) / 1000 AS return_pct,
+       floor((last_price - first_price) / nullif(first_price, 0) * 100 * 1000 + 0.5) / 1000
+           AS return_pct,
        coalesce(fast.alerts, 0) AS fast_change_count,
        coalesce(trends.alerts, 0) AS trend_alert_count,
        top_turnover_rate

@@ -166,14 +166,16 @@ def stream_turnover_increments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_turnover_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the board of the five largest jumps in turnover, and return its final state."""
     with _new_app(spark, "leaderboard") as app:
-        board = applications.start_turnover_leaderboard(app, _quotes_of(app, _replay(app, data_dir)))
+        quotes = _quotes_of(app, _replay(app, data_dir))
+        board = applications.start_turnover_leaderboard(app, quotes)
     return board.read_latest(spark)
 
 
 def stream_turnover_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover rates and final places with the legacy quirks, for comparison during a migration."""
     with _new_app(spark, "legacy-turnover") as app:
-        rates, board = applications.start_legacy_turnover(app, _quotes_of(app, _replay(app, data_dir)))
+        quotes = _quotes_of(app, _replay(app, data_dir))
+        rates, board = applications.start_legacy_turnover(app, quotes)
     places = F.broadcast(board.read_latest(spark).select("msg_offset", "place"))
     return rates.read(spark).join(places, "msg_offset", "left")
 

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from contextlib import AbstractContextManager
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelytics.operators.pages import LISTING_ORDER, ROUND
@@ -36,15 +36,25 @@ _WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 
 _PART_FILE = r"/trade_date=([^/]+)/round_no=([^/]+)/part-(\d+)-[^/]*\.c(\d+)\.csv\z"
 
+# Part files are well-formed CSV, where an enclosed line feed does not end a record. Uploaded files
+# may hold cut lines, so there every line feed does.
+_CSV_RECORD = r'((?:[^"\n]++|"[^"]*+")++)'
+_TEXT_LINE = r"(?!\z)([^\n]*+)\n?"
 
-def write_snapshots(snapshots: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def write_snapshots(
+    snapshots: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE
+) -> None:
     """Archive quotes in listing order, replacing their own rounds and leaving all others.
 
-    Range partitioning gives an ordinary round one file and spreads an outsized one over many.
+    Range partitioning gives an ordinary round one file and spreads an outsized one over many. The
+    cost lies in creating files rather than in bytes, so partitions are not left to be coalesced.
     """
     order = [*ROUND, *LISTING_ORDER]
     (
-        snapshots.repartitionByRange(*order)
+        snapshots.repartitionByRange(partition_count(snapshots.sparkSession), *order)
         .sortWithinPartitions(*order)
         .select(*QUOTE_FIELDS, *ROUND)
         .write.partitionBy(*ROUND)
@@ -76,35 +86,35 @@ def read_lines(spark: SparkSession, folder: str, dates: Iterable[date] | None =
 
 def stream_lines(spark: SparkSession, folder: str, files_per_trigger: int = 10_000) -> DataFrame:
     """Like :func:`read_lines`, as a stream that picks up each file once when it lands."""
-    files = spark.readStream.load(folder, "text", maxFilesPerTrigger=files_per_trigger, **_WHOLE_FILES)
-    return _split_into_lines(files)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+    return _split_into_lines(reader.load(folder, "text", **_WHOLE_FILES))
 
 
 def _listing_many_folders(spark: SparkSession) -> AbstractContextManager:
     """Have each listing task take many round folders, rather than start one task for each."""
-    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(partition_count(spark))}
-    return default_settings(spark, tasks)
+    return default_settings(spark, {_LISTING_TASKS: str(partition_count(spark))})
 
 
 def _split_into_lines(files: DataFrame) -> DataFrame:
-    """Split files into lines. The part files of a round appear as that round's one snapshot file."""
-    path, text = F.col("_metadata.file_path"), F.col("value")
-    is_part = path.rlike(_PART_FILE)
+    """Split files into lines. The part files of a round appear as its one snapshot file."""
+    path = F.col("_metadata.file_path")
     day, round_no, task, piece = (F.regexp_extract(path, _PART_FILE, n) for n in (1, 2, 3, 4))
-    file_path = F.when(is_part, F.format_string("%s/stock_%s_%sth.txt", day, day, round_no)).otherwise(
-        F.substring_index(path, "/", -2)
+
+    def by_layout(part_file: Column, uploaded_file: Column) -> Column:
+        return F.when(path.rlike(_PART_FILE), part_file).otherwise(uploaded_file)
+
+    file_path = by_layout(
+        F.format_string("%s/stock_%s_%sth.txt", day, day, round_no),
+        F.substring_index(path, "/", -2),
     )
     # Line numbers only have to rise, so each part file gets a range of its own.
-    first_line_no = F.when(
-        is_part, F.shiftleft(task.cast("bigint"), 42) + F.shiftleft(piece.cast("bigint"), 24) + 1
-    ).otherwise(1)
-    # Part files are well-formed CSV, in which an enclosed line feed does not end the line.
-    lines = F.when(is_part, F.regexp_extract_all(text, F.lit(r'(?:[^"\n]++|"[^"]*+")++'), 0)).otherwise(
-        F.regexp_extract_all(text, F.lit(r"(?!\z)([^\n]*+)\n?"), 1)
+    lines_before = by_layout(
+        F.shiftleft(task.cast("bigint"), 42) + F.shiftleft(piece.cast("bigint"), 24), F.lit(0)
     )
+    lines = F.regexp_extract_all("value", by_layout(F.lit(_CSV_RECORD), F.lit(_TEXT_LINE)), 1)
     return (
-        files.select(file_path.alias("file_path"), first_line_no.alias("first"), lines.alias("lines"))
-        .select("file_path", "first", F.posexplode_outer("lines").alias("index", "line"))
+        files.select(file_path.alias("file_path"), lines_before.alias("base"), lines.alias("lines"))
+        .select("file_path", "base", F.posexplode_outer("lines").alias("index", "line"))
         .where(F.col("line").isNotNull())
-        .select("file_path", (F.col("first") + F.col("index")).alias("line_no"), "line")
+        .select("file_path", (F.col("base") + F.col("index") + 1).alias("line_no"), "line")
     )

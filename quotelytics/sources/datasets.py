@@ -24,8 +24,19 @@ def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quotes")
 
 
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed responses, spread over all cores.
+
+    Bodies compress so well that a file too small to be split can take long to parse. Input that
+    fills the cluster by itself is not shuffled.
+    """
+    pages = read_table(spark, data_dir, "quote_pages")
+    cores = spark.sparkContext.defaultParallelism
+    return pages.repartition(cores) if 2 * pages.rdd.getNumPartitions() < cores else pages
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the folder as a stream, one file per core and trigger, in no particular order."""
+    """One table as a stream, one file per core and trigger, in no particular order."""
     reader = spark.readStream.option("maxFilesPerTrigger", spark.sparkContext.defaultParallelism)
     # A stream refuses the path of a single file, but takes a glob that matches a file or a folder.
     return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -33,7 +33,8 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     system, location = _resolve(spark, path)
     if not system.exists(location):
         return []
-    entries = ((s.getModificationTime(), s.getPath().getName()) for s in system.listStatus(location))
+    statuses = system.listStatus(location)
+    entries = ((status.getModificationTime(), status.getPath().getName()) for status in statuses)
     return [name for _, name in sorted(entries) if not name.startswith(("_", "."))]
 
 

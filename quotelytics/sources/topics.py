@@ -54,7 +54,7 @@ class FolderTopic:
         return reader.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def read_new(self, spark: SparkSession, bookmark: str) -> DataFrame:
-        """The records that arrive after the first call with this ``bookmark`` folder, as a stream."""
+        """A stream of the records that arrive after the first call with this ``bookmark`` path."""
         if not folders.names_in(spark, bookmark):
             folders.create(spark, f"{bookmark}/{self._next_offset(spark)}")
         (first_offset,) = folders.names_in(spark, bookmark)
@@ -75,7 +75,7 @@ class FolderTopic:
         self._deliver(_in_segments(messages, order).withColumns(address), delivery)
 
     def load(self, records: DataFrame, delivery: str, min_triggers: int = 1) -> None:
-        """Append recorded ``records`` unchanged, to be read in at least ``min_triggers`` batches."""
+        """Append ``records`` as they are, to be read in at least ``min_triggers`` batches."""
         if not folders.exists(records.sparkSession, f"{self.path}/{delivery}"):
             at_least = min_triggers * self.segments_per_trigger
             self._deliver(_in_segments(records, ["msg_offset"], at_least), delivery)

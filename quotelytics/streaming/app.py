@@ -29,7 +29,8 @@ _STREAM_DEFAULTS = {
 # checksums of its own.
 _LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
@@ -104,7 +105,7 @@ class StreamApp:
             self.queries.append(writer.queryName(self.path(name)).start())
 
     def settle(self) -> None:
-        """When catching up, let the queries so far finish, so the next stage sees all they wrote."""
+        """When catching up, wait for the queries so far, so the next stage sees their output."""
         if self.catch_up:
             self.wait()
 

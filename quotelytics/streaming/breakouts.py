@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from quotelytics.operators.selection import followed, priced_quotes
 from quotelytics.session import materialize
-from quotelytics.sources.tables import BATCH_ID, BatchTable, schema_of
+from quotelytics.sources.tables import BATCH_ID, BatchTable
 from quotelytics.streaming.app import StreamApp
 
 _ALERT_KEY = ["trade_date", "code", "side"]
+_ALERT = (
+    "trade_date date, code string, side string, "
+    "msg_offset bigint, name string, price double, bound double"
+)
 
 
 def last_day_ranges(history: DataFrame) -> DataFrame:
@@ -29,25 +33,31 @@ def start_breakout_alerts(
 
     The alerts already published are the only state, so none is raised again after a restart.
     """
-    # A static side is evaluated for every micro-batch, so the history is reduced once up front.
     ranges = materialize(last_day_ranges(history), "last-day-ranges")
-    price = F.col("price")
-    above, below = price > F.col("high"), price < F.col("low")
-    breakouts = (
-        followed(quotes.where(price > 0), watchlist)
-        .join(ranges, "code")
-        .where(above | below)
-        .withColumn("side", F.when(above, "above").otherwise("below"))
-        .withColumn("bound", F.when(above, F.col("high")).otherwise(F.col("low")))
-        .select(*_ALERT_KEY, "msg_offset", "name", "price", "bound")
-    )
-    alerts = app.batch_table("breakout_alerts", schema_of(breakouts))
+    alerts = app.batch_table("breakout_alerts", _ALERT)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        first = F.min(F.struct("msg_offset", "name", "price", "bound")).alias("first")
-        candidates = batch.groupBy(*_ALERT_KEY).agg(first).select(*_ALERT_KEY, "first.*")
         raised = alerts.read(app.spark).where(F.col(BATCH_ID) < batch_id)
-        alerts.write(candidates.join(raised, _ALERT_KEY, "left_anti"), batch_id)
+        fresh = _first_breakouts(batch, ranges).join(raised, _ALERT_KEY, "left_anti")
+        alerts.write(fresh, batch_id)
 
-    app.on_each_batch(breakouts, "breakout_alerts", publish)
+    watched = followed(quotes.where(F.col("price") > 0), watchlist)
+    prices = watched.select("trade_date", "code", "price", "msg_offset", "name")
+    app.on_each_batch(prices, "breakout_alerts", publish)
     return alerts
+
+
+def _first_breakouts(quotes: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Only each price's first quote can be a first breakout, so only those are joined."""
+    above, below = F.col("price") > F.col("high"), F.col("price") < F.col("low")
+    return (
+        quotes.groupBy("trade_date", "code", "price")
+        .agg(F.min("msg_offset").alias("msg_offset"), F.min_by("name", "msg_offset").alias("name"))
+        .join(ranges, "code")
+        .where(above | below)
+        .withColumn("side", F.when(above, "above").otherwise("below"))
+        .withColumn("bound", F.when(above, F.col("high")).otherwise(F.col("low")))
+        .groupBy(*_ALERT_KEY)
+        .agg(F.min(F.struct("msg_offset", "name", "price", "bound")).alias("first"))
+        .select(*_ALERT_KEY, "first.*")
+    )

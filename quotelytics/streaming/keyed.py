@@ -3,6 +3,7 @@
 These analyses take a stock's quotes in arrival order, which built-in streaming operators cannot do.
 Each state function gets one stock's share of one micro-batch, whose size the topic reader bounds,
 and handles it as arrays. Thresholds are applied afterwards, by the expressions of the batch forms.
+For long recordings, ``operators.topic_backfill`` gives the same rows without that bound.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -62,7 +63,9 @@ def trend_alerts(quotes: DataFrame, rule: TrendRule = TREND) -> DataFrame:
     return sustained(states, F.get("prices", 0), rule)
 
 
-def _long_streaks(quotes: pd.DataFrame, streak: tuple, warn_count: int) -> tuple[pd.DataFrame, tuple]:
+def _long_streaks(
+    quotes: pd.DataFrame, streak: tuple, warn_count: int
+) -> tuple[pd.DataFrame, tuple]:
     """The quotes whose streak has more than ``warn_count`` moves, and the streak left open."""
     direction, path = streak
     prices = np.concatenate([path, quotes["price"]])

@@ -25,7 +25,9 @@ class RoutedQuotes(NamedTuple):
     late: BatchTable
 
 
-def start_side_output(app: StreamApp, quotes: DataFrame, watermark: Watermark = LIVE) -> RoutedQuotes:
+def start_side_output(
+    app: StreamApp, quotes: DataFrame, watermark: Watermark = LIVE
+) -> RoutedQuotes:
     """Divert the quotes that arrive after all their alert windows have closed."""
     return start_routing(app, quotes, is_wholly_late(watermark.tolerance_s))
 

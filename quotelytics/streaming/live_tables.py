@@ -29,9 +29,11 @@ def start_latest_quotes(app: StreamApp, quotes: DataFrame, buckets: int = 8) ->
         .withColumn("bucket", F.pmod(F.hash("code"), F.lit(buckets)))
     )
     table = Table(app.path("latest_quotes"), schema_of(latest), "bucket")
-    app.on_each_batch(
-        latest, "latest_quotes", lambda changed, _: table.upsert(app.spark, changed, ["code"]), "update"
-    )
+
+    def update(changed: DataFrame, _: int) -> None:
+        table.upsert(app.spark, changed, ["code"])
+
+    app.on_each_batch(latest, "latest_quotes", update, "update")
     return table
 
 

@@ -30,7 +30,7 @@ def quote_time() -> Column:
 
 
 def legacy_time() -> Column:
-    """The event time in the legacy fast-change job: the broker's, and none without a market value."""
+    """The legacy event time: the broker's clock, and none for a quote without a market value."""
     return F.when(F.col("market_cap").isNotNull(), F.col("record_ts"))
 
 

@@ -160,7 +160,10 @@ def _archive_and_raw_topic(rng: random.Random) -> dict[str, list[dict]]:
         "notes.txt",
     ):
         archived.append({"file_path": path, "line_no": 1, "line": line(quote())})
-    records = [record(4000 + n // 3, p, OPEN_S + n, partition_id=n % 3) for n, p in enumerate(payloads)]
+    records = [
+        record(4000 + n // 3, payload, OPEN_S + n, partition_id=n % 3)
+        for n, payload in enumerate(payloads)
+    ]
     return {"snapshot_lines": archived, "raw_messages": records + rng.sample(records, 20)}
 
 

@@ -11,15 +11,16 @@ from quotelytics.operators.series import with_slices
 from quotelytics.rules import FastChangeRule, TrendRule
 from tests.builders import DAY_S, OPEN_S, history, quote, series, values
 
-UP_AND_DOWN = [10.00, 10.01, 10.02, 10.03, 10.04, 10.05, 10.05, 10.04, 10.03, 10.02, 10.01, 10.0, 9.99]
+RISE = [10.00, 10.01, 10.02, 10.03, 10.04, 10.05]
+FALL = [10.04, 10.03, 10.02, 10.01, 10.00, 9.99]
 
 
 def test_a_flat_quote_repeats_a_trend_alert_and_the_peak_is_not_in_the_next_path(spark):
-    alerts = trend.trend_alerts(history(spark, series(UP_AND_DOWN)))
+    alerts = trend.trend_alerts(history(spark, series([*RISE, RISE[-1], *FALL])))
     assert values(alerts, "seq", "direction", "move_count", "prices", "rate") == [
-        (6, 1, 5, UP_AND_DOWN[:6], 0.5),
-        (7, 1, 5, UP_AND_DOWN[:6], 0.5),
-        (13, -1, 5, UP_AND_DOWN[7:], 0.5),
+        (6, 1, 5, RISE, 0.5),
+        (7, 1, 5, RISE, 0.5),
+        (13, -1, 5, FALL, 0.5),
     ]
 
 
@@ -62,11 +63,13 @@ def test_every_window_is_produced_once_across_span_boundaries(spark, window_s, s
 
 def test_an_episode_runs_through_midnight_but_not_across_windows_that_only_touch(spark):
     midnight = OPEN_S + 52_200
+    rates = {-50: 1.0, -25: 3.0, 0: 2.0, 30: 1.0}
     alerts = spark.createDataFrame(
-        [("a", "rise", midnight + s, rate) for s, rate in ((-50, 1.0), (-25, 3.0), (0, 2.0), (30, 1.0))],
+        [("a", "rise", midnight + start, rate) for start, rate in rates.items()],
         "name string, state string, window_start bigint, rate double",
     )
-    assert values(fast_change.episodes(alerts), "start_s", "end_s", "window_count", "peak_rate") == [
+    episodes = fast_change.episodes(alerts)
+    assert values(episodes, "start_s", "end_s", "window_count", "peak_rate") == [
         (midnight - 50, midnight + 30, 3, 3.0),
         (midnight + 30, midnight + 60, 1, 1.0),
     ]

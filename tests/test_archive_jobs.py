@@ -24,7 +24,7 @@ def lines_of(spark, *files):
     return frame(spark, "snapshot_lines", [row for rows in files for row in rows])
 
 
-def test_a_round_keeps_the_first_of_equal_quotes_but_rounds_do_not_affect_each_other(spark, tmp_path):
+def test_each_round_keeps_its_own_first_of_equal_quotes(spark, tmp_path):
     landed = [page([quote()], 1, 1, 1), page([quote()], 1, 0, 0), page([quote()], 2, 0, 5)]
     failed = {**page([], 2, 1, 6), "body": "<html>busy</html>"}
     archived = ingest(spark, tmp_path, *landed, failed)
@@ -40,7 +40,8 @@ def test_archive_files_are_headerless_csv_and_keep_names_as_they_are(spark, tmp_
         assert [(fields[0], len(fields)) for fields in csv.reader(text)] == [(n, 13) for n in names]
     assert sorted(row.name for row in archived.collect()) == sorted(names)
     as_lines = snapshots.snapshot_quotes(archive.read_lines(spark, f"{tmp_path}/archive"))
-    assert [n for _, n in values(as_lines, "line_no", "name")] == [n.replace("\n", "") for n in names]
+    in_order = [name for _, name in values(as_lines, "line_no", "name")]
+    assert in_order == [name.replace("\n", "") for name in names]
 
 
 def test_ingesting_again_replaces_only_its_own_rounds(spark, tmp_path):
@@ -68,7 +69,8 @@ def test_crawler_files_are_read_with_their_line_numbers(spark, tmp_path):
         (tmp_path / f"{day}/stock_{day}_10th.txt").write_bytes(b'first\r\n\n"third\nfourth\n')
     lines = archive.read_lines(spark, str(tmp_path), [FRIDAY])
     assert set(values(lines, "file_path")) == {("2024-01-12/stock_2024-01-12_10th.txt",)}
-    assert values(lines, "line_no", "line") == [(1, "first\r"), (2, ""), (3, '"third'), (4, "fourth")]
+    expected = [(1, "first\r"), (2, ""), (3, '"third'), (4, "fourth")]
+    assert values(lines, "line_no", "line") == expected
     assert archive.read_lines(spark, str(tmp_path)).count() == 8
     assert archive.read_lines(spark, str(tmp_path), [date(2024, 1, 1)]).collect() == []
 

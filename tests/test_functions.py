@@ -87,7 +87,8 @@ def test_a_very_long_enclosed_field_is_split_whole(spark):
 
 def test_only_one_complete_strict_json_value_parses(spark):
     strict = ['{"a": 1}', " [1]\n", "null", '"x"', "5"]
-    lax = ["", " ", '{"a": 1}x', "{}{}", "{},{}", "{}]", "{'a': 1}", "[1,]", "[NaN]", "[01]", '"\t"']
-    rows = spark.createDataFrame([(value,) for value in strict + lax], "value string")
+    not_one = ["", " ", '{"a": 1}x', "{}{}", "{},{}", "{}]"]
+    lax = ["{'a': 1}", "[1,]", "[NaN]", "[01]", '"\t"']
+    rows = spark.createDataFrame([(value,) for value in strict + not_one + lax], "value string")
     parsed = text.with_json(rows, "document", F.col("value")).where("document is not null")
     assert [row.value for row in parsed.select("value").collect()] == strict

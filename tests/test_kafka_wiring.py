@@ -27,6 +27,8 @@ from quotelytics.streaming.app import StreamApp
 from quotelytics.streaming.delivery import start_delivery
 from tests.builders import values
 
+RECORD = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+
 
 class OptionsReader(SimpleDataSourceStreamReader):
     """Serves one record, whose value is the reader's options."""
@@ -62,7 +64,7 @@ class RecordingWriter(DataSourceWriter, DataSourceStreamWriter):
 
 class StandIn(DataSource):
     def schema(self):
-        return "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+        return RECORD
 
     def simpleStreamReader(self, schema):
         return OptionsReader(dict(self.options))
@@ -86,7 +88,7 @@ def produced(topic):
     return [value for file in files for value in json.loads(file.read_text())]
 
 
-def test_records_are_read_from_the_newest_offset_and_results_are_sent_as_json(spark, topic, tmp_path):
+def test_reading_starts_at_the_newest_offset_and_results_go_out_as_json(spark, topic, tmp_path):
     results = replace(topic, name="results")
     with StreamApp(spark, f"{tmp_path}/app", catch_up=True) as app:
         table = app.append(topic.read_new(spark, "unused").drop("record_ts"), "records")

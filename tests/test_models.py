@@ -67,8 +67,9 @@ def test_a_turnover_forecast_does_not_depend_on_its_own_day(spark, tmp_path):
     rates = {(f"SH{n}", day): rng.uniform(1, 3) for n in range(5) for day in range(8)}
 
     def forecasts(last_day_factor):
+        factors = [1] * 7 + [last_day_factor]
         quotes = [
-            quote(10.0, day * DAY_S, code, turnover_rate=rate * (last_day_factor if day == 7 else 1))
+            quote(10.0, day * DAY_S, code, turnover_rate=rate * factors[day])
             for (code, day), rate in rates.items()
         ]
         days = forecast_turnover(history(spark, quotes), f"{tmp_path}/{last_day_factor}")
@@ -91,7 +92,8 @@ def test_clusters_are_converged_ordered_and_tighter_than_thirds(spark, request,
         return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
 
     assert stocks.groupby("cluster_no").range_pct.mean().is_monotonic_increasing
-    assert (((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == stocks.cluster_no).all()
+    nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == stocks.cluster_no).all()
     assert scatter(clusters) <= scatter(np.array_split(points, 3))
     saved = np.array(KMeansModel.load(f"{tmp_path}/model").clusterCenters())
     assert np.allclose(np.sort(saved, axis=0), np.sort(centres, axis=0))
@@ -108,7 +110,8 @@ def test_planted_days_score_highest_and_a_lively_stock_is_not_unusual(spark):
     for code in (f"SH{n}" for n in range(12)):
         for day in range(15):
             close = 115.0 if (code, day) == ("SH3", 6) else 100 + rng.gauss(0, 0.5)
-            turnover = rng.uniform(0.8, 1.2) * (30 if (code, day) == ("SH5", 9) or code == "SH7" else 1)
+            is_busy = (code, day) == ("SH5", 9) or code == "SH7"
+            turnover = rng.uniform(0.8, 1.2) * (30 if is_busy else 1)
             quotes += series([100.0], code, day * DAY_S)
             quotes.append(quote(close, day * DAY_S + 600, code, turnover_rate=turnover))
     scored = score_stock_days(history(spark, quotes)).orderBy(F.desc("score")).collect()

@@ -34,7 +34,8 @@ def checks(request, spark, sample_dir, awkward_dir, tmp_path_factory):
             row_count = assert_matches_sql(result, name, folders[tables])
             assert row_count > 0 or tables == "empty"
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["tables"]): pool.submit(check, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

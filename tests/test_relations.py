@@ -36,7 +36,7 @@ def quotes_with_returns(code, returns):
 
 @pytest.fixture(scope="module")
 def sectors_dir(tmp_path_factory):
-    """Stocks in three sectors, with missing days, twins, and constant or nearly constant returns."""
+    """Stocks in three sectors, with missing days, twins, and returns that hardly vary."""
     rng = random.Random(5)
     sectors = [[rng.gauss(0, 2) for _ in range(11)] for _ in range(3)]
     returns = {

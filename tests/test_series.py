@@ -18,13 +18,9 @@ ROWS = 30_000
 def test_slices_follow_the_order_and_stay_small(spark, epoch_s):
     rows = spark.range(ROWS).selectExpr(f"bigint({epoch_s}) as epoch_s", "id * id as seq")
     position = F.struct("epoch_s", "seq")
-    slices = (
-        with_slices(rows)
-        .groupBy(SLICE)
-        .agg(F.count("*").alias("size"), F.min(position).alias("low"), F.max(position).alias("high"))
-        .orderBy(SLICE)
-        .collect()
-    )
+    bounds = F.min(position).alias("low"), F.max(position).alias("high")
+    summaries = with_slices(rows).groupBy(SLICE).agg(F.count("*").alias("size"), *bounds)
+    slices = summaries.orderBy(SLICE).collect()
     assert sum(part.size for part in slices) == ROWS
     assert max(part.size for part in slices) < ROWS / 16
     assert all(left.high < right.low for left, right in zip(slices, slices[1:]))

@@ -34,7 +34,8 @@ def forget_last_commits(folder: Path) -> None:
 def start_quote_jobs(app, topic, watermark, data_dir):
     """Start every job on the quote topic; return their outputs by the SQL that states them."""
     quotes = intake.decode(app, topic.read_stream(app.spark))
-    history, watchlist = read_quotes(app.spark, data_dir), read_table(app.spark, data_dir, "watchlist")
+    history = read_quotes(app.spark, data_dir)
+    watchlist = read_table(app.spark, data_dir, "watchlist")
     routed = start_side_output(app, quotes)
     return {
         "stream_decode_quotes": intake.start_quote_table(app, quotes),
@@ -60,12 +61,13 @@ def start_unordered_jobs(app, landing):
     def stream(name, schema):
         return app.spark.readStream.schema(schema).parquet(f"{landing}/{name}")
 
+    lines = stream("snapshot_lines", SNAPSHOT_LINES)
     relayed = FolderTopic(app.path("relayed"))
     intake.start_relay(app, stream("raw_messages", RAW_MESSAGES), relayed)
     return {
         "relayed": relayed,
         "archive": intake.start_page_archive(app, stream("quote_pages", QUOTE_PAGES), late_days=1),
-        "stream_archive_breadth": live_tables.start_breadth(app, stream("snapshot_lines", SNAPSHOT_LINES)),
+        "stream_archive_breadth": live_tables.start_breadth(app, lines),
     }
 
 
@@ -118,8 +120,9 @@ def test_output_is_that_of_an_uninterrupted_run(spark, outputs, awkward_dir, nam
 
 
 def test_the_leaderboard_is_published_after_each_batch(spark, outputs, awkward_dir):
-    assert_holds(outputs["leaderboard"].read_latest(spark), "stream_turnover_leaderboard", awkward_dir)
-    assert outputs["leaderboard"].read(spark).count() == 5 * PARTS
+    boards_by_batch = outputs["leaderboard"]
+    assert_holds(boards_by_batch.read_latest(spark), "stream_turnover_leaderboard", awkward_dir)
+    assert boards_by_batch.read(spark).count() == 5 * PARTS
 
 
 def test_each_raw_record_is_relayed_once_under_its_own_offset(spark, outputs, awkward_dir):

@@ -27,11 +27,12 @@ def deliver(spark, topic, quotes, first_offset):
 
 
 def test_a_late_quote_counts_only_in_the_windows_that_are_still_open(spark, topic, new_app):
-    batches = [[quote(10.0, 60)], [quote(10.0, 61)], [quote(50.0, 1), quote(11.0, 40)], [quote(10.0, 200)]]
-    for n, quotes in enumerate(batches):
-        deliver(spark, topic, quotes, 10 * n)
+    batches = [{60: 10.0}, {61: 10.0}, {1: 50.0, 40: 11.0}, {200: 10.0}]
+    for n, prices in enumerate(batches):
+        deliver(spark, topic, [quote(price, second) for second, price in prices.items()], 10 * n)
     with new_app() as app:
-        alerts = windowed.start_fast_change_alerts(app, intake.decode(app, topic.read_stream(spark)))
+        quotes = intake.decode(app, topic.read_stream(spark))
+        alerts = windowed.start_fast_change_alerts(app, quotes)
     assert values(alerts.read(spark), "window_start", "state", "rate") == [
         (OPEN_S + 35, "fall", 9.09),
         (OPEN_S + 40, "fall", 9.09),
@@ -51,7 +52,7 @@ def test_legacy_turnover_leaks_the_first_quote_and_loses_the_second(spark, topic
     assert values(board.read_latest(spark), "place", "msg_offset") == [(1, 1), (2, 3), (3, 5)]
 
 
-def test_the_live_feed_skips_the_backlog_and_diverts_quotes_beyond_the_tolerance(spark, topic, tmp_path):
+def test_the_live_feed_skips_the_backlog_and_diverts_late_quotes(spark, topic, tmp_path):
     deliver(spark, topic, series([10.0, 20.0], "SZ1"), 0)
     app = StreamApp(spark, f"{tmp_path}/app")
     try:
@@ -80,10 +81,12 @@ def test_a_folder_topic_serves_bounded_batches_in_offset_order(spark, topic, new
     topic.load(records, "first")
     topic.load(records, "first")
     batches = []
+
+    def note_offsets(rows, _):
+        batches.append(values(rows, "msg_offset"))
+
     with new_app() as app:
-        app.on_each_batch(
-            topic.read_stream(spark), "read", lambda rows, _: batches.append(values(rows, "msg_offset"))
-        )
+        app.on_each_batch(topic.read_stream(spark), "read", note_offsets)
     assert [offset for batch in batches for (offset,) in batch] == list(range(120))
     assert max(map(len, batches)) <= 12
 

@@ -26,7 +26,8 @@ def test_repeated_and_overlapping_loads_count_once(spark, awkward_dir, tmp_path)
     seq = F.col("seq")
     for load in (seq < late, seq < late, seq > early, seq < early):
         upkeep.merge_into_summary(quotes.where(load), str(tmp_path))
-    assert_matches_sql(upkeep.read_summary(spark, str(tmp_path)), "daily_summary_upsert", awkward_dir)
+    summary = upkeep.read_summary(spark, str(tmp_path))
+    assert_matches_sql(summary, "daily_summary_upsert", awkward_dir)
 
 
 def test_a_late_quote_corrects_its_day_and_leaves_the_files_of_other_days(spark, tmp_path):
