@@ -11,10 +11,11 @@ from quotelytics.rules import (
     FAST_CHANGE,
     LEADERBOARD_SIZE,
     TREND,
+    AlertScope,
     FastChangeRule,
     TrendRule,
 )
-from quotelytics.schema import QUOTE_HISTORY, QUOTE_PAGES, RAW_MESSAGES, WATCHLIST
+from quotelytics.schema import QUOTE_FIELDS, QUOTE_HISTORY, QUOTE_PAGES, RAW_MESSAGES, WATCHLIST
 from quotelytics.sources.archive import stream_lines
 from quotelytics.sources.tables import BatchTable, Table
 from quotelytics.sources.topics import KafkaTopic, open_topic
@@ -57,11 +58,12 @@ def relay(spark: SparkSession, args: Namespace) -> None:
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Run the fast-change, trend and turnover analyses over the quote topic."""
     settings = applications.MonitorSettings(
-        Watermark(args.tolerance, args.final_offset),
-        _fast_change_rule(args),
-        TrendRule(args.trend_moves, args.trend_threshold),
-        args.leaderboard_size,
-        tuple(args.stocks or ()),
+        watermark=Watermark(args.tolerance, args.final_offset),
+        fast_change=_fast_change_rule(args),
+        trend=TrendRule(args.trend_moves, args.trend_threshold),
+        leaderboard_size=args.leaderboard_size,
+        scope=AlertScope(args.key, tuple(set(QUOTE_FIELDS) - set(args.may_lack or ()))),
+        stocks=tuple(args.stocks or ()),
     )
     with _app(spark, args) as app:
         outputs = applications.start_monitor(app, _messages(app, args), args.analyses, settings)
@@ -127,7 +129,7 @@ def watch_archive(spark: SparkSession, args: Namespace) -> None:
 
 
 def _app(spark: SparkSession, args: Namespace) -> StreamApp:
-    return StreamApp(spark, args.folder, catch_up=args.catch_up)
+    return StreamApp(spark, args.folder, catch_up=args.catch_up, interval_s=args.interval)
 
 
 def _messages(app: StreamApp, args: Namespace) -> DataFrame:
@@ -164,6 +166,7 @@ def _kafka_topic(address: str) -> KafkaTopic:
 _APP = (
     required("--folder", "folder for the outputs and the saved progress"),
     optional("--catch-up", "process what is available, then end", action="store_true"),
+    optional("--interval", "seconds between micro-batches", type=int, default=FAST_CHANGE.slide_s),
 )
 _QUOTE_TOPIC = (
     TOPIC,
@@ -171,7 +174,7 @@ _QUOTE_TOPIC = (
 )
 _RAW_TOPIC = required("--raw-topic", "raw topic: kafka://host:port/name, or a folder")
 _TOLERANCE = optional("--tolerance", "seconds of disorder", type=int, default=DISORDER_TOLERANCE_S)
-_FINAL_OFFSET = optional("--final-offset", "last valid message; it closes all windows", type=int)
+_FINAL_OFFSET = optional("--final-offset", "last quote analysed; it closes all windows", type=int)
 _FAST_CHANGE = (
     optional("--window", "seconds per window", type=int, default=FAST_CHANGE.window_s),
     optional("--slide", "seconds between windows", type=int, default=FAST_CHANGE.slide_s),
@@ -192,6 +195,8 @@ _MONITOR = (
     optional("--trend-moves", "moves a streak must exceed", type=int, default=TREND.warn_count),
     optional("--trend-threshold", "percent", type=float, default=TREND.threshold_pct),
     optional("--leaderboard-size", "places", type=int, default=LEADERBOARD_SIZE),
+    optional("--key", "what identifies a stock", choices=("name", "code"), default="name"),
+    optional("--may-lack", "fields that a quote may lack", nargs="+", choices=QUOTE_FIELDS),
     optional("--stocks", "analyse only these stock names", nargs="+", metavar="NAME"),
 )
 _OUTPUTS = required(

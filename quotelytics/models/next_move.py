@@ -3,7 +3,7 @@
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelytics.functions.numbers import is_finite
@@ -14,7 +14,10 @@ from quotelytics.operators.series import Series, with_slices
 from quotelytics.operators.trend import with_streaks
 from quotelytics.session import materialize
 
-FEATURES = ("direction", "streak_length", "step_size", "range_position", "turnover_push")
+FEATURES = ("direction", "streak_length", "habit", "range_position", "turnover_push")
+
+# A stock's habit starts neutral, as if it had already made this many moves without a pattern.
+_NEUTRAL_MOVES = 20
 
 
 def move_examples(quotes: DataFrame) -> DataFrame:
@@ -33,17 +36,16 @@ def move_examples(quotes: DataFrame) -> DataFrame:
     in_context = day.scan(
         moves,
         next_move=day.following(move),
-        previous_price=day.previous(price),
         previous_turnover=day.previous("turnover_rate"),
         high=day.earlier_max(price),
         low=day.earlier_min(price),
-    )
+    ).join(_habits(moves, day), day.slice_keys, "left")
     high, low = F.greatest("high", price), F.least("low", price)
     turnover = F.col("turnover_rate") - F.col("previous_turnover")
     features = {
         "direction": move.cast("double"),
         "streak_length": move * F.log1p("move_count"),
-        "step_size": F.tanh(F.log(price / F.col("previous_price")) * 100),
+        "habit": move * F.col("habit"),
         "range_position": F.try_divide(price - low, high - low) - 0.5,
         "turnover_push": move * F.tanh(turnover * 10),
     }
@@ -55,6 +57,21 @@ def move_examples(quotes: DataFrame) -> DataFrame:
     )
 
 
+def _habits(moves: DataFrame, day: Series) -> DataFrame:
+    """Per slice, how the stock's moves on earlier dates leaned: 1 to continue, -1 to reverse."""
+    earlier_dates = (
+        Window.partitionBy("code")
+        .orderBy(F.unix_date("trade_date"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    lean, count = (F.sum(column).over(earlier_dates) for column in ("lean", "count"))
+    slices = moves.groupBy(*day.slice_keys).agg(
+        F.sum(F.when(F.col("move_count") > 0, 1).otherwise(-1)).alias("lean"),
+        F.count("*").alias("count"),
+    )
+    return slices.select(*day.slice_keys, (lean / (count + _NEUTRAL_MOVES)).alias("habit"))
+
+
 def score_next_moves(
     quotes: DataFrame, model_dir: str, scored_days: int = SCORED_DAYS
 ) -> DataFrame:

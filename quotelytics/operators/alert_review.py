@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from quotelytics.functions.clock import trade_date
 from quotelytics.operators.fast_change import fast_changes
-from quotelytics.operators.selection import AlertScope
 from quotelytics.operators.trend import trend_alerts
+from quotelytics.rules import AlertScope
 
 
 def scope_effect(quotes: DataFrame, proposed: AlertScope) -> DataFrame:

@@ -17,7 +17,7 @@ from quotelytics.schema import QUOTE_ORDER
 
 _DAY = Series(STOCK_DAY)
 
-# A price this many quotes back weighs 2^-256 in the smoothed one, far below double precision.
+# A change this many quotes back weighs 2^-256 in the smoothed price, far below double precision.
 _SMOOTHING_BLOCK = 256
 
 
@@ -144,31 +144,40 @@ def intraday_risk(quotes: DataFrame) -> DataFrame:
 def smoothed_prices(quotes: DataFrame) -> DataFrame:
     """Smooth each code's price through the day: ``smoothed = (price + previous smoothed) / 2``.
 
-    Unrolled, each price adds half of itself, and that part halves again with every later quote. So
-    a slice needs only one number from the slices before it, and the same rule yields that number.
+    The smoothed price trails the real one by a gap. Each price change adds to that gap, and each
+    quote halves it. So a slice needs only one number from the slices before it, and the same rule
+    yields that number. A price that never changed stays exactly as it is.
     """
-    price, step = F.col("price"), F.col("step")
-    numbered = _sliced_days(quotes).withColumn("step", F.row_number().over(_DAY.inside))
+    price, step, entry = F.col("price"), F.col("step"), F.col("entry")
+    steps = _sliced_days(quotes).withColumns(
+        {
+            "step": F.row_number().over(_DAY.inside),
+            "term": F.zeroifnull(F.lag(price).over(_DAY.inside) - price) / 2,
+        }
+    )
     remaining = F.count("*").over(Window.partitionBy(*_DAY.slice_keys)) - step
     slices = (
-        numbered.withColumn("left_at_end", price / 2 * F.pow(0.5, remaining))
+        steps.withColumn("left_at_end", F.col("term") * F.pow(0.5, remaining))
         .groupBy(*_DAY.slice_keys)
         .agg(
             F.count("*").alias("size"),
-            F.sum("left_at_end").alias("term"),
+            F.sum("left_at_end").alias("left_at_end"),
             F.min_by(price, step).alias("opening"),
+            F.max_by(price, step).alias("closing"),
         )
         .withColumn("step", F.sum("size").over(so_far(_DAY.across)))
+        .withColumn("entry", F.zeroifnull(F.lag("closing").over(_DAY.across) - F.col("opening")))
+        .withColumn("term", F.col("left_at_end") + entry * F.pow(0.5, "size"))
     )
-    # The day's first price stands in for the smoothed value before it.
-    seed = F.first("opening").over(so_far(_DAY.across)) * F.pow(0.5, step - F.col("size"))
+    opening_gap = F.lag("faded", default=0.0).over(_DAY.across) + entry
     inherited = _with_fading_sum(slices, _DAY.keys).select(
-        *_DAY.slice_keys, (F.lag("faded", default=0.0).over(_DAY.across) + seed).alias("inherited")
+        *_DAY.slice_keys, opening_gap.alias("inherited")
     )
-    own = _with_fading_sum(numbered.withColumn("term", price / 2), _DAY.slice_keys)
-    smoothed = F.col("faded") + F.col("inherited") * F.pow(0.5, step)
-    return own.join(inherited, _DAY.slice_keys, "left").select(
-        "seq", "code", "trade_date", price, smoothed.alias("smoothed")
+    gap = F.col("faded") + F.col("inherited") * F.pow(0.5, step)
+    return (
+        _with_fading_sum(steps, _DAY.slice_keys)
+        .join(inherited, _DAY.slice_keys, "left")
+        .select("seq", "code", "trade_date", price, (price + gap).alias("smoothed"))
     )
 
 

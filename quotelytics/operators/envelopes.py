@@ -76,9 +76,9 @@ def unwrap(messages: DataFrame, *, with_origin: bool = False) -> DataFrame:
     return opened.drop("_document")
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
+def judge_messages(messages: DataFrame, required: tuple[str, ...] = QUOTE_FIELDS) -> DataFrame:
     """Add each message's typed quote fields, and the ``reason`` why it is not valid, if any."""
-    return parse_lines(unwrap(messages), strict=True)
+    return parse_lines(unwrap(messages), required)
 
 
 def valid_quotes(judged: DataFrame) -> DataFrame:

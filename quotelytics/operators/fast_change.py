@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from quotelytics.functions.clock import day_start
 from quotelytics.functions.numbers import percent_change, percent_of, round_half_up
-from quotelytics.operators.selection import BY_NAME, AlertScope, complete_quotes, has
+from quotelytics.operators.selection import complete_quotes, has, in_scope
 from quotelytics.operators.series import so_far
 from quotelytics.operators.turnover import increments
 from quotelytics.operators.windows import pane_start, sliding_windows, spans_between, total
-from quotelytics.rules import FAST_CHANGE, FastChangeRule
+from quotelytics.rules import BY_NAME, FAST_CHANGE, AlertScope, FastChangeRule
 from quotelytics.schema import QUOTE_ORDER
 
 
@@ -57,9 +57,9 @@ def fast_changes(
 
     Whichever of name and code is not the key is that of the window's first quote.
     """
-    label = "code" if scope.key == "name" else "name"
+    label = scope.label
     panes = (
-        scope.select(quotes)
+        in_scope(quotes, scope)
         .groupBy(pane_start(rule), scope.key)
         .agg(
             *extremes(direction_by=direction_by),

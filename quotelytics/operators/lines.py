@@ -31,32 +31,33 @@ def is_plainly_readable(line: Column) -> Column:
     return line.isNotNull() & line.rlike(_PLAIN_LINE)
 
 
-def parse_lines(rows: DataFrame, *, strict: bool = False) -> DataFrame:
+def parse_lines(rows: DataFrame, required: tuple[str, ...] = ()) -> DataFrame:
     """Add the typed quote fields of ``line``, and the ``reason`` why it cannot be used, if any.
 
-    A line is readable with 13 fields, a price and a time. With ``strict`` it must also be valid for
-    the alert analyses: its time is not 0 and none of its fields is empty.
+    A line is readable with 13 fields, a price and a time. Beyond that, the ``required`` fields must
+    not be empty, and a required time must not be 0.
     """
     split = with_columns_once(rows, _fields=split_fields(F.col("line")))
-    return split.withColumns(_typed_fields(strict)).drop("_fields")
+    return split.withColumns(_typed_fields(required)).drop("_fields")
 
 
 @cache
-def _typed_fields(strict: bool) -> dict[str, Column]:
+def _typed_fields(required: tuple[str, ...]) -> dict[str, Column]:
     """Built once, because an expression this wide takes hundreds of calls into the JVM."""
-    values = {
-        field: read_field(field, F.get("_fields", index))
-        for index, field in enumerate(QUOTE_FIELDS)
-    }
+    texts = {field: F.get("_fields", index) for index, field in enumerate(QUOTE_FIELDS)}
+    values = {field: read_field(field, text) for field, text in texts.items()}
     reason = (
         F.when(F.col("_fields").isNull(), "no_line")
         .when(F.size("_fields") != len(QUOTE_FIELDS), "field_count")
         .when(values["price"].isNull(), "bad_price")
         .when(values["epoch_s"].isNull(), "bad_time")
     )
-    if strict:
+    if "epoch_s" in required:
         reason = reason.when(values["epoch_s"] == 0, "zero_time")
+    if required == QUOTE_FIELDS:
         reason = reason.when(F.array_contains("_fields", ""), "empty_field")
+    elif required:
+        reason = reason.when(F.lit("").isin(*(texts[field] for field in required)), "empty_field")
     return {**values, "reason": reason}
 
 

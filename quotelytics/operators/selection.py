@@ -1,16 +1,14 @@
 """Which quotes an analysis looks at."""
 
 import operator
-from dataclasses import dataclass
 from functools import cache, reduce
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelytics.functions.clock import is_before, local_time, trade_date
 from quotelytics.functions.numbers import is_finite
-from quotelytics.rules import AFTERNOON_END, AFTERNOON_START, MORNING_END
+from quotelytics.rules import AFTERNOON_END, AFTERNOON_START, MORNING_END, AlertScope
 from quotelytics.schema import QUOTE_FIELDS, QUOTE_TYPES
 
 
@@ -39,27 +37,13 @@ def dated_quotes(quotes: DataFrame, *required: str) -> DataFrame:
 
 
 def complete_quotes(quotes: DataFrame) -> DataFrame:
-    """Quotes that lack no field at all. Only these reach the alert analyses, live or in batch."""
+    """Quotes that lack no field at all. By default only these reach the alert analyses."""
     return dated_quotes(quotes, *QUOTE_FIELDS)
 
 
-@dataclass(frozen=True)
-class AlertScope:
-    """What an alert analysis takes for one stock, and which fields a quote needs to count.
-
-    By default a stock is a name and every field is needed. Two codes under one name are then mixed,
-    and a stock without a P/E ratio never alerts.
-    """
-
-    key: Literal["name", "code"] = "name"
-    required: tuple[str, ...] = QUOTE_FIELDS
-
-    def select(self, quotes: DataFrame) -> DataFrame:
-        """The quotes in scope, with their ``trade_date``."""
-        return dated_quotes(quotes, *dict.fromkeys((self.key, "price", *self.required)))
-
-
-BY_NAME = AlertScope()
+def in_scope(quotes: DataFrame, scope: AlertScope) -> DataFrame:
+    """Quotes that have the fields which ``scope`` needs."""
+    return dated_quotes(quotes, *scope.needed)
 
 
 def priced_quotes(quotes: DataFrame) -> DataFrame:

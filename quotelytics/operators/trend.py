@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelytics.functions.numbers import move_sign, percent_of, round_half_up
-from quotelytics.operators.selection import BY_NAME, AlertScope, complete_quotes
+from quotelytics.operators.selection import complete_quotes, in_scope
 from quotelytics.operators.series import SLICE, Series, earlier, so_far, with_slices
-from quotelytics.rules import TREND, TrendRule
+from quotelytics.rules import BY_NAME, TREND, AlertScope, TrendRule
 
 _STOCK = Series(("name",))
 
@@ -136,7 +136,7 @@ def _inherited_streaks(sliced: DataFrame, series: Series) -> DataFrame:
 
 def streaks(quotes: DataFrame, scope: AlertScope = BY_NAME) -> DataFrame:
     """The quotes in scope, each with the state of its stock's streak after it."""
-    return with_streaks(scope.select(with_slices(quotes)), Series((scope.key,)))
+    return with_streaks(in_scope(with_slices(quotes), scope), Series((scope.key,)))
 
 
 def sustained(states: DataFrame, start_price: Column, rule: TrendRule = TREND) -> DataFrame:

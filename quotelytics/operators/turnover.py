@@ -11,11 +11,11 @@ from quotelytics.functions.numbers import percent_change, percent_of, round_half
 from quotelytics.functions.text import market
 from quotelytics.operators.leaderboard import board_history, top_places
 from quotelytics.operators.lines import accepted, parse_lines
-from quotelytics.operators.selection import BY_NAME, AlertScope, complete_quotes, has
+from quotelytics.operators.selection import complete_quotes, has, in_scope
 from quotelytics.operators.series import SLICE, Series, with_slices
 from quotelytics.operators.snapshots import FILE_ORDER, snapshot_lines
-from quotelytics.rules import LEADERBOARD_SIZE
-from quotelytics.schema import QUOTE_ORDER
+from quotelytics.rules import BY_NAME, LEADERBOARD_SIZE, AlertScope
+from quotelytics.schema import QUOTE_FIELDS, QUOTE_ORDER
 from quotelytics.session import materialize
 
 NAME_DAY = ("name", "trade_date")
@@ -62,7 +62,7 @@ def increments_along(sliced: DataFrame, day: Series) -> DataFrame:
 
 def increments(quotes: DataFrame, scope: AlertScope = BY_NAME) -> DataFrame:
     """The quotes in scope that are turnover increments. Nothing carries over between dates."""
-    return increments_along(scope.select(with_slices(quotes)), Series((scope.key, "trade_date")))
+    return increments_along(in_scope(with_slices(quotes), scope), Series((scope.key, "trade_date")))
 
 
 def share_counts(quotes: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def daily_leaders(quotes: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
 
 def replayed_leaderboards(lines: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
     """The board that each archived day would end with if its lines were sent in file order."""
-    valid = accepted(parse_lines(snapshot_lines(lines), strict=True))
+    valid = accepted(parse_lines(snapshot_lines(lines), required=QUOTE_FIELDS))
     parsed = materialize(
         valid.select(*NAME_DAY, *FILE_ORDER, "code", "volume", "turnover_rate"), "parsed-lines"
     )

@@ -11,7 +11,7 @@ from quotelytics.operators import (
     trend,
     turnover,
 )
-from quotelytics.operators.selection import AlertScope
+from quotelytics.rules import AlertScope
 from quotelytics.sources.datasets import read_quotes, read_table
 
 

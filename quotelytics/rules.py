@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import time
 
+from quotelytics.schema import QUOTE_FIELDS
+
 # The exchanges keep UTC+8 all year.
 UTC_OFFSET_S = 8 * 3600
 
@@ -42,5 +44,35 @@ class TrendRule:
             raise ValueError("trend thresholds must not be negative")
 
 
+@dataclass(frozen=True)
+class AlertScope:
+    """What an alert analysis takes for one stock, and which fields a quote must have to count.
+
+    By default a stock is a name and every field is required. Two codes under one name are then
+    mixed, and a stock without a P/E ratio never alerts.
+    """
+
+    key: str = "name"
+    required: tuple[str, ...] = QUOTE_FIELDS
+
+    def __post_init__(self) -> None:
+        if self.key not in ("name", "code"):
+            raise ValueError("a stock is identified by its name or by its code")
+        if unknown := set(self.required) - set(QUOTE_FIELDS):
+            raise ValueError(f"unknown quote fields: {sorted(unknown)}")
+
+    @property
+    def label(self) -> str:
+        """Whichever of name and code is not the key."""
+        return "code" if self.key == "name" else "name"
+
+    @property
+    def needed(self) -> tuple[str, ...]:
+        """The required fields, and those that no analysis can do without."""
+        fields = {self.key, "price", "epoch_s", *self.required}
+        return tuple(field for field in QUOTE_FIELDS if field in fields)
+
+
+BY_NAME = AlertScope()
 FAST_CHANGE = FastChangeRule()
 TREND = TrendRule()

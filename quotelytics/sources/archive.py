@@ -49,13 +49,13 @@ def write_snapshots(
 ) -> None:
     """Archive quotes in listing order, replacing their own rounds and leaving all others.
 
-    Range partitioning gives an ordinary round one file and spreads an outsized one over many. The
-    cost lies in creating files rather than in bytes, so partitions are not left to be coalesced.
+    Tasks take ranges of whole pages, which gives most rounds one file and spreads an outsized one
+    over many. The cost lies in creating files rather than in bytes, so ranges are not coalesced.
     """
-    order = [*ROUND, *LISTING_ORDER]
+    tasks = partition_count(snapshots.sparkSession)
     (
-        snapshots.repartitionByRange(partition_count(snapshots.sparkSession), *order)
-        .sortWithinPartitions(*order)
+        snapshots.repartitionByRange(tasks, *ROUND, "epoch_s", "page")
+        .sortWithinPartitions(*ROUND, *LISTING_ORDER)
         .select(*QUOTE_FIELDS, *ROUND)
         .write.partitionBy(*ROUND)
         .options(**_CSV, partitionOverwriteMode="dynamic", maxRecordsPerFile=lines_per_file)

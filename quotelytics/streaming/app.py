@@ -40,14 +40,17 @@ class StreamApp:
     """Outputs lie in ``<folder>/<name>``; progress and state in ``<folder>/checkpoints/<name>``.
 
     Starting the same jobs on the same folder resumes them. With ``catch_up`` each query processes
-    what is available and ends; otherwise it runs until stopped. Leaving the ``with`` block waits
-    for all queries, and stops all of them if one fails.
+    what is available and ends; otherwise it starts a batch every ``interval_s`` until stopped.
+    Leaving the ``with`` block waits for all queries, and stops all of them if one fails.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *, catch_up: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, *, catch_up: bool = False, interval_s: int = 0
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.catch_up = catch_up
+        self.interval_s = interval_s
         self.queries: list[StreamingQuery] = []
 
     def __enter__(self) -> "StreamApp":
@@ -97,6 +100,8 @@ class StreamApp:
         writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
         if self.catch_up:
             writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.interval_s} seconds")
         settings = {**_STREAM_DEFAULTS, SHUFFLE_PARTITIONS: str(partition_count(self.spark))}
         if folders.is_on_local_disk(self.spark, self.folder):
             settings.update(_LOCAL_DISK_DEFAULTS)

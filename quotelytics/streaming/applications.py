@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelytics.rules import (
+    BY_NAME,
     DISORDER_TOLERANCE_S,
     FAST_CHANGE,
     LEADERBOARD_SIZE,
     TREND,
+    AlertScope,
     FastChangeRule,
     TrendRule,
 )
@@ -31,19 +33,23 @@ class MonitorSettings:
     fast_change: FastChangeRule = FAST_CHANGE
     trend: TrendRule = TREND
     leaderboard_size: int = LEADERBOARD_SIZE
+    scope: AlertScope = BY_NAME
     stocks: tuple[str, ...] = ()
 
 
-def start_trend_alerts(app: StreamApp, quotes: DataFrame, rule: TrendRule = TREND) -> Table:
+def start_trend_alerts(
+    app: StreamApp, quotes: DataFrame, rule: TrendRule = TREND, scope: AlertScope = BY_NAME
+) -> Table:
     """Publish a JSON alert for each quote at which its stock's streak is long and steep enough."""
-    return app.append(keyed.trend_alerts(quotes, rule), "trend_alerts", file_format="json")
+    return app.append(keyed.trend_alerts(quotes, rule, scope), "trend_alerts", file_format="json")
 
 
 def start_turnover_leaderboard(
-    app: StreamApp, quotes: DataFrame, size: int = LEADERBOARD_SIZE
+    app: StreamApp, quotes: DataFrame, size: int = LEADERBOARD_SIZE, scope: AlertScope = BY_NAME
 ) -> BatchTable:
     """Publish the board of the largest turnover increments after each micro-batch."""
-    return boards.start_leaderboard(app, keyed.turnover_increments(quotes).drop("trade_date"), size)
+    increments = keyed.turnover_increments(quotes, scope)
+    return boards.start_leaderboard(app, increments.drop("trade_date"), size)
 
 
 def start_turnover_increments(app: StreamApp, quotes: DataFrame) -> Table:
@@ -80,18 +86,21 @@ def start_monitor(
     if unknown := set(analyses) - set(ANALYSES):
         raise ValueError(f"unknown analyses: {sorted(unknown)}")
     settings = settings or MonitorSettings()
-    quotes = intake.decode(app, messages)
+    scope = settings.scope
+    quotes = intake.decode(app, messages, scope)
     if settings.stocks:
         quotes = quotes.where(F.col("name").isin(*settings.stocks))
     outputs = {}
     if "fast_change" in analyses:
         outputs["fast_change"] = windowed.start_fast_change_alerts(
-            app, quotes, settings.watermark, settings.fast_change
+            app, quotes, settings.watermark, settings.fast_change, scope
         )
     if "trend" in analyses:
-        outputs["trend"] = start_trend_alerts(app, quotes, settings.trend)
+        outputs["trend"] = start_trend_alerts(app, quotes, settings.trend, scope)
     if "turnover" in analyses:
-        outputs["turnover"] = start_turnover_leaderboard(app, quotes, settings.leaderboard_size)
+        outputs["turnover"] = start_turnover_leaderboard(
+            app, quotes, settings.leaderboard_size, scope
+        )
     return outputs
 
 
@@ -112,7 +121,7 @@ def start_alerts_from_raw_topic(
     app.settle()
     watermark = watermark or Watermark.lossless(relayed.read(app.spark))
     quotes = intake.decode(app, relayed.read_stream(app.spark))
-    return windowed.start_fast_change_alerts(app, quotes, watermark, rule, code_by="code")
+    return windowed.start_fast_change_alerts(app, quotes, watermark, rule, label_by="code")
 
 
 def join_topic(app: StreamApp, topic: Topic) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from quotelytics.functions.clock import day_start
 from quotelytics.operators import envelopes, pages
 from quotelytics.operators.envelopes import ORIGIN
+from quotelytics.rules import BY_NAME, AlertScope
 from quotelytics.schema import QUOTE_FIELDS, VALUE_FIELDS
 from quotelytics.session import cached, ship_task_code
 from quotelytics.sources.tables import Table
@@ -23,9 +24,9 @@ _BLOCK_BITS = 12
 _OFFSETS_PER_BLOCK = 1 << _BLOCK_BITS
 
 
-def decode(app: StreamApp, messages: DataFrame) -> DataFrame:
+def decode(app: StreamApp, messages: DataFrame, scope: AlertScope = BY_NAME) -> DataFrame:
     """The stream of valid quotes. Starts a query that quarantines all other messages."""
-    judged = envelopes.judge_messages(messages)
+    judged = envelopes.judge_messages(messages, scope.needed)
     app.append(envelopes.message_rejects(judged), "rejected_messages")
     return envelopes.valid_quotes(judged)
 

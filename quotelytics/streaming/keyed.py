@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quotelytics.operators import turnover
 from quotelytics.operators.trend import sustained
-from quotelytics.rules import DISORDER_TOLERANCE_S, TREND, TrendRule
+from quotelytics.rules import BY_NAME, DISORDER_TOLERANCE_S, TREND, AlertScope, TrendRule
 from quotelytics.session import ship_task_code
 from quotelytics.sources.tables import schema_of
 
@@ -51,11 +51,13 @@ def _in_arrival_order(
     )
 
 
-def trend_alerts(quotes: DataFrame, rule: TrendRule = TREND) -> DataFrame:
-    """The quotes of a stream at which their name's streak alerts."""
+def trend_alerts(
+    quotes: DataFrame, rule: TrendRule = TREND, scope: AlertScope = BY_NAME
+) -> DataFrame:
+    """The quotes of a stream at which their stock's streak alerts."""
     states = _in_arrival_order(
         quotes.select("msg_offset", "name", "code", "price"),
-        ["name"],
+        [scope.key],
         lambda arrived, streak: _long_streaks(arrived, streak or _NO_STREAK, rule.warn_count),
         _STREAK_STATE,
         "direction int, move_count bigint, prices array<double>",
@@ -112,9 +114,9 @@ def _volume_steps(quotes: DataFrame, keys: Iterable[str]) -> DataFrame:
     return _in_arrival_order(traded, keys, step, counters, counters)
 
 
-def turnover_increments(quotes: DataFrame) -> DataFrame:
-    """The turnover increments of a stream, per stock name and date."""
-    return turnover.increments_of(_volume_steps(quotes, turnover.NAME_DAY)).select(
+def turnover_increments(quotes: DataFrame, scope: AlertScope = BY_NAME) -> DataFrame:
+    """The turnover increments of a stream, per stock and date."""
+    return turnover.increments_of(_volume_steps(quotes, [scope.key, "trade_date"])).select(
         "msg_offset", "trade_date", "name", "code", "price", "volume_delta", "shares", "rate"
     )
 

@@ -14,7 +14,7 @@ from quotelytics.operators.envelopes import judge_messages
 from quotelytics.operators.fast_change import alerting, extremes
 from quotelytics.operators.lines import accepted
 from quotelytics.operators.series import SLICE, Series, so_far, with_slices
-from quotelytics.rules import DISORDER_TOLERANCE_S, FAST_CHANGE, FastChangeRule
+from quotelytics.rules import BY_NAME, DISORDER_TOLERANCE_S, FAST_CHANGE, AlertScope, FastChangeRule
 from quotelytics.sources.tables import Table
 from quotelytics.streaming.app import StreamApp
 
@@ -89,13 +89,15 @@ def start_fast_change_alerts(
     quotes: DataFrame,
     watermark: Watermark = LIVE,
     rule: FastChangeRule = FAST_CHANGE,
-    code_by: str = "msg_offset",
+    scope: AlertScope = BY_NAME,
+    label_by: str = "msg_offset",
 ) -> Table:
-    """Publish a JSON alert for each stock name and window with a fast change, when it closes.
+    """Publish a JSON alert for each stock and window with a fast change, when it closes.
 
-    Where a name has several codes in a window, that of the smallest ``code_by`` is reported.
+    Where a name has several codes in a window, or a code several names, the one on the quote with
+    the smallest ``label_by`` is reported.
     """
-    alerts = _fast_change_alerts(watermark.apply(quotes), extremes(), code_by, rule)
+    alerts = _fast_change_alerts(watermark.apply(quotes), extremes(), rule, scope, label_by)
     return app.append(alerts, "fast_change_alerts", file_format="json")
 
 
@@ -111,22 +113,27 @@ def start_legacy_fast_change_alerts(
     with the price, nearly every fall is reported as a rise.
     """
     timed = watermark.apply(quotes, legacy_time())
-    alerts = _fast_change_alerts(timed, extremes("msg_offset", "market_cap"), "msg_offset", rule)
+    by_market_value = extremes(tie_by="msg_offset", direction_by="market_cap")
+    alerts = _fast_change_alerts(timed, by_market_value, rule, BY_NAME, "msg_offset")
     return app.append(alerts, "legacy_fast_change_alerts", file_format="json")
 
 
 def _fast_change_alerts(
-    timed: DataFrame, peak_and_trough: list[Column], code_by: str, rule: FastChangeRule
+    timed: DataFrame,
+    peak_and_trough: list[Column],
+    rule: FastChangeRule,
+    scope: AlertScope,
+    label_by: str,
 ) -> DataFrame:
     window = F.window("event_time", f"{rule.window_s} seconds", f"{rule.slide_s} seconds")
-    windows = timed.groupBy("name", window).agg(
-        *peak_and_trough, F.min_by("code", code_by).alias("stock_code")
+    windows = timed.groupBy(scope.key, window).agg(
+        *peak_and_trough, F.min_by(scope.label, label_by).alias(scope.label)
     )
     return alerting(windows, rule).select(
         F.col("name").alias("stock_name"),
         F.unix_seconds("window.start").alias("window_start"),
         F.lit(ALERT_TYPE).alias("type"),
-        "stock_code",
+        F.col("code").alias("stock_code"),
         "state",
         "rate",
     )

@@ -6,9 +6,8 @@ import pytest
 
 from quotelytics.operators import fast_change, trend, turnover
 from quotelytics.operators.leaderboard import board_history
-from quotelytics.operators.selection import AlertScope
 from quotelytics.operators.series import with_slices
-from quotelytics.rules import FastChangeRule, TrendRule
+from quotelytics.rules import AlertScope, FastChangeRule, TrendRule
 from tests.builders import DAY_S, OPEN_S, history, quote, series, values
 
 RISE = [10.00, 10.01, 10.02, 10.03, 10.04, 10.05]
@@ -116,6 +115,8 @@ def test_impossible_parameters_are_refused(spark):
     quotes = history(spark, [quote()])
     with pytest.raises(ValueError, match="multiple"):
         FastChangeRule(window_s=32)
+    with pytest.raises(ValueError, match="unknown quote fields"):
+        AlertScope(required=("colour",))
     with pytest.raises(ValueError, match="negative"):
         TrendRule(warn_count=-1)
     with pytest.raises(ValueError, match="multiple"):

@@ -56,7 +56,8 @@ def test_ingesting_again_replaces_only_its_own_rounds(spark, tmp_path):
 
 def test_a_round_in_many_files_is_read_back_in_listing_order(spark, tmp_path):
     prices = [float(n * 37 % 101) for n in range(101)]
-    landed = frame(spark, "quote_pages", [page(map(quote, prices))])
+    listed = [page(map(quote, prices[20 * n : 20 * n + 20]), 1, n) for n in range(6)]
+    landed = frame(spark, "quote_pages", listed)
     archive.write_snapshots(pages.round_snapshots(landed), str(tmp_path), lines_per_file=9)
     archived = snapshots.snapshot_quotes(archive.read_lines(spark, str(tmp_path)))
     assert len(list(tmp_path.rglob("*.csv"))) > 10

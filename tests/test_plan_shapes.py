@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from quotelytics.operators.envelopes import judge_messages, valid_quotes
 from quotelytics.plans.catalog import named_queries
 from quotelytics.session import default_settings
+from quotelytics.sources.datasets import read_table
 
 # The JVM interprets methods longer than this instead of compiling them.
 JIT_LIMIT_BYTES = 8000
@@ -14,6 +16,10 @@ ORDERED = ["mid_price", "price_streaks", "turnover_increments", "volume_rollback
 PARSING = ["ingest_round_counts", "quote_message_rejects", "archive_replay_leaderboard"]
 
 
+def longest_method(plan):
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan)))
+
+
 @pytest.fixture
 def explain(spark, sample_dir, capsys):
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "999"}
@@ -38,7 +44,7 @@ def test_every_window_over_single_quotes_is_confined_to_a_slice(explain, name):
 def test_work_stays_in_compiled_jvm_code_without_pairing_rows(explain, name):
     plan = explain(name, "codegen")
     assert not re.search("Python|InPandas|CartesianProduct|NestedLoop", plan)
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < JIT_LIMIT_BYTES
+    assert longest_method(plan) < JIT_LIMIT_BYTES
 
 
 def test_breadth_reads_four_columns_and_never_sorts_the_quotes(explain):
@@ -49,5 +55,10 @@ def test_breadth_reads_four_columns_and_never_sorts_the_quotes(explain):
     assert "HashAggregate" in first_stage and "Sort" not in first_stage
 
 
+def test_decoding_all_fields_of_a_message_is_still_compiled(spark, sample_dir, capsys):
+    valid_quotes(judge_messages(read_table(spark, sample_dir, "quote_messages"))).explain("codegen")
+    assert longest_method(capsys.readouterr().out) < JIT_LIMIT_BYTES
+
+
 def test_a_message_is_parsed_once(explain):
     assert explain("quote_message_rejects").count("parseJson") == 1

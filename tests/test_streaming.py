@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotelytics.plans import streams
+from quotelytics.rules import AlertScope
 from quotelytics.sources import topics
 from quotelytics.sources.topics import FolderTopic
 from quotelytics.streaming import applications, intake, windowed
@@ -103,6 +104,22 @@ def test_one_failing_query_stops_the_application(spark, topic, tmp_path):
     assert not any(query.isActive for query in app.queries)
 
 
+def test_the_monitor_can_follow_a_renamed_stock_that_lacks_a_field(spark, topic, new_app):
+    rising = [
+        quote(10.0 + n, n, name=f"name {n}", volume=1000 * (n + 1), pe_ttm=None) for n in range(6)
+    ]
+    deliver(spark, topic, rising, 0)
+    settings = applications.MonitorSettings(
+        windowed.Watermark(final_offset=5), scope=AlertScope("code", required=("name",))
+    )
+    with new_app() as app:
+        outputs = applications.start_monitor(app, topic.read_stream(spark), settings=settings)
+    fast_changes = values(outputs["fast_change"].read(spark), "stock_code", "stock_name", "rate")
+    assert set(fast_changes) == {("SH1", "name 0", 40.0), ("SH1", "name 0", 50.0)}
+    assert values(outputs["trend"].read(spark), "name", "move_count") == [("name 5", 5)]
+    assert outputs["turnover"].read_latest(spark).count() == 5
+
+
 def test_unknown_analyses_are_refused(spark, topic, new_app):
     with pytest.raises(ValueError, match="momentum"):
         applications.start_monitor(new_app(), topic.read_stream(spark), ["trend", "momentum"])
