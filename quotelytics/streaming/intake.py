@@ -13,7 +13,7 @@ from quotelytics.operators import envelopes, pages
 from quotelytics.operators.envelopes import ORIGIN
 from quotelytics.rules import BY_NAME, AlertScope
 from quotelytics.schema import QUOTE_FIELDS, VALUE_FIELDS
-from quotelytics.session import cached, ship_task_code
+from quotelytics.session import cached, partition_count, ship_task_code
 from quotelytics.sources.tables import Table
 from quotelytics.sources.topics import Topic
 from quotelytics.streaming.app import StreamApp
@@ -74,13 +74,11 @@ def start_relay(app: StreamApp, records: DataFrame, topic: Topic) -> None:
 
 def start_repeat_filter(app: StreamApp, messages: DataFrame) -> Table:
     """Pass on the first envelope of each raw record, and every message that names no origin."""
-    # Under the null topic, a message's own offset is an origin that no other message has.
-    named = envelopes.unwrap(messages, with_origin=True).select(
-        "msg_offset",
-        "source_topic",
-        F.coalesce("source_partition", F.lit(0)).alias("source_partition"),
-        F.coalesce("source_offset", "msg_offset").alias("source_offset"),
-        "msg_value",
+    # Nulls would turn the integer columns into floats on their way through pandas.
+    named = (
+        envelopes.unwrap(messages, with_origin=True)
+        .select("msg_offset", *ORIGIN, "msg_value")
+        .fillna({"source_partition": 0, "source_offset": 0})
     )
     has_origin = F.col("source_topic").isNotNull()
     passing = _first_per_origin(named, arrival="msg_offset").withColumns(
@@ -94,12 +92,19 @@ def _first_per_origin(rows: DataFrame, arrival: str) -> DataFrame:
 
     Offsets are dense, so the state is one bit per raw record, where ``dropDuplicates`` would keep a
     row each and could not say which copy passes. Keying by blocks of offsets also spreads a large
-    partition over all tasks.
+    partition over all tasks. Rows without a source topic all pass, and leave no state.
     """
+
+    def keep(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterable:
+        return chunks if key[0] is None else _unseen_in_block(chunks, state, arrival)
+
     ship_task_code()
-    blocks = rows.withColumn("block", F.shiftright("source_offset", _BLOCK_BITS))
+    block = F.when(
+        F.col("source_topic").isNotNull(), F.shiftright("source_offset", _BLOCK_BITS)
+    ).otherwise(F.pmod(F.xxhash64(arrival), F.lit(partition_count(rows.sparkSession))))
+    blocks = rows.withColumn("block", block)
     fresh = blocks.groupBy("source_topic", "source_partition", "block").applyInPandasWithState(
-        lambda _, chunks, state: _unseen_in_block(chunks, state, arrival),
+        keep,
         blocks.schema,
         "seen binary",
         "append",
