@@ -21,11 +21,13 @@ from quotelytics.sources.tables import BatchTable, Table
 from quotelytics.sources.topics import KafkaTopic, open_topic
 from quotelytics.streaming import (
     applications,
-    boards,
     delivery,
+    heavy_stocks,
     intake,
     late_quotes,
     live_tables,
+    trends,
+    turnover,
     windowed,
 )
 from quotelytics.streaming.app import StreamApp
@@ -36,15 +38,15 @@ from quotelytics.streaming.windowed import Watermark
 _PLAIN_OUTPUTS = {
     "quotes": intake.start_quote_table,
     "latest_quotes": live_tables.start_latest_quotes,
-    "message_counts": boards.start_message_counts,
-    "turnover_increments": applications.start_turnover_increments,
-    "legacy_turnover": applications.start_legacy_turnover,
+    "message_counts": heavy_stocks.start_message_counts,
+    "turnover_increments": turnover.start_increments,
+    "legacy_turnover": turnover.start_legacy_turnover,
 }
 _WATERMARKED_OUTPUTS = {
     "minute_bars": windowed.start_minute_bars,
     "quote_spells": windowed.start_quote_spells,
     "late_quotes": late_quotes.start_side_output,
-    "confirmed_trends": applications.start_confirmed_trends,
+    "confirmed_trends": trends.start_confirmed_trends,
     "legacy_fast_change": windowed.start_legacy_fast_change_alerts,
 }
 
@@ -64,6 +66,7 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
         leaderboard_size=args.leaderboard_size,
         scope=AlertScope(args.key, tuple(set(QUOTE_FIELDS) - set(args.may_lack or ()))),
         stocks=tuple(args.stocks or ()),
+        open_dates=args.open_dates,
     )
     with _app(spark, args) as app:
         outputs = applications.start_monitor(app, _messages(app, args), args.analyses, settings)
@@ -195,6 +198,7 @@ _MONITOR = (
     optional("--trend-moves", "moves a streak must exceed", type=int, default=TREND.warn_count),
     optional("--trend-threshold", "percent", type=float, default=TREND.threshold_pct),
     optional("--leaderboard-size", "places", type=int, default=LEADERBOARD_SIZE),
+    optional("--open-dates", "dates that turnover remembers per stock; all if omitted", type=int),
     optional("--key", "what identifies a stock", choices=("name", "code"), default="name"),
     optional("--may-lack", "fields that a quote may lack", nargs="+", choices=QUOTE_FIELDS),
     optional("--stocks", "analyse only these stock names", nargs="+", metavar="NAME"),

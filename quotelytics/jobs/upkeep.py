@@ -7,9 +7,9 @@ from quotelytics.operators import daily, estimates, history
 from quotelytics.operators.selection import priced_quotes
 from quotelytics.sources.tables import Table, schema_of, write_by_date
 
-_QUOTE_AT = "struct<epoch_s: bigint, seq: bigint, price: double>"
 _SUMMARY = (
-    f"trade_date date, code string, first {_QUOTE_AT}, last {_QUOTE_AT}, high double, low double, "
+    "trade_date date, code string, first_epoch_s bigint, first_seq bigint, first_price double, "
+    "last_epoch_s bigint, last_seq bigint, last_price double, high double, low double, "
     "price_sum double, quote_count bigint, newest_seq bigint"
 )
 _MERGED_QUOTES = (
@@ -50,7 +50,7 @@ def merge_into_summary(load: DataFrame, table_dir: str) -> None:
         unseen = quotes.join(marks, "trade_date", "left").where(
             F.col("mark").isNull() | (F.col("seq") > F.col("mark"))
         )
-        return daily.merge_summaries(stored.unionByName(daily.summarize_prices(unseen)))
+        return daily.merge_summaries(stored.unionByName(daily.summarize(unseen)))
 
     quotes = priced_quotes(load).select(*daily.STOCK_DAY, "epoch_s", "seq", "price")
     Table(table_dir, _SUMMARY, "trade_date").merge(load.sparkSession, quotes, combine)
@@ -59,7 +59,7 @@ def merge_into_summary(load: DataFrame, table_dir: str) -> None:
 def read_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored daily summary, one row per date and code."""
     stored = Table(table_dir, _SUMMARY, "trade_date").read(spark)
-    return daily.with_first_and_last_price(stored).select(
+    return stored.select(
         *daily.STOCK_DAY,
         "quote_count",
         "first_price",
@@ -67,7 +67,7 @@ def read_summary(spark: SparkSession, table_dir: str) -> DataFrame:
         "high",
         "low",
         (F.col("price_sum") / F.col("quote_count")).alias("avg_price"),
-        F.col("last.epoch_s").alias("last_epoch_s"),
+        "last_epoch_s",
     )
 
 

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from quotelytics.functions.clock import trade_date
 from quotelytics.functions.numbers import percent_change
-from quotelytics.operators.bars import bar_measures
-from quotelytics.operators.daily import STOCK_DAY
+from quotelytics.operators.daily import STOCK_DAY, stock_days
 from quotelytics.operators.fast_change import fast_changes
-from quotelytics.operators.selection import has, priced_quotes
+from quotelytics.operators.measures import highest
+from quotelytics.operators.selection import has
 from quotelytics.operators.trend import trend_alerts
-from quotelytics.schema import QUOTE_ORDER
 from quotelytics.session import materialize
 
 MEASURES = ("return", "range", "turnover", "fast_changes", "trend_alerts")
@@ -68,12 +67,8 @@ class NormalDay:
 
 def day_measures(quotes: DataFrame) -> DataFrame:
     """Per code and date: return, range and turnover in percent, and the numbers of alerts."""
-    turnover = F.greatest(F.max(F.when(has("turnover_rate"), F.col("turnover_rate"))), F.lit(0.0))
-    days = (
-        priced_quotes(quotes)
-        .groupBy("code", "trade_date")
-        .agg(*bar_measures(F.struct(*QUOTE_ORDER)), turnover.alias("turnover_pct"))
-    )
+    turnover = F.greatest(F.when(has("turnover_rate"), F.col("turnover_rate")), F.lit(0.0))
+    days = stock_days(quotes, turnover_pct=highest(turnover))
     fast = fast_changes(quotes).withColumn("trade_date", trade_date(F.col("window_start")))
     for alerts, name in ((fast, "fast_change_count"), (trend_alerts(quotes), "trend_alert_count")):
         counts = alerts.groupBy(*STOCK_DAY).agg(F.count("*").alias(name))
@@ -81,7 +76,7 @@ def day_measures(quotes: DataFrame) -> DataFrame:
     return days.select(
         "code",
         "trade_date",
-        percent_change(F.col("open_price"), F.col("close_price")).alias("return_pct"),
+        "return_pct",
         percent_change(F.col("low"), F.col("high")).alias("range_pct"),
         "turnover_pct",
         "fast_change_count",

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from quotelytics.functions.clock import MINUTE_S, floor_to
 from quotelytics.functions.numbers import percent_change, percent_of
-from quotelytics.operators.daily import STOCK_DAY, stock_days
+from quotelytics.operators.daily import STOCK_DAY, price_measures, stock_days
+from quotelytics.operators.measures import Measure, aggregate, highest, last
 from quotelytics.operators.selection import has, priced_quotes
 from quotelytics.operators.series import Series, earlier, so_far, with_slices
-from quotelytics.schema import QUOTE_ORDER
 
 _DAY = Series(STOCK_DAY)
 
@@ -34,40 +34,29 @@ def bar_measures(position: Column) -> list[Column]:
 
 def daily_bars(quotes: DataFrame) -> DataFrame:
     """One bar per code and date, with traded volume, average traded price and overnight gap."""
-    position = F.struct(*QUOTE_ORDER)
-    position_if_traded = F.when(has("volume", "amount"), position)
-    bars = (
-        priced_quotes(quotes)
-        .groupBy("code", "trade_date")
-        .agg(
-            *bar_measures(position),
-            F.max_by("volume", position_if_traded).alias("volume"),
-            F.max_by("amount", position_if_traded).alias("amount"),
-        )
-    )
+    traded = has("volume", "amount")
+    bars = stock_days(quotes, volume=last("volume", traded), amount=last("amount", traded))
     days = Window.partitionBy("code").orderBy("trade_date")
     return (
-        bars.drop("quote_count")
+        bars.drop("quote_count", "market", "return_pct")
         .withColumn("vwap", F.when(F.col("volume") > 0, F.try_divide("amount", "volume")))
         .withColumn("previous_close", F.lag("close_price").over(days))
         .withColumn("gap_pct", percent_change(F.col("previous_close"), F.col("open_price")))
     )
 
 
+def stock_minutes(quotes: DataFrame, **further: Measure) -> DataFrame:
+    """Per code and ``minute_start``: the date, the price measures and any ``further`` ones."""
+    minutes = priced_quotes(quotes).withColumn("minute_start", floor_to(F.col("epoch_s"), MINUTE_S))
+    return aggregate(minutes, [*STOCK_DAY, "minute_start"], **price_measures(), **further)
+
+
 def minute_bars(quotes: DataFrame) -> DataFrame:
     """One bar per code and minute, with the volume traded in it.
 
     Volume is cumulative but sometimes steps back, so it is measured on the day's running maximum.
     """
-    minute = floor_to(F.col("epoch_s"), MINUTE_S).alias("minute_start")
-    bars = (
-        priced_quotes(quotes)
-        .groupBy("code", "trade_date", minute)
-        .agg(
-            *bar_measures(F.struct(*QUOTE_ORDER)),
-            F.greatest(F.max("volume"), F.lit(0)).alias("level"),
-        )
-    )
+    bars = stock_minutes(quotes, level=highest(F.greatest("volume", F.lit(0))))
     minutes = Window.partitionBy(*STOCK_DAY).orderBy("minute_start")
     reached = F.coalesce(F.max("level").over(earlier(minutes)), F.lit(0))
     traded = F.greatest(F.col("level") - reached, F.lit(0))
@@ -81,11 +70,11 @@ def rolling_stats(quotes: DataFrame, days: int = 5) -> DataFrame:
         "code",
         "trade_date",
         F.count("*").over(span).cast("int").alias("day_count"),
-        F.col("last_price").alias("close_price"),
-        F.avg("last_price").over(span).alias("avg_close"),
+        "close_price",
+        F.avg("close_price").over(span).alias("avg_close"),
         F.max("high").over(span).alias("high"),
         F.min("low").over(span).alias("low"),
-        percent_change(F.first("first_price").over(span), F.col("last_price")).alias("return_pct"),
+        percent_change(F.first("open_price").over(span), F.col("close_price")).alias("return_pct"),
     )
 
 

@@ -3,12 +3,11 @@
 Each one is a plain aggregation, so a busy stock is reduced to one row per day before any shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelytics.functions.clock import second_of_day
 from quotelytics.functions.numbers import (
     exact_mean_price,
     move_sign,
@@ -17,6 +16,16 @@ from quotelytics.functions.numbers import (
     round_half_up,
 )
 from quotelytics.functions.text import market
+from quotelytics.operators.measures import (
+    Measure,
+    aggregate,
+    first,
+    highest,
+    last,
+    lowest,
+    row_count,
+    summed,
+)
 from quotelytics.operators.selection import dated_quotes, priced_quotes
 from quotelytics.operators.snapshots import TIME_ORDER
 
@@ -25,44 +34,60 @@ OUTCOMES = {"rise": 1, "const": 0, "fall": -1}
 
 STOCK_DAY = ("trade_date", "code")
 
-# A bigint has room for the second of the day and this many bits of the arrival number.
-_PACKED_SEQ_BITS = 46
+# What a summary keeps of its first and its last quote.
+_EDGE_FIELDS = ("epoch_s", "seq", "price")
+
 
+def price_measures() -> dict[str, Measure]:
+    """The first, last, highest and lowest price of a group of quotes, and their number."""
+    return {
+        "open_price": first("price"),
+        "high": highest("price"),
+        "low": lowest("price"),
+        "close_price": last("price"),
+        "quote_count": row_count(),
+    }
 
-def summarize_prices(quotes: DataFrame, keys: Sequence[str] = STOCK_DAY) -> DataFrame:
-    """A mergeable summary of the prices per ``keys``, which must not span two trade dates.
 
-    ``first`` and ``last`` are structs of ``epoch_s``, ``seq`` and ``price``. Ordering an aggregate
-    by a struct makes Spark sort its input, so the pass over the quotes orders by one packed bigint
-    and groups by the bits of ``seq`` that do not fit into it. It then runs as a hash aggregate.
+def stock_days(quotes: DataFrame, **further: Measure) -> DataFrame:
+    """Per code and date: the price measures, any ``further`` ones, ``market`` and ``return_pct``.
+
+    A day's return runs from its first quote to its last; the previous close plays no role.
     """
-    low_bits = F.col("seq").bitwiseAND((1 << _PACKED_SEQ_BITS) - 1)
-    packed = F.shiftleft(second_of_day(F.col("epoch_s")), _PACKED_SEQ_BITS) + low_bits
+    days = aggregate(priced_quotes(quotes), ["code", "trade_date"], **price_measures(), **further)
+    return days.withColumns(
+        {
+            "market": market(F.col("code")),
+            "return_pct": percent_change(F.col("open_price"), F.col("close_price")),
+        }
+    )
 
-    def quote_at(pick) -> Column:
-        return F.struct(*(pick(f, "_packed").alias(f) for f in ("epoch_s", "seq", "price")))
 
-    parts = (
-        quotes.withColumn("_packed", packed)
-        .groupBy(*keys, F.shiftright("seq", _PACKED_SEQ_BITS))
-        .agg(
-            quote_at(F.min_by).alias("first"),
-            quote_at(F.max_by).alias("last"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.sum("price").alias("price_sum"),
-            F.count("*").alias("quote_count"),
-            F.max("seq").alias("newest_seq"),
-        )
+def summarize(quotes: DataFrame) -> DataFrame:
+    """A summary of the prices per date and code that :func:`merge_summaries` can combine."""
+    return aggregate(
+        quotes,
+        STOCK_DAY,
+        **{f"first_{field}": first(field) for field in _EDGE_FIELDS},
+        **{f"last_{field}": last(field) for field in _EDGE_FIELDS},
+        high=highest("price"),
+        low=lowest("price"),
+        price_sum=summed("price"),
+        quote_count=row_count(),
+        newest_seq=highest("seq"),
     )
-    return merge_summaries(parts, keys)
 
 
-def merge_summaries(summaries: DataFrame, keys: Sequence[str] = STOCK_DAY) -> DataFrame:
-    """Combine summaries of disjoint sets of quotes into one per ``keys``."""
-    return summaries.groupBy(*keys).agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """Combine summaries of disjoint sets of quotes into one per date and code."""
+
+    def edge(side: str, pick: Callable[[str, Column], Column]) -> list[Column]:
+        position = F.struct(f"{side}_epoch_s", f"{side}_seq")
+        return [pick(f"{side}_{f}", position).alias(f"{side}_{f}") for f in _EDGE_FIELDS]
+
+    return summaries.groupBy(*STOCK_DAY).agg(
+        *edge("first", F.min_by),
+        *edge("last", F.max_by),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.sum("price_sum").alias("price_sum"),
@@ -71,32 +96,12 @@ def merge_summaries(summaries: DataFrame, keys: Sequence[str] = STOCK_DAY) -> Da
     )
 
 
-def with_first_and_last_price(summaries: DataFrame) -> DataFrame:
-    """Add a summary's ``first_price`` and ``last_price`` as plain columns."""
-    return summaries.withColumns(
-        {"first_price": F.col("first.price"), "last_price": F.col("last.price")}
-    )
-
-
-def stock_days(quotes: DataFrame) -> DataFrame:
-    """The price summary of each code and date, with its ``market`` and unrounded ``return_pct``.
-
-    A day's return runs from its first quote to its last; the previous close plays no role.
-    """
-    return with_first_and_last_price(summarize_prices(priced_quotes(quotes))).withColumns(
-        {
-            "market": market(F.col("code")),
-            "return_pct": percent_change(F.col("first_price"), F.col("last_price")),
-        }
-    )
-
-
 def breadth(days: DataFrame, *totals: str) -> DataFrame:
     """Count rising, flat and falling stocks per date and market, and sum the ``totals`` columns.
 
-    ``days`` has one row per code and date, with ``first_price`` and ``last_price``.
+    ``days`` has one row per code and date, with ``open_price`` and ``close_price``.
     """
-    move = move_sign(F.col("first_price"), F.col("last_price"))
+    move = move_sign(F.col("open_price"), F.col("close_price"))
     return days.groupBy("trade_date", market(F.col("code")).alias("market")).agg(
         *(F.count_if(move == sign).alias(outcome) for outcome, sign in OUTCOMES.items()),
         *(F.sum(total).alias(total) for total in totals),
@@ -105,7 +110,7 @@ def breadth(days: DataFrame, *totals: str) -> DataFrame:
 
 def breadth_by_outcome(quotes: DataFrame) -> DataFrame:
     """The breadth of the quote history, as three rows per date and market."""
-    days = with_first_and_last_price(summarize_prices(dated_quotes(quotes, "code", "price")))
+    days = aggregate(dated_quotes(quotes, "code", "price"), STOCK_DAY, **price_measures())
     return breadth(days).unpivot(["trade_date", "market"], list(OUTCOMES), "outcome", "stock_count")
 
 
@@ -116,8 +121,8 @@ def archived_stock_days(archived: DataFrame) -> DataFrame:
         archived.where(F.col("code").isNotNull())
         .groupBy(*STOCK_DAY)
         .agg(
-            F.min_by("price", position).alias("first_price"),
-            F.max_by("price", position).alias("last_price"),
+            F.min_by("price", position).alias("open_price"),
+            F.max_by("price", position).alias("close_price"),
             F.count("*").alias("line_count"),
         )
     )

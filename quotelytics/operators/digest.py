@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from quotelytics.functions.clock import trade_date
 from quotelytics.functions.numbers import percent_change, round_half_up
 from quotelytics.operators.fast_change import fast_changes
+from quotelytics.operators.measures import aggregate, first, last, row_count
 from quotelytics.operators.selection import dated_quotes, followed, has
 from quotelytics.operators.trend import trend_alerts
 from quotelytics.operators.turnover import NAME_DAY, increments
-from quotelytics.schema import QUOTE_ORDER
 from quotelytics.session import materialize
 
 
@@ -21,15 +21,14 @@ def watchlist_digest(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
     All three analyses work name by name, so the history is cut down to the watchlist first, once.
     """
     watched = materialize(followed(quotes, watchlist), "watched-quotes")
-    position_if_priced = F.when(has("price"), F.struct(*QUOTE_ORDER))
-    change = percent_change(
-        F.min_by("price", position_if_priced), F.max_by("price", position_if_priced)
-    )
-    days = (
-        dated_quotes(watched)
-        .groupBy(*NAME_DAY)
-        .agg(F.count("*").alias("quote_count"), round_half_up(change, 3).alias("return_pct"))
-    )
+    change = percent_change(F.col("open_price"), F.col("close_price"))
+    days = aggregate(
+        dated_quotes(watched),
+        NAME_DAY,
+        quote_count=row_count(),
+        open_price=first("price", has("price")),
+        close_price=last("price", has("price")),
+    ).withColumn("return_pct", round_half_up(change, 3))
     fast = fast_changes(watched).withColumn("trade_date", trade_date(F.col("window_start")))
     findings = [
         fast.groupBy(*NAME_DAY).agg(F.count("*").alias("fast_change_count")),

@@ -91,6 +91,11 @@ def valid_quotes(judged: DataFrame) -> DataFrame:
     return quotes.withColumn("amount", F.coalesce("amount", F.lit(0.0)))
 
 
+def decode(messages: DataFrame) -> DataFrame:
+    """The valid messages as typed quotes, for callers that have no use for the others."""
+    return valid_quotes(judge_messages(messages))
+
+
 def message_rejects(judged: DataFrame) -> DataFrame:
     """Exactly the judged messages that :func:`valid_quotes` leaves out, each with its reason."""
     reason = F.when(F.col("is_envelope"), F.col("reason")).otherwise("no_envelope")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotelytics.functions.clock import HOUR_S, MINUTE_S, day_start, floor_to
 from quotelytics.functions.numbers import percent_change
 from quotelytics.functions.text import market
-from quotelytics.operators.envelopes import judge_messages, valid_quotes
+from quotelytics.operators.envelopes import decode
 from quotelytics.operators.selection import dated_quotes, priced_quotes
 from quotelytics.operators.windows import pane_start, sliding_windows, total
 from quotelytics.rules import DISORDER_TOLERANCE_S, FAST_CHANGE, FastChangeRule
@@ -59,7 +59,7 @@ def feed_latency(
     """Per hour, how long valid quotes took to reach the broker, and how many took too long."""
     delay_ms = F.unix_millis("record_ts") - F.col("epoch_s") * 1000
     return (
-        valid_quotes(judge_messages(messages))
+        decode(messages)
         .select(floor_to(F.col("epoch_s"), HOUR_S).alias("hour_start"), delay_ms.alias("delay"))
         .groupBy("hour_start")
         .agg(

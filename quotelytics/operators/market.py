@@ -3,36 +3,24 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelytics.functions.clock import MINUTE_S, floor_to
-from quotelytics.functions.numbers import move_sign, percent_change, round_half_up
+from quotelytics.functions.numbers import move_sign, round_half_up
 from quotelytics.functions.text import market
-from quotelytics.operators.daily import OUTCOMES, STOCK_DAY, stock_days, summarize_prices
+from quotelytics.operators.bars import stock_minutes
+from quotelytics.operators.daily import OUTCOMES, STOCK_DAY, stock_days
 from quotelytics.operators.leaderboard import top_places
-from quotelytics.operators.selection import dated_quotes, has, priced_quotes
+from quotelytics.operators.measures import aggregate, first, last, last_text
+from quotelytics.operators.selection import dated_quotes, has
 from quotelytics.operators.series import so_far
 from quotelytics.rules import LEADERBOARD_SIZE
-from quotelytics.schema import QUOTE_ORDER
 
 INDEX_BASE = 1000
 
 
-def _daily_returns(quotes: DataFrame, *measures: Column) -> DataFrame:
-    """One row per code and date with ``market``, ``return_pct`` and the given aggregates."""
-    position = F.struct(*QUOTE_ORDER)
-    change = percent_change(F.min_by("price", position), F.max_by("price", position))
-    return (
-        priced_quotes(quotes)
-        .groupBy("code", "trade_date")
-        .agg(change.alias("return_pct"), *measures)
-        .withColumn("market", market(F.col("code")))
-    )
-
-
 def top_movers(quotes: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
     """Each market's biggest gainers and losers per date, under their latest names."""
     change = F.col("return_pct")
     movers = (
-        _daily_returns(quotes, F.max_by("name", F.struct(*QUOTE_ORDER)).alias("name"))
+        stock_days(quotes, name=last_text("name"))
         .withColumn("return_pct", round_half_up(change, 3))
         .where(change != 0)
         .withColumn("side", F.when(change > 0, "gainer").otherwise("loser"))
@@ -49,11 +37,10 @@ def intraday_breadth(quotes: DataFrame) -> DataFrame:
     A silent stock keeps its outcome. Rather than filling in every silent minute, each stock reports
     only how it changes the three counts, and the market sums those changes through the day.
     """
-    minutes = priced_quotes(quotes).withColumn("minute_start", floor_to(F.col("epoch_s"), MINUTE_S))
     stock = Window.partitionBy(*STOCK_DAY).orderBy("minute_start")
     moves = (
-        summarize_prices(minutes, [*STOCK_DAY, "minute_start"])
-        .withColumn("move", move_sign(F.first("first.price").over(stock), F.col("last.price")))
+        stock_minutes(quotes)
+        .withColumn("move", move_sign(F.first("open_price").over(stock), F.col("close_price")))
         .withColumn("previous_move", F.lag("move").over(stock))
     )
 
@@ -72,10 +59,9 @@ def intraday_breadth(quotes: DataFrame) -> DataFrame:
 def index_history(quotes: DataFrame) -> DataFrame:
     """A value-weighted index and an advance-decline line per market."""
     is_valued = has("market_cap") & (F.col("market_cap") > 0)
-    position_if_valued = F.when(is_valued, F.struct(*QUOTE_ORDER))
     change, weight = F.col("return_pct"), F.col("weight")
     days = (
-        _daily_returns(quotes, F.min_by("market_cap", position_if_valued).alias("weight"))
+        stock_days(quotes, weight=first("market_cap", is_valued))
         .groupBy("market", "trade_date")
         .agg(
             F.coalesce(F.sum(change * weight) / F.sum(weight), F.lit(0.0)).alias("return_pct"),
@@ -95,11 +81,9 @@ def index_history(quotes: DataFrame) -> DataFrame:
 
 def traded_totals(quotes: DataFrame) -> DataFrame:
     """Shares and money traded by date and market, with ``ALL`` rows as subtotals."""
-    position = F.struct(*QUOTE_ORDER)
+    traded = dated_quotes(quotes, "code", "volume", "amount")
     closes = (
-        dated_quotes(quotes, "code", "volume", "amount")
-        .groupBy("code", "trade_date")
-        .agg(*(F.max_by(total, position).alias(total) for total in ("volume", "amount")))
+        aggregate(traded, STOCK_DAY, volume=last("volume"), amount=last("amount"))
         .withColumn("period", F.col("trade_date").cast("string"))
         .withColumn("market", market(F.col("code")))
     )

@@ -20,6 +20,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quotelytics.operators import measures
 from quotelytics.schema import QUOTE_ORDER
 from quotelytics.session import partition_count
 
@@ -83,7 +84,7 @@ class Running:
     """A running value, split into the three steps of a sliced computation."""
 
     inside: Column
-    summary: Column
+    summary: measures.Measure
     inherit: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
@@ -127,8 +128,8 @@ class Series:
 
     def scan(self, rows: DataFrame, **values: Running) -> DataFrame:
         """Add running values under the given new names, shuffling the rows once."""
-        summaries = rows.groupBy(*self.slice_keys).agg(
-            *(value.summary.alias(name) for name, value in values.items())
+        summaries = measures.aggregate(
+            rows, self.slice_keys, self.order, **{name: v.summary for name, v in values.items()}
         )
         inherited = {f"_inherited_{name}": v.inherit(F.col(name)) for name, v in values.items()}
         combined = {
@@ -145,17 +146,17 @@ class Series:
 
     def previous(self, column: Column | str) -> Running:
         """The previous row's value; null on the first row."""
-        return self._neighbour(column, F.lag, F.max_by)
+        return self._neighbour(column, F.lag, measures.last)
 
     def following(self, column: Column | str) -> Running:
         """The next row's value; null on the last row."""
-        return self._neighbour(column, F.lead, F.min_by)
+        return self._neighbour(column, F.lead, measures.first)
 
     def _neighbour(self, column: Column | str, shift: Callable, at_edge: Callable) -> Running:
         # The struct tells a neighbour whose value is null from a neighbour in another slice.
         return Running(
             inside=shift(F.named_struct(F.lit("value"), column)).over(self.inside),
-            summary=at_edge(column, self.position),
+            summary=at_edge(column),
             inherit=lambda edge: shift(edge).over(self.across),
             combine=lambda own, other: F.when(own.isNull(), other).otherwise(own["value"]),
         )
@@ -164,7 +165,7 @@ class Series:
         """The value on the first row of the series."""
         return Running(
             inside=F.lit(None),
-            summary=F.min_by(column, self.position),
+            summary=measures.first(column),
             inherit=lambda opening: F.first(opening).over(so_far(self.across)),
             combine=lambda _, inherited: inherited,
         )
@@ -180,20 +181,24 @@ class Series:
     def _earlier_extreme(self, column: Column | str, extreme: Callable, pick: Callable) -> Running:
         return Running(
             inside=extreme(column).over(earlier(self.inside)),
-            summary=extreme(column),
+            summary=measures.Measure(extreme(column), extreme),
             inherit=lambda best: extreme(best).over(earlier(self.across)),
             combine=pick,
         )
 
-    def row_number(self) -> Running:
-        """The row's number in its series, from 1, as a bigint."""
+    def running_sum(self, column: Column | str) -> Running:
+        """The sum of a whole number, which must not be null, up to and including this row."""
         return Running(
-            inside=F.count("*").over(so_far(self.inside)),
-            summary=F.count("*"),
-            inherit=lambda size: F.sum(size).over(so_far(self.across)) - size,
+            inside=F.sum(column).over(so_far(self.inside)),
+            summary=measures.summed(column),
+            inherit=lambda part: F.sum(part).over(so_far(self.across)) - part,
             combine=lambda own, inherited: own + inherited,
         )
 
+    def row_number(self) -> Running:
+        """The row's number in its series, from 1, as a bigint."""
+        return self.running_sum(F.lit(1))
+
     def number_runs(self, rows: DataFrame, value: Column) -> DataFrame:
         """Number the runs of equal consecutive ``value``, which must not be null.
 

@@ -1,26 +1,23 @@
 """The order-dependent stream analyses, computed in batch from a recording of the quote topic.
 
-A stream takes each stock's quotes one micro-batch after another, which suits the pace of a live
-feed. These forms return the same rows but split every stock over the whole cluster, and are the way
-to work through a long recording.
+These forms return the same rows as the streams, but take the recording as it lies, in one pass:
+it need not be sorted into a topic, and no state is stored along the way.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotelytics.operators import trend, turnover
-from quotelytics.operators.envelopes import judge_messages, valid_quotes
+from quotelytics.operators.envelopes import decode
 from quotelytics.operators.series import Series, with_slices
 from quotelytics.rules import TREND, TrendRule
+from quotelytics.schema import OFFSET_ORDER
 from quotelytics.session import materialize
 
-_OFFSET_ORDER = ("msg_offset",)
-
 
 def trend_alerts(messages: DataFrame, rule: TrendRule = TREND) -> DataFrame:
     """The messages at which their name's streak alerts."""
-    states = trend.with_streaks(_sliced_quotes(messages), Series(("name",), _OFFSET_ORDER))
-    return trend.sustained(states, F.col("start.price"), rule).select(
+    states = trend.with_streaks(_sliced_quotes(messages), Series(("name",), OFFSET_ORDER))
+    return trend.sustained(states, rule).select(
         "msg_offset", "name", "code", "price", "direction", "move_count", "prices", "rate"
     )
 
@@ -28,13 +25,13 @@ def trend_alerts(messages: DataFrame, rule: TrendRule = TREND) -> DataFrame:
 def turnover_increments(messages: DataFrame) -> DataFrame:
     """The messages that are turnover increments, per stock name and date."""
     quotes = _sliced_quotes(messages, "trade_date", "volume", "turnover_rate")
-    return turnover.increments_along(quotes, Series(turnover.NAME_DAY, _OFFSET_ORDER)).select(
+    return turnover.increments_along(quotes, Series(turnover.NAME_DAY, OFFSET_ORDER)).select(
         "msg_offset", "trade_date", "name", "code", "price", "volume_delta", "shares", "rate"
     )
 
 
 def _sliced_quotes(messages: DataFrame, *fields: str) -> DataFrame:
     """The valid quotes with the given further fields, decoded once."""
-    quotes = valid_quotes(judge_messages(messages))
+    quotes = decode(messages)
     decoded = materialize(quotes.select("msg_offset", "name", "code", "price", *fields), "decoded")
-    return with_slices(decoded, _OFFSET_ORDER)
+    return with_slices(decoded, OFFSET_ORDER)

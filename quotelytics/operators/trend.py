@@ -7,7 +7,7 @@ streak as it is, and so repeats its alert.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelytics.functions.numbers import move_sign, percent_of, round_half_up
@@ -16,6 +16,7 @@ from quotelytics.operators.series import SLICE, Series, earlier, so_far, with_sl
 from quotelytics.rules import BY_NAME, TREND, AlertScope, TrendRule
 
 _STOCK = Series(("name",))
+_STREAK_STATE = ("price", "direction", "streak_no", "move_count", "start", "prices")
 
 
 def mid_prices(quotes: DataFrame) -> DataFrame:
@@ -41,20 +42,22 @@ def change_counts(quotes: DataFrame) -> DataFrame:
     )
 
 
-def with_streaks(sliced: DataFrame, series: Series) -> DataFrame:
+def with_streaks(sliced: DataFrame, series: Series, ends: DataFrame | None = None) -> DataFrame:
     """Add the state of the current streak to each quote of a sliced ``series``.
 
     Adds ``move`` (null on a first quote), ``streak_no``, ``direction``, ``move_count``, ``prices``
     and ``start``, a struct of the starting quote's position and price. Price paths cost nothing
-    unless ``prices`` is selected.
+    unless ``prices`` is selected. Pass ``ends`` if :func:`streaks_at_slice_ends` is at hand.
     """
     price, move, turns = F.col("price"), F.col("move"), F.col("_turns")
-    sliced = series.distribute(sliced)
-    inherited = _inherited_streaks(sliced, series)
+    ends = streaks_at_slice_ends(sliced, series) if ends is None else ends
+    before = (F.lag(part).over(series.across).alias(f"_old_{part}") for part in _STREAK_STATE)
+    inherited = ends.select(*series.slice_keys, *before)
     heading = F.last(F.when(move != 0, move), ignorenulls=True).over(earlier(series.inside))
     starts_streak = move.isNull() | (move == -F.col("_heading"))
     marked = (
-        sliced.withColumn("_previous", F.lag(price).over(series.inside))
+        series.distribute(sliced)
+        .withColumn("_previous", F.lag(price).over(series.inside))
         .join(inherited, series.slice_keys, "left")
         .withColumn("move", move_sign(F.coalesce("_previous", "_old_price"), price))
         .withColumn("_heading", F.coalesce(heading, "_old_direction", F.lit(1)))
@@ -89,7 +92,8 @@ def _edge_legs(sliced: DataFrame, series: Series) -> DataFrame:
     heading = F.last(F.when(step != 0, step), ignorenulls=True).over(earlier(series.inside))
     starts_leg = (step != 0) & ~step.eqNullSafe(F.col("heading"))
     points = (
-        sliced.withColumn("step", move_sign(F.lag(price).over(series.inside), price))
+        series.distribute(sliced)
+        .withColumn("step", move_sign(F.lag(price).over(series.inside), price))
         .where(~step.eqNullSafe(0))
         .withColumn("heading", heading)
         .withColumn("leg", F.count_if(starts_leg).over(so_far(series.inside)))
@@ -97,7 +101,7 @@ def _edge_legs(sliced: DataFrame, series: Series) -> DataFrame:
         .where((leg <= 1) | (leg == F.col("last_leg")))
     )
     point = F.struct(*series.order, price)
-    return points.groupBy(*series.slice_keys, leg, step).agg(
+    return points.groupBy(*series.slice_keys, leg, step, "last_leg").agg(
         F.count("*").alias("points"),
         F.min(point).alias("start"),
         F.max(point)["price"].alias("price"),
@@ -105,8 +109,8 @@ def _edge_legs(sliced: DataFrame, series: Series) -> DataFrame:
     )
 
 
-def _inherited_streaks(sliced: DataFrame, series: Series) -> DataFrame:
-    """The state of the streak that is open when each slice begins, in columns named ``_old_*``."""
+def streaks_at_slice_ends(sliced: DataFrame, series: Series) -> DataFrame:
+    """Per slice of each series, its last price and the state of the streak that it leaves open."""
     leg, entry, direction = F.col("leg"), F.col("entry"), F.col("direction")
     legs = Window.partitionBy(*series.keys).orderBy(SLICE, leg)
     step_into_slice = move_sign(F.lag("price").over(legs), F.col("start.price"))
@@ -129,9 +133,7 @@ def _inherited_streaks(sliced: DataFrame, series: Series) -> DataFrame:
             }
         )
     )
-    parts = ("price", "direction", "streak_no", "move_count", "start", "prices")
-    before = {f"_old_{part}": F.lag(part).over(legs) for part in parts}
-    return states.withColumns(before).where(leg == 0).select(*series.slice_keys, *before)
+    return states.where(leg == F.col("last_leg")).select(*series.slice_keys, *_STREAK_STATE)
 
 
 def streaks(quotes: DataFrame, scope: AlertScope = BY_NAME) -> DataFrame:
@@ -139,8 +141,9 @@ def streaks(quotes: DataFrame, scope: AlertScope = BY_NAME) -> DataFrame:
     return with_streaks(in_scope(with_slices(quotes), scope), Series((scope.key,)))
 
 
-def sustained(states: DataFrame, start_price: Column, rule: TrendRule = TREND) -> DataFrame:
-    """Keep the streak states that alert, and add their ``rate``. Works on streams too."""
+def sustained(states: DataFrame, rule: TrendRule = TREND) -> DataFrame:
+    """Keep the streak states that alert, and add their ``rate``."""
+    start_price = F.col("start.price")
     gain = F.col("direction") * (F.col("price") - start_price)
     return (
         states.where(F.col("move_count") > rule.warn_count)
@@ -153,7 +156,7 @@ def trend_alerts(
     quotes: DataFrame, rule: TrendRule = TREND, scope: AlertScope = BY_NAME
 ) -> DataFrame:
     """The quotes at which a streak alerts, with the streak's state and ``rate``."""
-    return sustained(streaks(quotes, scope), F.col("start.price"), rule)
+    return sustained(streaks(quotes, scope), rule)
 
 
 def trend_episodes(quotes: DataFrame, rule: TrendRule = TREND) -> DataFrame:

@@ -11,6 +11,7 @@ from quotelytics.functions.numbers import percent_change, percent_of, round_half
 from quotelytics.functions.text import market
 from quotelytics.operators.leaderboard import board_history, top_places
 from quotelytics.operators.lines import accepted, parse_lines
+from quotelytics.operators.measures import aggregate, first, last
 from quotelytics.operators.selection import complete_quotes, has, in_scope
 from quotelytics.operators.series import SLICE, Series, with_slices
 from quotelytics.operators.snapshots import FILE_ORDER, snapshot_lines
@@ -37,12 +38,17 @@ def turnover_rate(volume_delta: Column) -> Column:
     return round_half_up(percent_of(volume_delta, F.col("shares")), 2)
 
 
-def increments_of(steps: DataFrame) -> DataFrame:
-    """Keep the steps that moved a measurable share of the stock. Works on streams too.
+def increments_along(sliced: DataFrame, day: Series) -> DataFrame:
+    """The sliced quotes at which a measurable share of their stock changed hands.
 
-    ``steps`` are quotes with ``shares`` and ``previous_volume``. Adds ``volume_delta`` and
-    ``rate``; both are negative where the volume stepped back.
+    ``day`` is the series of one stock on one date. Adds ``shares``, ``volume_delta`` and ``rate``;
+    the last two are negative where the volume stepped back.
     """
+    steps = day.scan(
+        sliced.where(is_traded()),
+        shares=day.first(share_estimate()),
+        previous_volume=day.previous("volume"),
+    )
     return (
         steps.withColumn("volume_delta", F.try_subtract("volume", "previous_volume"))
         .withColumn("rate", turnover_rate(F.col("volume_delta")))
@@ -50,14 +56,25 @@ def increments_of(steps: DataFrame) -> DataFrame:
     )
 
 
-def increments_along(sliced: DataFrame, day: Series) -> DataFrame:
-    """The increments among sliced quotes, where ``day`` is the series of one stock on one date."""
-    steps = day.scan(
+def legacy_rates_along(sliced: DataFrame, stock: Series) -> DataFrame:
+    """The sliced quotes that have a ``rate`` by the legacy rules, for comparison in a migration.
+
+    Nothing is reset overnight. A stock's first quote passes with its cumulative rate, the second is
+    lost, and the third is measured from the first. A rate of exactly -1 is taken for "none".
+    """
+    steps = stock.scan(
         sliced.where(is_traded()),
-        shares=day.first(share_estimate()),
-        previous_volume=day.previous("volume"),
+        quote_no=stock.row_number(),
+        shares=stock.first(share_estimate()),
+        first_volume=stock.first("volume"),
+        previous_volume=stock.previous("volume"),
     )
-    return increments_of(steps)
+    quote_no = F.col("quote_no")
+    base = F.when(quote_no == 3, F.col("first_volume")).otherwise(F.col("previous_volume"))
+    rate = F.when(quote_no == 1, F.col("turnover_rate")).when(
+        quote_no > 2, turnover_rate(F.try_subtract("volume", base))
+    )
+    return steps.withColumn("rate", rate).where(~F.col("rate").isin(0.0, -1.0))
 
 
 def increments(quotes: DataFrame, scope: AlertScope = BY_NAME) -> DataFrame:
@@ -70,19 +87,15 @@ def share_counts(quotes: DataFrame) -> DataFrame:
 
     The rate has only two decimals, so an estimate from the day's first trades is rough.
     """
-    position = F.struct(*QUOTE_ORDER)
-    error = percent_change(F.col("closing_shares").cast("double"), F.col("shares"))
-    return (
-        complete_quotes(quotes)
-        .where(is_traded())
-        .groupBy(*NAME_DAY)
-        .agg(
-            F.min_by("seq", position).alias("first_seq"),
-            F.min_by(share_estimate(), position).alias("shares"),
-            F.max_by(share_estimate(), position).alias("closing_shares"),
-        )
-        .withColumn("error_pct", error)
+    estimates = aggregate(
+        complete_quotes(quotes).where(is_traded()),
+        NAME_DAY,
+        first_seq=first("seq"),
+        shares=first(share_estimate()),
+        closing_shares=last(share_estimate()),
     )
+    error = percent_change(F.col("closing_shares").cast("double"), F.col("shares"))
+    return estimates.withColumn("error_pct", error)
 
 
 def leaderboard_history(quotes: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:

@@ -12,7 +12,7 @@ from quotelytics.operators import (
     turnover,
 )
 from quotelytics.rules import AlertScope
-from quotelytics.sources.datasets import read_quotes, read_table
+from quotelytics.sources.datasets import read_for_parsing, read_quotes, read_table
 
 
 def fast_change_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,12 +98,12 @@ def turnover_daily_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_trend_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend alerts that the stream would raise on the recorded quote topic."""
-    return topic_backfill.trend_alerts(read_table(spark, data_dir, "quote_messages"))
+    return topic_backfill.trend_alerts(read_for_parsing(spark, data_dir, "quote_messages"))
 
 
 def topic_turnover_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turnover increments that the stream would publish for the recorded quote topic."""
-    return topic_backfill.turnover_increments(read_table(spark, data_dir, "quote_messages"))
+    return topic_backfill.turnover_increments(read_for_parsing(spark, data_dir, "quote_messages"))
 
 
 def alerts_hidden_by_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:

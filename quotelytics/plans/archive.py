@@ -9,38 +9,38 @@ from quotelytics.operators.daily import OUTCOMES
 from quotelytics.schema import QUOTE_MESSAGES
 from quotelytics.session import new_work_folder
 from quotelytics.sources.archive import read_snapshots
-from quotelytics.sources.datasets import read_pages, read_table
+from quotelytics.sources.datasets import read_for_parsing, read_table
 from quotelytics.sources.topics import FolderTopic
 
 
 def ingest_pages_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the landed responses as de-duplicated CSV snapshots, and read them back."""
     work = new_work_folder(spark, "ingest")
-    landed = read_pages(spark, data_dir)
+    landed = read_for_parsing(spark, data_dir, "quote_pages")
     archiving.ingest_pages(landed, f"{work}/archive", f"{work}/quarantine")
     return read_snapshots(spark, f"{work}/archive")
 
 
 def ingest_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each request to the quote service, and its number of quotes."""
-    return pages.page_counts(read_pages(spark, data_dir))
+    return pages.page_counts(read_for_parsing(spark, data_dir, "quote_pages"))
 
 
 def ingest_round_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl round's quotes before and after de-duplication, and whether it finished."""
-    return pages.round_counts(read_pages(spark, data_dir))
+    return pages.round_counts(read_for_parsing(spark, data_dir, "quote_pages"))
 
 
 def load_archive_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archive's readable lines into a typed table stored by trade date."""
     work = new_work_folder(spark, "load")
-    lines = read_table(spark, data_dir, "snapshot_lines")
+    lines = read_for_parsing(spark, data_dir, "snapshot_lines")
     return archiving.load_quotes(lines, f"{work}/quotes", f"{work}/quarantine").read(spark)
 
 
 def archive_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the archived lines that cannot be loaded, each with its reason."""
-    lines = read_table(spark, data_dir, "snapshot_lines")
+    lines = read_for_parsing(spark, data_dir, "snapshot_lines")
     quarantine = archiving.quarantine_lines(lines, new_work_folder(spark, "quarantine"))
     return quarantine.read(spark).drop("trade_date")
 
@@ -48,7 +48,7 @@ def archive_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each market's daily counts of rising, flat and falling stocks from the archive."""
     work = new_work_folder(spark, "market-report")
-    lines = read_table(spark, data_dir, "snapshot_lines")
+    lines = read_for_parsing(spark, data_dir, "snapshot_lines")
     report = reports.publish_market_report(lines, f"{work}/report", f"{work}/quarantine")
     return report.read(spark).drop("line_count")
 
@@ -56,7 +56,7 @@ def daily_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_stock_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each stock's daily average, high, low and return from the archive."""
     work = new_work_folder(spark, "stock-report")
-    lines = read_table(spark, data_dir, "snapshot_lines")
+    lines = read_for_parsing(spark, data_dir, "snapshot_lines")
     return reports.publish_stock_report(lines, f"{work}/report", f"{work}/quarantine").read(spark)
 
 
@@ -64,7 +64,7 @@ def pages_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch side end to end: landed responses, the CSV archive, the market report."""
     work = new_work_folder(spark, "ingest-and-report")
     report = reports.ingest_and_report(
-        read_pages(spark, data_dir),
+        read_for_parsing(spark, data_dir, "quote_pages"),
         f"{work}/archive",
         f"{work}/report",
         f"{work}/quarantine",
@@ -91,4 +91,4 @@ def publish_archive_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_replay_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turnover leaderboard that each archived day would have ended with."""
-    return turnover.replayed_leaderboards(read_table(spark, data_dir, "snapshot_lines"))
+    return turnover.replayed_leaderboards(read_for_parsing(spark, data_dir, "snapshot_lines"))

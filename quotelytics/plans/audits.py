@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelytics.operators import audits, envelopes, estimates, lateness
-from quotelytics.sources.datasets import read_quotes, read_table
+from quotelytics.sources.datasets import read_for_parsing, read_quotes, read_table
 
 
 def quote_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's messages that never reach the analyses, each with its reason."""
-    messages = read_table(spark, data_dir, "quote_messages")
+    messages = read_for_parsing(spark, data_dir, "quote_messages")
     return envelopes.message_rejects(envelopes.judge_messages(messages))
 
 
 def relay_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of raw-topic offsets that the relay never delivered."""
-    return audits.offset_gaps(read_table(spark, data_dir, "quote_messages"))
+    return audits.offset_gaps(read_for_parsing(spark, data_dir, "quote_messages"))
 
 
 def approx_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles, per hour, of the time that quotes take to reach the topic."""
-    return estimates.feed_latency(read_table(spark, data_dir, "quote_messages"))
+    return estimates.feed_latency(read_for_parsing(spark, data_dir, "quote_messages"))
 
 
 def archive_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def archive_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's stocks, compared with the day's and with the previous snapshot's."""
-    return audits.snapshot_coverage(read_table(spark, data_dir, "snapshot_lines"))
+    return audits.snapshot_coverage(read_for_parsing(spark, data_dir, "snapshot_lines"))
 
 
 def late_quote_audit(spark: SparkSession, data_dir: str) -> DataFrame:

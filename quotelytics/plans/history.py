@@ -10,7 +10,7 @@ from quotelytics.operators import envelopes, estimates, history, selection
 from quotelytics.operators.lines import accepted, parse_lines
 from quotelytics.operators.snapshots import snapshot_quotes
 from quotelytics.session import cached, new_work_folder
-from quotelytics.sources.datasets import read_quotes, read_table
+from quotelytics.sources.datasets import read_for_parsing, read_quotes, read_table
 
 _SUMMARY_LOADS = 3
 
@@ -56,10 +56,10 @@ def daily_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_quote_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the history, the archive and both topics into one quote per stock and second."""
-    raw_lines = envelopes.raw_lines(read_table(spark, data_dir, "raw_messages"))
-    wrapped_lines = envelopes.unwrap(read_table(spark, data_dir, "quote_messages"))
+    raw_lines = envelopes.raw_lines(read_for_parsing(spark, data_dir, "raw_messages"))
+    wrapped_lines = envelopes.unwrap(read_for_parsing(spark, data_dir, "quote_messages"))
     parsed_sources = {
-        "archive": snapshot_quotes(read_table(spark, data_dir, "snapshot_lines")),
+        "archive": snapshot_quotes(read_for_parsing(spark, data_dir, "snapshot_lines")),
         "raw_topic": accepted(parse_lines(raw_lines)),
         "quote_topic": accepted(parse_lines(wrapped_lines)),
     }

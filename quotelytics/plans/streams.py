@@ -1,7 +1,8 @@
 """Queries that run the streaming jobs over recorded input, and return what they wrote.
 
 Jobs that depend on arrival order read the recording through a folder topic, which serves it in
-offset order. All others stream the table's files as they are.
+offset order. All others stream the table's files as they are. The decoder and the three alert
+analyses quarantine invalid messages; jobs that run beside them on the same topic only skip those.
 """
 
 from functools import reduce
@@ -13,9 +14,16 @@ from quotelytics.functions.clock import DAY_S
 from quotelytics.operators import envelopes
 from quotelytics.session import new_work_folder
 from quotelytics.sources.datasets import read_quotes, read_table, stream_table
-from quotelytics.sources.tables import BATCH_ID
-from quotelytics.sources.topics import SEGMENTS_PER_TRIGGER, FolderTopic
-from quotelytics.streaming import applications, boards, intake, live_tables, windowed
+from quotelytics.sources.topics import FolderTopic
+from quotelytics.streaming import (
+    applications,
+    heavy_stocks,
+    intake,
+    live_tables,
+    trends,
+    turnover,
+    windowed,
+)
 from quotelytics.streaming.app import StreamApp
 from quotelytics.streaming.breakouts import start_breakout_alerts
 from quotelytics.streaming.late_quotes import start_side_output
@@ -29,24 +37,19 @@ def _new_app(spark: SparkSession, label: str) -> StreamApp:
     return StreamApp(spark, new_work_folder(spark, label), catch_up=True)
 
 
-def _replay(app: StreamApp, data_dir: str, *, wide: bool = False) -> FolderTopic:
-    """A topic that holds the recorded quote messages.
-
-    ``wide`` lets micro-batches grow with the cluster, for jobs that keep no stock in one task.
-    """
-    cores = app.spark.sparkContext.defaultParallelism
-    segments = max(cores, SEGMENTS_PER_TRIGGER) if wide else SEGMENTS_PER_TRIGGER
-    topic = FolderTopic(app.path("quote_topic"), segments_per_trigger=segments)
+def _replay(app: StreamApp, data_dir: str) -> FolderTopic:
+    """A topic that holds the recorded quote messages."""
+    topic = FolderTopic(app.path("quote_topic"))
     topic.load(read_table(app.spark, data_dir, "quote_messages"), "recording", _MIN_TRIGGERS)
     return topic
 
 
 def _quotes_of(app: StreamApp, topic: FolderTopic) -> DataFrame:
-    return intake.decode(app, topic.read_stream(app.spark))
+    return envelopes.decode(topic.read_stream(app.spark))
 
 
 def _quotes_in_any_order(app: StreamApp, data_dir: str) -> DataFrame:
-    return intake.decode(app, stream_table(app.spark, data_dir, "quote_messages"))
+    return envelopes.decode(stream_table(app.spark, data_dir, "quote_messages"))
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +82,7 @@ def relay_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_relay_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the envelopes that the relay sent more than once."""
     with _new_app(spark, "repeat-filter") as app:
-        messages = _replay(app, data_dir, wide=True).read_stream(spark)
+        messages = _replay(app, data_dir).read_stream(spark)
         passed = intake.start_repeat_filter(app, messages)
     return passed.read(spark)
 
@@ -87,7 +90,8 @@ def stream_drop_relay_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_decode_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and validate the quote topic into a typed table."""
     with _new_app(spark, "decode") as app:
-        table = intake.start_quote_table(app, _quotes_in_any_order(app, data_dir))
+        quotes = intake.decode(app, stream_table(spark, data_dir, "quote_messages"))
+        table = intake.start_quote_table(app, quotes)
     return table.read(spark)
 
 
@@ -101,30 +105,31 @@ def stream_latest_quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_heavy_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stocks with at least 5% of the topic's messages, found with bounded state."""
     with _new_app(spark, "heavy-stocks") as app:
-        summaries = boards.start_message_counts(app, _quotes_in_any_order(app, data_dir))
-    return boards.heavy_stocks(summaries.read_latest(spark))
+        summaries = heavy_stocks.start_message_counts(app, _quotes_in_any_order(app, data_dir))
+    return heavy_stocks.report(summaries.read_latest(spark))
 
 
 def stream_late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert the quotes that arrive after all their alert windows have closed."""
     with _new_app(spark, "late-quotes") as app:
-        routed = start_side_output(app, _quotes_of(app, _replay(app, data_dir, wide=True)))
+        routed = start_side_output(app, _quotes_of(app, _replay(app, data_dir)))
     return routed.late.read(spark).select("msg_offset", "name", "code", "price", "epoch_s", "lag_s")
 
 
 def stream_fast_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a JSON alert whenever a stock moves by more than 0.25% within 30 seconds."""
     with _new_app(spark, "fast-change") as app:
-        topic = _replay(app, data_dir, wide=True)
+        topic = _replay(app, data_dir)
         watermark = Watermark.lossless(topic.read(spark))
-        alerts = windowed.start_fast_change_alerts(app, _quotes_of(app, topic), watermark)
+        quotes = intake.decode(app, topic.read_stream(spark))
+        alerts = windowed.start_fast_change_alerts(app, quotes, watermark)
     return alerts.read(spark)
 
 
 def stream_fast_change_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish fast-change alerts with the legacy quirks, for comparison during a migration."""
     with _new_app(spark, "legacy-fast-change") as app:
-        topic = _replay(app, data_dir, wide=True)
+        topic = _replay(app, data_dir)
         watermark = Watermark.lossless(topic.read(spark), windowed.legacy_time())
         alerts = windowed.start_legacy_fast_change_alerts(app, _quotes_of(app, topic), watermark)
     return alerts.read(spark)
@@ -133,7 +138,7 @@ def stream_fast_change_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the quote topic into one-minute price bars."""
     with _new_app(spark, "minute-bars") as app:
-        topic = _replay(app, data_dir, wide=True)
+        topic = _replay(app, data_dir)
         watermark = Watermark.lossless(topic.read(spark))
         bars = windowed.start_minute_bars(app, _quotes_of(app, topic), watermark)
     return bars.read(spark)
@@ -142,7 +147,7 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quote_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's spells of continuous quoting, ended by a silence of more than a minute."""
     with _new_app(spark, "quote-spells") as app:
-        topic = _replay(app, data_dir, wide=True)
+        topic = _replay(app, data_dir)
         watermark = Watermark.lossless(topic.read(spark))
         spells = windowed.start_quote_spells(app, _quotes_of(app, topic), watermark)
     return spells.read(spark)
@@ -151,23 +156,23 @@ def stream_quote_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert while a stock keeps moving one way for more than four moves and 0.3%."""
     with _new_app(spark, "trend") as app:
-        alerts = applications.start_trend_alerts(app, _quotes_of(app, _replay(app, data_dir)))
+        quotes = intake.decode(app, _replay(app, data_dir).read_stream(spark))
+        alerts = trends.start_trend_alerts(app, quotes)
     return alerts.read(spark)
 
 
 def stream_turnover_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every turnover increment as it happens."""
     with _new_app(spark, "turnover") as app:
-        quotes = _quotes_of(app, _replay(app, data_dir))
-        increments = applications.start_turnover_increments(app, quotes)
+        increments = turnover.start_increments(app, _quotes_of(app, _replay(app, data_dir)))
     return increments.read(spark)
 
 
 def stream_turnover_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the board of the five largest jumps in turnover, and return its final state."""
     with _new_app(spark, "leaderboard") as app:
-        quotes = _quotes_of(app, _replay(app, data_dir))
-        board = applications.start_turnover_leaderboard(app, quotes)
+        quotes = intake.decode(app, _replay(app, data_dir).read_stream(spark))
+        board = turnover.start_leaderboard(app, quotes)
     return board.read_latest(spark)
 
 
@@ -175,7 +180,7 @@ def stream_turnover_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover rates and final places with the legacy quirks, for comparison during a migration."""
     with _new_app(spark, "legacy-turnover") as app:
         quotes = _quotes_of(app, _replay(app, data_dir))
-        rates, board = applications.start_legacy_turnover(app, quotes)
+        rates, board = turnover.start_legacy_turnover(app, quotes)
     places = F.broadcast(board.read_latest(spark).select("msg_offset", "place"))
     return rates.read(spark).join(places, "msg_offset", "left")
 
@@ -185,7 +190,7 @@ def stream_confirmed_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     with _new_app(spark, "confirmed-trends") as app:
         topic = _replay(app, data_dir)
         watermark = Watermark.lossless(topic.read(spark))
-        alerts = applications.start_confirmed_trends(app, _quotes_of(app, topic), watermark)
+        alerts = trends.start_confirmed_trends(app, _quotes_of(app, topic), watermark)
     return alerts.read(spark)
 
 
@@ -193,9 +198,9 @@ def stream_watchlist_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once a day when a followed stock leaves the range of its last stored day."""
     history, watchlist = read_quotes(spark, data_dir), read_table(spark, data_dir, "watchlist")
     with _new_app(spark, "breakouts") as app:
-        quotes = _quotes_of(app, _replay(app, data_dir, wide=True))
+        quotes = _quotes_of(app, _replay(app, data_dir))
         alerts = start_breakout_alerts(app, quotes, history, watchlist)
-    return alerts.read(spark).drop(BATCH_ID)
+    return alerts.read(spark)
 
 
 def stream_quote_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,9 @@ DISORDER_TOLERANCE_S = 2
 
 LEADERBOARD_SIZE = 5
 
+# How long a turnover jump goes on confirming the trend alerts of its stock.
+CONFIRMATION_WINDOW_S = 30
+
 
 @dataclass(frozen=True)
 class FastChangeRule:

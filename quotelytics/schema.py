@@ -24,6 +24,9 @@ VALUE_FIELDS = QUOTE_FIELDS[:-1]
 # A whole page of quotes shares one second, so the arrival number breaks ties.
 QUOTE_ORDER = ("epoch_s", "seq")
 
+# The quote topic has one partition, so its offsets are the order of arrival.
+OFFSET_ORDER = ("msg_offset",)
+
 QUOTE = ", ".join(f"{field} {kind}" for field, kind in QUOTE_TYPES.items())
 QUOTE_HISTORY = f"seq bigint, {QUOTE}"
 QUOTE_PAGES = "round_no bigint, page int, epoch_s bigint, body string"

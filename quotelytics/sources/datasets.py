@@ -24,15 +24,15 @@ def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quotes")
 
 
-def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed responses, spread over all cores.
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw text, spread over all cores.
 
-    Bodies compress so well that a file too small to be split can take long to parse. Input that
-    fills the cluster by itself is not shuffled.
+    Such text compresses so well that a file too small to be split can take long to parse. Input
+    that fills the cluster by itself is not shuffled.
     """
-    pages = read_table(spark, data_dir, "quote_pages")
+    rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return pages.repartition(cores) if 2 * pages.rdd.getNumPartitions() < cores else pages
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelytics.session import cached
 from quotelytics.sources import folders
@@ -33,10 +34,10 @@ class Table:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows; none if nothing has been written yet."""
-        nothing = empty(spark, self.schema)
         if not folders.exists(spark, self.path):
-            return nothing
-        return spark.read.load(self.path, self.file_format, self.schema).select(*nothing.columns)
+            return empty(spark, self.schema)
+        stored = spark.read.load(self.path, self.file_format, self.schema)
+        return stored.select(*StructType.fromDDL(self.schema).names)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The stored rows and those appended later, as a stream."""
@@ -89,26 +90,33 @@ def write_by_date(rows: DataFrame, path: str) -> Table:
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table with one partition per micro-batch, so a repeated batch replaces its own rows."""
+    """A table with one partition per micro-batch, which appears whole or not at all."""
 
     path: str
     schema: str
+    file_format: str = "parquet"
 
     @property
     def _table(self) -> Table:
-        return Table(self.path, f"{self.schema}, {BATCH_ID} bigint", BATCH_ID)
+        return Table(self.path, f"{self.schema}, {BATCH_ID} bigint", BATCH_ID, self.file_format)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        self._table.replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)))
+        """Store one batch, unless an earlier attempt has: readers may already know its files."""
+        if not folders.exists(rows.sparkSession, self._folder_of(batch_id)):
+            self.replace(rows, batch_id)
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the table's columns of one batch, in place of what an earlier attempt stored."""
+        columns = StructType.fromDDL(self.schema).names
+        self._table.replace_partitions(rows.select(*columns, F.lit(batch_id).alias(BATCH_ID)))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of all batches, with their ``batch_id``."""
-        return self._table.read(spark)
+        """The rows of all batches."""
+        return self._table.read(spark).drop(BATCH_ID)
 
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows of one batch, found without listing the others."""
-        return Table(f"{self.path}/{BATCH_ID}={batch_id}", self.schema).read(spark)
+        return Table(self._folder_of(batch_id), self.schema, None, self.file_format).read(spark)
 
     def read_latest(self, spark: SparkSession) -> DataFrame:
         """The rows of the latest batch that had any."""
@@ -118,4 +126,8 @@ class BatchTable:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The rows as a stream, whole batches at a time."""
         folders.create(spark, self.path)
-        return spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        reader = spark.readStream.option("recursiveFileLookup", "true")
+        return reader.load(self.path, self.file_format, self.schema)
+
+    def _folder_of(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH_ID}={batch_id}"

@@ -20,8 +20,8 @@ from quotelytics.schema import QUOTE_MESSAGES
 from quotelytics.session import cached, partition_count
 from quotelytics.sources import folders
 
+# What one task reads. A micro-batch has at most one such segment per core.
 SEGMENT_RECORDS = 250_000
-SEGMENTS_PER_TRIGGER = 8
 
 
 def _in_segments(rows: DataFrame, order: Sequence[str], at_least: int = 1) -> DataFrame:
@@ -40,7 +40,7 @@ class FolderTopic:
 
     path: str
     schema: str = QUOTE_MESSAGES
-    segments_per_trigger: int = SEGMENTS_PER_TRIGGER
+    segments_per_trigger: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records so far."""
@@ -50,7 +50,7 @@ class FolderTopic:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream, from the earliest unless the query has saved progress."""
         folders.create(spark, self.path)
-        reader = spark.readStream.option("maxFilesPerTrigger", self.segments_per_trigger)
+        reader = spark.readStream.option("maxFilesPerTrigger", self._trigger_width(spark))
         return reader.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def read_new(self, spark: SparkSession, bookmark: str) -> DataFrame:
@@ -77,9 +77,12 @@ class FolderTopic:
     def load(self, records: DataFrame, delivery: str, min_triggers: int = 1) -> None:
         """Append ``records`` as they are, to be read in at least ``min_triggers`` batches."""
         if not folders.exists(records.sparkSession, f"{self.path}/{delivery}"):
-            at_least = min_triggers * self.segments_per_trigger
+            at_least = min_triggers * self._trigger_width(records.sparkSession)
             self._deliver(_in_segments(records, ["msg_offset"], at_least), delivery)
 
+    def _trigger_width(self, spark: SparkSession) -> int:
+        return self.segments_per_trigger or spark.sparkContext.defaultParallelism
+
     def _next_offset(self, spark: SparkSession) -> int:
         for delivery in reversed(folders.names_in(spark, self.path)):
             records = spark.read.schema(self.schema).parquet(f"{self.path}/{delivery}")
@@ -144,7 +147,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": starting_offsets,
-            "maxOffsetsPerTrigger": SEGMENT_RECORDS * SEGMENTS_PER_TRIGGER,
+            "maxOffsetsPerTrigger": SEGMENT_RECORDS * spark.sparkContext.defaultParallelism,
             "minPartitions": partition_count(spark),
         }
         value_type = StructType.fromDDL(self.schema)["msg_value"].dataType

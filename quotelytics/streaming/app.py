@@ -67,9 +67,13 @@ class StreamApp:
         """Where the output called ``name`` lies."""
         return f"{self.folder}/{name}"
 
-    def batch_table(self, name: str, schema: str) -> BatchTable:
+    def checkpoint(self, name: str) -> str:
+        """Where the progress and state of the query called ``name`` lie."""
+        return self.path(f"checkpoints/{name}")
+
+    def batch_table(self, name: str, schema: str, file_format: str = "parquet") -> BatchTable:
         """An output that a per-batch handler writes."""
-        return BatchTable(self.path(name), schema)
+        return BatchTable(self.path(name), schema, file_format)
 
     def append(
         self,
@@ -97,7 +101,7 @@ class StreamApp:
 
     def start(self, writer: DataStreamWriter, name: str) -> None:
         """Start a query with its own checkpoint."""
-        writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
+        writer = writer.option("checkpointLocation", self.checkpoint(name))
         if self.catch_up:
             writer = writer.trigger(availableNow=True)
         else:

@@ -18,7 +18,7 @@ from quotelytics.rules import (
 )
 from quotelytics.sources.tables import BatchTable, Table
 from quotelytics.sources.topics import FolderTopic, Topic
-from quotelytics.streaming import boards, intake, keyed, late_quotes, windowed
+from quotelytics.streaming import intake, late_quotes, trends, turnover, windowed
 from quotelytics.streaming.app import StreamApp
 from quotelytics.streaming.windowed import LIVE, Watermark
 
@@ -27,7 +27,11 @@ ANALYSES = ("fast_change", "trend", "turnover")
 
 @dataclass(frozen=True)
 class MonitorSettings:
-    """The parameters of the three analyses. If ``stocks`` names any, only those are analysed."""
+    """The parameters of the three analyses.
+
+    If ``stocks`` names any, only those are analysed. ``open_dates`` bounds how many dates the
+    turnover analysis remembers per stock.
+    """
 
     watermark: Watermark = LIVE
     fast_change: FastChangeRule = FAST_CHANGE
@@ -35,42 +39,7 @@ class MonitorSettings:
     leaderboard_size: int = LEADERBOARD_SIZE
     scope: AlertScope = BY_NAME
     stocks: tuple[str, ...] = ()
-
-
-def start_trend_alerts(
-    app: StreamApp, quotes: DataFrame, rule: TrendRule = TREND, scope: AlertScope = BY_NAME
-) -> Table:
-    """Publish a JSON alert for each quote at which its stock's streak is long and steep enough."""
-    return app.append(keyed.trend_alerts(quotes, rule, scope), "trend_alerts", file_format="json")
-
-
-def start_turnover_leaderboard(
-    app: StreamApp, quotes: DataFrame, size: int = LEADERBOARD_SIZE, scope: AlertScope = BY_NAME
-) -> BatchTable:
-    """Publish the board of the largest turnover increments after each micro-batch."""
-    increments = keyed.turnover_increments(quotes, scope)
-    return boards.start_leaderboard(app, increments.drop("trade_date"), size)
-
-
-def start_turnover_increments(app: StreamApp, quotes: DataFrame) -> Table:
-    """Write every turnover increment as it happens."""
-    return app.append(keyed.turnover_increments(quotes), "turnover_increments")
-
-
-def start_legacy_turnover(app: StreamApp, quotes: DataFrame) -> tuple[Table, BatchTable]:
-    """Write the turnover rates with their legacy quirks, and keep the board of the largest."""
-    rates = app.append(keyed.legacy_turnover_rates(quotes), "legacy_turnover_rates")
-    app.settle()
-    entries = rates.read_stream(app.spark)
-    return rates, boards.start_leaderboard(app, entries, name="legacy_leaderboard")
-
-
-def start_confirmed_trends(
-    app: StreamApp, quotes: DataFrame, watermark: Watermark = LIVE, rule: TrendRule = TREND
-) -> Table:
-    """Publish as JSON the trend alerts that a turnover jump has just confirmed."""
-    confirmed = keyed.confirmed_trends(quotes, rule, watermark.tolerance_s)
-    return app.append(confirmed, "confirmed_trends", file_format="json")
+    open_dates: int | None = None
 
 
 def start_monitor(
@@ -96,10 +65,10 @@ def start_monitor(
             app, quotes, settings.watermark, settings.fast_change, scope
         )
     if "trend" in analyses:
-        outputs["trend"] = start_trend_alerts(app, quotes, settings.trend, scope)
+        outputs["trend"] = trends.start_trend_alerts(app, quotes, settings.trend, scope)
     if "turnover" in analyses:
-        outputs["turnover"] = start_turnover_leaderboard(
-            app, quotes, settings.leaderboard_size, scope
+        outputs["turnover"] = turnover.start_leaderboard(
+            app, quotes, settings.leaderboard_size, scope, settings.open_dates
         )
     return outputs
 
@@ -126,7 +95,7 @@ def start_alerts_from_raw_topic(
 
 def join_topic(app: StreamApp, topic: Topic) -> DataFrame:
     """The messages that reach ``topic`` from the application's first start on."""
-    return topic.read_new(app.spark, app.path("checkpoints/joined_at"))
+    return topic.read_new(app.spark, app.checkpoint("joined_at"))
 
 
 def start_live_feed(

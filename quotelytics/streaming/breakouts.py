@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelytics.operators.selection import followed, priced_quotes
 from quotelytics.session import materialize
-from quotelytics.sources.tables import BATCH_ID, BatchTable
+from quotelytics.sources.tables import BatchTable
 from quotelytics.streaming.app import StreamApp
 
 _ALERT_KEY = ["trade_date", "code", "side"]
@@ -37,7 +37,7 @@ def start_breakout_alerts(
     alerts = app.batch_table("breakout_alerts", _ALERT)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        raised = alerts.read(app.spark).where(F.col(BATCH_ID) < batch_id)
+        raised = alerts.read(app.spark)
         fresh = _first_breakouts(batch, ranges).join(raised, _ALERT_KEY, "left_anti")
         alerts.write(fresh, batch_id)
 

@@ -1,4 +1,4 @@
-"""Small running results: the turnover leaderboard and the stocks that flood the topic.
+"""The stocks that flood the topic, found with state that does not grow with their number.
 
 Each micro-batch is reduced in parallel to a few rows, merged with what the previous batch left, and
 stored under its own id. A batch that is repeated after a stop therefore gives the same rows again.
@@ -8,31 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelytics.operators.leaderboard import top_places
-from quotelytics.rules import LEADERBOARD_SIZE
-from quotelytics.sources.tables import BatchTable, schema_of
+from quotelytics.sources.tables import BatchTable
 from quotelytics.streaming.app import StreamApp
 
 HEAVY_STOCK_COUNTERS = 200
 
 
-def start_leaderboard(
-    app: StreamApp, entries: DataFrame, size: int = LEADERBOARD_SIZE, name: str = "leaderboard"
-) -> BatchTable:
-    """After each batch, publish the entries with the largest ``rate`` so far.
-
-    The lower offset wins a tie, a stock may hold several places, and nothing expires.
-    """
-    boards = app.batch_table(name, f"place int, {schema_of(entries)}")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        holders = boards.read_batch(app.spark, batch_id - 1).drop("place")
-        board = top_places(holders.unionByName(batch), [F.desc("rate"), "msg_offset"], size)
-        boards.write(board, batch_id)
-
-    app.on_each_batch(entries, name, publish)
-    return boards
-
-
 def start_message_counts(
     app: StreamApp, quotes: DataFrame, counters: int = HEAVY_STOCK_COUNTERS
 ) -> BatchTable:
@@ -60,7 +41,7 @@ def start_message_counts(
     return summaries
 
 
-def heavy_stocks(
+def report(
     summary: DataFrame, min_share: float = 0.05, counters: int = HEAVY_STOCK_COUNTERS
 ) -> DataFrame:
     """From one summary, every code that may hold at least ``min_share`` of all messages."""

@@ -1,28 +1,21 @@
 """Streams that bring quotes in: landed pages, the relay between the topics, and decoding."""
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quotelytics.functions.clock import day_start
 from quotelytics.operators import envelopes, pages
 from quotelytics.operators.envelopes import ORIGIN
 from quotelytics.rules import BY_NAME, AlertScope
 from quotelytics.schema import QUOTE_FIELDS, VALUE_FIELDS
-from quotelytics.session import cached, partition_count, ship_task_code
+from quotelytics.session import cached
 from quotelytics.sources.tables import Table
 from quotelytics.sources.topics import Topic
 from quotelytics.streaming.app import StreamApp
+from quotelytics.streaming.repeats import first_per_origin, thin_out
 
 LATE_DAYS = 7
 
-_BLOCK_BITS = 12
-_OFFSETS_PER_BLOCK = 1 << _BLOCK_BITS
-
 
 def decode(app: StreamApp, messages: DataFrame, scope: AlertScope = BY_NAME) -> DataFrame:
     """The stream of valid quotes. Starts a query that quarantines all other messages."""
@@ -43,12 +36,13 @@ def start_page_archive(app: StreamApp, landed: DataFrame, late_days: int = LATE_
     ``late_days`` dates newer have landed; pages for it are ignored from then on.
     """
     app.append(pages.unreadable_pages(landed), "rejected_pages")
+    listed = pages.listed_quotes(landed).select(*pages.ROUND, *QUOTE_FIELDS)
     quotes = (
-        pages.listed_quotes(landed)
+        thin_out(listed, [*pages.ROUND, *VALUE_FIELDS], "epoch_s")
         .withColumn("day", F.timestamp_seconds(day_start(F.col("epoch_s"))))
         .withWatermark("day", f"{late_days + 1} days")
         .dropDuplicates(["day", "round_no", *VALUE_FIELDS])
-        .select(*pages.ROUND, *QUOTE_FIELDS)
+        .drop("day")
     )
     return app.append(quotes, "archive", partition_by="trade_date")
 
@@ -68,61 +62,11 @@ def start_relay(app: StreamApp, records: DataFrame, topic: Topic) -> None:
             topic.send(batch, ["source_time_us", *ORIGIN], delivery=f"relay-{query_id}-{batch_id}")
 
     app.append(envelopes.undecodable_records(records), "undecodable_records")
-    fresh = _first_per_origin(envelopes.wrap_records(records), arrival="source_time_us")
+    fresh = first_per_origin(envelopes.wrap_records(records), arrival="source_time_us")
     app.on_each_batch(fresh, "relay", send)
 
 
 def start_repeat_filter(app: StreamApp, messages: DataFrame) -> Table:
     """Pass on the first envelope of each raw record, and every message that names no origin."""
-    # Nulls would turn the integer columns into floats on their way through pandas.
-    named = (
-        envelopes.unwrap(messages, with_origin=True)
-        .select("msg_offset", *ORIGIN, "msg_value")
-        .fillna({"source_partition": 0, "source_offset": 0})
-    )
-    has_origin = F.col("source_topic").isNotNull()
-    passing = _first_per_origin(named, arrival="msg_offset").withColumns(
-        {column: F.when(has_origin, F.col(column)) for column in ORIGIN}
-    )
-    return app.append(passing, "unique_messages")
-
-
-def _first_per_origin(rows: DataFrame, arrival: str) -> DataFrame:
-    """Of a stream's rows with equal origin, the first by ``arrival``, however late the others.
-
-    Offsets are dense, so the state is one bit per raw record, where ``dropDuplicates`` would keep a
-    row each and could not say which copy passes. Keying by blocks of offsets also spreads a large
-    partition over all tasks. Rows without a source topic all pass, and leave no state.
-    """
-
-    def keep(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterable:
-        return chunks if key[0] is None else _unseen_in_block(chunks, state, arrival)
-
-    ship_task_code()
-    block = F.when(
-        F.col("source_topic").isNotNull(), F.shiftright("source_offset", _BLOCK_BITS)
-    ).otherwise(F.pmod(F.xxhash64(arrival), F.lit(partition_count(rows.sparkSession))))
-    blocks = rows.withColumn("block", block)
-    fresh = blocks.groupBy("source_topic", "source_partition", "block").applyInPandasWithState(
-        keep,
-        blocks.schema,
-        "seen binary",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return fresh.drop("block")
-
-
-def _unseen_in_block(
-    chunks: Iterable[pd.DataFrame], state: GroupState, arrival: str
-) -> Iterator[pd.DataFrame]:
-    stored = state.get[0] if state.exists else bytes(_OFFSETS_PER_BLOCK // 8)
-    seen = np.unpackbits(np.frombuffer(stored, np.uint8)).astype(bool)
-    first = None
-    for chunk in chunks:
-        first = pd.concat([first, chunk]).sort_values(arrival).drop_duplicates("source_offset")
-    bits = first["source_offset"].to_numpy() % _OFFSETS_PER_BLOCK
-    unseen = first[~seen[bits]]
-    seen[bits] = True
-    state.update((np.packbits(seen).tobytes(),))
-    yield unseen
+    named = envelopes.unwrap(messages, with_origin=True).select("msg_offset", *ORIGIN, "msg_value")
+    return app.append(first_per_origin(named, arrival="msg_offset"), "unique_messages")

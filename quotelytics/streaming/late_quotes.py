@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelytics.operators.lateness import is_wholly_late, with_lag
-from quotelytics.operators.series import with_slices
 from quotelytics.session import cached
 from quotelytics.sources.tables import BatchTable, schema_of
 from quotelytics.streaming.app import StreamApp
+from quotelytics.streaming.ordered import OrderedBatch, State, on_each_ordered_batch
 from quotelytics.streaming.windowed import LIVE, Watermark
 
+_CLOCK = State("clock", "newest_s bigint")
+
 
 class RoutedQuotes(NamedTuple):
     """The two outputs, which together hold every quote once, with its ``lag_s``."""
@@ -38,18 +40,15 @@ def start_routing(app: StreamApp, quotes: DataFrame, is_late: Column) -> RoutedQ
     routed = RoutedQuotes(
         app.batch_table("timely_quotes", schema), app.batch_table("late_quotes", schema)
     )
-    clock = app.batch_table("feed_clock", "newest_s bigint")
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        (newest_s,) = clock.read_batch(app.spark, batch_id - 1).first() or (None,)
-        with cached(batch):
-            lagging = with_lag(with_slices(batch, ["msg_offset"]), "msg_offset", newest_s)
-            judged = lagging.select(*batch.columns, "lag_s", is_late.eqNullSafe(True).alias("late"))
-            with cached(judged):
-                routed.late.write(judged.where("late").drop("late"), batch_id)
-                routed.timely.write(judged.where("not late").drop("late"), batch_id)
-            newest = F.greatest(F.max("epoch_s"), F.lit(newest_s)).alias("newest_s")
-            clock.write(batch.agg(newest), batch_id)
-
-    app.on_each_batch(quotes, "routing", route)
+
+    def route(batch: OrderedBatch) -> None:
+        (newest_s,) = batch.recall(_CLOCK).first() or (None,)
+        lagging = with_lag(batch.quotes, "msg_offset", newest_s)
+        with cached(lagging.withColumn("late", is_late.eqNullSafe(True))) as judged:
+            routed.late.write(judged.where("late"), batch.batch_id)
+            routed.timely.write(judged.where("not late"), batch.batch_id)
+        newest = F.greatest(F.max("epoch_s"), F.lit(newest_s)).alias("newest_s")
+        batch.save(_CLOCK, batch.quotes.agg(newest))
+
+    on_each_ordered_batch(app, quotes, "routing", route)
     return routed

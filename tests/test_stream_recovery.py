@@ -13,7 +13,7 @@ from quotelytics.operators import envelopes
 from quotelytics.schema import QUOTE_PAGES, RAW_MESSAGES, SNAPSHOT_LINES
 from quotelytics.sources.datasets import read_quotes, read_table
 from quotelytics.sources.topics import FolderTopic
-from quotelytics.streaming import applications, boards, intake, live_tables, windowed
+from quotelytics.streaming import heavy_stocks, intake, live_tables, trends, turnover, windowed
 from quotelytics.streaming.app import StreamApp
 from quotelytics.streaming.breakouts import start_breakout_alerts
 from quotelytics.streaming.late_quotes import start_side_output
@@ -45,13 +45,13 @@ def start_quote_jobs(app, topic, watermark, data_dir):
         "stream_fast_change_alerts": windowed.start_fast_change_alerts(app, quotes, watermark),
         "stream_minute_bars": windowed.start_minute_bars(app, quotes, watermark),
         "stream_quote_spells": windowed.start_quote_spells(app, quotes, watermark),
-        "stream_trend_alerts": applications.start_trend_alerts(app, quotes),
-        "stream_turnover_increments": applications.start_turnover_increments(app, quotes),
-        "stream_confirmed_trends": applications.start_confirmed_trends(app, quotes, watermark),
+        "stream_trend_alerts": trends.start_trend_alerts(app, quotes),
+        "stream_turnover_increments": turnover.start_increments(app, quotes),
+        "stream_confirmed_trends": trends.start_confirmed_trends(app, quotes, watermark),
         "stream_watchlist_breakouts": start_breakout_alerts(app, quotes, history, watchlist),
         "timely": routed.timely,
-        "leaderboard": applications.start_turnover_leaderboard(app, quotes),
-        "message_counts": boards.start_message_counts(app, quotes, COUNTERS),
+        "leaderboard": turnover.start_leaderboard(app, quotes),
+        "message_counts": heavy_stocks.start_message_counts(app, quotes, COUNTERS),
     }
 
 
@@ -154,4 +154,4 @@ def test_message_counts_stay_bounded_and_within_their_error(spark, outputs, awkw
     assert total == sum(exact.values())
     assert len(counts) <= COUNTERS < len(exact)
     assert all(0 <= n - counts.get(code, 0) <= total / (COUNTERS + 1) for code, n in exact.items())
-    assert [row.code for row in boards.heavy_stocks(summary, 0.3, COUNTERS).collect()] == ["SH1"]
+    assert [row.code for row in heavy_stocks.report(summary, 0.3, COUNTERS).collect()] == ["SH1"]

@@ -7,7 +7,7 @@ from quotelytics.plans import streams
 from quotelytics.rules import AlertScope
 from quotelytics.sources import topics
 from quotelytics.sources.topics import FolderTopic
-from quotelytics.streaming import applications, intake, windowed
+from quotelytics.streaming import applications, intake, turnover, windowed
 from quotelytics.streaming.app import StreamApp
 from tests.builders import OPEN_S, frame, messages, quote, record, series, values
 from tests.comparison import assert_same_rows, select_from
@@ -48,7 +48,7 @@ def test_legacy_turnover_leaks_the_first_quote_and_loses_the_second(spark, topic
             deliver(spark, topic, [quote(volume=v, turnover_rate=v / 2e5) for v in volumes[2:]], 3)
         with new_app() as app:
             quotes = intake.decode(app, topic.read_stream(spark))
-            rates, board = applications.start_legacy_turnover(app, quotes)
+            rates, board = turnover.start_legacy_turnover(app, quotes)
     assert values(rates.read(spark), "msg_offset", "rate") == [(1, 0.5), (3, 0.25), (5, 0.2)]
     assert values(board.read_latest(spark), "place", "msg_offset") == [(1, 1), (2, 3), (3, 5)]
 
