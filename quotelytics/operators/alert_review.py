@@ -1,17 +1,26 @@
-"""What the debatable defaults of the alert analyses cost, measured on the history.
+"""Reviewing the alert analyses on the history, so that a team can see what a change would do.
 
-Each function runs an analysis both ways, so that a team can see the effect before it switches.
+These show what other settings would have raised, and which alerts say nothing about their stock.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelytics.functions.clock import trade_date
-from quotelytics.operators.fast_change import fast_changes
+from quotelytics.functions.numbers import percent_change
+from quotelytics.functions.text import market
+from quotelytics.operators.fast_change import fast_changes, is_fast, price_windows
+from quotelytics.operators.selection import complete_quotes
+from quotelytics.operators.series import Series, with_slices
 from quotelytics.operators.trend import trend_alerts
-from quotelytics.rules import AlertScope
+from quotelytics.operators.turnover import NAME_DAY
+from quotelytics.rules import FAST_CHANGE, AlertScope, FastChangeRule
+
+_STATES = ("rise", "fall")
 
 
 def scope_effect(quotes: DataFrame, proposed: AlertScope) -> DataFrame:
@@ -47,3 +56,88 @@ def direction_agreement(quotes: DataFrame) -> DataFrame:
         .groupBy(trade_date(F.col("window_start")).alias("trade_date"), "state", "legacy_state")
         .agg(F.count("*").alias("window_count"))
     )
+
+
+def fast_change_sweep(
+    quotes: DataFrame,
+    basis_points: Sequence[int] = (10, 25, 50, 100, 200),
+    rule: FastChangeRule = FAST_CHANGE,
+) -> DataFrame:
+    """Count the rises, falls and names that each threshold would have raised, in one pass."""
+    loosest = replace(rule, threshold_pct=min(basis_points) / 100)
+    counts = {
+        f"{state}_{points}": F.count_if((F.col("state") == state) & (F.col("rate") > points / 100))
+        for points in basis_points
+        for state in _STATES
+    }
+
+    def totals(points: int) -> Column:
+        rises, falls = (F.col(f"{state}_{points}") for state in _STATES)
+        return F.struct(
+            F.lit(points).alias("basis_points"),
+            F.zeroifnull(F.sum(rises)).alias("rise_count"),
+            F.zeroifnull(F.sum(falls)).alias("fall_count"),
+            F.count_if(rises + falls > 0).alias("name_count"),
+        )
+
+    return (
+        fast_changes(quotes, loosest)
+        .groupBy("name")
+        .agg(*(count.alias(label) for label, count in counts.items()))
+        .agg(F.array(*map(totals, basis_points)).alias("thresholds"))
+        .select(F.inline("thresholds"))
+    )
+
+
+def market_wide_moves(
+    quotes: DataFrame,
+    min_stocks: int = 3,
+    min_share: float = 0.2,
+    rule: FastChangeRule = FAST_CHANGE,
+) -> DataFrame:
+    """The windows in which many stocks of one market alert in the same direction.
+
+    Many means at least ``min_stocks``, and at least ``min_share`` of those quoted in the window.
+    """
+
+    def alerts_with(state: str) -> Column:
+        rate = F.when(is_fast(rule) & (F.col("state") == state), F.col("rate"))
+        return F.struct(
+            F.lit(state).alias("state"),
+            F.count(rate).alias("alert_count"),
+            F.max(rate).alias("peak_rate"),
+        )
+
+    alerting, quoted = F.col("alert_count"), F.col("stock_count")
+    return (
+        price_windows(quotes, rule)
+        .groupBy(market(F.col("code")).alias("market"), "window_start")
+        .agg(F.count("*").alias("stock_count"), F.array(*map(alerts_with, _STATES)).alias("sides"))
+        .select("*", F.inline("sides"))
+        .where((alerting >= min_stocks) & (alerting / quoted >= min_share))
+        .select("market", "window_start", "state", alerting, quoted, "peak_rate")
+    )
+
+
+def price_spikes(
+    quotes: DataFrame, min_spike_pct: float = 2.0, rule: FastChangeRule = FAST_CHANGE
+) -> DataFrame:
+    """The quotes whose price is far off for that one quote only, each a burst of false alerts.
+
+    Far off means more than ``min_spike_pct`` from the name's previous price that day, with the next
+    price so close to the previous that the two alone would raise no alert. The usual causes are a
+    zero price and a second code under the same name.
+    """
+    day = Series(NAME_DAY)
+    before, price, after = F.col("previous_price"), F.col("price"), F.col("next_price")
+    neighbours = day.scan(
+        complete_quotes(with_slices(quotes)),
+        previous_price=day.previous(price),
+        next_price=day.following(price),
+    )
+    return (
+        neighbours.select("seq", "trade_date", "name", "code", "epoch_s", before, price, after)
+        .withColumn("spike_pct", percent_change(before, price))
+        .where(F.abs("spike_pct") > min_spike_pct)
+        .where(F.abs(percent_change(before, after)) <= rule.threshold_pct)
+    )

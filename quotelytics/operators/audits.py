@@ -10,9 +10,10 @@ from quotelytics.functions.text import market, non_empty, without_line_breaks
 from quotelytics.operators.daily import STOCK_DAY
 from quotelytics.operators.envelopes import ORIGIN, raw_lines, unwrap
 from quotelytics.operators.lines import accepted, parse_lines
-from quotelytics.operators.selection import dated_quotes, has
+from quotelytics.operators.selection import dated_quotes, has, in_trading_session
 from quotelytics.operators.series import Series, with_slices
 from quotelytics.operators.snapshots import snapshot_lines
+from quotelytics.rules import FAST_CHANGE
 from quotelytics.schema import QUOTE_FIELDS, QUOTE_ORDER
 from quotelytics.session import materialize
 
@@ -155,3 +156,19 @@ def volume_rollbacks(quotes: DataFrame) -> DataFrame:
         F.col("peak.seq").alias("peak_seq"),
         F.try_subtract("peak.volume", "volume").alias("shortfall"),
     )
+
+
+def crawl_outages(quotes: DataFrame, max_silence_s: int = FAST_CHANGE.window_s) -> DataFrame:
+    """The stretches of a trading session in which no stock at all was quoted.
+
+    By default those longer than an alert window, since a move across one raises no fast-change
+    alert. The window below holds at most one row per second of a session.
+    """
+    session = ["trade_date", "session_name"]
+    previous = F.lag("epoch_s").over(Window.partitionBy(*session).orderBy("epoch_s"))
+    return (
+        in_trading_session(quotes.select("epoch_s").distinct())
+        .select(*session, previous.alias("last_quote_s"), F.col("epoch_s").alias("next_quote_s"))
+        .withColumn("silence_s", F.col("next_quote_s") - F.col("last_quote_s"))
+        .where(F.col("silence_s") > max_silence_s)
+    )

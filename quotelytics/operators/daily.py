@@ -26,7 +26,7 @@ from quotelytics.operators.measures import (
     row_count,
     summed,
 )
-from quotelytics.operators.selection import dated_quotes, priced_quotes
+from quotelytics.operators.selection import dated_quotes, has, priced_quotes
 from quotelytics.operators.snapshots import TIME_ORDER
 
 # Breadth outcomes, by the sign of the last price minus the first.
@@ -114,6 +114,26 @@ def breadth_by_outcome(quotes: DataFrame) -> DataFrame:
     return breadth(days).unpivot(["trade_date", "market"], list(OUTCOMES), "outcome", "stock_count")
 
 
+def breadth_by_previous_close(quotes: DataFrame) -> DataFrame:
+    """Count stocks per date and market by two outcomes, which differ where a day opens with a gap.
+
+    ``outcome`` is measured from the day's first quote, as in the daily report. ``outcome_on_close``
+    is measured from the previous close, as exchanges do; it is the sign of the last ``chg``.
+    """
+
+    def named(change: Column) -> Column:
+        names = (F.when(F.signum(change) == sign, outcome) for outcome, sign in OUTCOMES.items())
+        return F.coalesce(*names, F.lit("unknown"))
+
+    return (
+        stock_days(quotes, chg=last("chg", has("chg")))
+        .withColumn("outcome", named(F.col("close_price") - F.col("open_price")))
+        .withColumn("outcome_on_close", named(F.col("chg")))
+        .groupBy("trade_date", "market", "outcome", "outcome_on_close")
+        .agg(F.count("*").alias("stock_count"))
+    )
+
+
 def archived_stock_days(archived: DataFrame) -> DataFrame:
     """First price, last price and line count per code and date. Works on streams too."""
     position = F.struct(*TIME_ORDER)

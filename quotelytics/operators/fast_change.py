@@ -28,11 +28,11 @@ def extremes(tie_by: str = "epoch_s", direction_by: str = "epoch_s") -> list[Col
     ]
 
 
-def alerting(windows: DataFrame, rule: FastChangeRule = FAST_CHANGE) -> DataFrame:
-    """Keep the windows that alert. Works on streams too.
+def with_change(windows: DataFrame) -> DataFrame:
+    """Add ``high``, ``low``, ``state`` and ``rate`` to windows that carry :func:`extremes`.
 
-    ``windows`` carry :func:`extremes`. Adds ``high``, ``low``, ``state`` and ``rate``, which is
-    measured from whichever extreme came first, and rounded before it meets the threshold.
+    The rate is measured from whichever extreme came first, and is rounded. Where neither did, state
+    and rate are null. Works on streams too.
     """
     high, low = -F.col("peak.negated_price"), F.col("trough.price")
     rose, fell = F.col("peak.at") > F.col("trough.at"), F.col("peak.at") < F.col("trough.at")
@@ -44,16 +44,21 @@ def alerting(windows: DataFrame, rule: FastChangeRule = FAST_CHANGE) -> DataFram
             "state": F.when(rose, "rise").when(fell, "fall"),
             "rate": round_half_up(rate, 2),
         }
-    ).where(F.col("rate") > rule.threshold_pct)
+    )
 
 
-def fast_changes(
+def is_fast(rule: FastChangeRule = FAST_CHANGE) -> Column:
+    """Whether a window's ``rate`` raises an alert."""
+    return F.col("rate") > rule.threshold_pct
+
+
+def price_windows(
     quotes: DataFrame,
     rule: FastChangeRule = FAST_CHANGE,
     scope: AlertScope = BY_NAME,
     direction_by: str = "epoch_s",
 ) -> DataFrame:
-    """One row per stock and window that alerts. Overlapping windows each do.
+    """One row per stock and sliding window in which it was quoted, with its change in there.
 
     Whichever of name and code is not the key is that of the window's first quote.
     """
@@ -68,11 +73,21 @@ def fast_changes(
         )
     )
     merges = {"peak": F.least, "trough": F.least, label: F.coalesce, "quote_count": total}
-    return alerting(sliding_windows(panes, scope.key, rule, **merges), rule).select(
+    return with_change(sliding_windows(panes, scope.key, rule, **merges)).select(
         "name", "window_start", "code", "state", "rate", "high", "low", "quote_count"
     )
 
 
+def fast_changes(
+    quotes: DataFrame,
+    rule: FastChangeRule = FAST_CHANGE,
+    scope: AlertScope = BY_NAME,
+    direction_by: str = "epoch_s",
+) -> DataFrame:
+    """The :func:`price_windows` that alert. Overlapping windows each do."""
+    return price_windows(quotes, rule, scope, direction_by).where(is_fast(rule))
+
+
 def episodes(alerts: DataFrame, rule: FastChangeRule = FAST_CHANGE) -> DataFrame:
     """Merge each chain of overlapping alerts with one name and state into an episode.
 

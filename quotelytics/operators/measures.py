@@ -56,16 +56,16 @@ def row_count() -> Measure:
     return Measure(F.count("*"), F.sum)
 
 
-def first(number: Column | str, where: Column | None = None) -> Measure:
-    """The number on the first row, or on the first that meets ``where``."""
+def first(value: Column | str, where: Column | None = None) -> Measure:
+    """The value on the first row, or on the first that meets ``where``."""
     position = _position(where)
-    return Measure(F.min_by(number, position), F.min_by, F.min(position))
+    return Measure(F.min_by(value, position), F.min_by, F.min(position))
 
 
-def last(number: Column | str, where: Column | None = None) -> Measure:
-    """The number on the last row, or on the last that meets ``where``."""
+def last(value: Column | str, where: Column | None = None) -> Measure:
+    """The value on the last row, or on the last that meets ``where``."""
     position = _position(where)
-    return Measure(F.max_by(number, position), F.max_by, F.max(position))
+    return Measure(F.max_by(value, position), F.max_by, F.max(position))
 
 
 def last_text(column: str) -> Measure:

@@ -121,6 +121,21 @@ def fast_change_direction_audit(spark: SparkSession, data_dir: str) -> DataFrame
     return alert_review.direction_agreement(read_quotes(spark, data_dir))
 
 
+def fast_change_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five fast-change thresholds would have raised."""
+    return alert_review.fast_change_sweep(read_quotes(spark, data_dir))
+
+
+def market_wide_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows in which a fifth or more of a market's stocks alert in the same direction."""
+    return alert_review.market_wide_moves(read_quotes(spark, data_dir))
+
+
+def price_spike_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes whose price is far off for that one quote only, and so raises false alerts."""
+    return alert_review.price_spikes(read_quotes(spark, data_dir))
+
+
 def watchlist_daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per followed stock and day, with its return and its alerts."""
     watchlist = read_table(spark, data_dir, "watchlist")

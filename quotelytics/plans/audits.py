@@ -46,3 +46,8 @@ def quote_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_rollback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes whose cumulative volume fell below a level already reported that day."""
     return audits.volume_rollbacks(read_quotes(spark, data_dir))
+
+
+def crawl_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of more than 30 seconds in a trading session without any quote."""
+    return audits.crawl_outages(read_quotes(spark, data_dir))

@@ -11,6 +11,11 @@ def market_breadth_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.breadth_by_outcome(read_quotes(spark, data_dir))
 
 
+def breadth_by_previous_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How daily breadth from the first quote compares with breadth from the previous close."""
+    return daily.breadth_by_previous_close(read_quotes(spark, data_dir))
+
+
 def intraday_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rising, flat and falling stocks per market as of each minute."""
     return market.intraday_breadth(read_quotes(spark, data_dir))

@@ -1,0 +1,7 @@
+-- The silences of more than 30 seconds, of all stocks at once, inside a trading session.
+SELECT trade_date, session_name,
+       lag(epoch_s) OVER (PARTITION BY trade_date, session_name ORDER BY epoch_s) AS last_quote_s,
+       epoch_s AS next_quote_s,
+       next_quote_s - last_quote_s AS silence_s
+FROM @trading_session_quotes JOIN quotes USING (seq)
+QUALIFY silence_s > 30

@@ -1,5 +1,2 @@
 -- Every 30-second window in which a stock moved by more than 0.25%.
-WITH input_quotes AS (
-    SELECT *, epoch_s AS time_s, epoch_s AS tie, epoch_s AS sense FROM @ordered_quotes
-)
-SELECT * FROM @fast_windows
+SELECT * FROM @history_windows WHERE rate > 0.25

@@ -1,0 +1,11 @@
+-- The windows in which three or more stocks, a fifth of their market or more, alert the same way.
+WITH markets AS (
+    SELECT substr(code, 1, 2) AS market, window_start, state, rate,
+           count(*) OVER (PARTITION BY substr(code, 1, 2), window_start) AS stock_count
+    FROM @history_windows
+)
+SELECT market, window_start, state, count(*) AS alert_count, stock_count, max(rate) AS peak_rate
+FROM markets
+WHERE rate > 0.25
+GROUP BY market, window_start, state, stock_count
+HAVING alert_count >= 3 AND alert_count / stock_count >= 0.2

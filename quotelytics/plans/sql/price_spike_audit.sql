@@ -1,0 +1,10 @@
+-- The quotes whose price is far from two neighbours that agree with each other.
+SELECT seq, trade_date, name, code, epoch_s,
+       lag(price) OVER stock_day AS previous_price,
+       price,
+       lead(price) OVER stock_day AS next_price,
+       (price - previous_price) / nullif(previous_price, 0) * 100 AS spike_pct
+FROM @complete_quotes
+WINDOW stock_day AS (PARTITION BY name, trade_date ORDER BY epoch_s, seq)
+QUALIFY abs(spike_pct) > 2
+    AND abs((next_price - previous_price) / nullif(previous_price, 0) * 100) <= 0.25

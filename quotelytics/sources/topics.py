@@ -21,7 +21,7 @@ from quotelytics.session import cached, partition_count
 from quotelytics.sources import folders
 
 # What one task reads. A micro-batch has at most one such segment per core.
-SEGMENT_RECORDS = 250_000
+SEGMENT_RECORDS = 1_000_000
 
 
 def _in_segments(rows: DataFrame, order: Sequence[str], at_least: int = 1) -> DataFrame:

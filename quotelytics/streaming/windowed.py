@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from quotelytics.operators.bars import bar_measures
 from quotelytics.operators.envelopes import judge_messages
-from quotelytics.operators.fast_change import alerting, extremes
+from quotelytics.operators.fast_change import extremes, is_fast, with_change
 from quotelytics.operators.lines import accepted
 from quotelytics.operators.series import SLICE, Series, so_far, with_slices
 from quotelytics.rules import BY_NAME, DISORDER_TOLERANCE_S, FAST_CHANGE, AlertScope, FastChangeRule
+from quotelytics.schema import OFFSET_ORDER
 from quotelytics.sources.tables import Table
 from quotelytics.streaming.app import StreamApp
 
@@ -51,7 +52,7 @@ class Watermark:
 
         The tolerance covers the recording's disorder, wherever the micro-batches are cut.
         """
-        feed = Series((), ("msg_offset",))
+        feed = Series((), OFFSET_ORDER)
         second = F.unix_seconds(quote_time() if time is None else time)
         slices = (
             accepted(judge_messages(with_slices(recorded, feed.order)))
@@ -129,7 +130,8 @@ def _fast_change_alerts(
     windows = timed.groupBy(scope.key, window).agg(
         *peak_and_trough, F.min_by(scope.label, label_by).alias(scope.label)
     )
-    return alerting(windows, rule).select(
+    alerts = with_change(windows).where(is_fast(rule))
+    return alerts.select(
         F.col("name").alias("stock_name"),
         F.unix_seconds("window.start").alias("window_start"),
         F.lit(ALERT_TYPE).alias("type"),

@@ -55,6 +55,14 @@ def test_breadth_reads_four_columns_and_never_sorts_the_quotes(explain):
     assert "HashAggregate" in first_stage and "Sort" not in first_stage
 
 
+@pytest.mark.parametrize(
+    "name", ["daily_bars", "minute_bars", "daily_top_movers", "share_count_estimate", "mid_price"]
+)
+def test_first_and_last_values_are_found_without_sorting_the_quotes(explain, name):
+    first_stage = explain(name).rpartition("Exchange")[2]
+    assert "HashAggregate" in first_stage and "Sort" not in first_stage
+
+
 def test_decoding_all_fields_of_a_message_is_still_compiled(spark, sample_dir, capsys):
     valid_quotes(judge_messages(read_table(spark, sample_dir, "quote_messages"))).explain("codegen")
     assert longest_method(capsys.readouterr().out) < JIT_LIMIT_BYTES

@@ -45,6 +45,7 @@ def test_running_values_equal_those_of_one_window_per_key(readings):
         "opening": (series.first("value"), F.first("value").over(whole)),
         "top": (series.earlier_max("seq"), F.max("seq").over(earlier(whole))),
         "bottom": (series.earlier_min("value"), F.min("value").over(earlier(whole))),
+        "total": (series.running_sum("seq"), F.sum("seq").over(so_far(whole))),
         "number": (series.row_number(), F.row_number().over(whole)),
     }
     sliced = series.scan(with_slices(readings), **{name: pair[0] for name, pair in pairs.items()})
