@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from quotelytics.cli import batch, streams
@@ -19,4 +20,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that ``argv`` names."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("quotelytics").setLevel(logging.INFO)
     args.run(build_session(f"quotelytics {args.command}"), args)

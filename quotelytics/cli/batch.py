@@ -68,6 +68,12 @@ def merge_source(spark: SparkSession, args: Namespace) -> None:
     upkeep.merge_source(_quotes(spark, args), args.source, args.output)
 
 
+def queries(_: SparkSession, __: Namespace) -> None:
+    """List the named queries with their purposes."""
+    for name, function in sorted(named_queries().items()):
+        print(f"{name:32} {function.__doc__.splitlines()[0]}")
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a data folder."""
     result = named_queries()[args.name](spark, args.data)
@@ -105,9 +111,10 @@ COMMANDS = (
     Command(compact, QUOTES, _OUTPUT),
     Command(update_summary, QUOTES, _OUTPUT),
     Command(merge_source, QUOTES, _OUTPUT, required("--source", "their origin", choices=SOURCES)),
+    Command(queries),
     Command(
         query,
-        required("--name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="NAME"),
+        required("--name", "see `queries`", choices=sorted(named_queries()), metavar="NAME"),
         required("--data", "folder with the input tables"),
         optional("--output", "new folder for the result; its first rows are shown if omitted"),
     ),

@@ -1,7 +1,8 @@
 """Subcommands that run a streaming application. Running one again on its folder resumes it."""
 
 from argparse import ArgumentTypeError, Namespace
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,7 @@ from quotelytics.streaming import (
 )
 from quotelytics.streaming.app import StreamApp
 from quotelytics.streaming.breakouts import start_breakout_alerts
+from quotelytics.streaming.progress import logged_progress
 from quotelytics.streaming.windowed import Watermark
 
 # What `derive` can maintain from the decoded quotes, without and with a watermark.
@@ -131,8 +133,11 @@ def watch_archive(spark: SparkSession, args: Namespace) -> None:
         live_tables.start_breadth(app, stream_lines(spark, args.archive))
 
 
-def _app(spark: SparkSession, args: Namespace) -> StreamApp:
-    return StreamApp(spark, args.folder, catch_up=args.catch_up, interval_s=args.interval)
+@contextmanager
+def _app(spark: SparkSession, args: Namespace) -> Iterator[StreamApp]:
+    app = StreamApp(spark, args.folder, catch_up=args.catch_up, interval_s=args.interval)
+    with logged_progress(spark), app:
+        yield app
 
 
 def _messages(app: StreamApp, args: Namespace) -> DataFrame:

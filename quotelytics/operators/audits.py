@@ -52,9 +52,9 @@ def reconcile(lines: DataFrame, records: DataFrame) -> DataFrame:
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of raw-topic offsets that no relayed envelope names."""
     offset, previous = F.col("source_offset"), F.col("previous")
-    delivered = materialize(
-        unwrap(messages, with_origin=True).select(*ORIGIN).dropna(), "delivered-offsets"
-    )
+    # Copies of one offset could not be told apart, and so not be sliced.
+    origins = unwrap(messages, with_origin=True).select(*ORIGIN).dropna().distinct()
+    delivered = materialize(origins, "delivered-offsets")
     partition = Series(("source_topic", "source_partition"), ("source_offset",))
     steps = partition.scan(
         with_slices(delivered, partition.order), previous=partition.previous(offset)

@@ -35,35 +35,30 @@ def compact(quotes: DataFrame) -> DataFrame:
 
     Adds ``last_epoch_s`` and ``quote_count``.
     """
-    day = Series(STOCK_DAY)
-    runs = day.number_runs(dated_quotes(with_slices(quotes), "code"), F.struct(*VALUE_FIELDS))
-    return (
-        runs.groupBy("run_no", *STOCK_DAY)
-        .agg(
-            F.min_by(F.struct("seq", *QUOTE_FIELDS), day.position).alias("first"),
-            F.max("epoch_s").alias("last_epoch_s"),
-            F.count("*").alias("quote_count"),
-        )
-        .select("first.*", "last_epoch_s", "quote_count", "trade_date")
+    sliced = dated_quotes(with_slices(quotes), "code")
+    runs = Series(STOCK_DAY).fold_runs(sliced, F.struct(*VALUE_FIELDS))
+    return runs.select(
+        "seq",
+        *QUOTE_FIELDS,
+        F.col("run_end").alias("last_epoch_s"),
+        F.col("run_size").alias("quote_count"),
+        "trade_date",
     )
 
 
 def name_history(quotes: DataFrame) -> DataFrame:
     """Each code's successive names with their validity periods; the current one has no end."""
-    runs = Series(("code",)).number_runs(
-        dated_quotes(with_slices(quotes), "code", "name"), F.col("name")
-    )
-    versions = runs.groupBy("code", F.col("run_no").alias("version_no"), "name").agg(
-        F.min("epoch_s").alias("valid_from_s"), F.count("*").alias("quote_count")
-    )
-    versions = materialize(versions, "name-versions")
-    successors = versions.select(
+    stock = Series(("code",))
+    named = dated_quotes(with_slices(quotes), "code", "name")
+    runs = stock.fold_runs(named.select(*stock.slice_keys, *stock.order, "name"), F.col("name"))
+    periods = stock.scan(runs, version_no=stock.row_number(), valid_to_s=stock.following("epoch_s"))
+    return periods.select(
         "code",
-        (F.col("version_no") - 1).alias("version_no"),
-        F.col("valid_from_s").alias("valid_to_s"),
-    )
-    return versions.join(successors, ["code", "version_no"], "left").select(
-        "code", "version_no", "name", "valid_from_s", "valid_to_s", "quote_count"
+        "version_no",
+        "name",
+        F.col("epoch_s").alias("valid_from_s"),
+        "valid_to_s",
+        F.col("run_size").alias("quote_count"),
     )
 
 

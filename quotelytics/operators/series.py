@@ -22,13 +22,17 @@ from pyspark.sql import functions as F
 
 from quotelytics.operators import measures
 from quotelytics.schema import QUOTE_ORDER
-from quotelytics.session import partition_count
+from quotelytics.session import materialize, partition_count
 
 SLICE = "slice"
 MAX_SLICES = 32_768
 _SLICES_PER_PARTITION = 8
 _PROBES_PER_SLICE = 4
 
+# Each task shuffles a candidate for every probe. Beyond this many, the rows are sampled first.
+_CHEAP_PROBES = 2048
+_CANDIDATES_PER_PROBE = 8
+
 
 def so_far(window: WindowSpec) -> WindowSpec:
     """The frame of all rows up to and including the current one."""
@@ -62,6 +66,9 @@ def with_slices(rows: DataFrame, order: Sequence[str] = QUOTE_ORDER) -> DataFram
 
 def _probe_positions(rows: DataFrame, order: Sequence[str], count: int) -> list[tuple]:
     """The sorted positions of at most ``count`` rows, picked evenly by hash."""
+    if count > _CHEAP_PROBES:
+        stride = max(rows.count() // (count * _CANDIDATES_PER_PROBE), 1)
+        rows = rows.where(F.pmod(F.hash(*order), F.lit(stride)) == 0)
     draw = F.xxhash64(*order)
     picks = rows.groupBy(F.pmod(draw, F.lit(count))).agg(
         *(F.min_by(column, draw).alias(column) for column in order)
@@ -224,3 +231,46 @@ class Series:
             .withColumn("previous_value", F.coalesce("previous_value", "_before"))
             .drop("_before", "_opening_run")
         )
+
+    def fold_runs(self, rows: DataFrame, value: Column) -> DataFrame:
+        """Keep the first row of each run of equal consecutive ``value``, which must not be null.
+
+        Adds ``run_size``, and ``run_end``, the leading order column of the run's last row. Each
+        slice is folded alone; only the runs at its two edges then meet those of other slices.
+        """
+        pieces = materialize(self._fold_slices(rows, value), "runs")
+        edges = Window.partitionBy(*self.keys).orderBy(*self.order)
+        continues = F.col("_opens_slice") & F.lag(value).over(edges).eqNullSafe(value)
+        joined = (
+            pieces.where("_at_edge")
+            .withColumn("_continues", continues)
+            .withColumn("_run", F.count_if(~F.col("_continues")).over(so_far(edges)))
+            .groupBy(*self.keys, "_run")
+            .agg(
+                F.min_by(F.struct(*rows.columns), self.position).alias("_first"),
+                F.sum("run_size").alias("run_size"),
+                F.max("run_end").alias("run_end"),
+            )
+            .select("_first.*", "run_size", "run_end")
+        )
+        return pieces.where(~F.col("_at_edge")).select(*joined.columns).unionByName(joined)
+
+    def _fold_slices(self, rows: DataFrame, value: Column) -> DataFrame:
+        row_no, time = F.col("_row_no"), self.order[0]
+        whole = self.inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        context = {
+            "_repeats": F.lag(value).over(self.inside).eqNullSafe(value),
+            "_row_no": F.row_number().over(self.inside),
+            "_time_before": F.lag(time).over(self.inside),
+            "_slice_size": F.count("*").over(whole),
+            "_slice_end": F.max(time).over(whole),
+        }
+        starts = self.distribute(rows).withColumns(context).where(~F.col("_repeats"))
+        next_start = F.lead(row_no).over(self.inside)
+        return starts.select(
+            *rows.columns,
+            (F.coalesce(next_start, F.col("_slice_size") + 1) - row_no).alias("run_size"),
+            F.coalesce(F.lead("_time_before").over(self.inside), "_slice_end").alias("run_end"),
+            (row_no == 1).alias("_opens_slice"),
+            ((row_no == 1) | next_start.isNull()).alias("_at_edge"),
+        )

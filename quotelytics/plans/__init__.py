@@ -1,6 +1,6 @@
 """Named queries over a data folder.
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that run a job give it a
-new folder under ``spark.checkpoint.dir`` and return what the job wrote there. The ``sql`` folder
-states the same results in plain SQL, and the tests compare the two.
+new folder under ``spark.checkpoint.dir`` and return what the job wrote there. Exact results are
+also stated in plain SQL beside their queries, and the tests compare the two.
 """

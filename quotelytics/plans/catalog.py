@@ -5,7 +5,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelytics.plans import alerts, archive, audits, history, learned, market, streams
+from quotelytics.plans.alerts import queries as alerts
+from quotelytics.plans.archive import queries as archive
+from quotelytics.plans.audits import queries as audits
+from quotelytics.plans.history import queries as history
+from quotelytics.plans.learned import queries as learned
+from quotelytics.plans.market import queries as market
+from quotelytics.plans.streams import queries as streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -13,6 +13,7 @@ import quotelytics
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # No job adds classes to a session, and a class loader per session defeats the generated-code cache.
 SHARED_CLASS_LOADER = {"spark.sql.artifact.isolation.enabled": "false"}
@@ -45,10 +46,13 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def partition_count(spark: SparkSession) -> int:
-    """The session's shuffle width; one partition per core on a single machine that sets none."""
-    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+    """The session's shuffle width. Where it sets none, there is a partition for every core."""
+    chosen = spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS, None)
+    if chosen:
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may still be waiting for its executors.
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def shared_folder(spark: SparkSession) -> str:

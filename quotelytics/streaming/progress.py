@@ -1,0 +1,44 @@
+"""Logging what streaming queries do, and above all what their watermarks drop."""
+
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+    StreamingQueryListener,
+)
+
+log = logging.getLogger(__name__)
+
+
+class ProgressLog(StreamingQueryListener):
+    """Logs a line per micro-batch, and a warning when quotes came too late for their windows."""
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        log.info("%s: started as query %s", event.name, event.id)
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        batch = event.progress
+        label = f"{batch.name}, batch {batch.batchId}"
+        log.info("%s: %d rows in %d ms", label, batch.numInputRows, batch.batchDuration)
+        if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+            log.warning("%s: dropped %d updates that were behind the watermark", label, dropped)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        if event.exception:
+            log.error("query %s failed: %s", event.id, event.exception)
+
+
+@contextmanager
+def logged_progress(spark: SparkSession) -> Iterator[None]:
+    """Log the progress of the session's streaming queries inside the block."""
+    listener = ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        yield
+    finally:
+        spark.streams.removeListener(listener)

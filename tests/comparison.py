@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from quotelytics.plans.sql import statement
+from quotelytics.plans.statements import statement
 from quotelytics.sources.datasets import SCHEMAS
 
 _SPARK_TYPES = {

@@ -3,6 +3,7 @@
 import pytest
 
 from quotelytics.cli import build_parser, main
+from quotelytics.plans.catalog import named_queries
 from quotelytics.schema import RAW_MESSAGES
 from quotelytics.sources.topics import FolderTopic, KafkaTopic
 from tests.builders import DAY_S, frame, line, numbered, page, quote, record, values, write_tables
@@ -80,6 +81,12 @@ def test_jobs_on_the_history(spark, run, tmp_path, command, row_count):
     assert spark.read.parquet(f"{tmp_path}/out").count() == row_count
 
 
+def test_every_named_query_is_listed_with_a_purpose(run, capsys):
+    run("queries")
+    listed = dict(entry.split(maxsplit=1) for entry in capsys.readouterr().out.splitlines())
+    assert listed.keys() == named_queries().keys()
+
+
 def test_results_can_be_delivered_only_to_kafka():
     command = ["live-feed", "--topic", "topic", "--folder", "out", "--deliver-to"]
     args = build_parser().parse_args([*command, "kafka://one:9092,two:9092/alerts"])

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelytics.operators import estimates
-from quotelytics.plans.alerts import approx_window_range_quantiles
-from quotelytics.plans.audits import approx_feed_latency
-from quotelytics.plans.history import approx_active_stocks
+from quotelytics.plans.alerts.queries import approx_window_range_quantiles
+from quotelytics.plans.audits.queries import approx_feed_latency
+from quotelytics.plans.history.queries import approx_active_stocks
 from tests.builders import OPEN_S
 from tests.comparison import select_from
 

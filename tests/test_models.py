@@ -12,7 +12,7 @@ from quotelytics.models.behaviour import cluster_stocks
 from quotelytics.models.next_move import FEATURES, move_examples
 from quotelytics.models.turnover_forecast import forecast_turnover
 from quotelytics.models.unusual_days import score_stock_days
-from quotelytics.plans import learned
+from quotelytics.plans.learned import queries as learned
 from quotelytics.sources.datasets import read_quotes
 from tests.builders import DAY_S, OPEN_S, history, quote, series, values
 from tests.comparison import assert_same_rows, select_from

@@ -1,18 +1,17 @@
 """Every named query that has a SQL statement returns exactly what that statement does."""
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib.resources import files
 
 import pytest
 
-from quotelytics.plans import sql
 from quotelytics.plans.catalog import named_queries
+from quotelytics.plans.statements import is_stated
 from quotelytics.sources.datasets import SCHEMAS
 from tests.builders import write_tables
 from tests.comparison import assert_matches_sql
 
 QUERIES = named_queries()
-STATED = [name for name in QUERIES if (files(sql) / f"{name}.sql").is_file()]
+STATED = [name for name in QUERIES if is_stated(name)]
 CASES = [
     *((name, "sample") for name in STATED),
     *((name, "awkward") for name in STATED),

@@ -1,5 +1,7 @@
 """Sliced running computations: balanced whatever is crowded, and equal to plain windows."""
 
+from itertools import groupby
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,7 +17,10 @@ ROWS = 30_000
     ["1705023000 + id div 7", "if(id % 3 = 0, 1705024000, 1705023000 + id)", "0", "id % 2"],
     ids=["spread", "crowded second", "one second", "two seconds"],
 )
-def test_slices_follow_the_order_and_stay_small(spark, epoch_s):
+@pytest.mark.parametrize("sampled", [False, True])
+def test_slices_follow_the_order_and_stay_small(spark, epoch_s, sampled, monkeypatch):
+    if sampled:
+        monkeypatch.setattr("quotelytics.operators.series._CHEAP_PROBES", 0)
     rows = spark.range(ROWS).selectExpr(f"bigint({epoch_s}) as epoch_s", "id * id as seq")
     position = F.struct("epoch_s", "seq")
     bounds = F.min(position).alias("low"), F.max(position).alias("high")
@@ -61,3 +66,11 @@ def test_runs_are_numbered_across_slices(readings):
     )
     sliced = Series(("key",)).number_runs(with_slices(readings), value)
     assert_same_rows(sliced.select("seq", "run_no").collect(), plain.collect())
+
+
+def test_runs_are_folded_across_slices(readings):
+    ordered = readings.orderBy("key", "epoch_s", "seq").collect()
+    runs = (list(run) for _, run in groupby(ordered, lambda row: (row.key, row.value)))
+    plain = [(run[0].seq, len(run), run[-1].epoch_s) for run in runs]
+    folded = Series(("key",)).fold_runs(with_slices(readings), F.struct("value"))
+    assert_same_rows(folded.select("seq", "run_size", "run_end").collect(), plain)

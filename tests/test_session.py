@@ -26,3 +26,9 @@ def test_defaults_yield_to_the_session_and_leave_no_trace(spark):
         assert spark.conf.get(unset) == "7"
         assert session.partition_count(spark) == 8
     assert spark.conf.get(unset, None) is None
+
+
+def test_shuffles_are_as_wide_as_adaptive_execution_starts_them(spark):
+    initial = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "40"}
+    with session.default_settings(spark, initial):
+        assert session.partition_count(spark) == 40

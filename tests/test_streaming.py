@@ -3,12 +3,13 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quotelytics.plans import streams
+from quotelytics.plans.streams import queries as streams
 from quotelytics.rules import AlertScope
 from quotelytics.sources import topics
 from quotelytics.sources.topics import FolderTopic
 from quotelytics.streaming import applications, intake, turnover, windowed
 from quotelytics.streaming.app import StreamApp
+from quotelytics.streaming.progress import logged_progress
 from tests.builders import OPEN_S, frame, messages, quote, record, series, values
 from tests.comparison import assert_same_rows, select_from
 
@@ -27,13 +28,14 @@ def deliver(spark, topic, quotes, first_offset):
     topic.load(frame(spark, "quote_messages", messages(quotes, first_offset)), str(first_offset))
 
 
-def test_a_late_quote_counts_only_in_the_windows_that_are_still_open(spark, topic, new_app):
+def test_a_late_quote_counts_only_in_the_windows_that_are_still_open(spark, topic, new_app, caplog):
     batches = [{60: 10.0}, {61: 10.0}, {1: 50.0, 40: 11.0}, {200: 10.0}]
     for n, prices in enumerate(batches):
         deliver(spark, topic, [quote(price, second) for second, price in prices.items()], 10 * n)
-    with new_app() as app:
+    with logged_progress(spark), new_app() as app:
         quotes = intake.decode(app, topic.read_stream(spark))
         alerts = windowed.start_fast_change_alerts(app, quotes)
+    assert "behind the watermark" in caplog.text
     assert values(alerts.read(spark), "window_start", "state", "rate") == [
         (OPEN_S + 35, "fall", 9.09),
         (OPEN_S + 40, "fall", 9.09),
