@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotelytics.operators.components import connected_components
 from quotelytics.operators.daily import STOCK_DAY
 from quotelytics.operators.selection import dated_quotes, has
-from quotelytics.operators.series import SLICE, Series, so_far, with_slices
+from quotelytics.operators.series import SLICE, Series, in_ranges, so_far, with_slices
 from quotelytics.schema import QUOTE_FIELDS, QUOTE_ORDER, VALUE_FIELDS
 from quotelytics.session import materialize
 
@@ -22,10 +22,10 @@ def in_time_order(quotes: DataFrame) -> DataFrame:
     # One row per slice, so never more than MAX_SLICES.
     offsets = F.broadcast(sliced.groupBy(SLICE).count().select(SLICE, before.alias("offset")))
     return (
-        sliced.repartitionByRange(SLICE)
-        .withColumn("rank", F.count("*").over(so_far(history.inside)))
+        in_ranges(sliced)
+        .withColumn("rank", F.count("*").over(so_far(Series(("part",)).inside)))
         .join(offsets, SLICE, "left")
-        .sortWithinPartitions(SLICE, *QUOTE_ORDER)
+        .sortWithinPartitions("part", SLICE, *QUOTE_ORDER)
         .select((F.col("offset") + F.col("rank")).alias("sort_no"), "seq", *QUOTE_FIELDS)
     )
 

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelytics.operators import measures
@@ -45,13 +45,14 @@ def earlier(window: WindowSpec) -> WindowSpec:
 
 
 def with_slices(rows: DataFrame, order: Sequence[str] = QUOTE_ORDER) -> DataFrame:
-    """Add ``slice``, a number from 0 to ``MAX_SLICES`` that never falls along ``order``.
+    """Add ``slice``, a number below ``MAX_SLICES`` that never falls along ``order``.
 
     ``order`` names one or two integer columns without nulls. Choosing the cuts runs one job over
     just those columns, so slice a table before parsing or filtering it.
     """
-    slices = min(_SLICES_PER_PARTITION * partition_count(rows.sparkSession), MAX_SLICES)
-    cuts = _probe_positions(rows, order, slices * _PROBES_PER_SLICE)[::_PROBES_PER_SLICE]
+    slices = _slice_count(rows.sparkSession)
+    probes = _probe_positions(rows, order, slices * _PROBES_PER_SLICE)
+    cuts = probes[_PROBES_PER_SLICE::_PROBES_PER_SLICE]
     leading = [cut[0] for cut in cuts]
     if len(order) == 1 or len(set(leading)) == len(leading):
         return _with_bucket(rows, F.col(order[0]), leading)
@@ -64,11 +65,25 @@ def with_slices(rows: DataFrame, order: Sequence[str] = QUOTE_ORDER) -> DataFram
     return _with_bucket(ranked, F.col(order[0]) + F.col(SLICE) * step, bounds)
 
 
+def in_ranges(sliced: DataFrame) -> DataFrame:
+    """Shuffle rows so that partition numbers rise with the slices, and add that number as ``part``.
+
+    The slices are balanced already; ``repartitionByRange`` would read all rows again to find out.
+    """
+    partitions = partition_count(sliced.sparkSession)
+    part = F.floor(F.col(SLICE) / _slice_count(sliced.sparkSession) * partitions).cast("int")
+    return sliced.withColumn("part", part).repartitionById(partitions, "part")
+
+
+def _slice_count(spark: SparkSession) -> int:
+    return min(_SLICES_PER_PARTITION * partition_count(spark), MAX_SLICES)
+
+
 def _probe_positions(rows: DataFrame, order: Sequence[str], count: int) -> list[tuple]:
     """The sorted positions of at most ``count`` rows, picked evenly by hash."""
     if count > _CHEAP_PROBES:
-        stride = max(rows.count() // (count * _CANDIDATES_PER_PROBE), 1)
-        rows = rows.where(F.pmod(F.hash(*order), F.lit(stride)) == 0)
+        candidates = count * _CANDIDATES_PER_PROBE
+        rows = rows.select(*order).sample(candidates / max(rows.count(), candidates), seed=0)
     draw = F.xxhash64(*order)
     picks = rows.groupBy(F.pmod(draw, F.lit(count))).agg(
         *(F.min_by(column, draw).alias(column) for column in order)

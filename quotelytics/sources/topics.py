@@ -4,9 +4,9 @@ Both yield records with the columns ``msg_offset``, ``topic``, ``partition_id``,
 ``msg_key`` and ``msg_value``, in micro-batches of bounded size that follow the offsets.
 """
 
-import math
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
@@ -17,17 +17,21 @@ from pyspark.sql.types import StructType
 
 from quotelytics.functions.text import json_object
 from quotelytics.schema import QUOTE_MESSAGES
-from quotelytics.session import cached, partition_count
+from quotelytics.session import new_work_folder, partition_count
 from quotelytics.sources import folders
 
 # What one task reads. A micro-batch has at most one such segment per core.
 SEGMENT_RECORDS = 1_000_000
 
+_PART_FILE = re.compile(r"part-(\d+)-.*-c(\d+)\.")
 
-def _in_segments(rows: DataFrame, order: Sequence[str], at_least: int = 1) -> DataFrame:
-    """Sort rows into consecutive partitions of about ``SEGMENT_RECORDS`` each."""
-    segments = max(math.ceil(rows.count() / SEGMENT_RECORDS), at_least)
-    return rows.repartitionByRange(segments, *order).sortWithinPartitions(*order)
+
+def _write_segments(ordered: DataFrame, folder: str) -> list[str]:
+    """Write sorted rows as files of at most ``SEGMENT_RECORDS``, and list those in that order."""
+    ordered.write.option("maxRecordsPerFile", SEGMENT_RECORDS).parquet(folder)
+    names = folders.names_in(ordered.sparkSession, folder)
+    names.sort(key=lambda name: [int(number) for number in _PART_FILE.match(name).groups()])
+    return [f"{folder}/{name}" for name in names]
 
 
 @dataclass(frozen=True)
@@ -72,13 +76,19 @@ class FolderTopic:
             "partition_id": F.lit(0),
             "record_ts": F.current_timestamp(),
         }
-        self._deliver(_in_segments(messages, order).withColumns(address), delivery)
+        self._deliver(messages.orderBy(*order).withColumns(address), delivery)
 
     def load(self, records: DataFrame, delivery: str, min_triggers: int = 1) -> None:
         """Append ``records`` as they are, to be read in at least ``min_triggers`` batches."""
-        if not folders.exists(records.sparkSession, f"{self.path}/{delivery}"):
-            at_least = min_triggers * self._trigger_width(records.sparkSession)
-            self._deliver(_in_segments(records, ["msg_offset"], at_least), delivery)
+        spark = records.sparkSession
+        if folders.exists(spark, f"{self.path}/{delivery}"):
+            return
+        if min_triggers == 1:
+            ranges = records.repartitionByRange("msg_offset")
+        else:
+            tasks = max(min_triggers * self._trigger_width(spark), partition_count(spark))
+            ranges = records.repartitionByRange(tasks, "msg_offset")
+        self._deliver(ranges.sortWithinPartitions("msg_offset"), delivery)
 
     def _trigger_width(self, spark: SparkSession) -> int:
         return self.segments_per_trigger or spark.sparkContext.defaultParallelism
@@ -91,12 +101,10 @@ class FolderTopic:
                 return newest + 1
         return 0
 
-    def _deliver(self, segments: DataFrame, delivery: str) -> None:
-        spark = segments.sparkSession
+    def _deliver(self, ordered: DataFrame, delivery: str) -> None:
+        spark = ordered.sparkSession
         hidden = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        segments.write.parquet(hidden)
-        names = sorted(folders.names_in(spark, hidden), key=lambda name: int(name.split("-")[1]))
-        folders.touch_in_order(spark, [f"{hidden}/{name}" for name in names])
+        folders.touch_in_order(spark, _write_segments(ordered, hidden))
         folders.rename(spark, hidden, f"{self.path}/{delivery}")
 
 
@@ -120,18 +128,19 @@ class KafkaTopic:
     def send(self, messages: DataFrame, order: Sequence[str], delivery: str) -> None:
         """Produce ``msg_key`` and ``msg_value`` in ``order``.
 
-        Parallel producers would interleave, so messages are sorted in parallel and then sent one
-        bounded segment after another.
+        Parallel producers would interleave. So more than one segment of messages is sorted in
+        parallel into the shared folder, and sent from there one segment after another.
         """
-        segments = _in_segments(messages, order).select(
-            F.spark_partition_id().alias("segment"),
-            F.col("msg_key").alias("key"),
-            F.col("msg_value").alias("value"),
-        )
-        with cached(segments):
-            for (segment,) in sorted(segments.select("segment").distinct().collect()):
-                writer = segments.where(F.col("segment") == segment).drop("segment").write
-                writer.save(format=self.connector, mode="append", **self._producer_options)
+        spark = messages.sparkSession
+        messages = messages.select("msg_key", "msg_value", *order)
+        segments: Iterable[DataFrame] = [messages]
+        if messages.count() > SEGMENT_RECORDS:
+            files = _write_segments(messages.orderBy(*order), new_work_folder(spark, delivery))
+            segments = (spark.read.schema(messages.schema).parquet(file) for file in files)
+        for segment in segments:
+            in_one_task = segment.repartition(1).sortWithinPartitions(*order)
+            records = in_one_task.selectExpr("msg_key AS key", "msg_value AS value")
+            records.write.save(format=self.connector, mode="append", **self._producer_options)
 
     def json_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that produces each row of a stream as one JSON object."""
