@@ -57,16 +57,3 @@ def move_sign(before: Column, after: Column) -> Column:
 def percent_text(percent: Column) -> Column:
     """A percentage with one to three decimals and its sign, such as ``2.0%`` or ``-0.125%``."""
     return F.concat(F.call_function("format_number", percent, F.lit("0.0##")), F.lit("%"))
-
-
-def exact_mean_price(price: Column) -> Column:
-    """Aggregate: the mean of prices taken to 4 decimals, rounded half up to 3.
-
-    The sum and the rounding use whole numbers, so the result does not depend on partitioning.
-    Prices too large for that fall back to a mean of doubles.
-    """
-    fixed = price.try_cast("decimal(18,4)")
-    count, total = F.count(price), F.sum(fixed)
-    thousandths = F.call_function("div", F.abs(total) * 2000 + count, count * 2)
-    exact = F.when(total < 0, -thousandths).otherwise(thousandths) / 1000
-    return F.when(F.count(fixed) == count, exact).otherwise(round_half_up(F.avg(price), 3))

@@ -8,18 +8,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelytics.functions.numbers import (
-    exact_mean_price,
-    move_sign,
-    percent_change,
-    percent_text,
-    round_half_up,
-)
+from quotelytics.functions.numbers import move_sign, percent_change, percent_text, round_half_up
 from quotelytics.functions.text import market
 from quotelytics.operators.measures import (
     Measure,
     aggregate,
+    exact_mean,
     first,
+    first_text,
     highest,
     last,
     lowest,
@@ -134,38 +130,26 @@ def breadth_by_previous_close(quotes: DataFrame) -> DataFrame:
     )
 
 
-def archived_stock_days(archived: DataFrame) -> DataFrame:
-    """First price, last price and line count per code and date. Works on streams too."""
-    position = F.struct(*TIME_ORDER)
-    return (
-        archived.where(F.col("code").isNotNull())
-        .groupBy(*STOCK_DAY)
-        .agg(
-            F.min_by("price", position).alias("open_price"),
-            F.max_by("price", position).alias("close_price"),
-            F.count("*").alias("line_count"),
-        )
-    )
-
-
 def market_report(archived: DataFrame) -> DataFrame:
     """The breadth of archived quotes per date and market, with the number of lines behind it."""
-    return breadth(archived_stock_days(archived), "line_count")
+    coded = archived.where(F.col("code").isNotNull())
+    days = aggregate(coded, STOCK_DAY, TIME_ORDER, **price_measures())
+    return breadth(days.withColumnRenamed("quote_count", "line_count"), "line_count")
 
 
 def stock_report(archived: DataFrame) -> DataFrame:
     """Average, high, low and return of archived quotes per date and stock name."""
-    position = F.struct(*TIME_ORDER)
-    change = percent_change(F.min_by("price", position), F.max_by("price", position))
+    days = aggregate(
+        archived.where(F.col("name").isNotNull()),
+        ["trade_date", "name"],
+        TIME_ORDER,
+        code=first_text("code"),
+        avg_price=exact_mean(F.col("price")),
+        **price_measures(),
+    )
+    change = percent_change(F.col("open_price"), F.col("close_price"))
     return (
-        archived.where(F.col("name").isNotNull())
-        .groupBy("trade_date", "name")
-        .agg(
-            F.min_by("code", position).alias("code"),
-            exact_mean_price(F.col("price")).alias("avg_price"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            round_half_up(change, 3).alias("return_pct"),
-        )
+        days.withColumn("return_pct", round_half_up(change, 3))
         .withColumn("return_text", percent_text(F.col("return_pct")))
+        .drop("open_price", "close_price", "quote_count")
     )

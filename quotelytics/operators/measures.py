@@ -15,12 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelytics.functions.numbers import round_half_up
 from quotelytics.schema import QUOTE_ORDER
 
 _PACKED = "_packed"
 
-# The packed bits per column, for orders of one and of two columns. 17 bits hold a day of seconds.
-_WIDTHS = {1: (63,), 2: (17, 46)}
+# The packed bits per column, by the number of order columns. 17 bits hold a day of seconds.
+_WIDTHS = {0: (), 1: (63,), 2: (17, 46), 3: (17, 20, 26)}
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,29 @@ def row_count() -> Measure:
     return Measure(F.count("*"), F.sum)
 
 
+def exact_mean(price: Column) -> Measure:
+    """The mean of prices taken to 4 decimals, rounded half up to 3.
+
+    The sum and the rounding use whole numbers, so the result does not depend on partitioning.
+    Prices too large for that fall back to a mean of doubles.
+    """
+    fixed = price.try_cast("decimal(18,4)")
+    totals = {
+        "count": F.count(price),
+        "total": F.sum(price),
+        "fixed_count": F.count(fixed),
+        "fixed_total": F.sum(fixed),
+    }
+
+    def mean(parts: str) -> Column:
+        count, total, fixed_count, fixed_total = (F.sum(F.col(parts)[name]) for name in totals)
+        thousandths = F.call_function("div", F.abs(fixed_total) * 2000 + count, count * 2)
+        exact = F.when(fixed_total < 0, -thousandths).otherwise(thousandths) / 1000
+        return F.when(fixed_count == count, exact).otherwise(round_half_up(total / count, 3))
+
+    return Measure(F.struct(*(total.alias(name) for name, total in totals.items())), mean)
+
+
 def first(value: Column | str, where: Column | None = None) -> Measure:
     """The value on the first row, or on the first that meets ``where``."""
     position = _position(where)
@@ -68,8 +92,13 @@ def last(value: Column | str, where: Column | None = None) -> Measure:
     return Measure(F.max_by(value, position), F.max_by, F.max(position))
 
 
+def first_text(column: str) -> Measure:
+    """The text on the first row. A hash aggregate cannot hold text, so each gets its own part."""
+    return Measure(F.col(column), F.min_by, F.min(_PACKED), split_by=column)
+
+
 def last_text(column: str) -> Measure:
-    """The text on the last row. A hash aggregate cannot hold text, so each gets its own part."""
+    """The text on the last row."""
     return Measure(F.col(column), F.max_by, F.max(_PACKED), split_by=column)
 
 
@@ -80,33 +109,48 @@ def _position(where: Column | None) -> Column:
 def aggregate(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = QUOTE_ORDER, **measures: Measure
 ) -> DataFrame:
-    """One row per ``keys`` with the named measures. ``order`` is one or two integer columns."""
-    if all(measure.at is None for measure in measures.values()):
-        return rows.groupBy(*keys).agg(*(m.of_part.alias(name) for name, m in measures.items()))
-
-    widths = _WIDTHS[len(order)]
-    packed, high_bits, layout = F.lit(0), [], []
-    for n, (column, width) in enumerate(zip(order, widths)):
-        value, mask, shift = F.col(column).cast("bigint"), (1 << width) - 1, sum(widths[n + 1 :])
-        packed = packed + F.shiftleft(value.bitwiseAND(mask), shift)
-        high_bits.append(F.shiftright(value, width).alias(f"_high_{n}"))
-        layout.append((F.col(f"_high_{n}"), mask << shift))
+    """One row per ``keys`` with the named measures. ``order`` is up to three integer columns."""
+    positions = {f"_at_{name}": m.at for name, m in measures.items() if m.at is not None}
+    packing = _Packing(order if positions else ())
+    texts = [measure.split_by for measure in measures.values() if measure.split_by]
 
     def merged(name: str, measure: Measure) -> Column:
         if measure.at is None:
             return measure.merge(f"_part_{name}")
-        at = F.col(f"_at_{name}")
-        pieces = [piece for high, mask in layout for piece in (high, at.bitwiseAND(mask))]
-        return measure.merge(f"_part_{name}", F.when(at.isNotNull(), F.struct(*pieces)))
+        return measure.merge(f"_part_{name}", packing.whole_position(F.col(f"_at_{name}")))
 
-    texts = [measure.split_by for measure in measures.values() if measure.split_by]
     return (
-        rows.withColumn(_PACKED, packed)
-        .groupBy(*keys, *high_bits, *texts)
+        rows.withColumn(_PACKED, packing.low_bits())
+        .groupBy(*keys, *packing.high_bits(), *texts)
         .agg(
-            *(m.of_part.alias(f"_part_{name}") for name, m in measures.items()),
-            *(m.at.alias(f"_at_{name}") for name, m in measures.items() if m.at is not None),
+            *(measure.of_part.alias(f"_part_{name}") for name, measure in measures.items()),
+            *(position.alias(name) for name, position in positions.items()),
         )
         .groupBy(*keys)
         .agg(*(merged(name, measure).alias(name) for name, measure in measures.items()))
     )
+
+
+class _Packing:
+    """How the order columns are split into packed low bits and high bits to group by."""
+
+    def __init__(self, order: Sequence[str]) -> None:
+        self.columns = [F.col(column).cast("bigint") for column in order]
+        self.widths = _WIDTHS[len(order)]
+        self.masks = [(1 << width) - 1 for width in self.widths]
+        self.shifts = [sum(self.widths[n + 1 :]) for n in range(len(order))]
+
+    def low_bits(self) -> Column:
+        fields = zip(self.columns, self.masks, self.shifts)
+        return sum((F.shiftleft(c.bitwiseAND(mask), shift) for c, mask, shift in fields), F.lit(0))
+
+    def high_bits(self) -> list[Column]:
+        fields = enumerate(zip(self.columns, self.widths))
+        return [F.shiftright(column, width).alias(f"_high_{n}") for n, (column, width) in fields]
+
+    def whole_position(self, packed: Column) -> Column:
+        """A value that sorts as the order columns do; null where ``packed`` is."""
+        pieces = []
+        for n, (mask, shift) in enumerate(zip(self.masks, self.shifts)):
+            pieces += [F.col(f"_high_{n}"), packed.bitwiseAND(mask << shift)]
+        return F.when(packed.isNotNull(), F.struct(*pieces))

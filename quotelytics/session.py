@@ -111,6 +111,18 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
 
 
+@contextmanager
+def narrowed_shuffles(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Inside the block, shuffle to at most ``partitions``. No other thread may use the session."""
+    key = _INITIAL_PARTITIONS if spark.conf.get(_INITIAL_PARTITIONS, None) else SHUFFLE_PARTITIONS
+    before = partition_count(spark)
+    spark.conf.set(key, min(partitions, before))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def ship_task_code() -> None:
     """Send this package's pandas functions with their tasks, so executors need no installation."""
     cloudpickle.register_pickle_by_value(quotelytics)

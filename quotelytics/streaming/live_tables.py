@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelytics.operators import daily
-from quotelytics.operators.snapshots import snapshot_quotes
+from quotelytics.operators.bars import bar_measures
+from quotelytics.operators.snapshots import TIME_ORDER, snapshot_quotes
 from quotelytics.sources.tables import Table, empty, schema_of
 from quotelytics.streaming.app import StreamApp
 
@@ -39,7 +40,13 @@ def start_latest_quotes(app: StreamApp, quotes: DataFrame, buckets: int = 8) ->
 
 def start_breadth(app: StreamApp, lines: DataFrame) -> Table:
     """Keep each date's market breadth current while snapshot files land, in any order."""
-    changes = daily.archived_stock_days(snapshot_quotes(lines))
+    changes = (
+        snapshot_quotes(lines)
+        .where(F.col("code").isNotNull())
+        .groupBy(*daily.STOCK_DAY)
+        .agg(*bar_measures(F.struct(*TIME_ORDER)))
+        .withColumnRenamed("quote_count", "line_count")
+    )
     stock_days = Table(app.path("stock_days"), schema_of(changes), "trade_date")
     schema = schema_of(daily.breadth(empty(app.spark, stock_days.schema), "line_count"))
     breadth = Table(app.path("breadth"), schema, "trade_date")

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from quotelytics.operators.series import SLICE, with_slices
 from quotelytics.schema import OFFSET_ORDER
-from quotelytics.session import cached
+from quotelytics.session import cached, narrowed_shuffles
 from quotelytics.sources.tables import BatchTable
 from quotelytics.streaming.app import StreamApp
 
 _CARRIED_SLICE = -1
 
+# A live batch is far smaller than one that catches up, and gets no more tasks than it can fill.
+_MIN_QUOTES_PER_TASK = 5000
+
 
 @dataclass(frozen=True)
 class State:
@@ -57,7 +60,8 @@ def on_each_ordered_batch(
     state_dir = f"{app.checkpoint(name)}/carried"
 
     def slice_and_handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        spark = batch.sparkSession
+        with cached(batch), narrowed_shuffles(spark, batch.count() // _MIN_QUOTES_PER_TASK + 1):
             handle(OrderedBatch(with_slices(batch, OFFSET_ORDER), batch_id, state_dir))
 
     app.on_each_batch(quotes, name, slice_and_handle)

@@ -4,7 +4,6 @@ import csv
 import math
 from datetime import date
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -46,20 +45,6 @@ def test_percent_text_has_as_few_decimals_as_needed(spark):
     assert texts == ["2.0%", "-0.125%", "0.0%", "12345678.5%", None]
 
 
-@pytest.mark.parametrize(
-    ("prices", "mean"),
-    [
-        ([1.0, 1.001], 1.001),
-        ([-1.0, -1.001], -1.001),
-        ([1.00045], 1.001),
-        ([0.0005] * 999 + [0.0004], 0.0),
-        ([1e20, 3e20], 2e20),
-    ],
-)
-def test_mean_price_is_exact_at_ties(spark, prices, mean):
-    assert apply(spark, numbers.exact_mean_price, prices, "double") == [mean]
-
-
 def test_dates_and_times_are_those_at_the_exchange(spark):
     midnight = OPEN_S - 34_200
     moments = [midnight - 1, midnight, -28_801]

@@ -5,7 +5,15 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from quotelytics.operators.measures import aggregate, first, highest, last, last_text, row_count
+from quotelytics.operators.measures import (
+    aggregate,
+    exact_mean,
+    first,
+    highest,
+    last,
+    last_text,
+    row_count,
+)
 from tests.comparison import assert_same_rows
 
 # Both sides of zero and of each boundary between packed and unpacked bits.
@@ -24,7 +32,7 @@ def pairs(spark):
     return spark.createDataFrame(rows, "key int, epoch_s long, seq long, price double, name string")
 
 
-@pytest.mark.parametrize("order", [("epoch_s", "seq"), ("seq",)])
+@pytest.mark.parametrize("order", [("seq",), ("epoch_s", "seq"), ("key", "epoch_s", "seq")])
 def test_first_and_last_follow_the_whole_position(pairs, order):
     rows = pairs.dropDuplicates(["key", *order]).checkpoint()
     position = F.struct(*order)
@@ -53,3 +61,20 @@ def test_a_condition_skips_rows_but_a_null_value_does_not(spark):
         size=row_count(),
     )
     assert measured.collect() == [(None, 5.0, 5.0, None, None, 5.0, 3)]
+
+
+@pytest.mark.parametrize(
+    ("prices", "mean"),
+    [
+        ([1.0, 1.001], 1.001),
+        ([-1.0, -1.001], -1.001),
+        ([1.00045], 1.001),
+        ([0.0005] * 999 + [0.0004], 0.0),
+        ([1e20, 3e20], 2e20),
+    ],
+)
+def test_mean_price_is_exact_at_ties(spark, prices, mean):
+    in_many_parts = [(n % 3 * 2**17, n, price) for n, price in enumerate(prices)]
+    rows = spark.createDataFrame(in_many_parts, "epoch_s long, seq long, price double")
+    measured = aggregate(rows, [], opening=first("price"), mean=exact_mean(F.col("price")))
+    assert measured.collect() == [(prices[0], mean)]

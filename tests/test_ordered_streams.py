@@ -48,7 +48,7 @@ def test_one_stock_is_spread_over_slices_that_may_be_cut_anew_after_a_crash(
     def crash(*_):
         raise OSError("disk is gone")
 
-    prices = random.Random(4).choices([10.0, 11.0, 12.0], k=3000)
+    prices = random.Random(4).choices([10.0, 11.0, 12.0], k=40_000)
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="is gone"):
         broken.setattr(BatchTable, "write", crash)
         run(trends.start_trend_alerts, map(quote, prices), rule=ANY_MOVE)

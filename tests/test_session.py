@@ -32,3 +32,10 @@ def test_shuffles_are_as_wide_as_adaptive_execution_starts_them(spark):
     initial = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "40"}
     with session.default_settings(spark, initial):
         assert session.partition_count(spark) == 40
+
+
+def test_shuffles_can_be_narrowed_for_a_while_but_not_widened(spark):
+    for asked, granted in ((3, 3), (99, 8)):
+        with session.narrowed_shuffles(spark, asked):
+            assert session.partition_count(spark) == granted
+        assert session.partition_count(spark) == 8
