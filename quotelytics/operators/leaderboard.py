@@ -20,7 +20,9 @@ def top_places(
     if size < 1:
         raise ValueError("a board needs at least one place")
     if not per:
-        rows = rows.orderBy(*ranking).limit(size)
+        # Within a single partition, this id counts the rows from 0.
+        best = rows.orderBy(*ranking).limit(size).coalesce(1)
+        return best.withColumn("place", (F.monotonically_increasing_id() + 1).cast("int"))
     place = F.row_number().over(Window.partitionBy(*per).orderBy(*ranking))
     return rows.withColumn("place", place).where(F.col("place") <= size)
 

@@ -38,6 +38,13 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [name for _, name in sorted(entries) if not name.startswith(("_", "."))]
 
 
+def size_of(spark: SparkSession, pattern: str) -> int:
+    """The bytes in all files and folders that match the glob ``pattern``."""
+    system, location = _resolve(spark, pattern)
+    matches = system.globStatus(location) or ()
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a folder a name that is not in use yet."""
     system, location = _resolve(spark, path)

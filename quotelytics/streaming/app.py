@@ -1,5 +1,6 @@
 """A group of streaming queries that share a folder and are run, stopped and resumed together."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from quotelytics.session import (
 from quotelytics.sources import folders
 from quotelytics.sources.tables import BatchTable, Table, schema_of
 
+log = logging.getLogger(__name__)
+
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,6 +55,7 @@ class StreamApp:
         self.catch_up = catch_up
         self.interval_s = interval_s
         self.queries: list[StreamingQuery] = []
+        self._last_logged: dict[str, int] = {}
 
     def __enter__(self) -> "StreamApp":
         return self
@@ -119,12 +123,27 @@ class StreamApp:
             self.wait()
 
     def wait(self) -> None:
-        """Block until every query has ended. Raises as soon as one has failed."""
+        """Log each batch until every query has ended. Raises as soon as one has failed."""
         running = list(self.queries)
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            for query in list(running):
+                if query.awaitTermination(1):
+                    running.remove(query)
+                self._log_new_batches(query)
 
     def stop(self) -> None:
         """Stop all queries. Their progress and state are kept."""
         for query in self.queries:
             query.stop()
+
+    def _log_new_batches(self, query: StreamingQuery) -> None:
+        latest = query.lastProgress
+        if latest is None or latest.batchId == self._last_logged.get(latest.name):
+            return
+        for batch in query.recentProgress:
+            if batch.numInputRows and batch.batchId > self._last_logged.get(batch.name, -1):
+                self._last_logged[batch.name] = batch.batchId
+                label = f"{batch.name}, batch {batch.batchId}"
+                log.info("%s: %d rows in %d ms", label, batch.numInputRows, batch.batchDuration)
+                if late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                    log.warning("%s: dropped %d updates behind the watermark", label, late)

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from quotelytics.operators.series import SLICE, with_slices
 from quotelytics.schema import OFFSET_ORDER
 from quotelytics.session import cached, narrowed_shuffles
-from quotelytics.sources.tables import BatchTable
+from quotelytics.sources import folders
+from quotelytics.sources.tables import BATCH_ID, BatchTable
 from quotelytics.streaming.app import StreamApp
 
 _CARRIED_SLICE = -1
 
 # A live batch is far smaller than one that catches up, and gets no more tasks than it can fill.
-_MIN_QUOTES_PER_TASK = 5000
+_QUOTES_PER_TASK = 5000
+_STATE_BYTES_PER_TASK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -61,8 +63,11 @@ def on_each_ordered_batch(
 
     def slice_and_handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        with cached(batch), narrowed_shuffles(spark, batch.count() // _MIN_QUOTES_PER_TASK + 1):
-            handle(OrderedBatch(with_slices(batch, OFFSET_ORDER), batch_id, state_dir))
+        state_bytes = folders.size_of(spark, f"{state_dir}/*/{BATCH_ID}={batch_id - 1}")
+        with cached(batch):
+            tasks = batch.count() // _QUOTES_PER_TASK + state_bytes // _STATE_BYTES_PER_TASK + 1
+            with narrowed_shuffles(spark, tasks):
+                handle(OrderedBatch(with_slices(batch, OFFSET_ORDER), batch_id, state_dir))
 
     app.on_each_batch(quotes, name, slice_and_handle)
 
