@@ -22,7 +22,10 @@ _SMOOTHING_BLOCK = 256
 
 
 def bar_measures(position: Column) -> list[Column]:
-    """Aggregates: open, high, low, close and quote count, with quotes ordered by ``position``."""
+    """Aggregates: open, high, low, close and quote count, with quotes ordered by ``position``.
+
+    This is ``price_measures`` in a single aggregation, for streams and for rows that are sorted.
+    """
     return [
         F.min_by("price", position).alias("open_price"),
         F.max("price").alias("high"),

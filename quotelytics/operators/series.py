@@ -47,7 +47,7 @@ def earlier(window: WindowSpec) -> WindowSpec:
 def with_slices(rows: DataFrame, order: Sequence[str] = QUOTE_ORDER) -> DataFrame:
     """Add ``slice``, a number below ``MAX_SLICES`` that never falls along ``order``.
 
-    ``order`` names one or two integer columns without nulls. Choosing the cuts runs one job over
+    ``order`` names one or two integer columns without nulls. Choosing the cuts takes a pass over
     just those columns, so slice a table before parsing or filtering it.
     """
     slices = _slice_count(rows.sparkSession)

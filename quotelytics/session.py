@@ -45,14 +45,16 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def core_count(spark: SparkSession) -> int:
+    """The cores to plan for. A cluster that is still waiting for executors reports too few."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def partition_count(spark: SparkSession) -> int:
     """The session's shuffle width. Where it sets none, there is a partition for every core."""
     chosen = spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS, None)
-    if chosen:
-        return int(chosen)
-    cores = spark.sparkContext.defaultParallelism
-    # A cluster may still be waiting for its executors.
-    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return int(chosen) if chosen else core_count(spark)
 
 
 def shared_folder(spark: SparkSession) -> str:

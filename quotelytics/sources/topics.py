@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from quotelytics.functions.text import json_object
 from quotelytics.schema import QUOTE_MESSAGES
-from quotelytics.session import new_work_folder, partition_count
+from quotelytics.session import core_count, new_work_folder, partition_count
 from quotelytics.sources import folders
 
 # What one task reads. A micro-batch has at most one such segment per core.
@@ -84,6 +84,7 @@ class FolderTopic:
         if folders.exists(spark, f"{self.path}/{delivery}"):
             return
         if min_triggers == 1:
+            # Without a number of ranges, Spark may merge small ones into one file.
             ranges = records.repartitionByRange("msg_offset")
         else:
             tasks = max(min_triggers * self._trigger_width(spark), partition_count(spark))
@@ -91,7 +92,7 @@ class FolderTopic:
         self._deliver(ranges.sortWithinPartitions("msg_offset"), delivery)
 
     def _trigger_width(self, spark: SparkSession) -> int:
-        return self.segments_per_trigger or spark.sparkContext.defaultParallelism
+        return self.segments_per_trigger or core_count(spark)
 
     def _next_offset(self, spark: SparkSession) -> int:
         for delivery in reversed(folders.names_in(spark, self.path)):
@@ -156,7 +157,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": starting_offsets,
-            "maxOffsetsPerTrigger": SEGMENT_RECORDS * spark.sparkContext.defaultParallelism,
+            "maxOffsetsPerTrigger": SEGMENT_RECORDS * core_count(spark),
             "minPartitions": partition_count(spark),
         }
         value_type = StructType.fromDDL(self.schema)["msg_value"].dataType

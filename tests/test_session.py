@@ -39,3 +39,9 @@ def test_shuffles_can_be_narrowed_for_a_while_but_not_widened(spark):
         with session.narrowed_shuffles(spark, asked):
             assert session.partition_count(spark) == granted
         assert session.partition_count(spark) == 8
+
+
+def test_a_cluster_without_executors_yet_is_planned_for_at_its_shuffle_width():
+    context = SimpleNamespace(master="yarn", defaultParallelism=2)
+    starting = SimpleNamespace(conf={session.SHUFFLE_PARTITIONS: "4000"}, sparkContext=context)
+    assert session.core_count(starting) == 4000
