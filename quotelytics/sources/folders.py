@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute and given its file system, so that it means the same everywhere."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is reached through the machine's own file system."""
     system, _ = _resolve(spark, path)
