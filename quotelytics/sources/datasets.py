@@ -26,13 +26,17 @@ def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw text, spread over all cores.
+    """A table of raw text, spread over all cores."""
+    return spread_over_cores(read_table(spark, data_dir, name))
 
-    Such text compresses so well that a file too small to be split can take long to parse. Input
-    that fills the cluster by itself is not shuffled.
+
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """A table of text that was just read, in enough partitions for all cores.
+
+    Text compresses so well that a file too small to be split can take long to process. Input that
+    fills the cluster by itself is not shuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
