@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from quotelytics.llm.arrays import offsets_of, row_sums
 from quotelytics.llm.tasks import flattened, list_array, map_texts, share
 
+FEATURES = "columns array<int>, values array<float>"
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -28,6 +30,17 @@ class SparseRows:
         sizes = np.diff(np.searchsorted(cells, np.arange(height + 1) << bits))
         return cls(sizes, (cells & (1 << bits) - 1).astype(np.int32), counts.astype(np.float32))
 
+    @classmethod
+    def from_arrow(cls, table: pa.Table | pa.RecordBatch) -> "SparseRows":
+        """From the list columns ``columns`` and ``values``."""
+        columns, sizes = flattened(table["columns"])
+        return cls(sizes, columns, flattened(table["values"])[0])
+
+    def to_arrow(self) -> pa.RecordBatch:
+        """As the list columns that ``FEATURES`` describes."""
+        lists = [list_array(entries, self.sizes) for entries in (self.columns, self.values)]
+        return pa.record_batch(lists, ["columns", "values"])
+
     def __len__(self) -> int:
         return len(self.sizes)
 
@@ -94,22 +107,10 @@ def sample_texts(texts: DataFrame, bound: SampleBound) -> DataFrame:
     return keyed.where(chosen).select("key", "text").distinct()
 
 
-def collect_features(
-    sample: DataFrame, featurize: Featurizer, *extra: Column
-) -> tuple[SparseRows, pa.Table]:
-    """Featurize a result of ``sample_texts`` on the cluster. Fetch that and ``extra`` columns."""
-
-    def to_arrow(texts: list[bytes]) -> pa.Array:
-        rows = featurize(texts)
-        fields = [list_array(rows.columns, rows.sizes), list_array(rows.values, rows.sizes)]
-        return pa.StructArray.from_arrays(fields, ["columns", "values"])
-
-    features = map_texts(F.col("text"), to_arrow, "columns array<int>, values array<float>")
-    table = sample.select(features.alias("features"), *extra).toArrow().flatten()
-    columns, sizes = flattened(table["features.columns"])
-    values, _ = flattened(table["features.values"])
-    rest = table.drop_columns(["features.columns", "features.values"])
-    return SparseRows(sizes, columns, values), rest
+def features_of(text: Column, featurize: Featurizer) -> list[Column]:
+    """The two ``FEATURES`` columns of each whole text."""
+    both = map_texts(text, lambda texts: featurize(texts).to_arrow().to_struct_array(), FEATURES)
+    return [both[name].alias(name) for name in ("columns", "values")]
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -17,8 +17,8 @@ from quotelytics.llm.linear import (
     LinearScorer,
     SampleBound,
     SparseRows,
-    collect_features,
     descend,
+    features_of,
     sample_texts,
     score_of,
     sigmoid,
@@ -113,9 +113,10 @@ def train_quality_classifier(
     tally = documents.select(votes).groupBy("votes").count().toArrow()
     label_model = fit_label_model(_matrix(tally, labellers), tally["count"].to_numpy())
 
-    features, voted = collect_features(sample_texts(documents, bound), shape_features, votes)
-    targets = label_model.posterior(_matrix(voted, labellers))
-    return QualityClassifier(label_model, fit_scorer(features, targets))
+    features = features_of(F.col("text"), shape_features)
+    sample = sample_texts(documents, bound).select(*features, votes).toArrow()
+    targets = label_model.posterior(_matrix(sample, labellers))
+    return QualityClassifier(label_model, fit_scorer(SparseRows.from_arrow(sample), targets))
 
 
 def score_quality(documents: DataFrame, classifier: QualityClassifier) -> DataFrame:

@@ -6,25 +6,31 @@ below zero by memorising its examples, so the estimate is kept non-negative, as
 "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017).
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelytics.llm.linear import (
+    FEATURES,
     LinearScorer,
     SampleBound,
     SparseRows,
-    collect_features,
     descend,
+    features_of,
     sample_texts,
     score_of,
     sigmoid,
 )
+from quotelytics.llm.tasks import map_batches
 from quotelytics.llm.words import Words
+from quotelytics.session import materialize
 
 FEATURE_BITS = 22
-STEM_LENGTHS = (4, 5, 6)
-SCREENING_EVIDENCE = 8.0
+STEM_LENGTHS = (4, 5, 6, 7)
+SCREENING_EVIDENCE = 4.0
 SCREENING_PRECISION = 0.5
 STEPS, RATE, SHRINKAGE = 300, 0.3, 2e-5
 
@@ -51,9 +57,16 @@ def train_toxicity_scorer(
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"the prior must be between 0 and 1, not {prior}")
-    positives, _ = collect_features(sample_texts(toxic, bound), word_features)
-    mixture, _ = collect_features(sample_texts(unlabelled, bound), word_features)
-    return fit_scorer(positives, mixture, prior)
+    features = features_of(F.col("text"), word_features)
+    positives, mixture = (
+        materialize(sample_texts(texts, bound).select(*features), "word-features")
+        for texts in (toxic, unlabelled)
+    )
+    telling = _telling_features(positives, mixture, prior)
+    fitted = fit_weights(_narrowed(positives, telling), _narrowed(mixture, telling), prior)
+    weights = np.zeros(1 << FEATURE_BITS, np.float32)
+    weights[telling] = fitted[:-1]
+    return LinearScorer(word_features, weights, float(fitted[-1]))
 
 
 def score_toxicity(documents: DataFrame, scorer: LinearScorer) -> DataFrame:
@@ -68,20 +81,16 @@ def score_toxicity(documents: DataFrame, scorer: LinearScorer) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def fit_scorer(positives: SparseRows, mixture: SparseRows, prior: float) -> LinearScorer:
-    """Minimise the non-negative risk under the sigmoid loss.
+def fit_weights(positives: SparseRows, mixture: SparseRows, prior: float) -> np.ndarray:
+    """A weight per column and then the bias, minimising the non-negative risk of the sigmoid loss.
 
     Weights are never negative, so that abuse cannot be hidden by padding it with harmless words.
     """
-    weights = np.zeros(1 << FEATURE_BITS, np.float32)
+    width = max(rows.columns.max(initial=-1) for rows in (positives, mixture)) + 1
     base_rate = min(max(prior, 1e-9), 1 - 1e-9)
-    base_margin = float(np.log(base_rate / (1 - base_rate)))
+    start = np.append(np.zeros(width), np.log(base_rate / (1 - base_rate)))
     if not (len(positives) and len(mixture) and 0 < prior < 1):
-        return LinearScorer(word_features, weights, base_margin)
-
-    telling = _telling_features(positives, mixture, prior)
-    width = int(telling.sum())
-    positives, mixture = _narrowed(positives, telling), _narrowed(mixture, telling)
+        return start
 
     def gradient(point: np.ndarray) -> np.ndarray:
         on_positives, on_mixture = risk_slopes(
@@ -91,10 +100,7 @@ def fit_scorer(positives: SparseRows, mixture: SparseRows, prior: float) -> Line
         slopes = slopes + mixture.transposed_dot(on_mixture, width) + SHRINKAGE * point[:-1]
         return np.append(slopes, on_positives.sum() + on_mixture.sum())
 
-    start, lowest = np.append(np.zeros(width), base_margin), np.append(np.zeros(width), -np.inf)
-    fitted = descend(gradient, start, STEPS, RATE, lowest)
-    weights[telling] = fitted[:-1]
-    return LinearScorer(word_features, weights, float(fitted[-1]))
+    return descend(gradient, start, STEPS, RATE, lowest=np.append(np.zeros(width), -np.inf))
 
 
 def risk_slopes(
@@ -114,20 +120,30 @@ def risk_slopes(
     return -2 * positive_slopes, mixture_slopes
 
 
-def _telling_features(positives: SparseRows, mixture: SparseRows, prior: float) -> np.ndarray:
-    """Which features are mostly found in toxic texts, by more than chance would explain."""
-    hits = np.bincount(positives.columns, minlength=1 << FEATURE_BITS)
-    telling = hits > 1
-    in_positives = hits[telling]
-    in_mixture = np.bincount(mixture.columns, minlength=1 << FEATURE_BITS)[telling]
-    expected = (in_mixture + 0.5) * len(positives) / len(mixture)
-    lift = in_positives / expected
-    evidence = 2 * (in_positives * np.log(lift) - in_positives + expected)
-    telling[telling] = (prior * lift >= SCREENING_PRECISION) & (evidence >= SCREENING_EVIDENCE)
-    return telling
-
-
-def _narrowed(rows: SparseRows, kept: np.ndarray) -> SparseRows:
-    """``rows`` with only the ``kept`` columns, numbered anew."""
-    rows = rows.where(kept[rows.columns])
-    return SparseRows(rows.sizes, np.searchsorted(np.flatnonzero(kept), rows.columns), rows.values)
+def _telling_features(positives: DataFrame, mixture: DataFrame, prior: float) -> np.ndarray:
+    """The features that are mostly found in toxic texts, by more than chance would explain."""
+    size_ratio = positives.count() / max(mixture.count(), 1)
+    hits, expected = F.col("hits"), (F.col("elsewhere") + 0.5) * size_ratio
+    lift = F.try_divide(hits, expected)
+    evidence = 2 * (hits * F.log(lift) - hits + expected)
+    telling = (
+        positives.withColumn("toxic", F.lit(True))
+        .unionByName(mixture.withColumn("toxic", F.lit(False)))
+        .select("toxic", F.explode("columns").alias("feature"))
+        .groupBy("feature")
+        .agg(F.count_if("toxic").alias("hits"), F.count_if(~F.col("toxic")).alias("elsewhere"))
+        .where((hits > 1) & (prior * lift >= SCREENING_PRECISION))
+        .where(evidence >= SCREENING_EVIDENCE)
+    )
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
+
+
+def _narrowed(features: DataFrame, kept: np.ndarray) -> SparseRows:
+    """Fetch a sample with only the ``kept`` columns, numbered anew."""
+
+    def narrow(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        rows = SparseRows.from_arrow(batch)
+        yield rows.where(np.isin(rows.columns, kept, kind="table")).to_arrow()
+
+    rows = SparseRows.from_arrow(map_batches(features, narrow, FEATURES).toArrow())
+    return SparseRows(rows.sizes, np.searchsorted(kept, rows.columns), rows.values)
