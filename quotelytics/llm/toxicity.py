@@ -33,6 +33,7 @@ STEM_LENGTHS = (4, 5, 6, 7)
 SCREENING_EVIDENCE = 4.0
 SCREENING_PRECISION = 0.5
 STEPS, RATE, SHRINKAGE = 300, 0.3, 2e-5
+DOUBT = 0.1
 
 
 def word_features(texts: list[bytes]) -> SparseRows:
@@ -62,8 +63,11 @@ def train_toxicity_scorer(
         materialize(sample_texts(texts, bound).select(*features), "word-features")
         for texts in (toxic, unlabelled)
     )
-    telling = _telling_features(positives, mixture, prior)
-    fitted = fit_weights(_narrowed(positives, telling), _narrowed(mixture, telling), prior)
+    telling, evidence = _telling_features(positives, mixture, prior)
+    # The less evidence there is for a feature, the more its weight costs.
+    shrinkage = SHRINKAGE + DOUBT / evidence**3
+    samples = (_narrowed(features, telling) for features in (positives, mixture))
+    fitted = fit_weights(*samples, prior, shrinkage)
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
     weights[telling] = fitted[:-1]
     return LinearScorer(word_features, weights, float(fitted[-1]))
@@ -81,13 +85,14 @@ def score_toxicity(documents: DataFrame, scorer: LinearScorer) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def fit_weights(positives: SparseRows, mixture: SparseRows, prior: float) -> np.ndarray:
+def fit_weights(
+    positives: SparseRows, mixture: SparseRows, prior: float, shrinkage: np.ndarray
+) -> np.ndarray:
     """A weight per column and then the bias, minimising the non-negative risk of the sigmoid loss.
 
     Weights are never negative, so that abuse cannot be hidden by padding it with harmless words.
     """
-    width = max(rows.columns.max(initial=-1) for rows in (positives, mixture)) + 1
-    base_rate = min(max(prior, 1e-9), 1 - 1e-9)
+    width, base_rate = len(shrinkage), min(max(prior, 1e-9), 1 - 1e-9)
     start = np.append(np.zeros(width), np.log(base_rate / (1 - base_rate)))
     if not (len(positives) and len(mixture) and 0 < prior < 1):
         return start
@@ -97,7 +102,7 @@ def fit_weights(positives: SparseRows, mixture: SparseRows, prior: float) -> np.
             positives.dot(point) + point[-1], mixture.dot(point) + point[-1], prior
         )
         slopes = positives.transposed_dot(on_positives, width)
-        slopes = slopes + mixture.transposed_dot(on_mixture, width) + SHRINKAGE * point[:-1]
+        slopes = slopes + mixture.transposed_dot(on_mixture, width) + shrinkage * point[:-1]
         return np.append(slopes, on_positives.sum() + on_mixture.sum())
 
     return descend(gradient, start, STEPS, RATE, lowest=np.append(np.zeros(width), -np.inf))
@@ -120,8 +125,10 @@ def risk_slopes(
     return -2 * positive_slopes, mixture_slopes
 
 
-def _telling_features(positives: DataFrame, mixture: DataFrame, prior: float) -> np.ndarray:
-    """The features that are mostly found in toxic texts, by more than chance would explain."""
+def _telling_features(
+    positives: DataFrame, mixture: DataFrame, prior: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that are mostly found in toxic texts, and the G statistic against chance."""
     size_ratio = positives.count() / max(mixture.count(), 1)
     hits, expected = F.col("hits"), (F.col("elsewhere") + 0.5) * size_ratio
     lift = F.try_divide(hits, expected)
@@ -133,9 +140,12 @@ def _telling_features(positives: DataFrame, mixture: DataFrame, prior: float) ->
         .groupBy("feature")
         .agg(F.count_if("toxic").alias("hits"), F.count_if(~F.col("toxic")).alias("elsewhere"))
         .where((hits > 1) & (prior * lift >= SCREENING_PRECISION))
-        .where(evidence >= SCREENING_EVIDENCE)
+        .select("feature", evidence.alias("evidence"))
+        .where(F.col("evidence") >= SCREENING_EVIDENCE)
+        .toArrow()
+        .sort_by("feature")
     )
-    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
+    return telling["feature"].to_numpy(), telling["evidence"].to_numpy()
 
 
 def _narrowed(features: DataFrame, kept: np.ndarray) -> SparseRows:
