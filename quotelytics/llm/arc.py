@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import BinaryIO
 
-from quotelytics.llm.files import open_file
+from quotelytics.sources.files import open_file
 
 # The fields of a record's header line, by version.
 FIELDS = {

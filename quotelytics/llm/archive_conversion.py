@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelytics.llm.arc import DESCRIPTION_SCHEME, ArcRecord, open_archive, read_arc
-from quotelytics.llm.files import map_files, published_file
+from quotelytics.llm.files import map_files
 from quotelytics.llm.warc import digest_of, packed_record, split_http
 from quotelytics.session import materialize
 from quotelytics.sources import folders
+from quotelytics.sources.files import published_file
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")

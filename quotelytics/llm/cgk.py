@@ -14,7 +14,7 @@ from quotelytics.llm.arrays import scramble
 
 COORDINATES_PER_KEY = 3
 KEYS_PER_WALK = 4
-_WALKS_PER_ROUND = 4
+_WALKS_AT_ONCE = 4
 _TRIALS = 300
 _PADDING = 0
 
@@ -42,13 +42,13 @@ class WalkKeys:
         random = np.random.default_rng([seed, length])
         originals = random.integers(1, 1 << 32, size=(_TRIALS, length + edits), dtype=np.uint32)
         copies = _edited(originals, length, edits, random)
-        rounds = []
-        while not rounds or len(originals) > (1 - recall) * _TRIALS:
-            rounds.append(cls.draw(length, _WALKS_PER_ROUND, random))
-            keys = [rounds[-1].keys(rows[:, :length]) for rows in (originals, copies)]
+        drawn = []
+        while not drawn or len(originals) > (1 - recall) * _TRIALS:
+            drawn.append(cls.draw(length, _WALKS_AT_ONCE, random))
+            keys = [drawn[-1].keys(rows[:, :length]) for rows in (originals, copies)]
             missed = (keys[0] != keys[1]).all(axis=1)
             originals, copies = originals[missed], copies[missed]
-        coins, coordinates = zip(*((one.coins, one.coordinates) for one in rounds))
+        coins, coordinates = zip(*((one.coins, one.coordinates) for one in drawn))
         return cls(length, np.concatenate(coins, axis=1), np.concatenate(coordinates, axis=1))
 
     def embed(self, windows: np.ndarray) -> np.ndarray:
@@ -74,7 +74,7 @@ class WalkKeys:
 
 
 def closest_substrings(patterns: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row by row, the least edit distance from a pattern to a part of a region, and that part's end."""
+    """Per row, the least edit distance of the pattern to any part of the region, and its end."""
     columns = np.arange(regions.shape[1] + 1, dtype=np.int16)
     distances = np.zeros((len(regions), len(columns)), np.int16)
     for words in patterns.T:
@@ -93,5 +93,6 @@ def _edited(rows: np.ndarray, length: int, edits: int, random: np.random.Generat
         shift = random.integers(-1, 2, size=(len(rows), 1))
         sources = np.clip(columns + shift * (columns >= place), 0, columns[-1])
         fresh = random.integers(1, 1 << 32, size=(len(rows), 1), dtype=np.uint32)
-        rows = np.where((columns == place) & (shift < 1), fresh, np.take_along_axis(rows, sources, 1))
+        shifted = np.take_along_axis(rows, sources, axis=1)
+        rows = np.where((columns == place) & (shift < 1), fresh, shifted)
     return rows

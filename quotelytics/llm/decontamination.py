@@ -24,6 +24,7 @@ from quotelytics.llm.cgk import WalkKeys, closest_substrings
 from quotelytics.llm.tasks import map_batches, share, text_slices
 from quotelytics.llm.words import Words, gram_hashes
 from quotelytics.session import materialize
+from quotelytics.sources.tables import empty
 
 MAX_PASSAGE_WORDS = 64
 MAX_BROADCAST_LEAKS = 500_000
@@ -58,7 +59,9 @@ class LeakRule:
             raise ValueError("use an edit rate up to 0.25, a recall below 1 and 2 words or more")
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def find_leaks(
+    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """A row for each passage of ``benchmark`` (``item_id``, ``text``) found in a whole ``text``.
 
     It has ``doc_id``, the ``text_hash`` that tells rows with one id apart, ``item_id``, the edit
@@ -68,7 +71,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     text = F.col("text").cast("string")
     texts = documents.select(_row_key(), text.alias("text")).select("key.*", "text")
     passages = _passages(benchmark, rule)
-    found = [documents.sparkSession.createDataFrame([], _LEAKS).limit(0)]
+    found = [empty(documents.sparkSession, _LEAKS)]
     while some := list(islice(passages, rule.passages_per_pass)):
         found.append(materialize(_search(texts, PassageIndex(some, rule)), "leaks"))
     return reduce(DataFrame.unionByName, found)

@@ -1,12 +1,8 @@
-"""Binary files that tasks write to, and read from, storage that all executors share."""
+"""Processing whole files, one per row of a listing."""
 
-import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -16,27 +12,6 @@ from quotelytics.session import partition_count
 _BATCH_BYTES = 4 << 20
 
 
-def open_file(path: str) -> pa.NativeFile:
-    """Open the file at a Hadoop-style path, such as ``hdfs://host/a``, ``s3a://b/a`` or ``/a``."""
-    system, location = _resolve(path)
-    return system.open_input_file(location)
-
-
-@contextmanager
-def published_file(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears at ``path`` only once it is complete.
-
-    A task that is lost leaves at most a hidden file, and its next attempt writes ``path`` anew.
-    """
-    system, location = _resolve(path)
-    folder, _, name = location.rpartition("/")
-    system.create_dir(folder)
-    unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    system.move(unfinished, location)
-
-
 def map_files(
     listing: DataFrame, process: Callable[[dict], Iterable[dict]], schema: pa.Schema
 ) -> DataFrame:
@@ -57,11 +32,3 @@ def map_files(
 
     spread = listing.repartition(partition_count(listing.sparkSession))
     return map_batches(spread, over_files, from_arrow_schema(schema).simpleString())
-
-
-def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    scheme = urlsplit(path).scheme
-    if not scheme:
-        return fs.LocalFileSystem(), path
-    rest = quote(path[len(scheme) :], safe=":/@")
-    return fs.FileSystem.from_uri(("s3" if scheme == "s3a" else scheme) + rest)

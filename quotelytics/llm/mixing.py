@@ -104,12 +104,11 @@ def rake(documents: DataFrame, mixture: Mixture) -> DataFrame:
     cells = _with_targets(gathered(cells), mixture).withColumn("weight", F.lit(float(mixture.keep)))
     for done in range(0, mixture.max_sweeps, _SWEEPS_PER_PLAN):
         for axis in [*reversed(axes)] * min(_SWEEPS_PER_PLAN, mixture.max_sweeps - done):
-            factor = F.coalesce(F.try_divide(f"target_{axis}", _expected(axis)), F.lit(0.0))
-            cells = cells.withColumn("weight", F.least(factor * F.col("weight"), F.lit(_LARGEST_WEIGHT)))
+            cells = cells.withColumn("weight", _raked_weight(axis))
         cells = gathered(materialize(cells, "raked-cells"))
         misses = F.array(*(F.abs(_expected(axis) - F.col(f"target_{axis}")) for axis in axes))
-        missed = cells.select((F.array_max(misses) > mixture.tolerance * F.col("budget")).alias("off"))
-        if missed.where("off").isEmpty():
+        missed = F.array_max(misses) > mixture.tolerance * F.col("budget")
+        if cells.select(missed.alias("missed")).where("missed").isEmpty():
             break
     raked = cells.select("cell", "tokens", _probability().alias("probability"))
     return F.broadcast(raked) if is_small else raked
@@ -153,6 +152,11 @@ def _expected(axis: int) -> Column:
     return F.sum(F.col("tokens") * _probability()).over(Window.partitionBy(f"value_{axis}"))
 
 
+def _raked_weight(axis: int) -> Column:
+    factor = F.coalesce(F.try_divide(f"target_{axis}", _expected(axis)), F.lit(0.0))
+    return F.least(factor * F.col("weight"), F.lit(_LARGEST_WEIGHT))
+
+
 def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """Add the ``budget`` and, for each axis, the cell's value and the tokens to sample of it.
 

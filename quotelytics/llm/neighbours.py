@@ -6,19 +6,19 @@ Hamming radius, scores those items exactly, and emits only the best ``k`` per qu
 measured: it is the smallest that reaches the target recall against brute force on some queries.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from quotelytics.llm.binary_codes import BinaryCoder, MultiIndex, code_distances
 from quotelytics.llm.tasks import flattened, list_array, map_batches
 from quotelytics.session import materialize, partition_count
+from quotelytics.sources.tables import empty
 
 _MATCHES = "query_id long, vec_id long, score double, distance int"
 _RESULT = "query_id long, rank int, vec_id long, score double"
@@ -58,7 +58,7 @@ def nearest_neighbours(
     items = materialize(_usable(items), "vectors")
     shape = _most_common_shape(items)
     if shape is None:
-        return items.sparkSession.createDataFrame([], _RESULT)
+        return empty(items.sparkSession, _RESULT)
     fits = F.size("vector") == shape.dimension
     items, waiting = items.where(fits), materialize(_usable(queries).where(fits), "queries")
 
@@ -79,21 +79,21 @@ def nearest_neighbours(
         answered = answers[-1].where(F.col("rank") == 1).select(F.col("query_id").alias("id"))
         waiting = materialize(waiting.join(answered, "id", "left_anti"), "queries")
         radius = min(radius + plan.bits // 16 * 2 ** len(answers), plan.bits)
-    nothing = items.sparkSession.createDataFrame([], _RESULT).limit(0)
-    return reduce(DataFrame.unionByName, answers, nothing)
+    return reduce(DataFrame.unionByName, answers, empty(items.sparkSession, _RESULT))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
+    nonzero = F.exists(vector, lambda value: value != 0)
     return (
-        rows.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0))
+        rows.where(F.col("vec_id").isNotNull() & finite & nonzero)
         .groupBy(F.col("vec_id").cast("long").alias("id"))
         .agg(F.min(vector).alias("vector"))
     )
 
 
-def _most_common_shape(items: DataFrame):
+def _most_common_shape(items: DataFrame) -> Row | None:
     """The ``dimension`` of most items, how many ``rows`` have it, and their ``largest_norm``."""
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
     shapes = items.groupBy(F.size("vector").alias("dimension")).agg(
@@ -156,7 +156,7 @@ def _search(
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
     def search_cell(cell: pa.Table) -> pa.Table:
-        items, asking = cell.filter(pc.field("code").is_valid()), cell.filter(cell["code"].is_null())
+        items, asking = cell.filter(cell["code"].is_valid()), cell.filter(cell["code"].is_null())
         if not (len(items) and len(asking)):
             return pa.Table.from_batches([_match_batch([], [], [], [])])
         multi_index = MultiIndex(_vectors(items, "code"), radius)
@@ -172,11 +172,17 @@ def _search(
     return both.groupBy("shard", "block").applyInArrow(search_cell, _MATCHES)
 
 
-def _matches(items, queries: pa.Table, codes: np.ndarray, candidates, k: int) -> pa.RecordBatch:
+def _matches(
+    items: pa.Table | pa.RecordBatch,
+    queries: pa.Table,
+    codes: np.ndarray,
+    candidates: Iterable[np.ndarray],
+    k: int,
+) -> pa.RecordBatch:
     """Each query's best ``k`` among its ``candidates``, which are row numbers of ``items``."""
     ids, vectors, item_codes = items["id"].to_numpy(), _vectors(items), _vectors(items, "code")
-    found = []
-    for own, vector, code, rows in zip(queries["id"].to_numpy(), _vectors(queries), codes, candidates):
+    query_ids, found = queries["id"].to_numpy(), []
+    for own, vector, code, rows in zip(query_ids, _vectors(queries), codes, candidates):
         rows = rows[ids[rows] != own]
         # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
         scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), vector)

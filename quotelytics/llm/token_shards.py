@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelytics.llm.arrays import offsets_of
-from quotelytics.llm.files import open_file, published_file
 from quotelytics.llm.huffman import CanonicalCode, code_lengths
 from quotelytics.llm.tasks import binary_array, map_batches
 from quotelytics.llm.token_ids import TokenEncoder, encode_documents, unpacked
 from quotelytics.session import materialize, new_work_folder, partition_count, ship_task_code
 from quotelytics.sources import folders
+from quotelytics.sources.files import open_file, published_file
 
 MAGIC = b"QLTOKHF1"
 _HEADER = "<8sQQQII"

@@ -34,7 +34,7 @@ def prose(count: int, seed: int) -> str:
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """A table of ``doc_id`` and ``text`` pairs, in three partitions, with one language and source."""
+    """A table of ``doc_id`` and ``text`` pairs in three partitions, of one language and source."""
     table = pa.table(
         {
             "doc_id": pa.array([row[0] for row in rows], pa.int64()),

@@ -43,7 +43,8 @@ def test_content_is_taken_by_its_declared_length(version):
 
 
 def test_damage_is_reported_once_and_reading_resumes():
-    noise = b"noise\n" + capture(1, "http://x/", b"", "19991399000000") + capture(2, "http://y/", b"")
+    bad_date = capture(1, "http://x/", b"", "19991399000000")
+    noise = b"noise\n" + bad_date + capture(2, "http://y/", b"")
     cut_short = b"http://z/ 0 19990203040506 text/html 99999999999999\nabc"
     data = description(1) + noise + capture(1, "http://a/", b"kept") + cut_short
     assert contents(data) == [None, ("http://a/", b"kept"), None]
@@ -76,7 +77,8 @@ def test_the_earliest_capture_of_a_payload_is_stored_and_others_revisit_it(spark
     records = read_warc(manifest).collect()
     by_uri = {row.target_uri: row for row in records}
     assert len({row.record_id for row in records}) == 6
-    assert (by_uri["ftp://file/"].record_type, by_uri["ftp://file/"].payload) == ("resource", b"same")
+    assert by_uri["ftp://file/"].record_type == "resource"
+    assert by_uri["ftp://file/"].payload == b"same"
     assert len(by_uri["http://long/"].payload) == 9_000_000
     with gzip.open(next((tmp_path / "out").glob("one-*.warc.gz"))) as stream:
         _, (headers, block) = read_records(stream)
@@ -104,8 +106,8 @@ def test_ties_small_payloads_and_an_odd_listing(spark, tmp_path):
     paths = listing(spark, tmp_path, {"flood.arc": description(1) + pairs * 300, "empty.arc": b""})
     nameless = spark.createDataFrame([(None,)], "path string")
     odd = paths.union(paths).union(nameless).withColumn("revisits", F.lit("mine"))
-    unranked = F.lit(None).cast("int")
-    manifest = convert_archives(odd, str(tmp_path / "out"), unranked, Conversion(min_revisit_bytes=2))
+    unranked, conversion = F.lit(None).cast("int"), Conversion(min_revisit_bytes=2)
+    manifest = convert_archives(odd, str(tmp_path / "out"), unranked, conversion)
     assert sorted_rows(manifest.select("response", "revisit")) == [(0, 0), (301, 299)]
 
 

@@ -18,6 +18,7 @@ from quotelytics.llm.decontamination import (
 )
 from tests.llm.corpora import numbered, odd_rows, prose, sorted_rows, words
 
+SYMBOLS = st.integers(1, 3)
 ITEMS = [words(10 + 5 * (number % 10), 9000 + number) for number in range(30)]
 
 
@@ -42,7 +43,7 @@ def edited(item: list[str], edits: int, seed: int) -> list[str]:
     return copy
 
 
-@given(st.lists(st.integers(1, 3), min_size=1, max_size=6), st.lists(st.integers(1, 3), max_size=12))
+@given(st.lists(SYMBOLS, min_size=1, max_size=6), st.lists(SYMBOLS, max_size=12))
 def test_verification_is_the_exact_edit_distance(pattern, text):
     distances, _ = closest_substrings(np.array([pattern]), np.array([text]))
     assert distances[0] == plain_distance(pattern, text)
@@ -95,7 +96,7 @@ def test_odd_rows_and_odd_items(spark, odd):
     items = benchmark(spark, texts).withColumn("doc_id", F.lit("mine"))
     report = contamination_report(odd, items)
     assert report.count() == len(odd_rows())
-    expected = [(4, True, 3, 0), (4, True, 3, 0), (5, True, 5, 0), (None, True, 6, 0), (6, True, 7, 0)]
+    expected = [(n, True, item, 0) for n, item in ((4, 3), (4, 3), (5, 5), (None, 6), (6, 7))]
     assert sorted_rows(report.where("contaminated")) == sorted_rows(expected)
     kept = drop_contaminated(odd, items)
     assert kept.dtypes == odd.dtypes and kept.count() == len(odd_rows()) - len(expected)

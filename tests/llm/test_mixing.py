@@ -75,7 +75,8 @@ def test_a_scarce_value_is_taken_whole_and_an_unlisted_one_not_at_all(spark, mon
 
 
 def test_of_contradicting_targets_the_first_is_met(spark):
-    table = spark.createDataFrame([("a", "x", 100), ("b", "y", 100)], "source string, lang string, n long")
+    rows = [("a", "x", 100), ("b", "y", 100)]
+    table = spark.createDataFrame(rows, "source string, lang string, n long")
     marginals = [Marginal(F.col("source"), {"a": 3, "b": 1}), Marginal(F.col("lang"), exponent=0)]
     found = probabilities(rake(table, Mixture(marginals, F.col("n"), 0.2, max_sweeps=3)))
     assert found == pytest.approx({("a", "x"): 0.3, ("b", "y"): 0.1})

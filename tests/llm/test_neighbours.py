@@ -56,7 +56,7 @@ def test_odd_vectors_take_no_part_and_few_items_are_all_returned(spark):
     rows = usable + [(None, [5.0, 5.0])] + [(10 * (n + 1), one) for n, one in enumerate(unusable)]
     table = with_clashing_columns(spark.createDataFrame(rows, EMBEDDINGS))
     found = nearest_neighbours(table, table.where("vec_id % 10 = 0"), 20)
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]
 
 

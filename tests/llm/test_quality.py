@@ -4,7 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotelytics.llm.quality import drop_junk, fit_label_model, score_quality, train_quality_classifier
+from quotelytics.llm.quality import (
+    drop_junk,
+    fit_label_model,
+    score_quality,
+    train_quality_classifier,
+)
 from quotelytics.llm.text_signals import signals_of
 from tests.llm.corpora import executed_plan, numbered, odd_rows, prose, words
 
@@ -76,7 +81,8 @@ def test_odd_rows_are_scored_and_texts_without_words_go(odd):
     assert all(row.keep for row in rows if row.doc_id in (4, 5, 6))
     kept = drop_junk(odd, trained)
     assert kept.columns == odd.columns and kept.count() == sum(row.keep for row in rows)
-    assert executed_plan(kept).count("ArrowEvalPython") == 1 and "Exchange" not in executed_plan(kept)
+    assert executed_plan(kept).count("ArrowEvalPython") == 1
+    assert "Exchange" not in executed_plan(kept)
 
 
 def test_an_empty_table_trains_a_classifier_that_keeps_all_words(spark, empty):

@@ -67,7 +67,7 @@ def test_vocabulary_entries_run_together(counter, library):
 
 
 def test_long_pieces_rare_white_space_and_special_strings(counter, library):
-    runs = [unit * size for unit in ("a", "-", " ", "0", "ab", "é", "\n") for size in (127, 128, 5001)]
+    runs = [unit * size for unit in (*"a- 0é\n", "ab") for size in (127, 128, 5001)]
     spaced = [f"a{blank}{blank}b {blank}" for blank in "\x1c\x85\u00a0\u180e\u2028\u3000\ufeff"]
     special = ["<|endoftext|>", "a  <|endoftext|>'s<|endoftext|><|endoftext|> b", "<|endoftext|"]
     assert_counts_agree(counter, library, runs + spaced + special)

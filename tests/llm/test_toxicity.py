@@ -31,7 +31,8 @@ def test_unseen_texts_are_told_apart_though_a_quarter_of_the_unlabelled_is_toxic
 
 
 def test_abuse_at_the_end_of_a_long_text_is_found(spark, scorer):
-    assert score_toxicity(numbered(spark, [prose(50_000, 1) + abusive(2)]), scorer).first().predicted
+    long = numbered(spark, [prose(50_000, 1) + abusive(2)])
+    assert score_toxicity(long, scorer).first().predicted
 
 
 @pytest.mark.parametrize("shift, is_negative", [(1.0, False), (-6.0, True)])
@@ -44,7 +45,8 @@ def test_the_slopes_are_those_of_the_non_negative_risk(shift, is_negative):
         return -clean if is_negative else prior * sigmoid(-point[:2]).mean() + clean
 
     numeric = [(objective(margins + step) - objective(margins)) / 1e-7 for step in 1e-7 * np.eye(5)]
-    assert np.hstack(risk_slopes(margins[:2], margins[2:], prior)) == pytest.approx(numeric, abs=1e-6)
+    slopes = np.hstack(risk_slopes(margins[:2], margins[2:], prior))
+    assert slopes == pytest.approx(numeric, abs=1e-6)
 
 
 def test_odd_rows_each_get_a_score_without_a_shuffle(odd, scorer):

@@ -33,7 +33,8 @@ def test_hand_worked_addresses_beside_clashing_columns(spark):
     pages = with_clashing_columns(spark.createDataFrame([case[:1] for case in CASES], "url string"))
     judged = judge_urls(pages, URL_RULES)
     assert judged.columns == pages.columns
-    assert sorted_rows(judged.select("url", "host", "path", "rule", "verdict")) == sorted_rows(CASES)
+    found = judged.select("url", "host", "path", "rule", "verdict")
+    assert sorted_rows(found) == sorted_rows(CASES)
     assert executed_plan(judged).count("ArrowEvalPython") == 1
 
 
