@@ -19,6 +19,27 @@ URL_RULES = (
     UrlRule(BLOCK, "net", "/es/"),
     UrlRule(BLOCK, "net", "/fr/"),
 )
+URL_VERDICTS_SQL = """
+WITH rules (rule_host, rule_path, verdict) AS (
+    VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'),
+           ('www.example.com', '/en/', 'allow'), ('net', '/es/', 'block'), ('net', '/fr/', 'block')
+), addresses AS (
+    SELECT page_id, CASE WHEN contains(url, '://') THEN url[strpos(url, '://') + 3:] ELSE '' END
+               AS rest,
+           split_part(split_part(rest, '#', 1), '?', 1) AS location,
+           translate(split_part(location, '/', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           location[length(host) + 1:] AS path
+    FROM pages
+)
+SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict
+FROM addresses LEFT JOIN LATERAL (
+    SELECT rule_host || rule_path AS rule, verdict FROM rules
+    WHERE ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+    ORDER BY length(rule) DESC LIMIT 1
+) ON true
+"""
+
 FOLDS = 5
 QUERY_STRIDE, NEIGHBOURS = 20, 20
 SHARD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
@@ -42,7 +63,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents, bound = read_documents(spark, data_dir), SampleBound()
     held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").dropna().where(~held_out)
+    labels = read_table(spark, data_dir, "labels").dropna(subset="doc_id").where(~held_out)
     is_toxic = F.col("toxic") == 1
     prior = labels.agg(F.avg(is_toxic.cast("double"))).first()[0] or 0.0
     confirmed = labels.where(is_toxic).select("doc_id").distinct()
