@@ -1,10 +1,9 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import string
 from array import array
 from collections.abc import Iterator
-from functools import cached_property
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +11,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quotelytics.llm.tasks import list_array, map_batches, share, text_slices
 
-MAX_CACHED_WORDS = 700_000
-_SLICE_BYTES = 4 << 20
-_PIECES_AT_ONCE = 256
+MAX_CACHE_BYTES = 48 << 20
+_SLICE_BYTES = 8 << 20
+
+# Latin and Cyrillic letters that are composed already and have one lower-case form.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-žЀ-џ"
+_PLAIN_WORD = f"^[{_LETTERS}]+[[:punct:]]*$"
+_PROBE = " It's  A\tb\nÉté,\vNOW!!\f1984.\rЖук... ß'? e\u0301 (x) "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,57 +32,84 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def byte_alphabet() -> dict[int, str]:
+    """How a byte-level vocabulary spells each byte: unprintable ones from U+0100 on."""
+    characters = sorted(ByteLevel.alphabet())
+    printable = [ord(character) for character in characters if ord(character) < 256]
+    return dict(zip(printable + sorted(set(range(256)) - set(printable)), characters))
+
+
 class TokenEncoder:
     """Turns texts into ids, as little-endian integers of ``id_bytes``, each closed by ``end_id``.
 
-    A vocabulary that marks word ends drops white space and never looks across it. Its words are
-    therefore encoded one by one and remembered, which spares most calls to the library. Other
-    vocabularies get whole texts. No special tokens are added, and nothing is cut or padded.
+    No special tokens are added, and nothing is cut or padded.
+
+    A lower-casing vocabulary that marks word ends never looks across white space, nor from letters
+    to the punctuation after them. Such pieces are encoded once and remembered, and plain words go
+    straight to the library's model, which costs a fraction of its normaliser and splitter. A
+    tokenizer that a probe shows to work differently gets whole texts.
     """
 
     def __init__(self, path: str, end_id: int) -> None:
-        self._definition, self._end_id = Path(path).read_text(encoding="utf-8"), end_id
-        tokenizer = Tokenizer.from_str(self._definition)
-        self.id_count = max(end_id, *tokenizer.get_vocab().values()) + 1
+        self._tokenizer, self._end_id = Tokenizer.from_file(path), end_id
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.id_count = max(end_id, *self._tokenizer.get_vocab().values()) + 1
         self.id_bytes = 2 if self.id_count <= 1 << 16 else 4
-        spaced, plain = tokenizer.encode_batch([" a \t\n\v\f\r b ", "a b"], add_special_tokens=False)
-        marks_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
-        self._by_word = marks_ends and spaced.ids == plain.ids
-        self._known: dict[str, bytes] = {}
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark gives a task one core, while the library would start a thread for every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        self._known = pa.schema({"piece": pa.large_string(), "ids": pa.binary()}).empty_table()
+        self._splits_words = (
+            bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
+            and self._by_words([_PROBE])[0].as_py() == self._whole(_PROBE)
+        )
 
     def encode(self, texts: list[bytes]) -> pa.Array:
         """The packed ids of each UTF-8 text."""
         decoded = [text.decode(errors="replace") for text in texts]
-        if self._by_word:
-            words = pc.ascii_split_whitespace(pa.array(decoded, pa.large_string()))
-            distinct = pc.list_flatten(words).dictionary_encode()
-            ids = self._remembered(distinct.dictionary.to_pylist()).take(distinct.indices)
-            packed = pc.binary_join(list_array(ids, words.value_lengths().to_numpy()), b"")
+        if self._splits_words:
+            packed = self._by_words(decoded)
         else:
-            packed = pa.array(self._encoded(decoded), pa.binary())
+            packed = pa.array(map(self._whole, decoded), pa.binary())
         return pc.binary_join_element_wise(packed, self._packed([self._end_id]), b"")
 
-    def _remembered(self, words: list[str]) -> pa.Array:
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known = {word: self._known[word] for word in words if word in self._known}
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._encoded(new)))
-        return pa.array([self._known[word] for word in words], pa.binary())
-
-    def _encoded(self, pieces: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(pieces), _PIECES_AT_ONCE):
-            part = pieces[start : start + _PIECES_AT_ONCE]
-            for encoding in self._tokenizer.encode_batch_fast(part, add_special_tokens=False):
-                yield self._packed(encoding.ids)
+    def _by_words(self, texts: list[str]) -> pa.Array:
+        by_text = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        occurrences = pc.list_flatten(by_text).dictionary_encode()
+        words = occurrences.dictionary
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        letters = pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation))
+        marks = pc.replace_substring_regex(words, f"^[{_LETTERS}]+", "")
+        halves = [pc.if_else(is_plain, letters, words), pc.if_else(is_plain, marks, "")]
+        pieces = pa.concat_arrays(halves).dictionary_encode()
+        ids = self._remembered(pieces.dictionary).take(pieces.indices)
+        ids = pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+        sizes = by_text.value_lengths().to_numpy()
+        return pc.binary_join(list_array(ids.take(occurrences.indices), sizes), b"")
+
+    def _remembered(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct ``pieces``. A full cache starts again from these."""
+        places = pc.index_in(self._known["piece"], pieces).fill_null(-1).to_numpy()
+        rows = np.full(len(pieces), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = pieces.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        known = pa.concat_tables([self._known, pa.table({"piece": new, "ids": self._encoded(new)})])
+        self._known = known.take(rows) if known.nbytes > MAX_CACHE_BYTES else known
+        return known["ids"].take(rows).combine_chunks()
+
+    def _encoded(self, pieces: pa.Array) -> pa.Array:
+        tokenize, spelling = self._tokenizer.model.tokenize, byte_alphabet()
+
+        def by_model(letters: str) -> bytes:
+            spelled = letters.encode().decode("latin-1").translate(spelling)
+            return self._packed([token.id for token in tokenize(spelled)])
+
+        is_plain = pc.match_substring_regex(pieces, _PLAIN_WORD)
+        pairs = zip(*(column.to_numpy(zero_copy_only=False) for column in (pieces, is_plain)))
+        ids = [by_model(piece) if plain else self._whole(piece) for piece, plain in pairs]
+        return pa.array(ids, pa.binary())
+
+    def _whole(self, text: str) -> bytes:
+        return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _packed(self, ids: list[int]) -> bytes:
         return array("H" if self.id_bytes == 2 else "I", ids).tobytes()

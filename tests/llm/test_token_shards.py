@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from quotelytics.llm import token_ids
 from quotelytics.llm.huffman import CanonicalCode, code_lengths
 from quotelytics.llm.token_ids import TokenEncoder, tokenizer_file
 from quotelytics.llm.token_shards import (
@@ -83,6 +84,15 @@ def test_encoding_word_by_word_changes_nothing(encoder, library, texts):
     ]
 
 
+def test_every_letter_and_mark_of_plain_words_with_a_tiny_cache(encoder, library, monkeypatch):
+    monkeypatch.setattr(token_ids, "MAX_CACHE_BYTES", 2000)
+    for first in range(0x20, 0x500, 0x40):
+        characters = map(chr, range(first, first + 0x40))
+        text = " ".join(f"{one} Ab{one} {one}cd{one}{one} it{one}'." for one in characters)
+        (packed,) = encoder.encode([text.encode()]).to_pylist()
+        assert np.frombuffer(packed, "<u2").tolist() == plain_ids(library, text)
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     text, path = "two  words\n here", tokenizer_file(BYTE_BPE)
     (packed,) = TokenEncoder(path, END_ID).encode([text.encode()]).to_pylist()
@@ -112,7 +122,8 @@ def test_odd_rows_are_all_written_with_null_ids_last(spark, tmp_path, odd, encod
     write_token_shards(odd, str(tmp_path), encoder)
     found = read_back(spark, tmp_path)
     assert [doc_id for doc_id, _ in found] == [1, 2, 3, 4, 4, 5, 5, 6, 7, 8, None, None]
-    assert sorted_rows(found) == sorted_rows((n, plain_ids(library, text)) for n, text in odd_rows())
+    expected = ((doc_id, plain_ids(library, text)) for doc_id, text in odd_rows())
+    assert sorted_rows(found) == sorted_rows(expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
