@@ -17,8 +17,9 @@ from quotelytics.operators.series import Series, earlier, so_far, with_slices
 
 _DAY = Series(STOCK_DAY)
 
-# A change this many quotes back weighs 2^-256 in the smoothed price, far below double precision.
-_SMOOTHING_BLOCK = 256
+# Halved this many times, the largest double becomes 0, so nothing older is left to carry.
+_HALVINGS_TO_ZERO = 2100
+_SMOOTHING_BLOCK = 768
 
 
 def bar_measures(position: Column) -> list[Column]:
@@ -149,7 +150,7 @@ def smoothed_prices(quotes: DataFrame) -> DataFrame:
     )
     remaining = F.count("*").over(Window.partitionBy(*_DAY.slice_keys)) - step
     slices = (
-        steps.withColumn("left_at_end", F.col("term") * F.pow(0.5, remaining))
+        steps.withColumn("left_at_end", _halved(F.col("term"), remaining))
         .groupBy(*_DAY.slice_keys)
         .agg(
             F.count("*").alias("size"),
@@ -159,13 +160,13 @@ def smoothed_prices(quotes: DataFrame) -> DataFrame:
         )
         .withColumn("step", F.sum("size").over(so_far(_DAY.across)))
         .withColumn("entry", F.zeroifnull(F.lag("closing").over(_DAY.across) - F.col("opening")))
-        .withColumn("term", F.col("left_at_end") + entry * F.pow(0.5, "size"))
+        .withColumn("term", F.col("left_at_end") + _halved(entry, F.col("size")))
     )
     opening_gap = F.lag("faded", default=0.0).over(_DAY.across) + entry
     inherited = _with_fading_sum(slices, _DAY.keys).select(
         *_DAY.slice_keys, opening_gap.alias("inherited")
     )
-    gap = F.col("faded") + F.col("inherited") * F.pow(0.5, step)
+    gap = F.col("faded") + _halved(F.col("inherited"), step)
     return (
         _with_fading_sum(steps, _DAY.slice_keys)
         .join(inherited, _DAY.slice_keys, "left")
@@ -176,17 +177,39 @@ def smoothed_prices(quotes: DataFrame) -> DataFrame:
 def _with_fading_sum(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``faded``: the sum of each ``term`` so far, halved once for every ``step`` since.
 
-    This is a running sum with rising weights. It restarts every block of steps to keep the weights
-    within range, and takes over what the block before it added.
+    Inside a block of steps this is a running sum with doubling weights. They run up to 1 for large
+    terms and from 1 for small ones, so that neither leaves the range of a double. A block takes
+    over all that is left of the blocks before it.
     """
-    step, block = F.col("step"), F.col("block")
+    step, block, term = F.col("step"), F.col("block"), F.col("term")
     ordered = Window.partitionBy(*keys).orderBy(block, step)
-    weight = F.pow(2.0, step % _SMOOTHING_BLOCK)
     in_block = so_far(Window.partitionBy(*keys, block).orderBy(step))
-    handed_over = F.lag("own").over(ordered) * F.pow(0.5, step - F.lag(step).over(ordered))
+    place = step % _SMOOTHING_BLOCK
+
+    def running(kept: Column, weight: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(kept, term * weight)).over(in_block)) / weight
+
+    large = running(F.abs(term) >= 1, F.pow(2.0, place - _SMOOTHING_BLOCK))
+    small = running(F.abs(term) < 1, F.pow(2.0, place))
+    block_end = F.when(F.lead(block).over(ordered) != block, F.struct("step", "own"))
+    earlier_ends = {
+        f"end_{back}": F.expr(f"lag(block_end, {back}) IGNORE NULLS").over(ordered)
+        for back in range(1, _HALVINGS_TO_ZERO // _SMOOTHING_BLOCK + 2)
+    }
+    handed_over = sum(
+        F.coalesce(_halved(F.col(f"{end}.own"), step - F.col(f"{end}.step")), F.lit(0.0))
+        for end in earlier_ends
+    )
     return (
         rows.withColumn("block", F.floor(step / _SMOOTHING_BLOCK))
-        .withColumn("own", F.sum(F.col("term") * weight).over(in_block) / weight)
-        .withColumn("handed_over", F.coalesce(handed_over * weight, F.lit(0.0)))
-        .withColumn("faded", F.col("own") + F.first("handed_over").over(in_block) / weight)
+        .withColumn("own", large + small)
+        .withColumn("block_end", block_end)
+        .withColumns(earlier_ends)
+        .withColumn("faded", F.col("own") + handed_over)
     )
+
+
+def _halved(value: Column, times: Column) -> Column:
+    """``value`` halved ``times`` times. One factor would reach 0 long before a large value does."""
+    third = F.floor(times / 3)
+    return value * F.pow(0.5, third) * F.pow(0.5, third) * F.pow(0.5, times - 2 * third)

@@ -2,10 +2,11 @@
 
 import math
 import random
+from itertools import accumulate
 
 import pytest
 
-from quotelytics.operators import bars, trend
+from quotelytics.operators import bars, series, trend
 from tests.builders import history, quote, values
 from tests.comparison import assert_same_rows
 
@@ -59,3 +60,14 @@ def test_risk_spans_slices(quotes, prices):
         runup = max(runup, (price - low) / low * 100)
     risk = bars.intraday_risk(quotes).drop("code", "trade_date")
     assert_same_rows(risk.collect(), [(len(prices), 100 * math.sqrt(variance), drawdown, runup)])
+
+
+@pytest.mark.parametrize("slices", [2, 64, 2000])
+def test_smoothing_follows_the_recursion_after_absurd_prices(spark, monkeypatch, slices):
+    monkeypatch.setattr(series, "_slice_count", lambda _: slices)
+    walk = [10.0 + n % 7 for n in range(1500)]
+    prices = [10.0, 1e100, *walk, 1e300, *walk, 8e307, *[1e-300] * 2500, *walk]
+    quotes = history(spark, [quote(p, n, market_cap=1.0) for n, p in enumerate(prices)])
+    expected = accumulate(prices, lambda smoothed, price: (price + smoothed) / 2)
+    found = values(bars.smoothed_prices(quotes), "seq", "smoothed")
+    assert [value for _, value in found] == pytest.approx(list(expected), rel=1e-13, abs=0)
