@@ -9,6 +9,8 @@ from quotelytics.functions.evaluation import with_columns_once
 # the end of the line. The groups are the enclosed text and the plain text.
 _FIELD = r',(?:"((?:[^"]++|"")*+)"?)?([^,]*)'
 
+_REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def market(code: Column) -> Column:
     """The market that a stock code belongs to, such as ``SH`` or ``SZ``."""
@@ -47,7 +49,12 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
 
     Spark's parser stops at the end of the first value and overlooks whatever follows. So the text
     is parsed as the first item of an array whose second item must turn out to be its checksum.
+
+    Of members with one name the last counts. Spark offers that only as a setting of the session,
+    which is switched on here unless the session has made its own choice.
     """
+    settings = rows.sparkSession.conf
+    settings.set(_REPEATED_MEMBERS, settings.get(_REPEATED_MEMBERS, "true"))
     seal = F.crc32(text.cast("binary")).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     intact = F.try_variant_get("_sealed", "$[1]", "string") == seal
