@@ -39,6 +39,16 @@ def local_time(epoch_s: Column) -> Column:
     return F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts))
 
 
+def seconds_since_midnight(moment: time) -> int:
+    """A time of day in seconds."""
+    return moment.hour * HOUR_S + moment.minute * MINUTE_S + moment.second
+
+
 def is_before(epoch_s: Column, moment: time) -> Column:
     """Whether the exchange's clock has not yet reached ``moment`` that day."""
-    return second_of_day(epoch_s) < moment.hour * HOUR_S + moment.minute * MINUTE_S + moment.second
+    return second_of_day(epoch_s) < seconds_since_midnight(moment)
+
+
+def epoch_at(day: Column, moment: time) -> Column:
+    """The epoch second at which the exchange's clock shows ``moment`` on the date ``day``."""
+    return F.unix_date(day).cast("bigint") * DAY_S - UTC_OFFSET_S + seconds_since_midnight(moment)

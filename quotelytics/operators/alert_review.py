@@ -11,14 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelytics.functions.clock import trade_date
-from quotelytics.functions.numbers import percent_change
+from quotelytics.functions.numbers import percent_change, percent_of
 from quotelytics.functions.text import market
-from quotelytics.operators.fast_change import fast_changes, is_fast, price_windows
+from quotelytics.operators.fast_change import (
+    fast_changes,
+    is_fast,
+    price_panes,
+    window_extremes,
+    with_change,
+)
 from quotelytics.operators.selection import complete_quotes
-from quotelytics.operators.series import Series, with_slices
+from quotelytics.operators.series import SLICE, Series, with_slices
 from quotelytics.operators.trend import trend_alerts
 from quotelytics.operators.turnover import NAME_DAY
 from quotelytics.rules import FAST_CHANGE, AlertScope, FastChangeRule
+from quotelytics.session import materialize
 
 _STATES = ("rise", "fall")
 
@@ -45,13 +52,14 @@ def direction_agreement(quotes: DataFrame) -> DataFrame:
     The legacy direction comes from the market value at the high and at the low. A window that
     alerts only one way has the state ``none`` the other way.
     """
-    window = ["name", "window_start"]
-    by_time = fast_changes(quotes).select(*window, "state")
-    by_value = fast_changes(quotes, direction_by="market_cap").select(
-        *window, F.col("state").alias("legacy_state")
-    )
+    # Equal prices are told apart by time, so the legacy extremes also say which came later.
+    windows = window_extremes(price_panes(quotes, direction_by="market_cap"))
+    alerting = F.when(is_fast(), F.col("state"))
+    by_value = with_change(windows).withColumn("legacy_state", alerting)
     return (
-        by_time.join(by_value, window, "full")
+        with_change(by_value, later_by="tie")
+        .withColumn("state", alerting)
+        .dropna("all", subset=["state", "legacy_state"])
         .fillna("none", ["state", "legacy_state"])
         .groupBy(trade_date(F.col("window_start")).alias("trade_date"), "state", "legacy_state")
         .agg(F.count("*").alias("window_count"))
@@ -97,47 +105,54 @@ def market_wide_moves(
 ) -> DataFrame:
     """The windows in which many stocks of one market alert in the same direction.
 
-    Many means at least ``min_stocks``, and at least ``min_share`` of those quoted in the window.
+    Many means at least ``min_stocks``, and at least ``min_share`` of the market's stocks: all that
+    have a complete quote on the window's date, however few a short round listed.
     """
-
-    def alerts_with(state: str) -> Column:
-        rate = F.when(is_fast(rule) & (F.col("state") == state), F.col("rate"))
-        return F.struct(
-            F.lit(state).alias("state"),
-            F.count(rate).alias("alert_count"),
-            F.max(rate).alias("peak_rate"),
-        )
-
-    alerting, quoted = F.col("alert_count"), F.col("stock_count")
+    market_day = ["trade_date", market(F.col("code")).alias("market")]
+    stocks = F.count_distinct("name").alias("stock_count")
+    sizes = complete_quotes(quotes).groupBy(*market_day).agg(stocks)
+    alerting, listed = F.col("alert_count"), F.col("stock_count")
     return (
-        price_windows(quotes, rule)
-        .groupBy(market(F.col("code")).alias("market"), "window_start")
-        .agg(F.count("*").alias("stock_count"), F.array(*map(alerts_with, _STATES)).alias("sides"))
-        .select("*", F.inline("sides"))
-        .where((alerting >= min_stocks) & (alerting / quoted >= min_share))
-        .select("market", "window_start", "state", alerting, quoted, "peak_rate")
+        fast_changes(quotes, rule)
+        .withColumn("trade_date", trade_date(F.col("window_start")))
+        .groupBy(*market_day, "window_start", "state")
+        .agg(F.count("*").alias("alert_count"), F.max("rate").alias("peak_rate"))
+        .join(sizes, ["trade_date", "market"])
+        .where((alerting >= min_stocks) & (alerting / listed >= min_share))
+        .select("market", "window_start", "state", alerting, listed, "peak_rate")
     )
 
 
-def price_spikes(
-    quotes: DataFrame, min_spike_pct: float = 2.0, rule: FastChangeRule = FAST_CHANGE
-) -> DataFrame:
+def price_spikes(quotes: DataFrame, min_spike_pct: float = 2.0) -> DataFrame:
     """The quotes whose price is far off for that one quote only, each a burst of false alerts.
 
-    Far off means more than ``min_spike_pct`` from the name's previous price that day, with the next
-    price so close to the previous that the two alone would raise no alert. The usual causes are a
-    zero price and a second code under the same name.
+    The level is the median of the name's five prices around the quote that day. A spike lies above,
+    or below, that level and both neighbours by more than ``min_spike_pct`` of the level. So a step
+    to a new level is none, nor is a good price between two spikes. The usual causes are a zero
+    price and a second code under the same name.
     """
-    day = Series(NAME_DAY)
+    day, identity = Series(NAME_DAY), ["seq", "trade_date", "name", "code", "epoch_s"]
     before, price, after = F.col("previous_price"), F.col("price"), F.col("next_price")
-    neighbours = day.scan(
-        complete_quotes(with_slices(quotes)),
+    adjacent = day.scan(
+        complete_quotes(with_slices(quotes)).select(*identity, SLICE, price),
         previous_price=day.previous(price),
         next_price=day.following(price),
     )
+    around = day.scan(
+        materialize(adjacent, "adjacent-prices"),
+        two_before=day.previous(before),
+        two_after=day.following(after),
+    )
+    prices = F.sort_array(F.array_compact(F.array("two_before", before, price, after, "two_after")))
+    middles = (F.get("prices", F.shiftright(F.size("prices") - lower, 1)) for lower in (1, 0))
+    level = F.col("median_price")
+    excess = F.greatest(
+        price - F.greatest(before, after, level), F.least(before, after, level) - price
+    )
     return (
-        neighbours.select("seq", "trade_date", "name", "code", "epoch_s", before, price, after)
-        .withColumn("spike_pct", percent_change(before, price))
-        .where(F.abs("spike_pct") > min_spike_pct)
-        .where(F.abs(percent_change(before, after)) <= rule.threshold_pct)
+        around.where(before.isNotNull() & after.isNotNull() & (before != price) & (after != price))
+        .withColumn("prices", prices)
+        .select(*identity, before, price, after, (sum(middles) / 2).alias("median_price"))
+        .where(percent_of(excess, F.abs(level)) > min_spike_pct)
+        .withColumn("spike_pct", percent_change(level, price))
     )

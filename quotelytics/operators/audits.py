@@ -1,19 +1,22 @@
 """Checks on what the crawler, the archive and the relay delivered."""
 
 import operator
+from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelytics.functions.clock import epoch_at
 from quotelytics.functions.text import market, non_empty, without_line_breaks
 from quotelytics.operators.daily import STOCK_DAY
 from quotelytics.operators.envelopes import ORIGIN, raw_lines, unwrap
 from quotelytics.operators.lines import accepted, parse_lines
-from quotelytics.operators.selection import dated_quotes, has, in_trading_session
+from quotelytics.operators.selection import dated_quotes, has
 from quotelytics.operators.series import Series, with_slices
 from quotelytics.operators.snapshots import snapshot_lines
-from quotelytics.rules import FAST_CHANGE
+from quotelytics.rules import FAST_CHANGE, TRADING_SESSIONS
 from quotelytics.schema import QUOTE_FIELDS, QUOTE_ORDER
 from quotelytics.session import materialize
 
@@ -158,17 +161,37 @@ def volume_rollbacks(quotes: DataFrame) -> DataFrame:
     )
 
 
-def crawl_outages(quotes: DataFrame, max_silence_s: int = FAST_CHANGE.window_s) -> DataFrame:
-    """The stretches of a trading session in which no stock at all was quoted.
+def crawl_outages(
+    quotes: DataFrame, max_silence_s: int = FAST_CHANGE.window_s, trading_days: Iterable[date] = ()
+) -> DataFrame:
+    """The stretches of trading hours in which no stock at all was quoted.
 
     By default those longer than an alert window, since a move across one raises no fast-change
-    alert. The window below holds at most one row per second of a session.
+    alert. A stretch runs from a quote or the session's open to the next quote or its close, so a
+    session without quotes is one stretch. A date without any quote may be a holiday, and is
+    reported only if it is among ``trading_days``. The window holds at most a row per second.
     """
+    day, opens, closes = F.col("trade_date"), F.col("opens"), F.col("closes")
+    hours = (
+        F.struct(
+            F.lit(name).alias("session_name"),
+            epoch_at(day, start).alias("opens"),
+            epoch_at(day, end).alias("closes"),
+        )
+        for name, (start, end) in TRADING_SESSIONS.items()
+    )
+    calendar = F.explode(F.lit(list(trading_days)).cast("array<date>")).alias("trade_date")
+    seconds = dated_quotes(quotes.select("epoch_s").distinct()).unionByName(
+        quotes.sparkSession.range(1).select(calendar), allowMissingColumns=True
+    )
+    clipped = F.least(F.greatest("epoch_s", opens), closes)
     session = ["trade_date", "session_name"]
-    previous = F.lag("epoch_s").over(Window.partitionBy(*session).orderBy("epoch_s"))
+    previous = F.lag("end_s").over(Window.partitionBy(*session).orderBy("end_s"))
     return (
-        in_trading_session(quotes.select("epoch_s").distinct())
-        .select(*session, previous.alias("last_quote_s"), F.col("epoch_s").alias("next_quote_s"))
-        .withColumn("silence_s", F.col("next_quote_s") - F.col("last_quote_s"))
+        seconds.select("*", F.inline(F.array(*hours)))
+        .select(*session, F.explode(F.array(opens, clipped, closes)).alias("end_s"))
+        .distinct()
+        .select(*session, previous.alias("start_s"), "end_s")
+        .withColumn("silence_s", F.col("end_s") - F.col("start_s"))
         .where(F.col("silence_s") > max_silence_s)
     )

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from quotelytics.functions.clock import day_start
 from quotelytics.functions.numbers import percent_change, percent_of, round_half_up
-from quotelytics.operators.selection import complete_quotes, has, in_scope
+from quotelytics.operators.selection import has, in_scope
 from quotelytics.operators.series import so_far
 from quotelytics.operators.turnover import increments
 from quotelytics.operators.windows import pane_start, sliding_windows, spans_between, total
 from quotelytics.rules import BY_NAME, FAST_CHANGE, AlertScope, FastChangeRule
 from quotelytics.schema import QUOTE_ORDER
+from quotelytics.session import materialize
 
 
 def extremes(tie_by: str = "epoch_s", direction_by: str = "epoch_s") -> list[Column]:
@@ -28,14 +29,15 @@ def extremes(tie_by: str = "epoch_s", direction_by: str = "epoch_s") -> list[Col
     ]
 
 
-def with_change(windows: DataFrame) -> DataFrame:
+def with_change(windows: DataFrame, later_by: str = "at") -> DataFrame:
     """Add ``high``, ``low``, ``state`` and ``rate`` to windows that carry :func:`extremes`.
 
     The rate is measured from whichever extreme came first, and is rounded. Where neither did, state
-    and rate are null. Works on streams too.
+    and rate are null. ``later_by`` names the field that tells: ``at`` or ``tie``. Works on streams.
     """
     high, low = -F.col("peak.negated_price"), F.col("trough.price")
-    rose, fell = F.col("peak.at") > F.col("trough.at"), F.col("peak.at") < F.col("trough.at")
+    high_at, low_at = F.col(f"peak.{later_by}"), F.col(f"trough.{later_by}")
+    rose, fell = high_at > low_at, high_at < low_at
     rate = percent_of(high - low, F.when(rose, low).when(fell, high))
     return windows.withColumns(
         {
@@ -52,28 +54,46 @@ def is_fast(rule: FastChangeRule = FAST_CHANGE) -> Column:
     return F.col("rate") > rule.threshold_pct
 
 
-def price_windows(
+def price_panes(
     quotes: DataFrame,
     rule: FastChangeRule = FAST_CHANGE,
     scope: AlertScope = BY_NAME,
     direction_by: str = "epoch_s",
 ) -> DataFrame:
-    """One row per stock and sliding window in which it was quoted, with its change in there.
-
-    Whichever of name and code is not the key is that of the window's first quote.
-    """
+    """Per stock and slide: the :func:`extremes`, the first label, the ``close`` and the count."""
     label = scope.label
-    panes = (
+    return (
         in_scope(quotes, scope)
         .groupBy(pane_start(rule), scope.key)
         .agg(
             *extremes(direction_by=direction_by),
             F.min_by(label, F.when(has(label), F.struct(*QUOTE_ORDER))).alias(label),
+            F.max(F.struct(*QUOTE_ORDER, "price")).alias("close"),
             F.count("*").alias("quote_count"),
         )
     )
-    merges = {"peak": F.least, "trough": F.least, label: F.coalesce, "quote_count": total}
-    return with_change(sliding_windows(panes, scope.key, rule, **merges)).select(
+
+
+def window_extremes(
+    panes: DataFrame, rule: FastChangeRule = FAST_CHANGE, scope: AlertScope = BY_NAME
+) -> DataFrame:
+    """:func:`price_panes` merged into one row per stock and sliding window."""
+    merges = {"peak": F.least, "trough": F.least, scope.label: F.coalesce, "quote_count": total}
+    return sliding_windows(panes, scope.key, rule, **merges)
+
+
+def price_windows(
+    quotes: DataFrame,
+    rule: FastChangeRule = FAST_CHANGE,
+    scope: AlertScope = BY_NAME,
+    direction_by: str = "epoch_s",
+) -> DataFrame:
+    """One row per stock and sliding window in which it was quoted, with its change in there.
+
+    Whichever of name and code is not the key is that of the window's first quote.
+    """
+    panes = price_panes(quotes, rule, scope, direction_by)
+    return with_change(window_extremes(panes, rule, scope)).select(
         "name", "window_start", "code", "state", "rate", "high", "low", "quote_count"
     )
 
@@ -133,14 +153,10 @@ def forward_returns(
     """For each alert and horizon, how the price went on after the alert's window closed."""
     if any(horizon <= 0 or horizon % rule.slide_s for horizon in horizons_s):
         raise ValueError("horizons must be positive multiples of the slide")
-    closes = (
-        complete_quotes(quotes)
-        .groupBy(pane_start(rule), "name")
-        .agg(F.max(F.struct(*QUOTE_ORDER, "price")).alias("close"))
-    )
-    timeline = _timeline(
-        fast_changes(quotes, rule), closes, 0, rule.window_s + max(horizons_s), rule
-    )
+    panes = materialize(price_panes(quotes, rule), "panes")
+    alerts = with_change(window_extremes(panes, rule)).where(is_fast(rule))
+    closes = panes.select("pane_start", "name", "close")
+    timeline = _timeline(alerts, closes, 0, rule.window_s + max(horizons_s), rule)
 
     def last_quote(after_window_s: int) -> Column:
         return F.last("close", ignorenulls=True).over(_before(rule.window_s + after_window_s))

@@ -8,6 +8,9 @@ from quotelytics.schema import QUOTE_FIELDS
 # The exchanges keep UTC+8 all year.
 UTC_OFFSET_S = 8 * 3600
 
+# The exchanges' own hours.
+TRADING_SESSIONS = {"morning": (time(9, 30), time(11, 30)), "afternoon": (time(13, 0), time(15, 0))}
+
 # Quotes are collected until the midday break, and from its end until just after the close.
 MORNING_END = time(11, 30)
 AFTERNOON_START = time(13, 0)
@@ -16,6 +19,9 @@ AFTERNOON_END = time(15, 31)
 # How far a live quote may trail the newest one and still be on time.
 DISORDER_TOLERANCE_S = 2
 
+# How far a live quote's own time may be ahead of the broker's clock and still be believed.
+MAX_CLOCK_LEAD_S = 30
+
 LEADERBOARD_SIZE = 5
 
 # How long a turnover jump goes on confirming the trend alerts of its stock.
