@@ -28,11 +28,9 @@ def move_examples(quotes: DataFrame) -> DataFrame:
     """
     day = Series(STOCK_DAY)
     move, price = F.col("move"), F.col("price")
-    streaks = with_streaks(priced_quotes(with_slices(quotes)), day).where(move != 0)
-    moves = materialize(
-        streaks.select(*day.slice_keys, *day.order, price, "turnover_rate", move, "move_count"),
-        "moves",
-    )
+    columns = [*day.slice_keys, *day.order, price, "turnover_rate"]
+    streaks = with_streaks(priced_quotes(with_slices(quotes)).select(*columns), day)
+    moves = materialize(streaks.where(move != 0).select(*columns, move, "move_count"), "moves")
     in_context = day.scan(
         moves,
         next_move=day.following(move),

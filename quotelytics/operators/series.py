@@ -148,6 +148,16 @@ class Series:
         """Shuffle rows to their slices, uncoalesced: windows cost more than their bytes suggest."""
         return rows.repartition(partition_count(rows.sparkSession), *self.slice_keys)
 
+    def distribute_once(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`distribute`, as one shuffle that all readers of the result share.
+
+        Readers that pruned different columns would each get a shuffle of their own. The optimizer
+        does not prune through a generator, so all columns travel: select those needed first.
+        """
+        others = F.struct(*(name for name in rows.columns if name not in self.slice_keys))
+        packed = self.distribute(rows.select(*self.slice_keys, others.alias("_others")))
+        return packed.select(*self.slice_keys, F.inline(F.array("_others"))).select(*rows.columns)
+
     def scan(self, rows: DataFrame, **values: Running) -> DataFrame:
         """Add running values under the given new names, shuffling the rows once."""
         summaries = measures.aggregate(

@@ -10,10 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelytics.functions.clock import trade_date
 from quotelytics.functions.numbers import move_sign, percent_of, round_half_up
 from quotelytics.operators.selection import complete_quotes, in_scope
 from quotelytics.operators.series import SLICE, Series, earlier, so_far, with_slices
 from quotelytics.rules import BY_NAME, TREND, AlertScope, TrendRule
+from quotelytics.schema import QUOTE_ORDER
 
 _STOCK = Series(("name",))
 _STREAK_STATE = ("price", "direction", "streak_no", "move_count", "start", "prices")
@@ -48,16 +50,18 @@ def with_streaks(sliced: DataFrame, series: Series, ends: DataFrame | None = Non
     Adds ``move`` (null on a first quote), ``streak_no``, ``direction``, ``move_count``, ``prices``
     and ``start``, a struct of the starting quote's position and price. Price paths cost nothing
     unless ``prices`` is selected. Pass ``ends`` if :func:`streaks_at_slice_ends` is at hand.
+
+    The quotes are shuffled once, with all their columns.
     """
     price, move, turns = F.col("price"), F.col("move"), F.col("_turns")
-    ends = streaks_at_slice_ends(sliced, series) if ends is None else ends
+    placed = series.distribute_once(sliced)
+    ends = _streaks_at_ends(placed, series) if ends is None else ends
     before = (F.lag(part).over(series.across).alias(f"_old_{part}") for part in _STREAK_STATE)
     inherited = ends.select(*series.slice_keys, *before)
     heading = F.last(F.when(move != 0, move), ignorenulls=True).over(earlier(series.inside))
     starts_streak = move.isNull() | (move == -F.col("_heading"))
     marked = (
-        series.distribute(sliced)
-        .withColumn("_previous", F.lag(price).over(series.inside))
+        placed.withColumn("_previous", F.lag(price).over(series.inside))
         .join(inherited, series.slice_keys, "left")
         .withColumn("move", move_sign(F.coalesce("_previous", "_old_price"), price))
         .withColumn("_heading", F.coalesce(heading, "_old_direction", F.lit(1)))
@@ -81,7 +85,7 @@ def with_streaks(sliced: DataFrame, series: Series, ends: DataFrame | None = Non
     return marked.withColumns(state).select(*sliced.columns, "move", *state)
 
 
-def _edge_legs(sliced: DataFrame, series: Series) -> DataFrame:
+def _edge_legs(placed: DataFrame, series: Series) -> DataFrame:
     """Reduce each slice to the three legs that can be part of a neighbouring slice's streak.
 
     Leg 0 is the slice's opening price, whose move only the previous slice knows. Each further leg
@@ -92,8 +96,7 @@ def _edge_legs(sliced: DataFrame, series: Series) -> DataFrame:
     heading = F.last(F.when(step != 0, step), ignorenulls=True).over(earlier(series.inside))
     starts_leg = (step != 0) & ~step.eqNullSafe(F.col("heading"))
     points = (
-        series.distribute(sliced)
-        .withColumn("step", move_sign(F.lag(price).over(series.inside), price))
+        placed.withColumn("step", move_sign(F.lag(price).over(series.inside), price))
         .where(~step.eqNullSafe(0))
         .withColumn("heading", heading)
         .withColumn("leg", F.count_if(starts_leg).over(so_far(series.inside)))
@@ -111,6 +114,10 @@ def _edge_legs(sliced: DataFrame, series: Series) -> DataFrame:
 
 def streaks_at_slice_ends(sliced: DataFrame, series: Series) -> DataFrame:
     """Per slice of each series, its last price and the state of the streak that it leaves open."""
+    return _streaks_at_ends(series.distribute(sliced), series)
+
+
+def _streaks_at_ends(placed: DataFrame, series: Series) -> DataFrame:
     leg, entry, direction = F.col("leg"), F.col("entry"), F.col("direction")
     legs = Window.partitionBy(*series.keys).orderBy(SLICE, leg)
     step_into_slice = move_sign(F.lag("price").over(legs), F.col("start.price"))
@@ -120,7 +127,7 @@ def streaks_at_slice_ends(sliced: DataFrame, series: Series) -> DataFrame:
     streak = so_far(Window.partitionBy(*series.keys, "streak_no").orderBy(SLICE, leg))
     moved = entry != 0
     states = (
-        _edge_legs(sliced, series)
+        _edge_legs(placed, series)
         .withColumn("entry", F.coalesce("step", step_into_slice, F.lit(1)))
         .withColumn("direction", F.last(F.when(moved, entry), ignorenulls=True).over(so_far(legs)))
         .withColumn("new_streaks", new_streaks)
@@ -137,8 +144,11 @@ def streaks_at_slice_ends(sliced: DataFrame, series: Series) -> DataFrame:
 
 
 def streaks(quotes: DataFrame, scope: AlertScope = BY_NAME) -> DataFrame:
-    """The quotes in scope, each with the state of its stock's streak after it."""
-    return with_streaks(in_scope(with_slices(quotes), scope), Series((scope.key,)))
+    """The prices of the quotes in scope, each with the state of its stock's streak after it."""
+    sliced = in_scope(with_slices(quotes), scope)
+    prices = sliced.select(*QUOTE_ORDER, "name", "code", "price", SLICE)
+    states = with_streaks(prices, Series((scope.key,)))
+    return states.withColumn("trade_date", trade_date(F.col("epoch_s")))
 
 
 def sustained(states: DataFrame, rule: TrendRule = TREND) -> DataFrame:

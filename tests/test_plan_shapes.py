@@ -70,3 +70,8 @@ def test_decoding_all_fields_of_a_message_is_still_compiled(spark, sample_dir, c
 
 def test_a_message_is_parsed_once(explain):
     assert explain("quote_message_rejects").count("parseJson") == 1
+
+
+@pytest.mark.parametrize("name", ["trend_alerts_backfill", "fast_change_direction_audit"])
+def test_the_quotes_are_scanned_and_shuffled_once(explain, name):
+    assert explain(name).count("FileScan") == 1
