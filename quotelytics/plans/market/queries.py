@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelytics.operators import bars, correlation, daily, market
+from quotelytics.operators import bars, correlation, daily, market, screens
 from quotelytics.sources.datasets import read_quotes
 
 
@@ -74,3 +74,8 @@ def return_correlation_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of stocks that strongly correlated daily returns chain together."""
     return correlation.comovement_groups(read_quotes(spark, data_dir))
+
+
+def valuation_screen_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each fifth of the stocks, sorted daily by yield, size or past return, earns next."""
+    return screens.quintile_returns(read_quotes(spark, data_dir))
