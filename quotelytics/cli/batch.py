@@ -1,6 +1,7 @@
 """Subcommands that run a batch job."""
 
 from argparse import Namespace
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from quotelytics.jobs import archiving, reports, upkeep
 from quotelytics.operators.history import SOURCES
 from quotelytics.plans.catalog import named_queries
 from quotelytics.schema import QUOTE_HISTORY, QUOTE_PAGES
-from quotelytics.sources.archive import read_lines
+from quotelytics.sources.archive import archived_dates, read_lines
+from quotelytics.sources.tables import Table
 from quotelytics.sources.topics import open_topic
 
 
@@ -25,21 +27,18 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def market_report(spark: SparkSession, args: Namespace) -> None:
     """Publish each market's daily counts of rising, flat and falling stocks."""
-    lines = _lines(spark, args)
-    report = reports.publish_market_report(lines, args.output, args.quarantine, args.date)
+    report = _run_on_archive(spark, args, reports.publish_market_report)
     report.read(spark).orderBy("trade_date", "market", ascending=[False, True]).show()
 
 
 def stock_report(spark: SparkSession, args: Namespace) -> None:
     """Publish each stock's daily average, high, low and return."""
-    lines = _lines(spark, args)
-    reports.publish_stock_report(lines, args.output, args.quarantine, args.date)
+    _run_on_archive(spark, args, reports.publish_stock_report)
 
 
 def load_archive(spark: SparkSession, args: Namespace) -> None:
     """Load the archive's text files into a typed table stored by trade date."""
-    lines = _lines(spark, args)
-    archiving.load_quotes(lines, args.output, args.quarantine, args.date)
+    _run_on_archive(spark, args, archiving.load_quotes)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -83,6 +82,11 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _run_on_archive(spark: SparkSession, args: Namespace, job: Callable[..., Table]) -> Table:
+    dates = () if args.date else archived_dates(spark, args.archive)
+    return job(_lines(spark, args), args.output, args.quarantine, args.date, dates)
+
+
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_lines(spark, args.archive, [args.date] if args.date else None)
 

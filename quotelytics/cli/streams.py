@@ -17,7 +17,7 @@ from quotelytics.rules import (
 )
 from quotelytics.schema import QUOTE_FIELDS, QUOTE_HISTORY, QUOTE_PAGES, RAW_MESSAGES, WATCHLIST
 from quotelytics.sources.archive import stream_lines
-from quotelytics.sources.tables import BatchTable, Table
+from quotelytics.sources.tables import BatchTable, Table, file_stream
 from quotelytics.sources.topics import KafkaTopic, open_topic
 from quotelytics.streaming import (
     applications,
@@ -41,12 +41,12 @@ _PLAIN_OUTPUTS = {
     "message_counts": heavy_stocks.start_message_counts,
     "turnover_increments": turnover.start_increments,
     "legacy_turnover": turnover.start_legacy_turnover,
+    "confirmed_trends": trends.start_confirmed_trends,
 }
 _WATERMARKED_OUTPUTS = {
     "minute_bars": windowed.start_minute_bars,
     "quote_spells": windowed.start_quote_spells,
     "late_quotes": late_quotes.start_side_output,
-    "confirmed_trends": trends.start_confirmed_trends,
     "legacy_fast_change": windowed.start_legacy_fast_change_alerts,
 }
 
@@ -66,7 +66,6 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
         leaderboard_size=args.leaderboard_size,
         scope=AlertScope(args.key, tuple(set(QUOTE_FIELDS) - set(args.may_lack or ()))),
         stocks=tuple(args.stocks or ()),
-        open_dates=args.open_dates,
     )
     with _app(spark, args) as app:
         outputs = applications.start_monitor(app, _messages(app, args), args.analyses, settings)
@@ -119,10 +118,10 @@ def breakouts(spark: SparkSession, args: Namespace) -> None:
 
 
 def watch_pages(spark: SparkSession, args: Namespace) -> None:
-    """Archive the quotes of responses as they land."""
+    """Archive responses as de-duplicated CSV snapshots while they land."""
     with _app(spark, args) as app:
-        landed = spark.readStream.schema(QUOTE_PAGES).parquet(args.pages)
-        intake.start_page_archive(app, landed, args.late_days)
+        landed = file_stream(spark).schema(QUOTE_PAGES).parquet(args.pages)
+        intake.start_page_archive(app, landed, args.archive)
 
 
 def watch_archive(spark: SparkSession, args: Namespace) -> None:
@@ -198,7 +197,6 @@ _MONITOR = (
     optional("--trend-moves", "moves a streak must exceed", type=int, default=TREND.warn_count),
     optional("--trend-threshold", "percent", type=float, default=TREND.threshold_pct),
     optional("--leaderboard-size", "places", type=int, default=LEADERBOARD_SIZE),
-    optional("--open-dates", "dates that turnover remembers per stock; all if omitted", type=int),
     optional("--key", "what identifies a stock", choices=("name", "code"), default="name"),
     optional("--may-lack", "fields that a quote may lack", nargs="+", choices=QUOTE_FIELDS),
     optional("--stocks", "analyse only these stock names", nargs="+", metavar="NAME"),
@@ -210,7 +208,6 @@ _OUTPUTS = required(
     choices=[*_PLAIN_OUTPUTS, *_WATERMARKED_OUTPUTS],
     metavar="OUTPUT",
 )
-_LATE_DAYS = optional("--late-days", "how late a page may land", type=int, default=intake.LATE_DAYS)
 _WATCHLIST = required("--watchlist", "Parquet files of followed names")
 
 COMMANDS = (
@@ -230,6 +227,6 @@ COMMANDS = (
     Command(derive, *_QUOTE_TOPIC, *_APP, _OUTPUTS, _TOLERANCE, _FINAL_OFFSET),
     Command(drop_repeats, *_QUOTE_TOPIC, *_APP),
     Command(breakouts, *_QUOTE_TOPIC, *_APP, QUOTES, _WATCHLIST, *_DELIVERY),
-    Command(watch_pages, PAGES, *_APP, _LATE_DAYS),
+    Command(watch_pages, PAGES, ARCHIVE, *_APP),
     Command(watch_archive, ARCHIVE, *_APP),
 )

@@ -1,6 +1,7 @@
 """Filling the snapshot archive, loading it into a typed table, and sending it to a topic."""
 
 import uuid
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,38 +12,82 @@ from quotelytics.operators import envelopes, pages, snapshots
 from quotelytics.operators.series import Series, with_slices
 from quotelytics.operators.snapshots import FILE_ORDER
 from quotelytics.schema import QUOTE_FIELDS
+from quotelytics.session import cached
 from quotelytics.sources import archive
-from quotelytics.sources.tables import Table, write_by_date
+from quotelytics.sources.tables import Table, schema_of, write_by_date
 from quotelytics.sources.topics import Topic
 
 
 def ingest_pages(landed: DataFrame, archive_dir: str, quarantine_dir: str) -> None:
     """Archive landed responses as de-duplicated snapshots, and set unreadable ones aside.
 
-    A rerun replaces its own rounds in both folders and leaves all other rounds.
+    A rerun replaces every round of ``landed`` in both folders, also one that now has no quotes or
+    no unreadable page, and leaves all other rounds.
     """
-    archive.write_snapshots(pages.round_snapshots(landed), archive_dir)
-    writer = pages.unreadable_pages(landed).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(quarantine_dir, "overwrite", list(pages.ROUND))
+    with cached(pages.parse_pages(landed)) as parsed:
+        rounds, rejects = parsed.select(*pages.ROUND).distinct(), pages.unreadable_pages(parsed)
+        kept = pages.round_snapshots(pages.listed_quotes(parsed))
+        archive.write_snapshots(kept, archive_dir, replacing=rounds)
 
+        def replace_rounds(stored: DataFrame, rounds: DataFrame) -> DataFrame:
+            return rejects.unionByName(stored.join(rounds, list(pages.ROUND), "left_anti"))
 
-def quarantine_lines(lines: DataFrame, quarantine_dir: str) -> Table:
-    """Store the lines that cannot be loaded, with their reasons, by the date of their folder."""
+        quarantine = Table(quarantine_dir, schema_of(rejects), "trade_date")
+        quarantine.merge(landed.sparkSession, rounds, replace_rounds)
+
+
+def dates_covered(lines: DataFrame, dates: Iterable[date | str | None] = ()) -> DataFrame:
+    """The ``trade_date`` of each line's folder, and ``dates`` whether or not they have a line."""
+    named = F.lit([str(day) for day in dates if day]).try_cast("array<date>")
+    listed = lines.sparkSession.range(1).select(F.explode(named))
+    return lines.select(snapshots.folder_date().alias("trade_date")).union(listed)
+
+
+def quarantine_lines(
+    lines: DataFrame, quarantine_dir: str, scope: DataFrame | None = None
+) -> Table:
+    """Store the lines that cannot be loaded, with their reasons, by the date of their folder.
+
+    A rerun replaces the dates in ``scope``, by default those of ``lines``.
+    """
     rejects = snapshots.line_rejects(lines).withColumn("trade_date", snapshots.folder_date())
-    return write_by_date(rejects, quarantine_dir)
+    return write_by_date(rejects, quarantine_dir, scope or dates_covered(lines))
+
+
+def derive_by_date(
+    lines: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
+    output_dir: str,
+    quarantine_dir: str,
+    trade_date: date | None = None,
+    archived_dates: Iterable[str] = (),
+) -> Table:
+    """Store what ``derive`` makes of the quotes of one date or of all; quarantine other lines.
+
+    A rerun replaces in both folders every date that it covers, also one that now gives no row. A
+    run on all dates covers those of its lines and the ``archived_dates``, which may have none.
+    """
+    lines = snapshots.of_date(lines, trade_date)
+    scope = dates_covered(lines, [trade_date] if trade_date else archived_dates)
+    quarantine_lines(lines, quarantine_dir, scope)
+    return write_by_date(derive(snapshots.snapshot_quotes(lines)), output_dir, scope)
 
 
 def load_quotes(
-    lines: DataFrame, table_dir: str, quarantine_dir: str, trade_date: date | None = None
+    lines: DataFrame,
+    table_dir: str,
+    quarantine_dir: str,
+    trade_date: date | None = None,
+    archived_dates: Iterable[str] = (),
 ) -> Table:
     """Load the lines of one date or of all into a typed table; quarantine those that do not fit."""
-    lines = snapshots.of_date(lines, trade_date)
-    quarantine_lines(lines, quarantine_dir)
-    quotes = snapshots.snapshot_quotes(lines).select(
-        "trade_date", *FILE_ORDER, market(F.col("code")).alias("market"), *QUOTE_FIELDS
-    )
-    # Rebalancing turns the many small inputs into few files per date, and splits a large date.
-    return write_by_date(quotes.hint("rebalance", "trade_date"), table_dir)
+
+    def typed(quotes: DataFrame) -> DataFrame:
+        columns = ["trade_date", *FILE_ORDER, market(F.col("code")).alias("market"), *QUOTE_FIELDS]
+        # Rebalancing turns the many small inputs into few files per date, and splits a large date.
+        return quotes.select(*columns).hint("rebalance", "trade_date")
+
+    return derive_by_date(lines, typed, table_dir, quarantine_dir, trade_date, archived_dates)
 
 
 def publish_lines(lines: DataFrame, topic: Topic, trade_date: date | None = None) -> None:

@@ -1,31 +1,40 @@
 """The daily batch reports. Each is stored by date, and a rerun replaces the dates it covers."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelytics.functions import clock
-from quotelytics.jobs.archiving import ingest_pages, quarantine_lines
+from quotelytics.jobs.archiving import derive_by_date, ingest_pages
 from quotelytics.operators import daily, snapshots
 from quotelytics.sources import archive
 from quotelytics.sources.tables import Table, write_by_date
 
 
 def publish_market_report(
-    lines: DataFrame, report_dir: str, quarantine_dir: str, trade_date: date | None = None
+    lines: DataFrame,
+    report_dir: str,
+    quarantine_dir: str,
+    trade_date: date | None = None,
+    archived_dates: Iterable[str] = (),
 ) -> Table:
     """Publish how many stocks rose, stayed flat and fell per market, on one date or on all."""
-    quotes = _readable_quotes(lines, quarantine_dir, trade_date)
-    return write_by_date(daily.market_report(quotes), report_dir)
+    report = daily.market_report
+    return derive_by_date(lines, report, report_dir, quarantine_dir, trade_date, archived_dates)
 
 
 def publish_stock_report(
-    lines: DataFrame, report_dir: str, quarantine_dir: str, trade_date: date | None = None
+    lines: DataFrame,
+    report_dir: str,
+    quarantine_dir: str,
+    trade_date: date | None = None,
+    archived_dates: Iterable[str] = (),
 ) -> Table:
     """Publish each stock's average, high, low and return, on one date or on all."""
-    quotes = _readable_quotes(lines, quarantine_dir, trade_date)
-    return write_by_date(daily.stock_report(quotes), report_dir)
+    report = daily.stock_report
+    return derive_by_date(lines, report, report_dir, quarantine_dir, trade_date, archived_dates)
 
 
 def ingest_and_report(
@@ -33,13 +42,7 @@ def ingest_and_report(
 ) -> Table:
     """Archive landed responses, then publish their dates' market report from the archive."""
     ingest_pages(landed, archive_dir, quarantine_dir)
-    landed_dates = landed.select(clock.trade_date(F.col("epoch_s"))).distinct()
-    dates = [day for (day,) in landed_dates.collect()]
+    scope = landed.select(clock.trade_date(F.col("epoch_s")).alias("trade_date")).distinct()
+    dates = [day for (day,) in scope.collect()]
     quotes = snapshots.snapshot_quotes(archive.read_lines(landed.sparkSession, archive_dir, dates))
-    return write_by_date(daily.market_report(quotes), report_dir)
-
-
-def _readable_quotes(lines: DataFrame, quarantine_dir: str, trade_date: date | None) -> DataFrame:
-    lines = snapshots.of_date(lines, trade_date)
-    quarantine_lines(lines, quarantine_dir)
-    return snapshots.snapshot_quotes(lines)
+    return write_by_date(daily.market_report(quotes), report_dir, scope)

@@ -1,5 +1,7 @@
 """JSON envelopes: how quote lines travel on the quote topic. All of this works on streams too."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,12 +84,12 @@ def judge_messages(messages: DataFrame, required: tuple[str, ...] = QUOTE_FIELDS
 
 
 def valid_quotes(judged: DataFrame) -> DataFrame:
-    """The judged messages that are valid, as typed quotes with their offset and broker time.
+    """The judged messages that are valid, as typed quotes with their position and broker time.
 
     An amount that is no number reads as 0.
     """
     day = trade_date(F.col("epoch_s")).alias("trade_date")
-    quotes = accepted(judged).select("msg_offset", "record_ts", day, *QUOTE_FIELDS)
+    quotes = accepted(judged).select("partition_id", "msg_offset", "record_ts", day, *QUOTE_FIELDS)
     return quotes.withColumn("amount", F.coalesce("amount", F.lit(0.0)))
 
 
@@ -96,6 +98,15 @@ def decode(messages: DataFrame) -> DataFrame:
     return valid_quotes(judge_messages(messages))
 
 
+def require_one_partition(partitions: Collection[int]) -> None:
+    """Refuse quotes from several partitions, whose offsets collide and say nothing about order."""
+    if len(partitions) > 1:
+        raise ValueError(
+            f"quotes come from the partitions {sorted(partitions)}, but this job follows the "
+            "offsets of one; send them under one key, or run a job for each partition"
+        )
+
+
 def message_rejects(judged: DataFrame) -> DataFrame:
     """Exactly the judged messages that :func:`valid_quotes` leaves out, each with its reason."""
     reason = F.when(F.col("is_envelope"), F.col("reason")).otherwise("no_envelope")

@@ -57,28 +57,40 @@ def _with_values(items: DataFrame) -> DataFrame:
     )
 
 
-def listed_quotes(pages: DataFrame) -> DataFrame:
-    """One typed row per listed quote, stamped with its page's time. Works on streams too."""
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """A typed row per listed quote, and one without a ``position`` per response that lists none.
+
+    Each row has its page's time and ``outcome``, and the ``body`` if that is not JSON.
+    """
     items = _responses(pages).select(
-        *ROUND, "epoch_s", "page", F.posexplode_outer("listed").alias("position", "item")
+        *ROUND,
+        "epoch_s",
+        "page",
+        "outcome",
+        F.when(F.col("document").isNull(), F.col("body")).alias("body"),
+        F.posexplode_outer("listed").alias("position", "item"),
     )
-    return _with_values(items.where(F.col("item").isNotNull())).drop("item")
+    return _with_values(items).drop("item")
 
 
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """Failed requests and bodies that are not JSON. Works on streams too."""
-    unreadable = _responses(pages).where(F.col("document").isNull())
+def unreadable_pages(parsed: DataFrame) -> DataFrame:
+    """The failed requests and the bodies that are not JSON, among parsed pages."""
+    unreadable = parsed.where(F.col("outcome").isin("failed", "not_json"))
     return unreadable.select(*ROUND, "page", "epoch_s", "outcome", "body")
 
 
-def round_snapshots(pages: DataFrame) -> DataFrame:
-    """Each crawl round's quotes, keeping the first of those that differ only in time.
+def listed_quotes(parsed: DataFrame) -> DataFrame:
+    """The quotes of parsed pages, each with its round and its place in the listing order."""
+    return parsed.where(F.col("position").isNotNull()).select(*ROUND, *VALUE_FIELDS, *LISTING_ORDER)
+
+
+def round_snapshots(listed: DataFrame) -> DataFrame:
+    """Each crawl round's listed quotes, keeping the first of those that differ only in time.
 
     Pages overlap, so one round lists many stocks twice.
     """
     return (
-        listed_quotes(pages)
-        .groupBy(*ROUND, *VALUE_FIELDS)
+        listed.groupBy(*ROUND, *VALUE_FIELDS)
         .agg(F.min(F.struct(*LISTING_ORDER)).alias("first"))
         .select(*ROUND, *VALUE_FIELDS, "first.*")
     )
@@ -98,12 +110,9 @@ def round_counts(pages: DataFrame) -> DataFrame:
 
     The service marks the end of a round by answering with JSON that lists nothing.
     """
-    items = _responses(pages).select(
-        *ROUND, "epoch_s", "page", "outcome", F.posexplode_outer("listed").alias("position", "item")
-    )
-    values = F.when(F.col("item").isNotNull(), F.struct(*VALUE_FIELDS))
+    values = F.when(F.col("position").isNotNull(), F.struct(*VALUE_FIELDS))
     return (
-        _with_values(items)
+        parse_pages(pages)
         .groupBy(*ROUND)
         .agg(
             F.count_distinct("page", "epoch_s").alias("page_count"),

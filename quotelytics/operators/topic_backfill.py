@@ -5,9 +5,10 @@ it need not be sorted into a topic, and no state is stored along the way.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotelytics.operators import trend, turnover
-from quotelytics.operators.envelopes import decode
+from quotelytics.operators.envelopes import decode, require_one_partition
 from quotelytics.operators.series import Series, with_slices
 from quotelytics.rules import TREND, TrendRule
 from quotelytics.schema import OFFSET_ORDER
@@ -32,6 +33,7 @@ def turnover_increments(messages: DataFrame) -> DataFrame:
 
 def _sliced_quotes(messages: DataFrame, *fields: str) -> DataFrame:
     """The valid quotes with the given further fields, decoded once."""
-    quotes = decode(messages)
-    decoded = materialize(quotes.select("msg_offset", "name", "code", "price", *fields), "decoded")
-    return with_slices(decoded, OFFSET_ORDER)
+    quotes = decode(messages).select("partition_id", "msg_offset", "name", "code", "price", *fields)
+    decoded = materialize(quotes, "decoded")
+    require_one_partition(decoded.agg(F.collect_set("partition_id")).first()[0])
+    return with_slices(decoded.drop("partition_id"), OFFSET_ORDER)

@@ -10,9 +10,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelytics.functions.clock import DAY_S
+from quotelytics.jobs import reports
 from quotelytics.operators import envelopes
 from quotelytics.session import new_work_folder
+from quotelytics.sources import archive
 from quotelytics.sources.datasets import read_quotes, read_table, stream_table
 from quotelytics.sources.topics import FolderTopic
 from quotelytics.streaming import (
@@ -52,14 +53,25 @@ def _quotes_in_any_order(app: StreamApp, data_dir: str) -> DataFrame:
     return envelopes.decode(stream_table(app.spark, data_dir, "quote_messages"))
 
 
-def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive responses as they land, de-duplicating each round across batches."""
-    times = read_table(spark, data_dir, "quote_pages").agg(F.max("epoch_s") - F.min("epoch_s"))
-    recorded_days = (times.first()[0] or 0) // DAY_S + 1
+def _archive_landing_pages(spark: SparkSession, data_dir: str) -> str:
+    """The folder of an archive that a stream has filled with the landed pages."""
     with _new_app(spark, "page-archive") as app:
         landed = stream_table(spark, data_dir, "quote_pages")
-        archive = intake.start_page_archive(app, landed, late_days=recorded_days)
-    return archive.read(spark)
+        intake.start_page_archive(app, landed, app.path("archive"))
+    return app.path("archive")
+
+
+def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive responses as they land, de-duplicating each round across batches."""
+    return archive.read_snapshots(spark, _archive_landing_pages(spark, data_dir))
+
+
+def stream_pages_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive responses as they land, and publish the daily market report from that archive."""
+    lines = archive.read_lines(spark, _archive_landing_pages(spark, data_dir))
+    work = new_work_folder(spark, "market-report")
+    report = reports.publish_market_report(lines, f"{work}/report", f"{work}/quarantine")
+    return report.read(spark).withColumnRenamed("line_count", "quote_count")
 
 
 def stream_archive_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,9 +200,7 @@ def stream_turnover_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_confirmed_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the trend alerts that a turnover jump in the same stock has just confirmed."""
     with _new_app(spark, "confirmed-trends") as app:
-        topic = _replay(app, data_dir)
-        watermark = Watermark.lossless(topic.read(spark))
-        alerts = trends.start_confirmed_trends(app, _quotes_of(app, topic), watermark)
+        alerts = trends.start_confirmed_trends(app, _quotes_of(app, _replay(app, data_dir)))
     return alerts.read(spark)
 
 

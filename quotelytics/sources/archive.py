@@ -1,117 +1,159 @@
-"""The snapshot archive: headerless UTF-8 CSV, one folder per trade date, rounds kept separate.
+"""The snapshot archive: headerless UTF-8 CSV, a folder per trade date and a file per round.
 
-Two layouts are read, also side by side in one folder:
+Two kinds of file are read, also side by side in one folder:
 
 * ``2025-03-24/stock_2025-03-24_17th.txt``, as a crawler uploads it;
-* ``trade_date=2025-03-24/round_no=17/part-*.csv``, as :func:`write_snapshots` writes it.
+* ``2025-03-24/stock_2025-03-24_17th.0.csv``, as :func:`write_snapshots` writes it. A round of
+  very many pages goes on in ``.1.csv`` and so on.
 
 A snapshot file lists each stock about once, so it is small and is read in one piece.
 """
 
-from collections.abc import Iterable
-from contextlib import AbstractContextManager
+from collections.abc import Iterable, Iterator
 from datetime import date
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelytics.operators.pages import LISTING_ORDER, ROUND
 from quotelytics.schema import QUOTE, QUOTE_FIELDS, SNAPSHOT_LINES
-from quotelytics.session import default_settings, partition_count
+from quotelytics.session import partition_count, ship_task_code
 from quotelytics.sources import folders
-from quotelytics.sources.tables import empty
+from quotelytics.sources.files import published_file
+from quotelytics.sources.tables import empty, file_stream
 
-LINES_PER_FILE = 100_000
+PAGES_PER_FILE = 100
 
 # Quotes are doubled rather than escaped, and white space belongs to the name.
 _CSV = {
-    "header": "false",
-    "encoding": "UTF-8",
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 _WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
+_WRITTEN_FILES = {"pathGlobFilter": "stock_*th.*.csv", "recursiveFileLookup": "true"}
+_WRITTEN_NAME = r"\Astock_(.+)_(-?\d+)th\.(\d+)\.csv\z"
+_DATE_FOLDER = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
-_PART_FILE = r"/trade_date=([^/]+)/round_no=([^/]+)/part-(\d+)-[^/]*\.c(\d+)\.csv\z"
-
-# Part files are well-formed CSV, where an enclosed line feed does not end a record. Uploaded files
-# may hold cut lines, so there every line feed does.
+# Written files are well-formed CSV, where an enclosed line feed does not end a record. Uploaded
+# files may hold cut lines, so there every line feed does.
 _CSV_RECORD = r'((?:[^"\n]++|"[^"]*+")++)'
 _TEXT_LINE = r"(?!\z)([^\n]*+)\n?"
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def write_snapshots(
-    snapshots: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE
+    snapshots: DataFrame,
+    folder: str,
+    replacing: DataFrame | None = None,
+    pages_per_file: int = PAGES_PER_FILE,
 ) -> None:
-    """Archive quotes in listing order, replacing their own rounds and leaving all others.
+    """Archive whole rounds in listing order, and leave the files of all other rounds.
 
-    Tasks take ranges of whole pages, which gives most rounds one file and spreads an outsized one
-    over many. The cost lies in creating files rather than in bytes, so ranges are not coalesced.
+    Files of the rounds in ``replacing`` that get no quotes are left empty. Each task puts its own
+    files in place, one atomic rename each, so nothing is committed serially and a write that was
+    stopped can simply be repeated.
     """
-    tasks = partition_count(snapshots.sparkSession)
+    spark = snapshots.sparkSession
+    folders.create(spark, folder)
+    root = folders.qualified(spark, folder)
+    lines = snapshots.select(
+        *ROUND,
+        F.greatest(F.floor(F.col("page") / pages_per_file), F.lit(0)).alias("piece"),
+        *LISTING_ORDER,
+        F.concat(F.to_csv(F.struct(*QUOTE_FIELDS), _CSV), F.lit("\n")).alias("line"),
+    )
+    if replacing is not None and folders.names_in(spark, folder):
+        blanks = _written_files(folder, replacing).withColumn("line", F.lit(""))
+        lines = lines.unionByName(blanks, allowMissingColumns=True)
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, texts in groupby(_texts_by_file(batches), itemgetter(0)):
+            with published_file(f"{root}/{name}") as file:
+                file.writelines(text for _, text in texts)
+        yield from ()
+
+    ship_task_code()
+    day = F.col("trade_date").cast("string")
+    name = F.format_string("%s/stock_%s_%dth.%d.csv", day, day, "round_no", "piece")
     (
-        snapshots.repartitionByRange(tasks, *ROUND, "epoch_s", "page")
-        .sortWithinPartitions(*ROUND, *LISTING_ORDER)
-        .select(*QUOTE_FIELDS, *ROUND)
-        .write.partitionBy(*ROUND)
-        .options(**_CSV, partitionOverwriteMode="dynamic", maxRecordsPerFile=lines_per_file)
-        .save(folder, "csv", "overwrite")
+        lines.repartition(partition_count(spark), *ROUND, "piece")
+        .sortWithinPartitions(*ROUND, "piece", *LISTING_ORDER)
+        .select(name.alias("file"), "line")
+        .mapInArrow(write, "file string")
+        .write.save(format="noop", mode="append")
     )
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The quotes that :func:`write_snapshots` archived, typed, with their date and round."""
-    schema = f"{QUOTE}, trade_date date, round_no bigint"
-    with _listing_many_folders(spark):
-        archived = spark.read.load(folder, "csv", schema, multiLine="true", **_CSV)
-    return archived.select(*ROUND, *QUOTE_FIELDS)
+    archived = spark.read.load(folder, "csv", QUOTE, multiLine="true", **_CSV, **_WRITTEN_FILES)
+    return archived.select(*_name_parts()[:2], *QUOTE_FIELDS)
+
+
+def archived_dates(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the archive's date folders, also of those that no longer hold a line."""
+    return [path.rpartition("/")[2] for path in folders.matching(spark, folder, _DATE_FOLDER)]
 
 
 def read_lines(spark: SparkSession, folder: str, dates: Iterable[date] | None = None) -> DataFrame:
     """The archive's lines as ``file_path``, ``line_no`` and ``line``, of some dates or of all."""
-    paths = [folder]
-    if dates is not None:
-        layouts = (f"{folder}/{prefix}{day}" for day in dates for prefix in ("", "trade_date="))
-        paths = [path for path in layouts if folders.exists(spark, path)]
+    paths = [folder] if dates is None else _date_folders(spark, folder, dates)
     if not paths:
         return empty(spark, SNAPSHOT_LINES)
-    with _listing_many_folders(spark):
-        files = spark.read.load(paths, "text", **_WHOLE_FILES)
-    return _split_into_lines(files)
+    return _split_into_lines(spark.read.load(paths, "text", **_WHOLE_FILES))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_trigger: int = 10_000) -> DataFrame:
     """Like :func:`read_lines`, as a stream that picks up each file once when it lands."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
-    return _split_into_lines(reader.load(folder, "text", **_WHOLE_FILES))
+    return _split_into_lines(
+        file_stream(spark, files_per_trigger).load(folder, "text", **_WHOLE_FILES)
+    )
 
 
-def _listing_many_folders(spark: SparkSession) -> AbstractContextManager:
-    """Have each listing task take many round folders, rather than start one task for each."""
-    return default_settings(spark, {_LISTING_TASKS: str(partition_count(spark))})
+def _date_folders(spark: SparkSession, folder: str, dates: Iterable[date]) -> list[str]:
+    return [path for day in dates if folders.exists(spark, path := f"{folder}/{day}")]
 
 
-def _split_into_lines(files: DataFrame) -> DataFrame:
-    """Split files into lines. The part files of a round appear as its one snapshot file."""
-    path = F.col("_metadata.file_path")
-    day, round_no, task, piece = (F.regexp_extract(path, _PART_FILE, n) for n in (1, 2, 3, 4))
+def _name_parts() -> list[Column]:
+    """The ``trade_date``, ``round_no`` and ``piece`` in the name of the file that is being read."""
+    kinds = {"trade_date": "date", "round_no": "bigint", "piece": "bigint"}
+    return [
+        F.regexp_extract("_metadata.file_name", _WRITTEN_NAME, group).try_cast(kind).alias(name)
+        for group, (name, kind) in enumerate(kinds.items(), 1)
+    ]
 
-    def by_layout(part_file: Column, uploaded_file: Column) -> Column:
-        return F.when(path.rlike(_PART_FILE), part_file).otherwise(uploaded_file)
 
-    file_path = by_layout(
-        F.format_string("%s/stock_%s_%sth.txt", day, day, round_no),
-        F.substring_index(path, "/", -2),
-    )
-    # Line numbers only have to rise, so each part file gets a range of its own.
-    lines_before = by_layout(
-        F.shiftleft(task.cast("bigint"), 42) + F.shiftleft(piece.cast("bigint"), 24), F.lit(0)
-    )
-    lines = F.regexp_extract_all("value", by_layout(F.lit(_CSV_RECORD), F.lit(_TEXT_LINE)), 1)
+def _written_files(folder: str, rounds: DataFrame) -> DataFrame:
+    """The files that ``rounds`` have so far. Only their own dates are listed, and none is read."""
+    spark = rounds.sparkSession
+    dates = [day for (day,) in rounds.select("trade_date").distinct().collect()]
+    files = spark.read.load(_date_folders(spark, folder, dates), "binaryFile", **_WRITTEN_FILES)
+    return files.select(*_name_parts()).join(rounds, list(ROUND), "left_semi")
+
+
+def _texts_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Each run of lines that belong to one file, as that file's name and their bytes."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file"])
+        bounds = pa.array([0, *runs.run_ends.to_pylist()], pa.int32())
+        lines = pa.ListArray.from_arrays(bounds, batch["line"].cast(pa.binary()))
+        yield from zip(runs.values.to_pylist(), pc.binary_join(lines, b"").to_pylist())
+
+
+def _split_into_lines(files: DataFrame) -> DataFrame:
+    """Split files into lines. The written files of a round appear as its one snapshot file."""
+    path = F.substring_index("_metadata.file_path", "/", -2)
+    file_path = F.regexp_replace(path, r"th\.\d+\.csv\z", "th.txt")
+    piece = _name_parts()[2]
+    # Line numbers only have to rise, so each file of a round gets a range of its own.
+    lines_before = F.shiftleft(F.zeroifnull(piece), 32)
+    record = F.when(piece.isNull(), _TEXT_LINE).otherwise(_CSV_RECORD)
+    lines = F.regexp_extract_all("value", record, 1)
     return (
         files.select(file_path.alias("file_path"), lines_before.alias("base"), lines.alias("lines"))
         .select("file_path", "base", F.posexplode_outer("lines").alias("index", "line"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelytics import schema
-from quotelytics.session import core_count
+from quotelytics.sources.tables import file_stream
 
 SCHEMAS = {
     "quotes": schema.QUOTE_HISTORY,
@@ -42,6 +42,5 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table as a stream, one file per core and trigger, in no particular order."""
-    reader = spark.readStream.option("maxFilesPerTrigger", core_count(spark))
     # A stream refuses the path of a single file, but takes a glob that matches a file or a folder.
-    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -1,6 +1,7 @@
 """The few folder operations that readers and writers need, on any Hadoop file system."""
 
-import time
+import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -35,20 +36,25 @@ def create(spark: SparkSession, path: str) -> None:
 
 
 def names_in(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder that Spark does not treat as hidden, oldest first."""
+    """The sorted names in a folder that Spark does not treat as hidden."""
     system, location = _resolve(spark, path)
     if not system.exists(location):
         return []
-    statuses = system.listStatus(location)
-    entries = ((status.getModificationTime(), status.getPath().getName()) for status in statuses)
-    return [name for _, name in sorted(entries) if not name.startswith(("_", "."))]
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def size_of(spark: SparkSession, pattern: str) -> int:
-    """The bytes in all files and folders that match the glob ``pattern``."""
-    system, location = _resolve(spark, pattern)
-    matches = system.globStatus(location) or ()
-    return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
+def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths below ``folder`` that match the glob ``pattern``, from the last name backwards."""
+    literal = re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder)
+    system, location = _resolve(spark, f"{literal}/{pattern}")
+    return (match.getPath().toString() for match in reversed(system.globStatus(location) or ()))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a working folder. Only for one that the caller has itself made in this run."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
@@ -59,12 +65,14 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
-def touch_in_order(spark: SparkSession, paths: list[str]) -> None:
-    """Give the files strictly rising modification times, which is how a file stream orders them."""
-    for path in paths:
-        system, location = _resolve(spark, path)
-        time.sleep(0.001)
-        now_ms = time.time_ns() // 1_000_000
-        system.setTimes(location, now_ms, -1)
-        if system.getFileStatus(location).getModificationTime() != now_ms:
-            raise OSError(f"{path} is on a file system that cannot set modification times")
+def modified_ms(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, in epoch milliseconds."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
+def try_set_modified_ms(spark: SparkSession, path: str, moment: int) -> bool:
+    """Set when a file was last changed, and tell whether that worked. Object stores ignore it."""
+    system, location = _resolve(spark, path)
+    system.setTimes(location, moment, -1)
+    return system.getFileStatus(location).getModificationTime() == moment

@@ -1,17 +1,22 @@
 """Tables in plain files. Every read uses a declared schema, so none starts by inferring one."""
 
+import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from quotelytics.session import cached
+from quotelytics.session import cached, core_count
 from quotelytics.sources import folders
 
 BATCH_ID = "batch_id"
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_JOURNAL = "_journal"
+
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame without rows, which the optimizer knows to be empty."""
@@ -23,6 +28,15 @@ def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 
 
+def file_stream(spark: SparkSession, files_per_trigger: int | None = None) -> DataStreamReader:
+    """A reader of landing files, in bounded batches that by default hold one file per core.
+
+    Spark would silently skip a file that is dated a week before the newest; this reader skips none.
+    """
+    limit = files_per_trigger or core_count(spark)
+    return spark.readStream.options(maxFilesPerTrigger=limit, maxFileAge="365000d")
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of data files, optionally with a subfolder for each value of ``partition_by``."""
@@ -33,20 +47,28 @@ class Table:
     file_format: str = "parquet"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The stored rows; none if nothing has been written yet."""
-        if not folders.exists(spark, self.path):
-            return empty(spark, self.schema)
-        stored = spark.read.load(self.path, self.file_format, self.schema)
-        return stored.select(*StructType.fromDDL(self.schema).names)
+        """The stored rows, those of a merge that was stopped included; none if there are none."""
+        rows = self._read_files(spark)
+        for entry in self._unapplied(spark):
+            replaced = self._folder_name(F.col(self.partition_by)).isin(entry._partitions(spark))
+            rows = rows.where(~replaced).unionByName(entry._read_files(spark))
+        return rows
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The stored rows and those appended later, as a stream."""
-        return spark.readStream.load(self.path, self.file_format, self.schema)
+        return file_stream(spark).load(self.path, self.file_format, self.schema)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` lie, and leave all others as they are."""
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self._partition_column()).save(self.path, self.file_format, "overwrite")
+    def replace_partitions(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
+        """Replace the partitions in which ``rows`` lie, and leave all others as they are.
+
+        ``scope`` lists, in the partition column, what the input behind ``rows`` covered. Those
+        partitions are replaced even if no row lies in them any more.
+        """
+        spark, covered = rows.sparkSession, set()
+        if scope is not None and self._partitions(spark):
+            names = scope.select(self._folder_name(F.col(self.partition_by))).distinct()
+            covered = {name for (name,) in names.collect()}
+        self._replace(rows, covered)
 
     def merge(
         self,
@@ -58,13 +80,29 @@ class Table:
 
         Other partitions are neither read nor written. Returns the touched partition values; finding
         them takes a pass over that column of ``incoming``, so cache it if it is costly.
+
+        Stored rows are never the only copy while they are replaced. The new version is first
+        committed to a journal, from which readers, and the next merge, take it after a stop.
         """
-        partition = self._partition_column()
-        touched = [row[0] for row in incoming.select(partition).distinct().collect()]
-        if touched:
-            stored = self.read(spark).where(F.col(partition).isin(touched))
-            self.replace_partitions(combine(stored, incoming).hint("rebalance", partition))
-        return touched
+        for entry in self._unapplied(spark):
+            self._apply(spark, entry)
+        partition = F.col(self._partition_column())
+        named = incoming.select(self._folder_name(partition), partition)
+        touched = dict(named.distinct().collect())
+        values = list(touched.values())
+        stored = self._read_files(spark).where(partition.isin(values))
+        merged = combine(stored, incoming).hint("rebalance", self.partition_by)
+        if touched.keys() & self._partitions(spark):
+            entry = replace(self, path=f"{self.path}/{_JOURNAL}/{uuid.uuid4().hex}")
+            entry.replace_partitions(merged)
+            for name in [*touched, "_committed"]:
+                folders.create(spark, f"{entry.path}/{name}")
+            self._apply(spark, entry)
+            folders.remove_own(spark, f"{entry.path}/_committed")
+            folders.remove_own(spark, entry.path)
+        elif touched:
+            self.replace_partitions(merged)
+        return values
 
     def upsert(self, spark: SparkSession, incoming: DataFrame, keys: list[str]) -> list:
         """Insert ``incoming``, replacing stored rows with equal ``keys``. See :meth:`merge`."""
@@ -75,16 +113,50 @@ class Table:
         with cached(incoming):
             return self.merge(spark, incoming, combine)
 
+    def _read_files(self, spark: SparkSession) -> DataFrame:
+        if not folders.exists(spark, self.path):
+            return empty(spark, self.schema)
+        stored = spark.read.load(self.path, self.file_format, self.schema)
+        return stored.select(*StructType.fromDDL(self.schema).names)
+
+    def _replace(self, rows: DataFrame, covered: set[str]) -> None:
+        """Write ``rows``, and then no rows to the ``covered`` partitions that this left alone."""
+        spark = rows.sparkSession
+        before = {name: folders.names_in(spark, f"{self.path}/{name}") for name in covered}
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self._partition_column()).save(self.path, self.file_format, "overwrite")
+        for name, files in before.items():
+            if files and folders.names_in(spark, f"{self.path}/{name}") == files:
+                nothing = empty(spark, self.schema).drop(self.partition_by)
+                nothing.write.save(f"{self.path}/{name}", self.file_format, "overwrite")
+
+    def _unapplied(self, spark: SparkSession) -> list["Table"]:
+        """The journal entry, if any, of a merge that was stopped after its commit."""
+        marks = folders.matching(spark, self.path, f"{_JOURNAL}/*/_committed")
+        entries = (replace(self, path=mark.rpartition("/")[0]) for mark in marks)
+        return [entry for entry in entries if not folders.exists(spark, f"{entry.path}/_applied")]
+
+    def _apply(self, spark: SparkSession, entry: "Table") -> None:
+        self._replace(entry._read_files(spark), entry._partitions(spark))
+        folders.create(spark, f"{entry.path}/_applied")
+
+    def _partitions(self, spark: SparkSession) -> set[str]:
+        return set(folders.names_in(spark, self.path))
+
+    def _folder_name(self, value: Column) -> Column:
+        spelled = F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
+        return F.concat(F.lit(f"{self.partition_by}="), spelled)
+
     def _partition_column(self) -> str:
         if self.partition_by is None:
             raise ValueError(f"{self.path} has no partitions to replace")
         return self.partition_by
 
 
-def write_by_date(rows: DataFrame, path: str) -> Table:
-    """Store ``rows`` by ``trade_date``. A rerun replaces its own dates and leaves the others."""
+def write_by_date(rows: DataFrame, path: str, scope: DataFrame | None = None) -> Table:
+    """Store ``rows`` by ``trade_date``. A rerun replaces their dates and those in ``scope``."""
     table = Table(path, schema_of(rows), "trade_date")
-    table.replace_partitions(rows)
+    table.replace_partitions(rows, scope)
     return table
 
 
@@ -103,12 +175,8 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch, unless an earlier attempt has: readers may already know its files."""
         if not folders.exists(rows.sparkSession, self._folder_of(batch_id)):
-            self.replace(rows, batch_id)
-
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the table's columns of one batch, in place of what an earlier attempt stored."""
-        columns = StructType.fromDDL(self.schema).names
-        self._table.replace_partitions(rows.select(*columns, F.lit(batch_id).alias(BATCH_ID)))
+            columns = StructType.fromDDL(self.schema).names
+            self._table.replace_partitions(rows.select(*columns, F.lit(batch_id).alias(BATCH_ID)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all batches."""
@@ -124,9 +192,9 @@ class BatchTable:
         return self.read_batch(spark, max(written, default=0))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The rows as a stream, whole batches at a time."""
+        """The rows as a stream, earlier batches first."""
         folders.create(spark, self.path)
-        reader = spark.readStream.option("recursiveFileLookup", "true")
+        reader = file_stream(spark).option("recursiveFileLookup", "true")
         return reader.load(self.path, self.file_format, self.schema)
 
     def _folder_of(self, batch_id: int) -> str:

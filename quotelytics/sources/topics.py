@@ -4,25 +4,31 @@ Both yield records with the columns ``msg_offset``, ``topic``, ``partition_id``,
 ``msg_key`` and ``msg_value``, in micro-batches of bounded size that follow the offsets.
 """
 
+import json
 import re
+import time
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from quotelytics.functions.text import json_object
+from quotelytics.functions.text import json_object, split_fields
 from quotelytics.schema import QUOTE_MESSAGES
 from quotelytics.session import core_count, new_work_folder, partition_count
 from quotelytics.sources import folders
+from quotelytics.sources.tables import file_stream
 
 # What one task reads. A micro-batch has at most one such segment per core.
 SEGMENT_RECORDS = 1_000_000
 
+# Object stores date their files to the second.
+_CLOCK_TICK_S = 1
+
 _PART_FILE = re.compile(r"part-(\d+)-.*-c(\d+)\.")
 
 
@@ -54,8 +60,8 @@ class FolderTopic:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream, from the earliest unless the query has saved progress."""
         folders.create(spark, self.path)
-        reader = spark.readStream.option("maxFilesPerTrigger", self._trigger_width(spark))
-        return reader.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        reader = file_stream(spark, self._trigger_width(spark)).schema(self.schema)
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
     def read_new(self, spark: SparkSession, bookmark: str) -> DataFrame:
         """A stream of the records that arrive after the first call with this ``bookmark`` path."""
@@ -67,7 +73,7 @@ class FolderTopic:
     def send(self, messages: DataFrame, order: Sequence[str], delivery: str) -> None:
         """Append ``msg_key`` and ``msg_value`` in ``order``. Other columns are stored alongside."""
         spark = messages.sparkSession
-        if folders.exists(spark, f"{self.path}/{delivery}"):
+        if self._has(spark, delivery):
             return
         # Within sorted ranges this id is a row's place in the order, on every attempt of a task.
         address = {
@@ -78,45 +84,77 @@ class FolderTopic:
         }
         self._deliver(messages.orderBy(*order).withColumns(address), delivery)
 
-    def load(self, records: DataFrame, delivery: str, min_triggers: int = 1) -> None:
-        """Append ``records`` as they are, to be read in at least ``min_triggers`` batches."""
+    def load(self, records: DataFrame, delivery: str, min_triggers: int | None = None) -> None:
+        """Append ``records`` as they are.
+
+        With ``min_triggers`` every task writes a segment, and there are enough for that many
+        batches. Without, Spark may merge small ranges into one file.
+        """
         spark = records.sparkSession
-        if folders.exists(spark, f"{self.path}/{delivery}"):
+        if self._has(spark, delivery):
             return
-        if min_triggers == 1:
-            # Without a number of ranges, Spark may merge small ones into one file.
+        if min_triggers is None:
             ranges = records.repartitionByRange("msg_offset")
         else:
-            tasks = max(min_triggers * self._trigger_width(spark), partition_count(spark))
-            ranges = records.repartitionByRange(tasks, "msg_offset")
+            enough = min_triggers * self._trigger_width(spark) if min_triggers > 1 else 1
+            ranges = records.repartitionByRange(max(enough, partition_count(spark)), "msg_offset")
         self._deliver(ranges.sortWithinPartitions("msg_offset"), delivery)
 
     def _trigger_width(self, spark: SparkSession) -> int:
         return self.segments_per_trigger or core_count(spark)
 
     def _next_offset(self, spark: SparkSession) -> int:
-        for delivery in reversed(folders.names_in(spark, self.path)):
-            records = spark.read.schema(self.schema).parquet(f"{self.path}/{delivery}")
+        for delivery in folders.matching(spark, self.path, "[0-9]*"):
+            records = spark.read.schema(self.schema).parquet(delivery)
             (newest,) = records.agg(F.max("msg_offset")).first()
             if newest is not None:
                 return newest + 1
         return 0
 
+    def _has(self, spark: SparkSession, delivery: str) -> bool:
+        return any(folders.matching(spark, self.path, f"{'?' * 10}-{delivery}"))
+
     def _deliver(self, ordered: DataFrame, delivery: str) -> None:
+        """Add a numbered folder of segments, dated in their order, which a file stream follows."""
         spark = ordered.sparkSession
+        number, earliest_ms = 0, time.time_ns() // 1_000_000
+        if latest := next(folders.matching(spark, self.path, "[0-9]*"), None):
+            number = int(latest.rpartition("/")[2].partition("-")[0]) + 1
+            if segment := next(folders.matching(spark, latest, "part-*"), None):
+                earliest_ms = max(earliest_ms, folders.modified_ms(spark, segment) + 1)
         hidden = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        folders.touch_in_order(spark, _write_segments(ordered, hidden))
-        folders.rename(spark, hidden, f"{self.path}/{delivery}")
+        segments = _write_segments(ordered, hidden)
+        dated = enumerate(segments, earliest_ms)
+        if not all(folders.try_set_modified_ms(spark, path, moment) for moment, path in dated):
+            hidden = _rewritten_in_turn(spark, hidden, segments, ordered.schema)
+        folders.rename(spark, hidden, f"{self.path}/{number:010d}-{delivery}")
+
+
+def _rewritten_in_turn(
+    spark: SparkSession, folder: str, segments: list[str], schema: StructType
+) -> str:
+    """Where files cannot be dated, write them again in turn, and return the new folder."""
+    for segment in segments:
+        time.sleep(_CLOCK_TICK_S)
+        spark.read.schema(schema).parquet(segment).coalesce(1).write.parquet(f"{folder}+", "append")
+    folders.remove_own(spark, folder)
+    return f"{folder}+"
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's Kafka connector on the class path; delivers at least once."""
+    """A Kafka topic. Needs Spark's Kafka connector on the class path; delivers at least once.
+
+    Messages keep their one key, and so one partition and one order, unless they are sent
+    ``by_stock``. Jobs that depend on order then follow one ``partition`` each.
+    """
 
     servers: str
     name: str
     schema: str = QUOTE_MESSAGES
     connector: str = "kafka"
+    by_stock: bool = False
+    partition: int | None = None
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream, from the earliest unless the query has saved progress."""
@@ -129,19 +167,21 @@ class KafkaTopic:
     def send(self, messages: DataFrame, order: Sequence[str], delivery: str) -> None:
         """Produce ``msg_key`` and ``msg_value`` in ``order``.
 
-        Parallel producers would interleave. So more than one segment of messages is sorted in
-        parallel into the shared folder, and sent from there one segment after another.
+        Sent by stock, the key is the stock's name, each key keeps its order, and all tasks produce
+        at once. One total order allows only one producer at a time: the messages are then sorted
+        in parallel into the shared folder, and sent from there one segment after another.
         """
         spark = messages.sparkSession
         messages = messages.select("msg_key", "msg_value", *order)
-        segments: Iterable[DataFrame] = [messages]
-        if messages.count() > SEGMENT_RECORDS:
-            files = _write_segments(messages.orderBy(*order), new_work_folder(spark, delivery))
-            segments = (spark.read.schema(messages.schema).parquet(file) for file in files)
-        for segment in segments:
-            in_one_task = segment.repartition(1).sortWithinPartitions(*order)
-            records = in_one_task.selectExpr("msg_key AS key", "msg_value AS value")
-            records.write.save(format=self.connector, mode="append", **self._producer_options)
+        if self.by_stock:
+            name = F.get(split_fields(F.get_json_object("msg_value", "$.value")), 0)
+            keyed = messages.withColumn("msg_key", F.coalesce(name, "msg_key"))
+            self._produce(keyed.repartition(partition_count(spark), "msg_key"), order)
+        else:
+            outbox = new_work_folder(spark, "outbox")
+            for file in _write_segments(messages.orderBy(*order), outbox):
+                self._produce(spark.read.schema(messages.schema).parquet(file).coalesce(1), order)
+            folders.remove_own(spark, outbox)
 
     def json_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that produces each row of a stream as one JSON object."""
@@ -152,10 +192,16 @@ class KafkaTopic:
     def _producer_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
+    def _produce(self, messages: DataFrame, order: Sequence[str]) -> None:
+        ordered = messages.sortWithinPartitions(*order)
+        records = ordered.selectExpr("msg_key AS key", "msg_value AS value")
+        records.write.save(format=self.connector, mode="append", **self._producer_options)
+
     def _subscribe(self, spark: SparkSession, starting_offsets: str) -> DataFrame:
+        assignment = {"assign": json.dumps({self.name: [self.partition]})}
         options = {
             "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
+            **({"subscribe": self.name} if self.partition is None else assignment),
             "startingOffsets": starting_offsets,
             "maxOffsetsPerTrigger": SEGMENT_RECORDS * core_count(spark),
             "minPartitions": partition_count(spark),
@@ -175,8 +221,16 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(address: str, schema: str = QUOTE_MESSAGES) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or in the folder at any other path."""
+    """The topic at ``kafka://host:port[,host:port]/name``, or in the folder at any other path.
+
+    A Kafka address may end in ``?key=stock`` for sending, or in ``?partition=N`` for reading.
+    """
     parts = urlsplit(address)
-    if parts.scheme == "kafka":
-        return KafkaTopic(parts.netloc, parts.path.lstrip("/"), schema)
-    return FolderTopic(address, schema)
+    if parts.scheme != "kafka":
+        return FolderTopic(address, schema)
+    options = dict(parse_qsl(parts.query))
+    partition = int(options.pop("partition")) if "partition" in options else None
+    if options not in ({}, {"key": "stock"}):
+        raise ValueError(f"unknown options in {address}")
+    name = parts.path.lstrip("/")
+    return KafkaTopic(parts.netloc, name, schema, by_stock=bool(options), partition=partition)

@@ -27,11 +27,7 @@ ANALYSES = ("fast_change", "trend", "turnover")
 
 @dataclass(frozen=True)
 class MonitorSettings:
-    """The parameters of the three analyses.
-
-    If ``stocks`` names any, only those are analysed. ``open_dates`` bounds how many dates the
-    turnover analysis remembers per stock.
-    """
+    """The parameters of the three analyses. If ``stocks`` names any, only those are analysed."""
 
     watermark: Watermark = LIVE
     fast_change: FastChangeRule = FAST_CHANGE
@@ -39,7 +35,6 @@ class MonitorSettings:
     leaderboard_size: int = LEADERBOARD_SIZE
     scope: AlertScope = BY_NAME
     stocks: tuple[str, ...] = ()
-    open_dates: int | None = None
 
 
 def start_monitor(
@@ -50,13 +45,14 @@ def start_monitor(
 ) -> dict[str, Table | BatchTable]:
     """Run the chosen analyses over one quote topic, and return the output of each.
 
-    Every analysis has its own checkpoint, so any of them can be switched off and on again later.
+    Each message is decoded once. Every analysis has its own checkpoint, so any of them can be
+    switched off and on again later.
     """
     if unknown := set(analyses) - set(ANALYSES):
         raise ValueError(f"unknown analyses: {sorted(unknown)}")
     settings = settings or MonitorSettings()
     scope = settings.scope
-    quotes = intake.decode(app, messages, scope)
+    quotes = intake.decode_once(app, messages, scope)
     if settings.stocks:
         quotes = quotes.where(F.col("name").isin(*settings.stocks))
     outputs = {}
@@ -68,7 +64,7 @@ def start_monitor(
         outputs["trend"] = trends.start_trend_alerts(app, quotes, settings.trend, scope)
     if "turnover" in analyses:
         outputs["turnover"] = turnover.start_leaderboard(
-            app, quotes, settings.leaderboard_size, scope, settings.open_dates
+            app, quotes, settings.leaderboard_size, scope
         )
     return outputs
 
@@ -113,12 +109,13 @@ def start_live_feed(
     closes the last windows too.
     """
     quotes = intake.decode(app, messages)
+    if not input_complete:
+        quotes = LIVE.divert_future(app, quotes, "routing")
     routed = late_quotes.start_routing(app, quotes, F.col("lag_s") > tolerance_s)
     app.settle()
     final_offset = None
     if input_complete:
         (final_offset,) = routed.timely.read(app.spark).agg(F.max("msg_offset")).first()
-    alerts = windowed.start_fast_change_alerts(
-        app, routed.timely.read_stream(app.spark), Watermark(tolerance_s, final_offset), rule
-    )
-    return alerts, routed.late
+    watermark = Watermark(tolerance_s, final_offset, max_lead_s=None)
+    timely = routed.timely.read_stream(app.spark)
+    return windowed.start_fast_change_alerts(app, timely, watermark, rule), routed.late

@@ -7,6 +7,8 @@ from quotelytics.operators.selection import followed, priced_quotes
 from quotelytics.session import materialize
 from quotelytics.sources.tables import BatchTable
 from quotelytics.streaming.app import StreamApp
+from quotelytics.streaming.carried import State
+from quotelytics.streaming.ordered import POSITION, OrderedBatch, on_each_ordered_batch
 
 _ALERT_KEY = ["trade_date", "code", "side"]
 _ALERT = (
@@ -31,19 +33,22 @@ def start_breakout_alerts(
 ) -> BatchTable:
     """Publish the first breakout per date, code and side.
 
-    The alerts already published are the only state, so none is raised again after a restart.
+    What was raised is remembered by date, so a batch reads only its own dates.
     """
     ranges = materialize(last_day_ranges(history), "last-day-ranges")
     alerts = app.batch_table("breakout_alerts", _ALERT)
+    state = State("raised", "trade_date date, code string, side string", F.col("trade_date"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        raised = alerts.read(app.spark)
-        fresh = _first_breakouts(batch, ranges).join(raised, _ALERT_KEY, "left_anti")
-        alerts.write(fresh, batch_id)
+    def publish(batch: OrderedBatch) -> None:
+        raised = batch.recall(state)
+        fresh = _first_breakouts(batch.rows, ranges).join(raised, _ALERT_KEY, "left_anti")
+        alerts.write(fresh, batch.batch_id)
+        published = alerts.read_batch(raised.sparkSession, batch.batch_id)
+        batch.save(state, raised.unionByName(published.select(*_ALERT_KEY)))
 
     watched = followed(quotes.where(F.col("price") > 0), watchlist)
-    prices = watched.select("trade_date", "code", "price", "msg_offset", "name")
-    app.on_each_batch(prices, "breakout_alerts", publish)
+    prices = watched.select(*POSITION, "trade_date", "code", "price", "name")
+    on_each_ordered_batch(app, prices, "breakout_alerts", publish)
     return alerts
 
 

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelytics.functions.clock import day_start
 from quotelytics.operators import envelopes, pages
 from quotelytics.operators.envelopes import ORIGIN
 from quotelytics.rules import BY_NAME, AlertScope
-from quotelytics.schema import QUOTE_FIELDS, VALUE_FIELDS
-from quotelytics.session import cached
-from quotelytics.sources.tables import Table
-from quotelytics.sources.topics import Topic
+from quotelytics.session import cached, narrowed_shuffles
+from quotelytics.sources import archive, folders
+from quotelytics.sources.tables import BatchTable, Table, schema_of
+from quotelytics.sources.topics import FolderTopic, Topic
 from quotelytics.streaming.app import StreamApp
-from quotelytics.streaming.repeats import first_per_origin, thin_out
+from quotelytics.streaming.carried import CarriedTables, State
+from quotelytics.streaming.ordered import tasks_for
+from quotelytics.streaming.repeats import first_per_origin
 
-LATE_DAYS = 7
+_ROUNDS_PER_PART = 64
 
 
 def decode(app: StreamApp, messages: DataFrame, scope: AlertScope = BY_NAME) -> DataFrame:
@@ -24,27 +25,55 @@ def decode(app: StreamApp, messages: DataFrame, scope: AlertScope = BY_NAME) ->
     return envelopes.valid_quotes(judged)
 
 
+def decode_once(app: StreamApp, messages: DataFrame, scope: AlertScope = BY_NAME) -> DataFrame:
+    """Like :func:`decode`, for several jobs: one query parses, and all read its typed quotes."""
+    judged = envelopes.judge_messages(messages, scope.needed)
+    typed = FolderTopic(app.path("decoded_quotes"), schema_of(envelopes.valid_quotes(judged)))
+    rejects = app.batch_table("invalid_messages", schema_of(envelopes.message_rejects(judged)))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), narrowed_shuffles(batch.sparkSession, tasks_for(batch.count())):
+            rejects.write(envelopes.message_rejects(batch), batch_id)
+            typed.load(envelopes.valid_quotes(batch), f"batch-{batch_id}", min_triggers=1)
+
+    only_if_invalid = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
+    app.on_each_batch(judged.withColumn("msg_value", only_if_invalid).drop("line"), "decode", store)
+    app.settle()
+    return typed.read_stream(app.spark)
+
+
 def start_quote_table(app: StreamApp, quotes: DataFrame) -> Table:
     """Append decoded quotes to a typed table stored by trade date."""
-    return app.append(quotes.drop("record_ts"), "quotes", partition_by="trade_date")
+    return app.append(quotes.drop("partition_id", "record_ts"), "quotes", partition_by="trade_date")
 
 
-def start_page_archive(app: StreamApp, landed: DataFrame, late_days: int = LATE_DAYS) -> Table:
-    """Archive the quotes of responses as they land, de-duplicated within each round.
+def start_page_archive(app: StreamApp, landed: DataFrame, archive_dir: str) -> BatchTable:
+    """Archive responses as they land, in the files that a batch ingest of them all would write.
 
-    Pages may land in any order and repeatedly. A round is remembered until pages more than
-    ``late_days`` dates newer have landed; pages for it are ignored from then on.
+    Pages may land in any order, repeatedly and however late: each batch rewrites the snapshots of
+    the rounds that it touches. Their lines do not say on which page they stood, so the listed
+    quotes are also carried in the checkpoint. Returns the unreadable pages.
     """
-    app.append(pages.unreadable_pages(landed), "rejected_pages")
-    listed = pages.listed_quotes(landed).select(*pages.ROUND, *QUOTE_FIELDS)
-    quotes = (
-        thin_out(listed, [*pages.ROUND, *VALUE_FIELDS], "epoch_s")
-        .withColumn("day", F.timestamp_seconds(day_start(F.col("epoch_s"))))
-        .withWatermark("day", f"{late_days + 1} days")
-        .dropDuplicates(["day", "round_no", *VALUE_FIELDS])
-        .drop("day")
-    )
-    return app.append(quotes, "archive", partition_by="trade_date")
+    parsed = pages.parse_pages(landed)
+    rejects = app.batch_table("rejected_pages", schema_of(pages.unreadable_pages(parsed)))
+    part = F.concat_ws("_", "trade_date", F.floor(F.col("round_no") / _ROUNDS_PER_PART))
+    listings = State("listings", schema_of(pages.listed_quotes(parsed)), part)
+    carried = CarriedTables(f"{app.checkpoint('archive')}/carried")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            rejects.write(pages.unreadable_pages(batch), batch_id)
+            listed = pages.listed_quotes(batch)
+            parts = listings.parts_of(listed)
+            earlier = carried.recall(batch.sparkSession, listings, parts, batch_id)
+            merged = pages.round_snapshots(listed.unionByName(earlier))
+            stored = carried.save(merged, listings, parts, batch_id)
+            touched = listed.select(*pages.ROUND).distinct()
+            archive.write_snapshots(stored.join(touched, touched.columns, "left_semi"), archive_dir)
+
+    folders.create(app.spark, archive_dir)
+    app.on_each_batch(parsed, "archive", store)
+    return rejects
 
 
 def start_relay(app: StreamApp, records: DataFrame, topic: Topic) -> None:

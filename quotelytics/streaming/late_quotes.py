@@ -13,17 +13,22 @@ from pyspark.sql import functions as F
 from quotelytics.operators.lateness import is_wholly_late, with_lag
 from quotelytics.session import cached
 from quotelytics.sources.tables import BatchTable, schema_of
+from quotelytics.sources.topics import FolderTopic
 from quotelytics.streaming.app import StreamApp
-from quotelytics.streaming.ordered import OrderedBatch, State, on_each_ordered_batch
+from quotelytics.streaming.carried import State
+from quotelytics.streaming.ordered import OrderedBatch, on_each_ordered_batch
 from quotelytics.streaming.windowed import LIVE, Watermark
 
 _CLOCK = State("clock", "newest_s bigint")
 
 
 class RoutedQuotes(NamedTuple):
-    """The two outputs, which together hold every quote once, with its ``lag_s``."""
+    """The two outputs, which together hold every quote once, with its ``lag_s``.
 
-    timely: BatchTable
+    The timely quotes form a topic, so the next stage gets them in order and in bounded batches.
+    """
+
+    timely: FolderTopic
     late: BatchTable
 
 
@@ -31,14 +36,15 @@ def start_side_output(
     app: StreamApp, quotes: DataFrame, watermark: Watermark = LIVE
 ) -> RoutedQuotes:
     """Divert the quotes that arrive after all their alert windows have closed."""
-    return start_routing(app, quotes, is_wholly_late(watermark.tolerance_s))
+    believable = watermark.divert_future(app, quotes, "routing")
+    return start_routing(app, believable, is_wholly_late(watermark.tolerance_s))
 
 
 def start_routing(app: StreamApp, quotes: DataFrame, is_late: Column) -> RoutedQuotes:
     """Write timely and late quotes apart. ``is_late`` may use ``newest_s`` and ``lag_s``."""
     schema = f"{schema_of(quotes)}, lag_s bigint"
     routed = RoutedQuotes(
-        app.batch_table("timely_quotes", schema), app.batch_table("late_quotes", schema)
+        FolderTopic(app.path("timely_quotes"), schema), app.batch_table("late_quotes", schema)
     )
 
     def route(batch: OrderedBatch) -> None:
@@ -46,7 +52,8 @@ def start_routing(app: StreamApp, quotes: DataFrame, is_late: Column) -> RoutedQ
         lagging = with_lag(batch.quotes, "msg_offset", newest_s)
         with cached(lagging.withColumn("late", is_late.eqNullSafe(True))) as judged:
             routed.late.write(judged.where("late"), batch.batch_id)
-            routed.timely.write(judged.where("not late"), batch.batch_id)
+            timely = judged.where("not late").select(*quotes.columns, "lag_s")
+            routed.timely.load(timely, f"batch-{batch.batch_id}", min_triggers=1)
         newest = F.greatest(F.max("epoch_s"), F.lit(newest_s)).alias("newest_s")
         batch.save(_CLOCK, batch.quotes.agg(newest))
 

@@ -1,75 +1,82 @@
 """Jobs that take the quotes of a stream in offset order, and carry state from batch to batch.
 
 A state function would get a busy stock's whole share of a micro-batch in one task. Instead each
-batch is sliced along its offsets and goes through the same operators as the history does. What the
-next batch needs to know is stored as a small table under this batch's id, inside the checkpoint. A
-batch that is run again after a stop therefore starts from the same state and gives the same rows.
+batch is sliced along its offsets and goes through the same operators as the history does. What
+later batches need to know is carried in small tables inside the checkpoint.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelytics.operators.envelopes import require_one_partition
 from quotelytics.operators.series import SLICE, with_slices
 from quotelytics.schema import OFFSET_ORDER
 from quotelytics.session import cached, narrowed_shuffles
 from quotelytics.sources import folders
-from quotelytics.sources.tables import BATCH_ID, BatchTable
 from quotelytics.streaming.app import StreamApp
+from quotelytics.streaming.carried import CarriedTables, State
+
+# The columns that every ordered job needs of a decoded quote.
+POSITION = ("partition_id", "msg_offset")
 
 _CARRIED_SLICE = -1
 
 # A live batch is far smaller than one that catches up, and gets no more tasks than it can fill.
 _QUOTES_PER_TASK = 5000
-_STATE_BYTES_PER_TASK = 1 << 20
-
-
-@dataclass(frozen=True)
-class State:
-    """A table that each micro-batch hands to the next."""
 
-    name: str
-    schema: str
 
-
-@dataclass(frozen=True)
 class OrderedBatch:
-    """One micro-batch, whose ``quotes`` are sliced along their offsets."""
+    """One micro-batch of ``rows``, and the parts of the carried tables that they touch."""
 
-    quotes: DataFrame
-    batch_id: int
-    state_dir: str
+    def __init__(self, rows: DataFrame, batch_id: int, carried: CarriedTables) -> None:
+        self.rows, self.batch_id = rows, batch_id
+        self._carried = carried
+        self._parts: dict[str, list[str]] = {}
 
-    def recall(self, state: State) -> DataFrame:
-        """What the previous batch saved; no rows in the first batch."""
-        return self._table(state).read_batch(self.quotes.sparkSession, self.batch_id - 1)
+    @cached_property
+    def quotes(self) -> DataFrame:
+        """The rows, sliced along their offsets."""
+        return with_slices(self.rows, OFFSET_ORDER)
 
-    def save(self, state: State, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` for the next batch, and return the stored copy."""
-        self._table(state).replace(rows, self.batch_id)
-        return self._table(state).read_batch(self.quotes.sparkSession, self.batch_id)
+    def recall(self, state: State, touching: DataFrame | None = None) -> DataFrame:
+        """What earlier batches left in the parts of this batch's rows, or of ``touching``."""
+        parts = self._parts[state.name] = state.parts_of(touching or self.rows)
+        return self._carried.recall(self.rows.sparkSession, state, parts, self.batch_id)
 
-    def _table(self, state: State) -> BatchTable:
-        return BatchTable(f"{self.state_dir}/{state.name}", state.schema)
+    def save(self, state: State, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` in place of what was recalled, and return the stored copy."""
+        return self._carried.save(rows, state, self._parts[state.name], self.batch_id)
 
 
 def on_each_ordered_batch(
     app: StreamApp, quotes: DataFrame, name: str, handle: Callable[[OrderedBatch], None]
 ) -> None:
-    """Start a query that decodes each micro-batch once, slices it and passes it to ``handle``."""
-    state_dir = f"{app.checkpoint(name)}/carried"
+    """Start a query that evaluates each micro-batch once and passes it to ``handle``.
+
+    The query fails on a quote from a second partition, since offsets then give no order.
+    """
+    carried = CarriedTables(f"{app.checkpoint(name)}/carried")
+    followed = f"{app.checkpoint(name)}/partition"
 
-    def slice_and_handle(batch: DataFrame, batch_id: int) -> None:
+    def check_and_handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state_bytes = folders.size_of(spark, f"{state_dir}/*/{BATCH_ID}={batch_id - 1}")
         with cached(batch):
-            tasks = batch.count() // _QUOTES_PER_TASK + state_bytes // _STATE_BYTES_PER_TASK + 1
-            with narrowed_shuffles(spark, tasks):
-                handle(OrderedBatch(with_slices(batch, OFFSET_ORDER), batch_id, state_dir))
+            size, partitions = batch.agg(F.count("*"), F.collect_set("partition_id")).first()
+            require_one_partition({*partitions, *map(int, folders.names_in(spark, followed))})
+            for partition in partitions:
+                folders.create(spark, f"{followed}/{partition}")
+            with narrowed_shuffles(spark, tasks_for(size)):
+                handle(OrderedBatch(batch, batch_id, carried))
+
+    app.on_each_batch(quotes, name, check_and_handle)
+
 
-    app.on_each_batch(quotes, name, slice_and_handle)
+def tasks_for(quote_count: int) -> int:
+    """How many tasks a micro-batch of this size can fill."""
+    return quote_count // _QUOTES_PER_TASK + 1
 
 
 def preceded_by(carried: DataFrame, sliced: DataFrame) -> DataFrame:

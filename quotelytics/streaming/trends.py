@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelytics.functions.clock import HOUR_S, floor_to
 from quotelytics.operators import trend
 from quotelytics.operators.confirmation import JUMP_TOTALS, confirmed
 from quotelytics.operators.leaderboard import top_places
@@ -13,14 +14,8 @@ from quotelytics.session import cached
 from quotelytics.sources.tables import BatchTable
 from quotelytics.streaming import turnover
 from quotelytics.streaming.app import StreamApp
-from quotelytics.streaming.ordered import (
-    OrderedBatch,
-    State,
-    is_new,
-    on_each_ordered_batch,
-    preceded_by,
-)
-from quotelytics.streaming.windowed import LIVE, Watermark
+from quotelytics.streaming.carried import State
+from quotelytics.streaming.ordered import POSITION, OrderedBatch, on_each_ordered_batch, preceded_by
 
 _ALERT = (
     "msg_offset bigint, name string, code string, price double, "
@@ -34,10 +29,9 @@ _SLICE_END = (
     "slice int, price double, direction int, streak_no bigint, move_count bigint, "
     "start struct<msg_offset: bigint, price: double>, prices array<double>"
 )
-_JUMPS = State(
-    "jumps",
+_JUMPS = (
     "name string, epoch_s bigint, slice int, msg_offset bigint, "
-    "jump_count bigint, jump_volume bigint",
+    "jump_count bigint, jump_volume bigint"
 )
 
 
@@ -50,7 +44,7 @@ def start_trend_alerts(
     def publish(batch: OrderedBatch) -> None:
         alerts.write(trend.sustained(_streaks(batch, scope), rule), batch.batch_id)
 
-    prices = quotes.select("msg_offset", "name", "code", "price")
+    prices = quotes.select(*POSITION, "name", "code", "price")
     on_each_ordered_batch(app, prices, "trend_alerts", publish)
     return alerts
 
@@ -58,18 +52,17 @@ def start_trend_alerts(
 def start_confirmed_trends(
     app: StreamApp,
     quotes: DataFrame,
-    watermark: Watermark = LIVE,
     rule: TrendRule = TREND,
     window_s: int = CONFIRMATION_WINDOW_S,
 ) -> BatchTable:
     """Publish as JSON the trend alerts with a turnover jump at most ``window_s`` before them.
 
-    An alert that is later than the watermark's tolerance may find its jumps already forgotten.
+    Jumps are remembered by the hour, so an alert finds them however late it comes.
     """
     table = app.batch_table("confirmed_trends", _CONFIRMED_ALERT, "json")
 
     def publish(batch: OrderedBatch) -> None:
-        jumps = _recent_jumps(batch, watermark.tolerance_s + window_s)
+        jumps = _nearby_jumps(batch, window_s)
         alerts = trend.sustained(_streaks(batch, BY_NAME), rule).select(
             "msg_offset", "name", "epoch_s", SLICE, "direction", "rate"
         )
@@ -98,22 +91,22 @@ def _as_quotes(streaks: DataFrame, key: str) -> DataFrame:
     return streaks.select(key, F.posexplode(path).alias("msg_offset", "price"))
 
 
-def _recent_jumps(batch: OrderedBatch, memory_s: int) -> DataFrame:
+def _nearby_jumps(batch: OrderedBatch, window_s: int) -> DataFrame:
     """The batch's positive increments, after per-second totals of earlier ones. Saves them all.
 
-    Seconds more than ``memory_s`` before a name's newest jump of the previous batch are dropped.
+    Only the hours that reach into the window of one of the batch's quotes are read and written.
     """
-    earlier = batch.recall(_JUMPS)
-    newest = earlier.where(is_new()).groupBy("name").agg(F.max("epoch_s").alias("newest_s"))
+    epoch_s = F.col("epoch_s")
+    state = State("jumps", _JUMPS, floor_to(epoch_s, HOUR_S))
+    hours = F.sequence(floor_to(epoch_s - window_s, HOUR_S), epoch_s, F.lit(HOUR_S))
     totals = (
-        earlier.groupBy("name", "epoch_s")
+        batch.recall(state, touching=batch.rows.select(F.explode(hours).alias("epoch_s")))
+        .groupBy("name", "epoch_s")
         .agg(F.max("msg_offset").alias("msg_offset"), *(F.sum(t).alias(t) for t in JUMP_TOTALS))
-        .join(newest, "name", "left")
-        .where(F.col("epoch_s") >= F.coalesce("newest_s", "epoch_s") - memory_s)
     )
     jumps = (
         turnover.increments(batch)
         .where(F.col("rate") > 0)
         .withColumns({"jump_count": F.lit(1), "jump_volume": F.col("volume_delta")})
     )
-    return batch.save(_JUMPS, preceded_by(totals, jumps))
+    return batch.save(state, preceded_by(totals, jumps))

@@ -1,6 +1,6 @@
 """Turnover increments on the quote stream, and the leaderboard of the largest."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelytics.operators import turnover
@@ -11,16 +11,17 @@ from quotelytics.rules import BY_NAME, LEADERBOARD_SIZE, AlertScope
 from quotelytics.schema import OFFSET_ORDER
 from quotelytics.sources.tables import BatchTable, schema_of
 from quotelytics.streaming.app import StreamApp
+from quotelytics.streaming.carried import State
 from quotelytics.streaming.ordered import (
+    POSITION,
     OrderedBatch,
-    State,
     is_new,
     on_each_ordered_batch,
     preceded_by,
 )
 
 # The columns of a decoded quote that the analysis reads.
-INPUT = ("msg_offset", "trade_date", "name", "code", "price", "volume", "turnover_rate")
+INPUT = (*POSITION, "trade_date", "name", "code", "price", "volume", "turnover_rate")
 
 _CARRIED_FIELDS = ("msg_offset", "volume", "turnover_rate")
 _QUOTE = "name string, code string, price double"
@@ -41,11 +42,7 @@ def start_increments(app: StreamApp, quotes: DataFrame) -> BatchTable:
 
 
 def start_leaderboard(
-    app: StreamApp,
-    quotes: DataFrame,
-    size: int = LEADERBOARD_SIZE,
-    scope: AlertScope = BY_NAME,
-    open_dates: int | None = None,
+    app: StreamApp, quotes: DataFrame, size: int = LEADERBOARD_SIZE, scope: AlertScope = BY_NAME
 ) -> BatchTable:
     """After each micro-batch, publish the ``size`` largest increments so far.
 
@@ -54,7 +51,7 @@ def start_leaderboard(
     boards = app.batch_table("leaderboard", f"place int, msg_offset bigint, {_INCREMENT}")
 
     def publish(batch: OrderedBatch) -> None:
-        _publish_board(boards, increments(batch, scope, open_dates), size, batch.batch_id)
+        _publish_board(boards, increments(batch, scope), size, batch.batch_id)
 
     on_each_ordered_batch(app, quotes.select(*INPUT), "leaderboard", publish)
     return boards
@@ -76,28 +73,25 @@ def start_legacy_turnover(app: StreamApp, quotes: DataFrame) -> tuple[BatchTable
     return rates, boards
 
 
-def increments(
-    batch: OrderedBatch, scope: AlertScope = BY_NAME, open_dates: int | None = None
-) -> DataFrame:
-    """The batch's turnover increments, per stock and date. Saves what the next batch needs.
+def increments(batch: OrderedBatch, scope: AlertScope = BY_NAME) -> DataFrame:
+    """The batch's turnover increments, per stock and date. Saves what later batches need.
 
-    A quote can be any number of days late, so all dates are remembered. To bound the state of a
-    long-running job, ``open_dates`` keeps only that many of a stock's most recently quoted dates.
+    A quote can be any number of days late, so all dates are remembered, each on its own.
     """
     day = Series((scope.key, "trade_date"), OFFSET_ORDER)
-    trades = _with_earlier_trades(batch, day, open_dates)
+    trades = _with_earlier_trades(batch, day, F.col("trade_date"))
     return turnover.increments_along(trades, day).where(is_new())
 
 
 def _with_earlier_trades(
-    batch: OrderedBatch, series: Series, open_dates: int | None = None
+    batch: OrderedBatch, series: Series, part: Column | None = None
 ) -> DataFrame:
     """The batch's traded quotes, after up to three per series that stand for all earlier ones.
 
     Those are the first, which fixes the shares, and the last, which the next is measured from. The
     last is repeated if any lay between, because the legacy rules treat the third quote apart.
     """
-    state = State("trades", schema_of(batch.quotes.select(*series.keys, *_CARRIED_FIELDS)))
+    state = State("trades", schema_of(batch.quotes.select(*series.keys, *_CARRIED_FIELDS)), part)
     trades = preceded_by(batch.recall(state), batch.quotes.where(turnover.is_traded()))
     edges = aggregate(
         trades,
@@ -107,8 +101,6 @@ def _with_earlier_trades(
         **{f"first_{field}": first(field) for field in _CARRIED_FIELDS},
         **{f"last_{field}": last(field) for field in _CARRIED_FIELDS},
     )
-    if open_dates is not None:
-        edges = top_places(edges, [F.desc("last_msg_offset")], open_dates, per=series.keys[:1])
     opening, closing = (
         F.struct(*(F.col(f"{side}_{field}").alias(field) for field in _CARRIED_FIELDS))
         for side in ("first", "last")

@@ -14,7 +14,14 @@ from quotelytics.operators.envelopes import judge_messages
 from quotelytics.operators.fast_change import extremes, is_fast, with_change
 from quotelytics.operators.lines import accepted
 from quotelytics.operators.series import SLICE, Series, so_far, with_slices
-from quotelytics.rules import BY_NAME, DISORDER_TOLERANCE_S, FAST_CHANGE, AlertScope, FastChangeRule
+from quotelytics.rules import (
+    BY_NAME,
+    DISORDER_TOLERANCE_S,
+    FAST_CHANGE,
+    MAX_CLOCK_LEAD_S,
+    AlertScope,
+    FastChangeRule,
+)
 from quotelytics.schema import OFFSET_ORDER
 from quotelytics.sources.tables import Table
 from quotelytics.streaming.app import StreamApp
@@ -41,10 +48,14 @@ class Watermark:
 
     A window closes once a quote ``tolerance_s`` past its end has been seen. If the input is known
     to end at ``final_offset``, that quote closes all remaining windows, for good.
+
+    A quote with a wrong time far in the future would do the same. So one that is more than
+    ``max_lead_s`` ahead of the broker's clock goes to a side output instead.
     """
 
     tolerance_s: int = DISORDER_TOLERANCE_S
     final_offset: int | None = None
+    max_lead_s: int | None = MAX_CLOCK_LEAD_S
 
     @classmethod
     def lossless(cls, recorded: DataFrame, time: Column | None = None) -> "Watermark":
@@ -67,7 +78,15 @@ class Watermark:
         lag_s, final_offset = (
             slices.withColumn("disorder", disorder).agg(F.max("disorder"), F.max("final")).first()
         )
-        return cls((lag_s or 0) + 1, final_offset)
+        return cls((lag_s or 0) + 1, final_offset, max_lead_s=None)
+
+    def divert_future(self, app: StreamApp, quotes: DataFrame, job: str) -> DataFrame:
+        """The quotes with a believable time. The others are written to ``<job>_future_quotes``."""
+        if self.max_lead_s is None:
+            return quotes
+        ahead = F.col("epoch_s") > F.unix_seconds("record_ts") + self.max_lead_s
+        app.append(quotes.where(ahead), f"{job}_future_quotes")
+        return quotes.where(~ahead.eqNullSafe(True))
 
     def apply(self, quotes: DataFrame, time: Column | None = None) -> DataFrame:
         """Add the watermarked ``event_time``. Quotes without one are left out."""
@@ -98,7 +117,8 @@ def start_fast_change_alerts(
     Where a name has several codes in a window, or a code several names, the one on the quote with
     the smallest ``label_by`` is reported.
     """
-    alerts = _fast_change_alerts(watermark.apply(quotes), extremes(), rule, scope, label_by)
+    timed = watermark.apply(watermark.divert_future(app, quotes, "fast_change"))
+    alerts = _fast_change_alerts(timed, extremes(), rule, scope, label_by)
     return app.append(alerts, "fast_change_alerts", file_format="json")
 
 
@@ -144,7 +164,7 @@ def _fast_change_alerts(
 def start_minute_bars(app: StreamApp, quotes: DataFrame, watermark: Watermark = LIVE) -> Table:
     """Write each code's one-minute price bars as their minutes close."""
     bars = (
-        watermark.apply(quotes)
+        watermark.apply(watermark.divert_future(app, quotes, "minute_bars"))
         .groupBy("code", F.window("event_time", "1 minute"))
         .agg(*bar_measures(F.struct("epoch_s", "msg_offset")), F.avg("price").alias("avg_price"))
         .select(
@@ -168,7 +188,7 @@ def start_quote_spells(
     # Times are whole seconds, so the extra half keeps a silence of exactly the limit inside.
     spell = F.session_window("event_time", f"{max_silence_s}.5 seconds")
     spells = (
-        watermark.apply(quotes)
+        watermark.apply(watermark.divert_future(app, quotes, "quote_spells"))
         .groupBy("code", spell)
         .agg(
             F.min("epoch_s").alias("start_s"),

@@ -2,13 +2,21 @@
 
 import csv
 import json
+import os
+import time
 from datetime import date
 
+import pytest
+
 from quotelytics.jobs import archiving, reports
 from quotelytics.operators import pages, snapshots
+from quotelytics.schema import QUOTE_PAGES
 from quotelytics.sources import archive
 from quotelytics.sources.datasets import read_table
+from quotelytics.sources.tables import file_stream
 from quotelytics.sources.topics import FolderTopic
+from quotelytics.streaming import intake, live_tables
+from quotelytics.streaming.app import StreamApp
 from tests.builders import DAY_S, OPEN_S, frame, line, page, quote, series, snapshot, values
 
 FRIDAY, SATURDAY = date(2024, 1, 12), date(2024, 1, 13)
@@ -35,7 +43,8 @@ def test_each_round_keeps_its_own_first_of_equal_quotes(spark, tmp_path):
 def test_archive_files_are_headerless_csv_and_keep_names_as_they_are(spark, tmp_path):
     names = ["a,b", '"a"', 'a"b', " a ", " ", "#a", "a\\", "示例\t", "two\nlines", "null"]
     archived = ingest(spark, tmp_path, page([quote(name=name) for name in names]))
-    (file,) = (tmp_path / "archive/trade_date=2024-01-12/round_no=1").glob("*.csv")
+    (file,) = (tmp_path / "archive/2024-01-12").iterdir()
+    assert file.name == "stock_2024-01-12_1th.0.csv"
     with file.open(encoding="utf-8", newline="") as text:
         assert [(fields[0], len(fields)) for fields in csv.reader(text)] == [(n, 13) for n in names]
     assert sorted(row.name for row in archived.collect()) == sorted(names)
@@ -56,9 +65,10 @@ def test_ingesting_again_replaces_only_its_own_rounds(spark, tmp_path):
 
 def test_a_round_in_many_files_is_read_back_in_listing_order(spark, tmp_path):
     prices = [float(n * 37 % 101) for n in range(101)]
-    listed = [page(map(quote, prices[20 * n : 20 * n + 20]), 1, n) for n in range(6)]
+    listed = [page(map(quote, prices[5 * n : 5 * n + 5]), 1, n) for n in range(21)]
     landed = frame(spark, "quote_pages", listed)
-    archive.write_snapshots(pages.round_snapshots(landed), str(tmp_path), lines_per_file=9)
+    kept = pages.round_snapshots(pages.listed_quotes(pages.parse_pages(landed)))
+    archive.write_snapshots(kept, str(tmp_path), pages_per_file=2)
     archived = snapshots.snapshot_quotes(archive.read_lines(spark, str(tmp_path)))
     assert len(list(tmp_path.rglob("*.csv"))) > 10
     assert [price for _, price in values(archived, "line_no", "price")] == prices
@@ -136,3 +146,71 @@ def test_lines_are_published_in_numeric_round_order_as_often_as_asked(spark, tmp
         archiving.publish_lines(lines, topic, FRIDAY)
     sent = [json.loads(text) for _, text in values(topic.read(spark), "msg_offset", "msg_value")]
     assert sent == [{"value": text} for text in ("a\n", "\n", "c\n", "d\n")] * 2
+
+
+def test_a_rerun_empties_a_round_without_quotes_and_releases_a_repaired_page(spark, tmp_path):
+    def broken(round_no):
+        return {**page([], round_no), "body": "{"}
+
+    ingest(spark, tmp_path, page([quote(1.0)], 1), page([quote(2.0)], 1, 100), broken(2), broken(3))
+    archived = ingest(spark, tmp_path, page([], 1), page([quote(3.0)], 2))
+    assert values(archived, "round_no", "price") == [(2, 3.0)]
+    assert values(spark.read.parquet(f"{tmp_path}/quarantine"), "round_no") == [(3,)]
+    ingest(spark, tmp_path, page([], 3))
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 0
+
+
+def test_a_repaired_line_is_loaded_and_no_longer_quarantined(spark, tmp_path):
+    def load(*files):
+        return archiving.load_quotes(lines_of(spark, *files), f"{tmp_path}/ok", f"{tmp_path}/bad")
+
+    load(snapshot(["cut,off"]), snapshot(["also,cut"], day=str(SATURDAY)))
+    assert values(load(snapshot([line(quote())])).read(spark), "trade_date") == [(FRIDAY,)]
+    assert values(spark.read.parquet(f"{tmp_path}/bad"), "line") == [("also,cut",)]
+
+
+@pytest.mark.parametrize("publish", [reports.publish_market_report, reports.publish_stock_report])
+def test_a_date_without_a_readable_line_loses_its_report(spark, tmp_path, publish):
+    def run(files, trade_date=None):
+        publish(lines_of(spark, *files), f"{tmp_path}/r", f"{tmp_path}/q", trade_date)
+        return values(spark.read.parquet(f"{tmp_path}/r"), "trade_date")
+
+    run([snapshot([line(quote())], day=str(day)) for day in (FRIDAY, SATURDAY)])
+    assert run([snapshot(["cut,off"])]) == [(SATURDAY,)]
+    assert run([], SATURDAY) == []
+
+
+def test_of_repeated_members_the_last_counts(spark, tmp_path):
+    listing = page([quote(7.0)])
+    body = listing["body"].replace('"current"', '"current": 1, "current"')
+    body = body.replace('{"data"', '{"error_code": 0, "error_code": 0, "data"')
+    assert values(ingest(spark, tmp_path, {**listing, "body": body}), "price") == [(7.0,)]
+
+
+def test_a_page_joins_its_round_however_late_it_lands(spark, tmp_path):
+    unknown_time = {**page([quote(5.0)], 9), "epoch_s": 0}
+    landings = [
+        [page([quote(2.0), quote(3.0)], 1, 1)],
+        [page([quote(4.0)], 1, 0, 21 * DAY_S)],
+        [page([quote(3.0), quote(1.0)], 1, 0), page([quote(2.0), quote(3.0)], 1, 1), unknown_time],
+    ]
+    for landing in landings:
+        frame(spark, "quote_pages", landing).coalesce(1).write.parquet(f"{tmp_path}/in", "append")
+        with StreamApp(spark, f"{tmp_path}/app", catch_up=True) as app:
+            landed = file_stream(spark).schema(QUOTE_PAGES).parquet(f"{tmp_path}/in")
+            intake.start_page_archive(app, landed, f"{tmp_path}/archive")
+    archived = snapshots.snapshot_quotes(archive.read_lines(spark, f"{tmp_path}/archive"))
+    in_file_order = values(archived, "trade_date", "line_no", "price")
+    assert [price for *_, price in in_file_order] == [5.0, 3.0, 1.0, 2.0, 4.0]
+
+
+def test_a_snapshot_with_an_old_file_time_is_still_picked_up(spark, tmp_path):
+    (tmp_path / f"archive/{FRIDAY}").mkdir(parents=True)
+    for round_no, age_s in ((1, 0), (2, 10 * DAY_S)):
+        file = tmp_path / f"archive/{FRIDAY}/stock_{FRIDAY}_{round_no}th.txt"
+        file.write_text(line(quote(10.0 + round_no, round_no)))
+        os.utime(file, (time.time() - age_s,) * 2)
+        with StreamApp(spark, f"{tmp_path}/app", catch_up=True) as app:
+            lines = archive.stream_lines(spark, f"{tmp_path}/archive")
+            breadth = live_tables.start_breadth(app, lines)
+    assert values(breadth.read(spark), "line_count", "rise") == [(2, 1)]

@@ -27,7 +27,8 @@ def test_from_landed_pages_to_reports_and_replayed_alerts(spark, run, tmp_path,
     for job in ("market-report", "stock-report", "load-archive"):
         run(f"{job} --archive ~/archive --output ~/{job} --quarantine ~/bad --date 2024-01-12")
     run("watch-archive --archive ~/archive --folder ~/live --catch-up")
-    run("watch-pages --pages ~/landing --folder ~/live --catch-up")
+    run("watch-pages --pages ~/landing --archive ~/streamed --folder ~/live --catch-up")
+    run("market-report --archive ~/streamed --output ~/streamed-report --quarantine ~/bad")
     run("publish --archive ~/archive --topic ~/topic")
     run("monitor --topic ~/topic --folder ~/live --start earliest --catch-up --analyses trend")
 
@@ -35,13 +36,18 @@ def test_from_landed_pages_to_reports_and_replayed_alerts(spark, run, tmp_path,
         return spark.read.parquet(f"{tmp_path}/{name}")
 
     assert "SH" in capsys.readouterr().out
-    for breadth in ("market-report", "live/breadth"):
+    for breadth in ("market-report", "streamed-report", "live/breadth"):
         assert values(table(breadth), "market", "rise", "const") == [("SH", 1, 0), ("SZ", 0, 1)]
     assert values(table("stock-report"), "return_text") == [("0.0%",), ("6.0%",)]
-    assert table("load-archive").count() == table("live/archive").count() == 8
+    assert table("load-archive").count() == spark.read.csv(f"{tmp_path}/streamed/*").count() == 8
     assert values(spark.read.json(f"{tmp_path}/live/trend_alerts"), "rate") == [(5.0,), (6.0,)]
     assert not (tmp_path / "live/fast_change_alerts").exists()
 
+    for file in (tmp_path / "streamed/2024-01-12").iterdir():
+        file.write_text("")
+    run("market-report --archive ~/streamed --output ~/streamed-report --quarantine ~/bad")
+    assert table("streamed-report").count() == 0
+
 
 def test_from_the_raw_topic_to_alerts_and_derived_tables(spark, run, tmp_path):
     records = [record(n, line(q).encode()) for n, q in enumerate([*RISING, CLOSING])]

@@ -21,8 +21,9 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from quotelytics.operators.envelopes import wrap_lines
 from quotelytics.sources import topics
-from quotelytics.sources.topics import KafkaTopic
+from quotelytics.sources.topics import KafkaTopic, open_topic
 from quotelytics.streaming.app import StreamApp
 from quotelytics.streaming.delivery import start_delivery
 from tests.builders import values
@@ -35,7 +36,7 @@ class OptionsReader(SimpleDataSourceStreamReader):
 
     def __init__(self, options):
         received = datetime.fromtimestamp(0, timezone.utc)
-        self.record = (b"key", json.dumps(options).encode(), options["subscribe"], 3, 7, received)
+        self.record = (b"key", json.dumps(options).encode(), "quotes", 3, 7, received)
 
     def initialOffset(self):
         return {"served": 0}
@@ -97,7 +98,7 @@ def test_reading_starts_at_the_newest_offset_and_results_go_out_as_json(spark, t
     assert values(table.read(spark), "topic", "partition_id", "msg_offset") == [("quotes", 3, 7)]
     (result,) = map(json.loads, produced(results))
     options = json.loads(result["msg_value"])
-    assert options["startingoffsets"] == "latest"
+    assert (options["subscribe"], options["startingoffsets"]) == ("quotes", "latest")
     assert int(options["maxoffsetspertrigger"]) > 0
 
 
@@ -106,3 +107,24 @@ def test_messages_are_produced_in_order_across_segments(spark, topic, monkeypatc
     shuffled = spark.range(30).selectExpr("id * 7 % 30 as n", "'key' as msg_key")
     topic.send(shuffled.selectExpr("*", "string(n) as msg_value"), ["n"], "unused")
     assert produced(topic) == [str(n) for n in range(30)]
+
+
+def test_messages_keyed_by_stock_are_produced_in_parallel_and_each_stock_in_order(spark, topic):
+    shuffled = spark.range(300).selectExpr("id * 7 % 300 as n")
+    lines = shuffled.selectExpr("n", """concat('"Stock, ', n % 20, '",', n) as line""")
+    replace(topic, by_stock=True).send(wrap_lines(lines), ["n"], "unused")
+    by_task = [json.loads(file.read_text()) for file in Path(topic.servers).glob("quotes-*")]
+    numbers = [[int(json.loads(text)["value"].split(",")[-1]) for text in sent] for sent in by_task]
+    assert sum(map(bool, numbers)) > 1
+    for stock in range(20):
+        runs = [run for sent in numbers if (run := [n for n in sent if n % 20 == stock])]
+        assert runs == [list(range(stock, 300, 20))]
+
+
+def test_one_partition_can_be_followed_from_its_earliest_offset(spark, topic, tmp_path):
+    address = open_topic("kafka://host:9092/quotes?partition=3&key=stock")
+    assert address == KafkaTopic("host:9092", "quotes", by_stock=True, partition=3)
+    with StreamApp(spark, f"{tmp_path}/app", catch_up=True) as app:
+        table = app.append(replace(topic, partition=3).read_stream(spark), "records")
+    options = json.loads(table.read(spark).first().msg_value)
+    assert (options["assign"], options["startingoffsets"]) == ('{"quotes": [3]}', "earliest")

@@ -6,13 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quotelytics.operators import envelopes, series
+from quotelytics.operators import envelopes, series, topic_backfill
 from quotelytics.rules import TrendRule
 from quotelytics.sources.tables import BatchTable
 from quotelytics.sources.topics import FolderTopic
 from quotelytics.streaming import trends, turnover
 from quotelytics.streaming.app import StreamApp
-from tests.builders import DAY_S, OPEN_S, frame, messages, quote, values
+from quotelytics.streaming.breakouts import start_breakout_alerts
+from quotelytics.streaming.carried import CarriedTables
+from tests.builders import DAY_S, frame, history, messages, quote, values
 
 ANY_MOVE = TrendRule(warn_count=0, threshold_pct=0)
 
@@ -31,9 +33,23 @@ def run(spark, tmp_path):
     return catch_up
 
 
+@pytest.fixture
+def recalled(monkeypatch):
+    """The parts of the carried tables that each batch has read, by its id."""
+    parts, recall = {}, CarriedTables.recall
+
+    def noting(*arguments):
+        rows = recall(*arguments)
+        parts[arguments[-1]] = {Path(file).parents[1].name for file in rows.inputFiles()}
+        return rows
+
+    monkeypatch.setattr(CarriedTables, "recall", noting)
+    return parts
+
+
 def saved_state(spark, folder: Path, name: str, batch_id: int):
-    (path,) = folder.glob(f"app/checkpoints/*/carried/{name}/batch_id={batch_id}")
-    return spark.read.parquet(str(path))
+    paths = folder.glob(f"app/checkpoints/*/carried/{name}/*/batch_id={batch_id}")
+    return spark.read.parquet(*map(str, paths))
 
 
 def test_a_streak_that_has_just_turned_outlasts_a_batch_without_valid_quotes(spark, run):
@@ -67,13 +83,46 @@ def test_one_stock_is_spread_over_slices_that_may_be_cut_anew_after_a_crash(
     assert values(alerts, "msg_offset", "prices") == expected
 
 
-def test_only_the_most_recently_quoted_dates_stay_open(spark, run):
-    def trades(volume, days):
-        return [quote(10.0 + day, day * DAY_S, volume=volume) for day in days]
+def test_a_batch_reads_and_writes_only_its_own_of_thirty_dates(spark, run, tmp_path, recalled):
+    month = [quote(10.0, day * DAY_S) for day in range(30)]
+    found = run(turnover.start_increments, month, [quote(10.0, DAY_S, volume=200_000)]).read(spark)
+    assert values(found, "msg_offset", "rate") == [(10_000, 0.5)]
+    (state,) = tmp_path.glob("app/checkpoints/*/carried/trades")
+    assert len(list(state.glob("part=*"))) == 30
+    written = {version.parent.name for version in state.glob("*/batch_id=1")}
+    assert recalled[1] == written == {"part=2024-01-13"}
+
+
+def test_the_number_of_state_folders_stays_flat(spark, run, tmp_path):
+    alerts = run(trends.start_trend_alerts, *([quote(10.0 + n)] for n in range(6))).read(spark)
+    assert values(alerts, "move_count") == [(5,)]
+    versions = tmp_path.glob("app/checkpoints/*/carried/streaks/*/batch_id=*")
+    assert sorted(version.name for version in versions) == ["batch_id=4", "batch_id=5"]
+
 
-    batches = trades(100_000, [9, 0, 1]), trades(200_000, [9, 0, 1])
-    board = run(turnover.start_leaderboard, *batches, open_dates=2).read_latest(spark)
-    assert values(board, "price", "rate") == [(10.0, 0.5), (11.0, 0.5)]
+def test_breakouts_look_only_at_the_alerts_of_their_own_dates(spark, run, recalled):
+    known = history(spark, [quote(10.0, -DAY_S)])
+    tables = {"history": known, "watchlist": frame(spark, "watchlist", [quote()])}
+    batches = [quote(11.0, day * DAY_S) for day in range(3)], [quote(12.0), quote(9.0)]
+    alerts = run(start_breakout_alerts, *batches, **tables).read(spark)
+    assert values(alerts, "msg_offset") == [(0,), (1,), (2,), (10_001,)]
+    assert recalled[1] == {"part=2024-01-12"}
+
+
+def test_a_second_partition_stops_the_job_also_after_a_restart(spark, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic")
+
+    def follow(partition):
+        records = [{**message, "partition_id": partition} for message in messages([quote()])]
+        topic.load(frame(spark, "quote_messages", records), f"from-{partition}")
+        with StreamApp(spark, f"{tmp_path}/app", catch_up=True) as app:
+            turnover.start_increments(app, envelopes.decode(topic.read_stream(spark)))
+
+    follow(3)
+    with pytest.raises(StreamingQueryException, match=r"partitions \[3, 5\]"):
+        follow(5)
+    with pytest.raises(ValueError, match=r"partitions \[3, 5\]"):
+        topic_backfill.trend_alerts(topic.read(spark))
 
 
 def test_legacy_turnover_knows_the_third_quote_when_each_is_a_batch_of_its_own(spark, run):
@@ -83,9 +132,17 @@ def test_legacy_turnover_knows_the_third_quote_when_each_is_a_batch_of_its_own(s
     assert values(rates.read(spark), "msg_offset", "rate") == expected
 
 
-def test_a_jump_confirms_alerts_of_the_next_batch_until_it_is_forgotten(spark, run, tmp_path):
+def test_a_jump_confirms_alerts_of_the_next_batch_within_its_window(spark, run):
     jumping = [quote(10.0, s, volume=v * 100_000) for s, v in ((0, 1), (1, 2), (50, 4), (50, 7))]
     rising = [quote(price, second, volume=700_000) for price, second in ((11.0, 80), (12.0, 81))]
     alerts = run(trends.start_confirmed_trends, jumping, rising, rule=ANY_MOVE).read(spark)
     assert values(alerts, "msg_offset", "jump_count", "jump_volume") == [(10_000, 2, 500_000)]
-    assert values(saved_state(spark, tmp_path, "jumps", 1), "epoch_s") == [(OPEN_S + 50,)]
+
+
+@pytest.mark.parametrize("cut", [1, 2, 3, 4])
+def test_a_late_alert_finds_its_jump_of_the_hour_before_at_every_batch_cut(spark, run, cut):
+    moments = ((10.0, 0, 1), (10.0, 1795, 2), (10.0, DAY_S // 4, 4), (11.0, 1805, 4))
+    quotes = [quote(price, second, volume=lots * 100_000) for price, second, lots in moments]
+    batches = filter(None, (quotes[:cut], quotes[cut:]))
+    alerts = run(trends.start_confirmed_trends, *batches, rule=ANY_MOVE).read(spark)
+    assert values(alerts, "rate", "jump_count", "jump_volume") == [(10.0, 1, 100_000)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelytics.operators import envelopes
 from quotelytics.schema import QUOTE_PAGES, RAW_MESSAGES, SNAPSHOT_LINES
+from quotelytics.sources.archive import read_snapshots
 from quotelytics.sources.datasets import read_quotes, read_table
 from quotelytics.sources.topics import FolderTopic
 from quotelytics.streaming import heavy_stocks, intake, live_tables, trends, turnover, windowed
@@ -36,7 +37,7 @@ def start_quote_jobs(app, topic, watermark, data_dir):
     quotes = intake.decode(app, topic.read_stream(app.spark))
     history = read_quotes(app.spark, data_dir)
     watchlist = read_table(app.spark, data_dir, "watchlist")
-    routed = start_side_output(app, quotes)
+    routed = start_side_output(app, quotes, Watermark(max_lead_s=None))
     return {
         "stream_decode_quotes": intake.start_quote_table(app, quotes),
         "stream_drop_relay_repeats": intake.start_repeat_filter(app, topic.read_stream(app.spark)),
@@ -47,7 +48,7 @@ def start_quote_jobs(app, topic, watermark, data_dir):
         "stream_quote_spells": windowed.start_quote_spells(app, quotes, watermark),
         "stream_trend_alerts": trends.start_trend_alerts(app, quotes),
         "stream_turnover_increments": turnover.start_increments(app, quotes),
-        "stream_confirmed_trends": trends.start_confirmed_trends(app, quotes, watermark),
+        "stream_confirmed_trends": trends.start_confirmed_trends(app, quotes),
         "stream_watchlist_breakouts": start_breakout_alerts(app, quotes, history, watchlist),
         "timely": routed.timely,
         "leaderboard": turnover.start_leaderboard(app, quotes),
@@ -64,9 +65,10 @@ def start_unordered_jobs(app, landing):
     lines = stream("snapshot_lines", SNAPSHOT_LINES)
     relayed = FolderTopic(app.path("relayed"))
     intake.start_relay(app, stream("raw_messages", RAW_MESSAGES), relayed)
+    intake.start_page_archive(app, stream("quote_pages", QUOTE_PAGES), app.path("archive"))
     return {
         "relayed": relayed,
-        "archive": intake.start_page_archive(app, stream("quote_pages", QUOTE_PAGES), late_days=1),
+        "archive": app.path("archive"),
         "stream_archive_breadth": live_tables.start_breadth(app, lines),
     }
 
@@ -138,12 +140,8 @@ def test_every_message_is_timely_late_or_quarantined(spark, outputs, awkward_dir
     assert_same_rows(offsets, select_from("envelopes", "msg_offset", awkward_dir))
 
 
-def test_landed_pages_are_archived_once_with_the_time_of_one_listing(spark, outputs, awkward_dir):
-    archived = outputs["archive"].read(spark)
-    distinct = select_from("ingest_pages_to_archive", "* EXCLUDE (epoch_s)", awkward_dir)
-    listed = select_from("listed_quotes", "* EXCLUDE (page, item_no)", awkward_dir)
-    assert_same_rows(archived.drop("epoch_s").collect(), distinct)
-    assert {tuple(row) for row in archived.collect()} <= set(listed)
+def test_landed_pages_are_archived_as_a_batch_ingest_would(spark, outputs, awkward_dir):
+    assert_holds(read_snapshots(spark, outputs["archive"]), "ingest_pages_to_archive", awkward_dir)
 
 
 def test_message_counts_stay_bounded_and_within_their_error(spark, outputs, awkward_dir):

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quotelytics.operators import envelopes
 from quotelytics.plans.streams import queries as streams
 from quotelytics.rules import AlertScope
-from quotelytics.sources import topics
+from quotelytics.sources import folders, topics
 from quotelytics.sources.topics import FolderTopic
+from quotelytics.streaming import app as stream_app
 from quotelytics.streaming import applications, intake, turnover, windowed
 from quotelytics.streaming.app import StreamApp
 from tests.builders import OPEN_S, frame, messages, quote, record, series, values
@@ -93,6 +95,63 @@ def test_a_folder_topic_serves_bounded_batches_in_offset_order(spark, topic, new
     assert max(map(len, batches)) <= 12
 
 
+def test_a_folder_topic_keeps_its_order_where_files_cannot_be_dated(
+    spark, topic, new_app, monkeypatch
+):
+    monkeypatch.setattr(folders, "try_set_modified_ms", lambda *_: False)
+    monkeypatch.setattr(topics, "_CLOCK_TICK_S", 0.01)
+    for first in (0, 40):
+        records = [record(first + n * 7 % 40, "") for n in range(40)]
+        topic.load(frame(spark, "quote_messages", records), f"from-{first}")
+    seen = []
+    with new_app() as app:
+        stream = topic.read_stream(spark)
+        app.on_each_batch(stream, "read", lambda rows, _: seen.extend(values(rows, "msg_offset")))
+    assert seen == [(offset,) for offset in range(80)]
+
+
+@pytest.mark.parametrize("job", ["fast_change", "routing"])
+def test_alerts_go_on_after_a_quote_from_the_far_future(spark, topic, new_app, job):
+    (wrong_time,) = messages([quote(stock="SZ1", epoch_s=9_999_999_999)])
+    topic.load(frame(spark, "quote_messages", [record(0, wrong_time["msg_value"])]), "wrong")
+    for n, (second, price) in enumerate({0: 10.0, 1: 10.0, 2: 11.0, 100: 11.0}.items(), 1):
+        deliver(spark, topic, [quote(price, second)], n)
+    with new_app() as app:
+        if job == "routing":
+            alerts, _ = applications.start_live_feed(app, topic.read_stream(spark))
+        else:
+            quotes = envelopes.decode(topic.read_stream(spark))
+            alerts = windowed.start_fast_change_alerts(app, quotes)
+    assert values(alerts.read(spark), "stock_code", "rate") == [("SH1", 10.0)] * 6
+    assert values(spark.read.parquet(app.path(f"{job}_future_quotes")), "code") == [("SZ1",)]
+
+
+def test_the_alert_stage_of_the_live_feed_takes_a_backlog_in_bounded_batches(
+    spark, tmp_path, new_app, monkeypatch
+):
+    topic = FolderTopic(f"{tmp_path}/topic", segments_per_trigger=100)
+    cores = spark.sparkContext.defaultParallelism
+    deliver(spark, topic, [quote(10.0 + n % 2, n) for n in range(15 * cores)], 0)
+    monkeypatch.setattr(topics, "SEGMENT_RECORDS", 5)
+    with new_app() as app:
+        alerts, _ = applications.start_live_feed(app, topic.read_stream(spark), input_complete=True)
+    sizes = [batch.numInputRows for batch in app.queries[-1].recentProgress if batch.numInputRows]
+    assert sizes == [5 * cores] * 3
+    assert alerts.read(spark).count() == 3 * cores + 5
+
+
+def test_windows_resume_with_the_checkpoint_settings_of_a_cluster(
+    spark, topic, new_app, monkeypatch
+):
+    monkeypatch.setattr(stream_app, "_LOCAL_DISK_DEFAULTS", {})
+    for offset, price in enumerate([10.0, 12.0]):
+        deliver(spark, topic, [quote(price, offset)], offset)
+        with new_app() as app:
+            quotes = envelopes.decode(topic.read_stream(spark))
+            bars = windowed.start_minute_bars(app, quotes, windowed.Watermark(final_offset=1))
+    assert values(bars.read(spark), "open_price", "close_price") == [(10.0, 12.0)]
+
+
 def test_one_failing_query_stops_the_application(spark, topic, tmp_path):
     def fail(*_):
         raise RuntimeError("sink is down")
@@ -119,6 +178,8 @@ def test_the_monitor_can_follow_a_renamed_stock_that_lacks_a_field(spark, topic,
     assert set(fast_changes) == {("SH1", "name 0", 40.0), ("SH1", "name 0", 50.0)}
     assert values(outputs["trend"].read(spark), "name", "move_count") == [("name 5", 5)]
     assert outputs["turnover"].read_latest(spark).count() == 5
+    sources = [query.lastProgress.sources[0].description for query in app.queries]
+    assert sum(topic.path in source for source in sources) == 1
 
 
 def test_unknown_analyses_are_refused(spark, topic, new_app):

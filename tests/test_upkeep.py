@@ -1,11 +1,15 @@
 """Jobs that maintain stored tables."""
 
+import shutil
+
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from quotelytics.jobs import upkeep
 from quotelytics.session import default_settings
 from quotelytics.sources.datasets import read_quotes
+from quotelytics.sources.tables import Table
 from tests.builders import DAY_S, history, quote, values
 from tests.comparison import assert_matches_sql
 
@@ -52,3 +56,31 @@ def test_sources_merge_in_any_order_and_any_number_of_times(spark, tmp_path):
         ("archive", 4.0, 5, 2),
         ("raw_topic", 2.0, None, 1),
     ]
+
+
+@pytest.mark.parametrize("stop", ["before the commit", "between delete and rename"])
+def test_a_merge_that_is_stopped_and_repeated_loses_nothing(spark, tmp_path, monkeypatch, stop):
+    replace = Table._replace
+
+    def crashing(table, rows, covered):
+        in_journal = table.path != str(tmp_path)
+        if in_journal:
+            replace(table, rows, covered)
+        else:
+            shutil.rmtree(tmp_path / "trade_date=2024-01-12")
+        if in_journal == (stop == "before the commit"):
+            raise OSError("power cut")
+
+    def summary():
+        return values(upkeep.read_summary(spark, str(tmp_path)), "quote_count", "low", "high")
+
+    upkeep.merge_into_summary(history(spark, [quote(10.0)]), str(tmp_path))
+    load = history(spark, [quote(12.0, 5, seq=2)])
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="power cut"):
+        broken.setattr(Table, "_replace", crashing)
+        upkeep.merge_into_summary(load, str(tmp_path))
+    assert summary() == [(1, 10.0, 10.0) if stop == "before the commit" else (2, 10.0, 12.0)]
+    upkeep.merge_into_summary(load, str(tmp_path))
+    upkeep.merge_into_summary(history(spark, [quote(9.0, 6, seq=3)]), str(tmp_path))
+    assert summary() == [(3, 9.0, 12.0)]
+    assert spark.read.parquet(str(tmp_path)).count() == 1
