@@ -1,6 +1,7 @@
 """Small corpora for the tests. All of their text is made up, from invented syllables."""
 
 import random
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ _FUNCTION_WORDS = "a an the of to in on is it as".split()
 CLASHING_NAMES = (
     "score predicted keep key size votes fingerprint component_id identity row group first shard "
     "ids start n_tokens n_bytes digest copy cell draw tokens probability sampled weight best "
-    "text_hash item_id distance contaminated host path rule verdict id vector code rank"
+    "text_hash item_id distance contaminated host path rule verdict id vector code rank "
+    "held_out topic claim columns values over_limit folder"
 ).split()
 
 
@@ -51,6 +53,7 @@ def numbered(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     return documents(spark, list(enumerate(texts)))
 
 
+@cache
 def odd_rows() -> list[tuple]:
     """Null and empty texts, null and repeated ids, repeated rows, and two very long texts."""
     return [

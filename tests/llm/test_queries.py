@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from quotelytics.llm import queries
 from quotelytics.llm.token_ids import tokenizer_file
-from tests.llm.corpora import sorted_rows
+from tests.llm.corpora import odd_rows, prose, sorted_rows, with_clashing_columns
 from tests.llm.test_simhash import plain_fingerprint, plain_groups
 
 
@@ -103,3 +103,39 @@ def test_every_quoted_item_is_caught_and_little_else(spark, sample_dir, table, t
 def test_quality_agrees_with_labels_that_it_never_saw(spark, sample_dir, table):
     judged = queries.quality_scores(spark, sample_dir).toPandas().merge(table("labels"))
     assert (judged.keep == judged.quality).mean() >= 0.98
+
+
+@pytest.fixture(scope="module")
+def odd_and_empty_dirs(spark, odd, tmp_path_factory):
+    """Data folders with nulls, repeated rows and clashing names, and with no rows at all."""
+    rows = {
+        "labels": ("doc_id long, toxic int", [(4, 1), (4, 1), (5, 0), (None, 1), (6, None)]),
+        "pages": ("page_id long, url string", [(None, None), (1, "a://b/"), (1, "a://b/")]),
+        "benchmark": ("item_id long, text string", [(None, prose(40, 4)), (1, None), (1, None)]),
+        "embeddings": ("vec_id long, embedding array<float>", [(0, [1.0]), (1, [2.0]), (2, None)]),
+    }
+    tables = {name: spark.createDataFrame(some, schema) for name, (schema, some) in rows.items()}
+    folders = tmp_path_factory.mktemp("odd-tables"), tmp_path_factory.mktemp("empty-tables")
+    for name, table in {"documents": odd, **tables}.items():
+        table = table if name in ("documents", "benchmark") else with_clashing_columns(table)
+        table.write.parquet(f"{folders[0]}/{name}.parquet")
+        table.limit(0).write.parquet(f"{folders[1]}/{name}.parquet")
+    return [str(folder) for folder in folders]
+
+
+@pytest.mark.parametrize(
+    ("query", "row_count"),
+    [
+        (queries.toxicity_scores, len(odd_rows())),
+        (queries.url_verdicts, 3),
+        (queries.simhash_groups, len(odd_rows())),
+        (queries.embedding_neighbours, 1),
+        (queries.token_shard_digests, len(odd_rows())),
+        (queries.document_token_counts, len(odd_rows())),
+        (queries.raked_sample, len(odd_rows())),
+        (queries.benchmark_contamination, len(odd_rows())),
+        (queries.quality_scores, len(odd_rows())),
+    ],
+)
+def test_odd_and_empty_tables(spark, odd_and_empty_dirs, query, row_count):
+    assert [len(query(spark, folder).collect()) for folder in odd_and_empty_dirs] == [row_count, 0]
