@@ -14,6 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from quotelytics.llm.arrays import offsets_of, row_sums, spans
 from quotelytics.llm.state_scan import CHUNK_SYMBOLS, as_chunks, outputs, scan
 from quotelytics.llm.tasks import map_texts, share
+from quotelytics.llm.token_ids import byte_alphabet
 from quotelytics.llm.transducers import (
     CUT_BEFORE,
     CUT_HERE,
@@ -45,7 +46,7 @@ class TokenCounter:
         if not _is_plain_byte_level(definition):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         pairs = (m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"])
-        byte_of = _byte_alphabet().__getitem__
+        byte_of = {character: byte for byte, character in byte_alphabet().items()}.get
         merges = [(bytes(map(byte_of, left)), bytes(map(byte_of, right))) for left, right in pairs]
         added = sorted((one["content"] for one in definition["added_tokens"]), key=len)
         self._added = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
@@ -120,13 +121,6 @@ def _kind(character: str) -> Kind:
     return Kind.BLANK
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """The byte behind each character of a vocabulary. Unprintable bytes are spelled from U+0100."""
-    characters = sorted(ByteLevel.alphabet())
-    printable = [ord(character) for character in characters if ord(character) < 256]
-    return dict(zip(characters, printable + sorted(set(range(256)) - set(printable))))
-
-
 def _is_plain_byte_level(definition: dict) -> bool:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
