@@ -86,11 +86,13 @@ def drop_near_duplicates(documents: DataFrame, rule: SimHashRule = SimHashRule()
     ties. Of rows that repeat both id and text, any one stays.
     """
     doc_id, text = F.col("doc_id"), F.col("text")
-    identity = F.struct(doc_id.isNull().alias("nameless"), doc_id, F.xxhash64(text).alias("digest"))
-    identity = identity.alias("identity")
+    # One plain key lets the de-duplication and the join share a single shuffle of the texts.
+    identity = F.concat_ws(":", doc_id, F.xxhash64(text)).alias("identity")
+    claim = F.struct(doc_id.isNull().alias("nameless"), doc_id, identity).alias("claim")
     fingerprint = fingerprint_of(text, rule).alias("fingerprint")
-    prints = materialize(documents.select(identity, fingerprint), "fingerprints")
-    kept = _grouped(prints, "identity", rule).groupBy("group").agg(F.min("first").alias("identity"))
+    prints = materialize(documents.select(claim, fingerprint), "fingerprints")
+    groups = _grouped(prints, "claim", rule).groupBy("group")
+    kept = groups.agg(F.min("first")["identity"].alias("identity"))
     rows = documents.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
     return rows.join(kept, "identity", "left_semi").select("row.*")
 
