@@ -3,13 +3,17 @@
 Each stage takes a session, the documents that its predecessor kept, and the data folder. All but
 the last return rows of their input with every column unchanged, so extra columns pass through. An
 empty table stays empty.
+
+    spark-submit corpus_pipeline.py --data hdfs:///corpus --output hdfs:///shards
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelytics.llm import decontamination, mixing, quality, queries, simhash
-from quotelytics.session import materialize, new_work_folder
+from quotelytics.session import build_session, materialize, new_work_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +56,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is stored as Parquet and reread."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line, with the shards in a folder of the user's choice."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token shards.")
+    parser.add_argument("--data", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    options = parser.parse_args(arguments)
+    kept = _through(STAGES[:-1], build_session("corpus-pipeline"), options.data)
+    written = queries.export_tokens(kept, options.output)
+    written.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+def _through(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    main()
