@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
+from quotelytics.llm.token_shards import read_token_shards
 from quotelytics.session import materialize
 from tests.llm.corpora import numbered, odd_rows, prose, sorted_rows
 
@@ -41,6 +42,11 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir):
     assert list(Path(written[0].folder).glob("tokens-*.bin"))
 
 
+def test_the_command_line_writes_shards_where_it_is_told(spark, data_dir, tmp_path, capsys):
+    corpus_pipeline.main(["--data", data_dir, "--output", str(tmp_path)])
+    assert f" {read_token_shards(spark, str(tmp_path)).count()}|" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, data_dir, odd, empty, name, stage):
     result = materialize(stage(spark, odd, data_dir), name)
