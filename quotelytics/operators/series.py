@@ -29,6 +29,10 @@ MAX_SLICES = 32_768
 _SLICES_PER_PARTITION = 8
 _PROBES_PER_SLICE = 4
 
+# Every slice costs a summary row per key, so beyond a few, slices are made no smaller than this.
+_FEW_SLICES = 64
+_MIN_SLICE_ROWS = 20_000
+
 # Each task shuffles a candidate for every probe. Beyond this many, the rows are sampled first.
 _CHEAP_PROBES = 2048
 _CANDIDATES_PER_PROBE = 8
@@ -51,8 +55,9 @@ def with_slices(rows: DataFrame, order: Sequence[str] = QUOTE_ORDER) -> DataFram
     just those columns, so slice a table before parsing or filtering it.
     """
     slices = _slice_count(rows.sparkSession)
-    probes = _probe_positions(rows, order, slices * _PROBES_PER_SLICE)
-    cuts = probes[_PROBES_PER_SLICE::_PROBES_PER_SLICE]
+    probes, size = _probe_positions(rows, order, slices * _PROBES_PER_SLICE)
+    stride = max(_PROBES_PER_SLICE, len(probes) // max(_FEW_SLICES, size // _MIN_SLICE_ROWS))
+    cuts = probes[stride::stride]
     leading = [cut[0] for cut in cuts]
     if len(order) == 1 or len(set(leading)) == len(leading):
         return _with_bucket(rows, F.col(order[0]), leading)
@@ -79,16 +84,18 @@ def _slice_count(spark: SparkSession) -> int:
     return min(_SLICES_PER_PARTITION * partition_count(spark), MAX_SLICES)
 
 
-def _probe_positions(rows: DataFrame, order: Sequence[str], count: int) -> list[tuple]:
-    """The sorted positions of at most ``count`` rows, picked evenly by hash."""
+def _probe_positions(rows: DataFrame, order: Sequence[str], count: int) -> tuple[list[tuple], int]:
+    """The sorted positions of at most ``count`` rows, picked evenly by hash, and the row count."""
+    size = None
     if count > _CHEAP_PROBES:
-        candidates = count * _CANDIDATES_PER_PROBE
-        rows = rows.select(*order).sample(candidates / max(rows.count(), candidates), seed=0)
+        candidates, size = count * _CANDIDATES_PER_PROBE, rows.count()
+        rows = rows.select(*order).sample(candidates / max(size, candidates), seed=0)
     draw = F.xxhash64(*order)
     picks = rows.groupBy(F.pmod(draw, F.lit(count))).agg(
-        *(F.min_by(column, draw).alias(column) for column in order)
+        *(F.min_by(column, draw).alias(column) for column in order), F.count("*").alias("_size")
     )
-    return sorted(tuple(pick) for pick in picks.select(*order).collect())
+    found = picks.select(*order, "_size").collect()
+    return sorted(pick[:-1] for pick in found), size or sum(pick[-1] for pick in found)
 
 
 def _with_bucket(rows: DataFrame, value: Column, bounds: Sequence[float]) -> DataFrame:

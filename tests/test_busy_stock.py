@@ -65,6 +65,7 @@ def test_risk_spans_slices(quotes, prices):
 @pytest.mark.parametrize("slices", [2, 64, 2000])
 def test_smoothing_follows_the_recursion_after_absurd_prices(spark, monkeypatch, slices):
     monkeypatch.setattr(series, "_slice_count", lambda _: slices)
+    monkeypatch.setattr(series, "_MIN_SLICE_ROWS", 1)
     walk = [10.0 + n % 7 for n in range(1500)]
     prices = [10.0, 1e100, *walk, 1e300, *walk, 8e307, *[1e-300] * 2500, *walk]
     quotes = history(spark, [quote(p, n, market_cap=1.0) for n, p in enumerate(prices)])

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quotelytics.operators.series import SLICE, Series, earlier, so_far, with_slices
+from quotelytics.session import default_settings
 from tests.comparison import assert_same_rows
 
 ROWS = 30_000
@@ -74,3 +75,11 @@ def test_runs_are_folded_across_slices(readings):
     plain = [(run[0].seq, len(run), run[-1].epoch_s) for run in runs]
     folded = Series(("key",)).fold_runs(with_slices(readings), F.struct("value"))
     assert_same_rows(folded.select("seq", "run_size", "run_end").collect(), plain)
+
+
+def test_a_small_table_gets_few_slices_however_wide_the_shuffles_are(spark):
+    rows = spark.range(ROWS).selectExpr("id as epoch_s", "id as seq")
+    wide = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "200"}
+    with default_settings(spark, wide):
+        sliced = with_slices(rows)
+    assert 32 <= sliced.select(SLICE).distinct().count() <= 70
