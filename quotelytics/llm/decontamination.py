@@ -118,11 +118,13 @@ class PassageIndex:
     def search(self, texts: list[bytes]) -> np.ndarray:
         """Rows of text number, passage number, distance and end, for each pair's closest copy."""
         words = Words(texts)
-        lengths = self._pair_lengths.take(_pair_slots(words.hashes))
+        slots = _pair_slots(words.hashes)
+        lengths = self._pair_lengths.take(slots)
         familiar = np.flatnonzero(lengths)
         lengths, found = lengths[familiar], [np.zeros((0, 4), np.int64)]
         for length, table in self._tables.items():
-            starts = table.possible_starts(familiar[lengths & np.uint64(1 << length - 1) > 0])
+            pairs = familiar[lengths & np.uint64(1 << length - 1) > 0]
+            starts = table.possible_starts(pairs, slots[pairs])
             for first in range(0, len(starts), _WINDOWS_AT_ONCE):
                 found += table.copies(words, starts[first : first + _WINDOWS_AT_ONCE])
         closest_first = np.unique(np.vstack(found), axis=0)
@@ -136,18 +138,33 @@ class _KeyTable:
         self._numbers, self._words = np.array([*passages]), np.array([*passages.values()])
         self._length = self._words.shape[1]
         self._edits = int(rule.max_edit_rate * self._length)
+        fewest_pairs = min(len(set(_pair_slots(words)[:-1])) for words in self._words)
+        self._distinct_pairs = fewest_pairs - 2 * self._edits
         self._walks = WalkKeys.for_recall(self._length, self._edits, rule.target_recall, rule.seed)
         blocks = np.array_split(self._words, len(passages) // _WINDOWS_AT_ONCE + 1)
         keys = np.vstack([self._walks.keys(block) for block in blocks])
         order = np.argsort(keys, axis=None)
         self._keys, self._rows = keys.ravel()[order], (order // keys.shape[1]).astype(np.int32)
 
-    def possible_starts(self, pairs: np.ndarray) -> np.ndarray:
-        """Where a copy can start, given the positions of the word pairs that a passage has."""
+    def possible_starts(self, pairs: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """Where a copy can start, given the positions and hashes of the pairs that a passage has.
+
+        It needs enough of them within reach, and enough different ones, which a text that merely
+        repeats a common pair lacks.
+        """
         needed, reach = self._length - 1 - 2 * self._edits, self._length + self._edits - 2
         earliest = np.maximum(pairs[needed - 1 :] - reach, 0)
-        sizes = pairs[: len(earliest)] + 1 - earliest
-        return np.unique(ranges(earliest[sizes > 0], sizes[sizes > 0]))
+        latest = pairs[: len(earliest)]
+        earliest[1:] = np.maximum(earliest[1:], latest[:-1] + 1)
+        starts = ranges(earliest, np.maximum(latest + 1 - earliest, 0))
+        if not len(starts):
+            return starts
+        # A pair is new to the windows that reach it and begin after its previous occurrence.
+        order = np.argsort(slots, kind="stable")
+        previous = np.where(np.diff(slots[order], prepend=-1) == 0, np.roll(pairs[order], 1), -1)
+        new_from = np.sort(np.maximum(pairs[order] - reach, previous + 1))
+        distinct = np.searchsorted(new_from, starts, "right") - np.searchsorted(pairs, starts)
+        return starts[distinct >= self._distinct_pairs]
 
     def copies(self, words: Words, starts: np.ndarray) -> Iterator[np.ndarray]:
         """The verified matches of the windows at ``starts``, as ``PassageIndex.search`` rows."""

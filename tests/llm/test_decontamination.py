@@ -1,10 +1,11 @@
 """Finding edited benchmark items, against a brute-force edit distance."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -12,10 +13,12 @@ from quotelytics.llm import decontamination
 from quotelytics.llm.cgk import WalkKeys, closest_substrings
 from quotelytics.llm.decontamination import (
     LeakRule,
+    PassageIndex,
     contamination_report,
     drop_contaminated,
     find_leaks,
 )
+from quotelytics.llm.words import Words
 from tests.llm.corpora import numbered, odd_rows, prose, sorted_rows, words
 
 SYMBOLS = st.integers(1, 3)
@@ -58,6 +61,25 @@ def test_a_walk_turns_a_shift_into_few_differences():
     assert shifted < 10 < 100 < unrelated
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from("abcdef"), min_size=8, max_size=20), st.integers(0, 999))
+def test_the_pair_test_passes_every_copy_within_the_edit_limit(item, seed):
+    before = random.Random(seed).choices("abcdef", k=seed % 5)
+    text = " ".join(before + edited(item, len(item) // 5, seed)).encode()
+    passage = Words([" ".join(item).encode()]).hashes
+    index = PassageIndex([(0, passage)], LeakRule(target_recall=0.1))
+    with mock.patch.object(decontamination._KeyTable, "copies", return_value=[]) as embed:
+        index.search([text])
+    assert len(before) in embed.call_args.args[1]
+
+
+def test_a_text_that_repeats_one_pair_of_an_item_is_not_embedded():
+    item = Words([" ".join(["the", "the", *ITEMS[5]]).encode()]).hashes
+    with mock.patch.object(decontamination._KeyTable, "copies") as embed:
+        PassageIndex([(0, item)], LeakRule()).search([b"the " * 100_000])
+    embed.assert_not_called()
+
+
 def test_edited_copies_are_found_at_the_target_recall_and_nothing_else(spark):
     texts, allowed = [], {}
     for number in range(600):
