@@ -40,7 +40,7 @@ def start_breakout_alerts(
     state = State("raised", "trade_date date, code string, side string", F.col("trade_date"))
 
     def publish(batch: OrderedBatch) -> None:
-        raised = batch.recall(state)
+        raised = batch.recall(state, batch.dates)
         fresh = _first_breakouts(batch.rows, ranges).join(raised, _ALERT_KEY, "left_anti")
         alerts.write(fresh, batch.batch_id)
         published = alerts.read_batch(raised.sparkSession, batch.batch_id)

@@ -16,12 +16,13 @@ from pyspark.sql.types import StructType
 from quotelytics.sources import folders
 from quotelytics.sources.tables import BATCH_ID, empty
 
-_ONLY_PART = "all"
+# The parts of a table that is not divided.
+WHOLE = ("all",)
 
 
 @dataclass(frozen=True)
 class State:
-    """A carried table. ``part`` gives the part of one of its rows, and of a row of the batch."""
+    """A carried table. If it is divided, ``part`` gives the part of a row."""
 
     name: str
     schema: str
@@ -29,8 +30,6 @@ class State:
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that ``rows`` touch."""
-        if self.part is None:
-            return [_ONLY_PART]
         return [part for (part,) in rows.select(self.part.cast("string")).distinct().collect()]
 
 
@@ -61,7 +60,7 @@ class CarriedTables:
     ) -> DataFrame:
         """Store ``rows`` as the whole new content of ``parts``, and return the stored copy."""
         spark = rows.sparkSession
-        part = F.lit(_ONLY_PART) if state.part is None else state.part.cast("string")
+        part = F.lit(*WHOLE) if state.part is None else state.part.cast("string")
         columns = StructType.fromDDL(state.schema).names
         addressed = rows.select(*columns, part.alias("part"), F.lit(batch_id).alias(BATCH_ID))
         if len(parts) > 1:

@@ -5,7 +5,7 @@ batch is sliced along its offsets and goes through the same operators as the his
 later batches need to know is carried in small tables inside the checkpoint.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from quotelytics.schema import OFFSET_ORDER
 from quotelytics.session import cached, narrowed_shuffles
 from quotelytics.sources import folders
 from quotelytics.streaming.app import StreamApp
-from quotelytics.streaming.carried import CarriedTables, State
+from quotelytics.streaming.carried import WHOLE, CarriedTables, State
 
 # The columns that every ordered job needs of a decoded quote.
 POSITION = ("partition_id", "msg_offset")
@@ -29,21 +29,23 @@ _QUOTES_PER_TASK = 5000
 
 
 class OrderedBatch:
-    """One micro-batch of ``rows``, and the parts of the carried tables that they touch."""
+    """One micro-batch of ``rows``, their trade ``dates`` if they have any, and carried state."""
 
-    def __init__(self, rows: DataFrame, batch_id: int, carried: CarriedTables) -> None:
-        self.rows, self.batch_id = rows, batch_id
+    def __init__(
+        self, rows: DataFrame, dates: list[str], batch_id: int, carried: CarriedTables
+    ) -> None:
+        self.rows, self.dates, self.batch_id = rows, dates, batch_id
         self._carried = carried
-        self._parts: dict[str, list[str]] = {}
+        self._parts: dict[str, Collection[str]] = {}
 
     @cached_property
     def quotes(self) -> DataFrame:
         """The rows, sliced along their offsets."""
         return with_slices(self.rows, OFFSET_ORDER)
 
-    def recall(self, state: State, touching: DataFrame | None = None) -> DataFrame:
-        """What earlier batches left in the parts of this batch's rows, or of ``touching``."""
-        parts = self._parts[state.name] = state.parts_of(touching or self.rows)
+    def recall(self, state: State, parts: Collection[str] = WHOLE) -> DataFrame:
+        """What earlier batches left in ``parts``; no rows in the first batch."""
+        self._parts[state.name] = parts
         return self._carried.recall(self.rows.sparkSession, state, parts, self.batch_id)
 
     def save(self, state: State, rows: DataFrame) -> DataFrame:
@@ -60,16 +62,18 @@ def on_each_ordered_batch(
     """
     carried = CarriedTables(f"{app.checkpoint(name)}/carried")
     followed = f"{app.checkpoint(name)}/partition"
+    day = F.col("trade_date") if "trade_date" in quotes.columns else F.lit(None)
+    outline = F.count("*"), F.collect_set("partition_id"), F.collect_set(day.cast("string"))
 
     def check_and_handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         with cached(batch):
-            size, partitions = batch.agg(F.count("*"), F.collect_set("partition_id")).first()
+            size, partitions, dates = batch.agg(*outline).first()
             require_one_partition({*partitions, *map(int, folders.names_in(spark, followed))})
             for partition in partitions:
                 folders.create(spark, f"{followed}/{partition}")
             with narrowed_shuffles(spark, tasks_for(size)):
-                handle(OrderedBatch(batch, batch_id, carried))
+                handle(OrderedBatch(batch, dates, batch_id, carried))
 
     app.on_each_batch(quotes, name, check_and_handle)
 

@@ -100,7 +100,7 @@ def _nearby_jumps(batch: OrderedBatch, window_s: int) -> DataFrame:
     state = State("jumps", _JUMPS, floor_to(epoch_s, HOUR_S))
     hours = F.sequence(floor_to(epoch_s - window_s, HOUR_S), epoch_s, F.lit(HOUR_S))
     totals = (
-        batch.recall(state, touching=batch.rows.select(F.explode(hours).alias("epoch_s")))
+        batch.recall(state, state.parts_of(batch.rows.select(F.explode(hours).alias("epoch_s"))))
         .groupBy("name", "epoch_s")
         .agg(F.max("msg_offset").alias("msg_offset"), *(F.sum(t).alias(t) for t in JUMP_TOTALS))
     )

@@ -1,6 +1,6 @@
 """Turnover increments on the quote stream, and the leaderboard of the largest."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelytics.operators import turnover
@@ -11,7 +11,7 @@ from quotelytics.rules import BY_NAME, LEADERBOARD_SIZE, AlertScope
 from quotelytics.schema import OFFSET_ORDER
 from quotelytics.sources.tables import BatchTable, schema_of
 from quotelytics.streaming.app import StreamApp
-from quotelytics.streaming.carried import State
+from quotelytics.streaming.carried import WHOLE, State
 from quotelytics.streaming.ordered import (
     POSITION,
     OrderedBatch,
@@ -79,20 +79,20 @@ def increments(batch: OrderedBatch, scope: AlertScope = BY_NAME) -> DataFrame:
     A quote can be any number of days late, so all dates are remembered, each on its own.
     """
     day = Series((scope.key, "trade_date"), OFFSET_ORDER)
-    trades = _with_earlier_trades(batch, day, F.col("trade_date"))
+    trades = _with_earlier_trades(batch, day)
     return turnover.increments_along(trades, day).where(is_new())
 
 
-def _with_earlier_trades(
-    batch: OrderedBatch, series: Series, part: Column | None = None
-) -> DataFrame:
+def _with_earlier_trades(batch: OrderedBatch, series: Series) -> DataFrame:
     """The batch's traded quotes, after up to three per series that stand for all earlier ones.
 
     Those are the first, which fixes the shares, and the last, which the next is measured from. The
     last is repeated if any lay between, because the legacy rules treat the third quote apart.
     """
+    daily = "trade_date" in series.keys
+    part, parts = (F.col("trade_date"), batch.dates) if daily else (None, WHOLE)
     state = State("trades", schema_of(batch.quotes.select(*series.keys, *_CARRIED_FIELDS)), part)
-    trades = preceded_by(batch.recall(state), batch.quotes.where(turnover.is_traded()))
+    trades = preceded_by(batch.recall(state, parts), batch.quotes.where(turnover.is_traded()))
     edges = aggregate(
         trades,
         series.keys,
