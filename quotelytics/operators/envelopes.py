@@ -17,6 +17,15 @@ MESSAGE_KEY = "key"
 # The raw record that a relayed envelope came from.
 ORIGIN = ("source_topic", "source_partition", "source_offset")
 
+# An envelope as the relay or the publisher writes it, around a complete line without quoting.
+_WHOLE = r" ?(?:0|[1-9]\d{0,17})"
+_TEXT = r'(?:[^,"\\\x00-\x1f]|\\u[1-9a-cef][0-9a-f]{3}){1,200}+'
+_PLAINLY_VALID = (
+    rf'\A\{{(?:"topic": ?"[\w.-]{{0,249}}+", ?"partition":{_WHOLE}, ?"offset":{_WHOLE}, ?)?'
+    rf'"value": ?"(?:{_TEXT},){{2}}\d{{1,15}}(?:\.\d{{1,20}})?(?:,{_TEXT}){{9}},[1-9]\d{{0,9}}'
+    r'(?:\\n)?"\}\z'
+)
+
 
 def raw_lines(records: DataFrame) -> DataFrame:
     """The raw records that are valid UTF-8, with their text as ``line``."""
@@ -111,3 +120,9 @@ def message_rejects(judged: DataFrame) -> DataFrame:
     """Exactly the judged messages that :func:`valid_quotes` leaves out, each with its reason."""
     reason = F.when(F.col("is_envelope"), F.col("reason")).otherwise("no_envelope")
     return rejected(judged).select("msg_offset", reason.alias("reason"), "msg_value")
+
+
+def invalid_messages(messages: DataFrame, required: tuple[str, ...] = QUOTE_FIELDS) -> DataFrame:
+    """The :func:`message_rejects` of raw messages. Plainly valid ones are not even decoded."""
+    plain = F.col("msg_value").rlike(_PLAINLY_VALID).eqNullSafe(True)
+    return message_rejects(judge_messages(messages.where(~plain), required))

@@ -9,7 +9,7 @@ from quotelytics.sources.datasets import read_for_parsing, read_quotes, read_tab
 def quote_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's messages that never reach the analyses, each with its reason."""
     messages = read_for_parsing(spark, data_dir, "quote_messages")
-    return envelopes.message_rejects(envelopes.judge_messages(messages))
+    return envelopes.invalid_messages(messages)
 
 
 def relay_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

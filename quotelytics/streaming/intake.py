@@ -20,9 +20,8 @@ _ROUNDS_PER_PART = 64
 
 def decode(app: StreamApp, messages: DataFrame, scope: AlertScope = BY_NAME) -> DataFrame:
     """The stream of valid quotes. Starts a query that quarantines all other messages."""
-    judged = envelopes.judge_messages(messages, scope.needed)
-    app.append(envelopes.message_rejects(judged), "rejected_messages")
-    return envelopes.valid_quotes(judged)
+    app.append(envelopes.invalid_messages(messages, scope.needed), "rejected_messages")
+    return envelopes.valid_quotes(envelopes.judge_messages(messages, scope.needed))
 
 
 def decode_once(app: StreamApp, messages: DataFrame, scope: AlertScope = BY_NAME) -> DataFrame:
@@ -79,20 +78,26 @@ def start_page_archive(app: StreamApp, landed: DataFrame, archive_dir: str) -> B
 def start_relay(app: StreamApp, records: DataFrame, topic: Topic) -> None:
     """Send each raw record to ``topic`` in an envelope, once however often it was read.
 
-    Records that are not UTF-8 are quarantined.
+    Records that are not UTF-8 are quarantined. Only the origins pass through the state, and each
+    new one comes back as a row without a value, beside the copies of its envelope.
     """
 
     def send(batch: DataFrame, batch_id: int) -> None:
         # The query's id lasts as long as its checkpoint, and so as long as its batch ids do.
         query_id = app.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch):
+        due = batch.groupBy(*ORIGIN).agg(
+            *(F.min(column).alias(column) for column in ("source_time_us", "msg_key", "msg_value")),
+            F.bool_or(F.col("msg_value").isNull()).alias("is_new"),
+        )
+        with cached(due.where("is_new").drop("is_new")) as fresh:
             # State is saved only if the batch is evaluated, also when the topic already has it.
-            batch.count()
-            topic.send(batch, ["source_time_us", *ORIGIN], delivery=f"relay-{query_id}-{batch_id}")
+            fresh.count()
+            topic.send(fresh, ["source_time_us", *ORIGIN], delivery=f"relay-{query_id}-{batch_id}")
 
     app.append(envelopes.undecodable_records(records), "undecodable_records")
-    fresh = first_per_origin(envelopes.wrap_records(records), arrival="source_time_us")
-    app.on_each_batch(fresh, "relay", send)
+    wrapped = envelopes.wrap_records(records)
+    new = first_per_origin(wrapped.select(*ORIGIN, "source_time_us"), arrival="source_time_us")
+    app.on_each_batch(wrapped.unionByName(new, allowMissingColumns=True), "relay", send)
 
 
 def start_repeat_filter(app: StreamApp, messages: DataFrame) -> Table:
