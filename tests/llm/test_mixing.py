@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from quotelytics.llm import mixing
 from quotelytics.llm.mixing import Marginal, Mixture, mixture_draws, rake, sample_mixture
 from quotelytics.llm.queries import balanced_mixture
-from tests.llm.corpora import executed_plan, numbered, odd_rows, sorted_rows
+from tests.llm.corpora import executed_plan, numbered, odd_rows
 
 TARGETS = {
     "source": {"0": 0.4, "1": 0.35, "2": 0.25},
