@@ -58,8 +58,15 @@ def map_batches(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Replace each Arrow batch of ``rows`` by the batches that ``compute`` yields for it."""
+
+    def over_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from compute(batch)
+        # The worker may now idle beside busy ones, and Arrow would keep its peak memory.
+        pa.default_memory_pool().release_unused()
+
     ship_task_code()
-    return rows.mapInArrow(lambda batches: (out for one in batches for out in compute(one)), schema)
+    return rows.mapInArrow(over_batches, schema)
 
 
 def list_array(values: np.ndarray | pa.Array, sizes) -> pa.ListArray:
