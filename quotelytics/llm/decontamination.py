@@ -19,19 +19,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelytics.llm.addresses import AddressedTable
 from quotelytics.llm.arrays import ranges, spans
 from quotelytics.llm.cgk import WalkKeys, closest_substrings
 from quotelytics.llm.tasks import map_batches, share, text_slices
 from quotelytics.llm.words import Words, gram_hashes
 from quotelytics.session import materialize
-from quotelytics.sources.tables import empty
+from quotelytics.sources.tables import empty, schema_of
 
 MAX_PASSAGE_WORDS = 64
 MAX_BROADCAST_LEAKS = 500_000
 _PAIR_BITS = 21
 _WINDOWS_AT_ONCE = 256
 _CANDIDATES_AT_ONCE = 1 << 15
-_LEAKS = "doc_id long, text_hash long, item_id long, distance int, end_word long"
+_MATCH = "item_id long, distance int, end_word long"
 
 Passage = tuple[int | None, np.ndarray]
 
@@ -68,13 +69,8 @@ def find_leaks(
     ``distance`` of the closest copy, and ``end_word``, the number of words up to that copy's end.
     Null and empty texts, on either side, match nothing. The result is stored, not recomputed.
     """
-    text = F.col("text").cast("string")
-    texts = documents.select(_row_key(), text.alias("text")).select("key.*", "text")
-    passages = _passages(benchmark, rule)
-    found = [empty(documents.sparkSession, _LEAKS)]
-    while some := list(islice(passages, rule.passages_per_pass)):
-        found.append(materialize(_search(texts, PassageIndex(some, rule)), "leaks"))
-    return reduce(DataFrame.unionByName, found)
+    leaks = _keyed_leaks(documents, _row_key(), benchmark, rule)
+    return leaks.select("key.*", "item_id", "distance", "end_word")
 
 
 def contamination_report(
@@ -97,10 +93,14 @@ def contamination_report(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
-    """The rows in which no item is found, with all their columns."""
-    closest = _closest_items(find_leaks(documents, benchmark, rule))
-    rows = documents.select(_row_key(), F.struct("*").alias("row"))
-    return rows.join(closest, "key", "left_anti").select("row.*")
+    """The rows in which no item is found, with all their columns.
+
+    Null and empty texts stay, and repeated rows share their fate. No text is shuffled, however
+    many rows go; see ``AddressedTable``.
+    """
+    table = AddressedTable(documents)
+    leaks = _keyed_leaks(table.rows, table.address, benchmark, rule)
+    return table.without(leaks.select(F.col("key").alias("address")))
 
 
 class PassageIndex:
@@ -207,7 +207,19 @@ def _passages(benchmark: DataFrame, rule: LeakRule) -> Iterator[Passage]:
                 yield item_id, passage
 
 
-def _search(texts: DataFrame, index: PassageIndex) -> DataFrame:
+def _keyed_leaks(
+    documents: DataFrame, key: Column, benchmark: DataFrame, rule: LeakRule
+) -> DataFrame:
+    """Each match of a passage, stored with the ``key`` of the row that holds it."""
+    texts = documents.select(key.alias("key"), F.col("text").cast("string"))
+    schema = f"{schema_of(texts.select('key'))}, {_MATCH}"
+    passages, found = _passages(benchmark, rule), [empty(documents.sparkSession, schema)]
+    while some := list(islice(passages, rule.passages_per_pass)):
+        found.append(materialize(_search(texts, PassageIndex(some, rule), schema), "leaks"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _search(texts: DataFrame, index: PassageIndex, schema: str) -> DataFrame:
     shared = share(texts.sparkSession, index)
 
     def search(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -215,15 +227,14 @@ def _search(texts: DataFrame, index: PassageIndex) -> DataFrame:
             owners, passages, distances, ends = shared.value.search(some).T.copy()
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"][rows].take(owners),
-                    "text_hash": batch["text_hash"][rows].take(owners),
+                    "key": batch["key"][rows].take(owners),
                     "item_id": shared.value.item_ids.take(passages),
                     "distance": distances.astype(np.int32),
                     "end_word": ends,
                 }
             )
 
-    return map_batches(texts, search, _LEAKS)
+    return map_batches(texts, search, schema)
 
 
 def _row_key() -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from quotelytics.llm.addresses import AddressedTable
 from quotelytics.llm.bk_tree import Forest, grow_trees
 from quotelytics.llm.tasks import flattened, list_array, map_batches, map_texts, share
 from quotelytics.operators.components import connected_components
@@ -83,18 +84,20 @@ def drop_near_duplicates(documents: DataFrame, rule: SimHashRule = SimHashRule()
     """Exactly one row of each group of ``near_duplicate_groups``, with all its columns.
 
     It is the row with the smallest ``doc_id``; null ids come last, and the hash of the text breaks
-    ties. Of rows that repeat both id and text, any one stays.
+    ties. Of rows that repeat both id and text, any one stays. No text is shuffled; see
+    ``AddressedTable``.
     """
-    doc_id, text = F.col("doc_id"), F.col("text")
-    # One plain key lets the de-duplication and the join share a single shuffle of the texts.
-    identity = F.concat_ws(":", doc_id, F.xxhash64(text)).alias("identity")
-    claim = F.struct(doc_id.isNull().alias("nameless"), doc_id, identity).alias("claim")
+    table, doc_id, text = AddressedTable(documents), F.col("doc_id"), F.col("text")
+    claim = F.struct(
+        doc_id.isNull().alias("nameless"),
+        doc_id,
+        F.xxhash64(text).alias("text_hash"),
+        table.address.alias("address"),
+    )
     fingerprint = fingerprint_of(text, rule).alias("fingerprint")
-    prints = materialize(documents.select(claim, fingerprint), "fingerprints")
+    prints = materialize(table.rows.select(claim.alias("claim"), fingerprint), "fingerprints")
     groups = _grouped(prints, "claim", rule).groupBy("group")
-    kept = groups.agg(F.min("first")["identity"].alias("identity"))
-    rows = documents.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(kept, "identity", "left_semi").select("row.*")
+    return table.only(groups.agg(F.min("first")["address"].alias("address")))
 
 
 def fingerprint_links(fingerprints: DataFrame, rule: SimHashRule = SimHashRule()) -> DataFrame:

@@ -19,7 +19,7 @@ from quotelytics.llm.decontamination import (
     find_leaks,
 )
 from quotelytics.llm.words import Words
-from tests.llm.corpora import numbered, odd_rows, prose, sorted_rows, words
+from tests.llm.corpora import executed_plan, numbered, odd_rows, prose, sorted_rows, words
 
 SYMBOLS = st.integers(1, 3)
 ITEMS = [words(10 + 5 * (number % 10), 9000 + number) for number in range(30)]
@@ -107,9 +107,12 @@ def test_any_passage_of_a_long_item_counts_over_several_passes(spark, monkeypatc
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_LEAKS", 0)
     item = words(300, 77)
     table = numbered(spark, [" ".join(item[-70:]), " ".join(item[:70]), prose(90, 1)])
-    rule = LeakRule(passages_per_pass=2)
-    kept = drop_contaminated(table, benchmark(spark, [" ".join(item)]), rule)
+    items, rule = benchmark(spark, [" ".join(item)]), LeakRule(passages_per_pass=2)
+    kept = drop_contaminated(table, items, rule)
     assert [row.doc_id for row in kept.collect()] == [2]
+    assert "Exchange" not in executed_plan(kept)
+    report = contamination_report(table, items, rule).select("doc_id", "contaminated")
+    assert sorted_rows(report) == [(0, True), (1, True), (2, False)]
 
 
 def test_odd_rows_and_odd_items(spark, odd):

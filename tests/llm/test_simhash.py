@@ -16,7 +16,6 @@ from quotelytics.llm.simhash import (
     fingerprint_of,
     near_duplicate_groups,
 )
-from quotelytics.session import default_settings
 from tests.llm.corpora import executed_plan, numbered, odd_rows, prose, sorted_rows
 
 ALL_BITS = (1 << 64) - 1
@@ -102,10 +101,10 @@ def test_odd_rows_each_get_a_group_and_one_of_each_group_stays(odd):
     assert sorted_rows(kept.select("doc_id", "text")) == sorted_rows(survivors)
 
 
-def test_the_texts_and_the_kept_keys_are_each_shuffled_once(spark, odd):
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = executed_plan(drop_near_duplicates(odd))
-    assert len(re.findall(r"Exchange hashpartitioning\(.*identity", plan)) == 2
+def test_the_texts_are_neither_shuffled_nor_copied(odd):
+    kept = drop_near_duplicates(odd)
+    assert "Exchange" not in executed_plan(kept)
+    assert sorted(kept.inputFiles()) == sorted(odd.inputFiles())
 
 
 def test_an_empty_table_has_no_groups(empty):
