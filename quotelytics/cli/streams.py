@@ -125,9 +125,12 @@ def watch_pages(spark: SparkSession, args: Namespace) -> None:
 
 
 def watch_archive(spark: SparkSession, args: Namespace) -> None:
-    """Keep market breadth current as snapshot files land."""
+    """Keep market breadth current as snapshot files land or are rewritten."""
     with _app(spark, args) as app:
-        live_tables.start_breadth(app, stream_lines(spark, args.archive))
+        if args.files_are_final:
+            live_tables.start_breadth(app, stream_lines(spark, args.archive))
+        else:
+            live_tables.start_archive_breadth(app, args.archive)
 
 
 def _app(spark: SparkSession, args: Namespace) -> StreamApp:
@@ -209,6 +212,9 @@ _OUTPUTS = required(
     metavar="OUTPUT",
 )
 _WATCHLIST = required("--watchlist", "Parquet files of followed names")
+_FINAL_FILES = optional(
+    "--files-are-final", "no snapshot is ever rewritten, so read each once", action="store_true"
+)
 
 COMMANDS = (
     Command(relay, _RAW_TOPIC, TOPIC, *_APP),
@@ -228,5 +234,5 @@ COMMANDS = (
     Command(drop_repeats, *_QUOTE_TOPIC, *_APP),
     Command(breakouts, *_QUOTE_TOPIC, *_APP, QUOTES, _WATCHLIST, *_DELIVERY),
     Command(watch_pages, PAGES, ARCHIVE, *_APP),
-    Command(watch_archive, ARCHIVE, *_APP),
+    Command(watch_archive, ARCHIVE, *_APP, _FINAL_FILES),
 )

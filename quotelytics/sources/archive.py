@@ -6,9 +6,11 @@ Two kinds of file are read, also side by side in one folder:
 * ``2025-03-24/stock_2025-03-24_17th.0.csv``, as :func:`write_snapshots` writes it. A round of
   very many pages goes on in ``.1.csv`` and so on.
 
-A snapshot file lists each stock about once, so it is small and is read in one piece.
+A snapshot file lists each stock about once, so it is small and is read in one piece. When files
+are rewritten, their names are added to a hidden folder of notices, which streams can follow.
 """
 
+import uuid
 from collections.abc import Iterable, Iterator
 from datetime import date
 from itertools import groupby
@@ -23,7 +25,7 @@ from quotelytics.operators.pages import LISTING_ORDER, ROUND
 from quotelytics.schema import QUOTE, QUOTE_FIELDS, SNAPSHOT_LINES
 from quotelytics.session import partition_count, ship_task_code
 from quotelytics.sources import folders
-from quotelytics.sources.files import published_file
+from quotelytics.sources.files import file_exists, published_file
 from quotelytics.sources.tables import empty, file_stream
 
 PAGES_PER_FILE = 100
@@ -39,6 +41,8 @@ _WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 _WRITTEN_FILES = {"pathGlobFilter": "stock_*th.*.csv", "recursiveFileLookup": "true"}
 _WRITTEN_NAME = r"\Astock_(.+)_(-?\d+)th\.(\d+)\.csv\z"
 _DATE_FOLDER = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+_NOTICES = "_notices/rewritten"
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Written files are well-formed CSV, where an enclosed line feed does not end a record. Uploaded
 # files may hold cut lines, so there every line feed does.
@@ -72,9 +76,15 @@ def write_snapshots(
         lines = lines.unionByName(blanks, allowMissingColumns=True)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rewritten = []
         for name, texts in groupby(_texts_by_file(batches), itemgetter(0)):
+            if file_exists(f"{root}/{name}"):
+                rewritten.append(f"{name}\n".encode())
             with published_file(f"{root}/{name}") as file:
                 file.writelines(text for _, text in texts)
+        if rewritten:
+            with published_file(f"{root}/{_NOTICES}/{uuid.uuid4().hex}.txt") as notice:
+                notice.writelines(rewritten)
         yield from ()
 
     ship_task_code()
@@ -115,6 +125,15 @@ def stream_lines(spark: SparkSession, folder: str, files_per_trigger: int = 10_0
     )
 
 
+def stream_changes(spark: SparkSession, folder: str, files_per_trigger: int = 10_000) -> DataFrame:
+    """The ``file_path`` of each snapshot when it lands, and again whenever it is rewritten."""
+    files, notices = (file_stream(spark, files_per_trigger) for _ in range(2))
+    landed = files.load(folder, "binaryFile", _LISTING, recursiveFileLookup="true").select("path")
+    # As a glob, the folder of notices need not exist yet.
+    rewritten = notices.text(f"{folder}/{_NOTICES}*")
+    return landed.union(rewritten).select(_snapshot_path("path").alias("file_path"))
+
+
 def _date_folders(spark: SparkSession, folder: str, dates: Iterable[date]) -> list[str]:
     return [path for day in dates if folders.exists(spark, path := f"{folder}/{day}")]
 
@@ -145,10 +164,14 @@ def _texts_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, byt
         yield from zip(runs.values.to_pylist(), pc.binary_join(lines, b"").to_pylist())
 
 
+def _snapshot_path(path: str) -> Column:
+    """The date folder and the name of the snapshot file that the file at ``path`` is part of."""
+    return F.regexp_replace(F.substring_index(path, "/", -2), r"th\.\d+\.csv\z", "th.txt")
+
+
 def _split_into_lines(files: DataFrame) -> DataFrame:
     """Split files into lines. The written files of a round appear as its one snapshot file."""
-    path = F.substring_index("_metadata.file_path", "/", -2)
-    file_path = F.regexp_replace(path, r"th\.\d+\.csv\z", "th.txt")
+    file_path = _snapshot_path("_metadata.file_path")
     piece = _name_parts()[2]
     # Line numbers only have to rise, so each file of a round gets a range of its own.
     lines_before = F.shiftleft(F.zeroifnull(piece), 32)

@@ -15,6 +15,12 @@ def open_file(path: str) -> pa.NativeFile:
     return system.open_input_file(location)
 
 
+def file_exists(path: str) -> bool:
+    """Whether there is a file at ``path``."""
+    system, location = _resolve(path)
+    return system.get_file_info(location).is_file
+
+
 @contextmanager
 def published_file(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears at ``path`` only once it is complete.

@@ -4,15 +4,22 @@ Spark's state store holds the running aggregates and emits the rows that a batch
 totals rather than differences, so upserting a repeated batch changes nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelytics.operators import daily
 from quotelytics.operators.bars import bar_measures
-from quotelytics.operators.snapshots import TIME_ORDER, snapshot_quotes
+from quotelytics.operators.snapshots import TIME_ORDER, snapshot_lines, snapshot_quotes
+from quotelytics.session import cached
+from quotelytics.sources import archive
 from quotelytics.sources.tables import Table, empty, schema_of
 from quotelytics.streaming.app import StreamApp
 
+ROUNDS_PER_RANGE = 32
+_BREADTH = (
+    "trade_date date, market string, rise bigint, const bigint, fall bigint, line_count bigint"
+)
+
 
 def start_latest_quotes(app: StreamApp, quotes: DataFrame, buckets: int = 8) -> Table:
     """Keep one row per code with its newest quote and its number of messages.
@@ -59,3 +66,52 @@ def start_breadth(app: StreamApp, lines: DataFrame) -> Table:
 
     app.on_each_batch(changes, "breadth", update, "update")
     return breadth
+
+
+def start_archive_breadth(app: StreamApp, archive_dir: str) -> Table:
+    """Like :func:`start_breadth`, also where late pages or reruns rewrite rounds already seen.
+
+    A running aggregate cannot take a line back. So each stock's first and last quote are stored per
+    range of rounds, and a batch reads again only the ranges in which a file has changed.
+    """
+    breadth = Table(app.path("breadth"), _BREADTH, "trade_date")
+
+    def update(changed: DataFrame, _: int) -> None:
+        spark = changed.sparkSession
+        with cached(changed.distinct()) as touched:
+            by_date = touched.groupBy("trade_date").agg(F.collect_list("round_range"))
+            for day, ranges in by_date.collect():
+                scope = touched.where(F.col("trade_date") == day)
+                edges = _range_edges(archive.read_lines(spark, archive_dir, [day]), ranges)
+                stored = Table(app.path(f"stock_ranges/{day}"), schema_of(edges), "round_range")
+                stored.replace_partitions(edges, scope)
+                breadth.replace_partitions(_breadth_of_ranges(stored.read(spark)), scope)
+
+    changes = snapshot_lines(archive.stream_changes(app.spark, archive_dir))
+    app.on_each_batch(changes.select("trade_date", _round_range()), "archive_breadth", update)
+    return breadth
+
+
+def _round_range() -> Column:
+    return F.call_function("div", F.col("round_no"), F.lit(ROUNDS_PER_RANGE)).alias("round_range")
+
+
+def _range_edges(lines: DataFrame, ranges: list[int]) -> DataFrame:
+    """Per stock and one of ``ranges``: its ``first`` and ``last`` quote, and its ``line_count``."""
+    quotes = snapshot_quotes(snapshot_lines(lines).where(_round_range().isin(ranges)))
+    quote = F.struct(*TIME_ORDER, "price")
+    edges = {"first": F.min(quote), "last": F.max(quote), "line_count": F.count("*")}
+    return (
+        quotes.where(F.col("code").isNotNull())
+        .groupBy(*daily.STOCK_DAY, _round_range())
+        .agg(*(edge.alias(name) for name, edge in edges.items()))
+    )
+
+
+def _breadth_of_ranges(edges: DataFrame) -> DataFrame:
+    days = edges.groupBy(*daily.STOCK_DAY).agg(
+        F.min("first")["price"].alias("open_price"),
+        F.max("last")["price"].alias("close_price"),
+        F.sum("line_count").alias("line_count"),
+    )
+    return daily.breadth(days, "line_count")

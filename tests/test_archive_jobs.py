@@ -214,3 +214,28 @@ def test_a_snapshot_with_an_old_file_time_is_still_picked_up(spark, tmp_path):
             lines = archive.stream_lines(spark, f"{tmp_path}/archive")
             breadth = live_tables.start_breadth(app, lines)
     assert values(breadth.read(spark), "line_count", "rise") == [(2, 1)]
+
+
+def test_live_breadth_follows_rounds_that_are_extended_or_emptied(spark, tmp_path):
+    def breadth_after(*landed):
+        ingest(spark, tmp_path, *landed)
+        with StreamApp(spark, f"{tmp_path}/app", catch_up=True) as app:
+            breadth = live_tables.start_archive_breadth(app, f"{tmp_path}/archive")
+        return values(breadth.read(spark), "market", "line_count", "rise", "fall")
+
+    last_round = 2 * live_tables.ROUNDS_PER_RANGE
+    opening, closing = page([quote(10.0)], 1), page([quote(11.0)], last_round, 0, 60)
+    late = page([quote(9.0), quote(5.0, stock="SZ1")], last_round, 1, 61)
+    assert breadth_after(opening, closing) == [("SH", 2, 1, 0)]
+    assert breadth_after(closing, late) == [("SH", 3, 0, 1), ("SZ", 1, 0, 0)]
+    assert archive.read_lines(spark, f"{tmp_path}/archive").count() == 4
+    assert breadth_after(page([], 1), page([], last_round)) == []
+
+
+def test_asking_for_some_rounds_opens_only_their_files(spark, tmp_path):
+    ingest(spark, tmp_path, *(page([quote()], round_no) for round_no in range(1, 6)))
+    lines = snapshots.snapshot_lines(archive.read_lines(spark, f"{tmp_path}/archive", [FRIDAY]))
+    quotes = snapshots.snapshot_quotes(lines.where("round_no div 2 = 1"))
+    assert len(quotes.collect()) == 2
+    scan = quotes._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 2

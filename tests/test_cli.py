@@ -27,6 +27,7 @@ def test_from_landed_pages_to_reports_and_replayed_alerts(spark, run, tmp_path,
     for job in ("market-report", "stock-report", "load-archive"):
         run(f"{job} --archive ~/archive --output ~/{job} --quarantine ~/bad --date 2024-01-12")
     run("watch-archive --archive ~/archive --folder ~/live --catch-up")
+    run("watch-archive --archive ~/archive --folder ~/once --catch-up --files-are-final")
     run("watch-pages --pages ~/landing --archive ~/streamed --folder ~/live --catch-up")
     run("market-report --archive ~/streamed --output ~/streamed-report --quarantine ~/bad")
     run("publish --archive ~/archive --topic ~/topic")
@@ -36,7 +37,7 @@ def test_from_landed_pages_to_reports_and_replayed_alerts(spark, run, tmp_path,
         return spark.read.parquet(f"{tmp_path}/{name}")
 
     assert "SH" in capsys.readouterr().out
-    for breadth in ("market-report", "streamed-report", "live/breadth"):
+    for breadth in ("market-report", "streamed-report", "live/breadth", "once/breadth"):
         assert values(table(breadth), "market", "rise", "const") == [("SH", 1, 0), ("SZ", 0, 1)]
     assert values(table("stock-report"), "return_text") == [("0.0%",), ("6.0%",)]
     assert table("load-archive").count() == spark.read.csv(f"{tmp_path}/streamed/*").count() == 8
