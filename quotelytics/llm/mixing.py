@@ -6,9 +6,10 @@ in turn, and a document is then drawn with its cell's weight as its probability.
 DataFrame expressions, and the documents themselves are not shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from math import isclose
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -89,29 +90,15 @@ def rake(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """Per ``cell``, an array of attribute values: its ``tokens`` and its sampling ``probability``.
 
     No document is repeated, so a probability is at most 1. A value that has too few tokens for its
-    share is taken whole, and the others divide what it leaves. The result carries a broadcast hint
-    if it has at most ``MAX_BROADCAST_CELLS`` rows.
+    share is taken whole, and the others divide what it leaves. Up to ``MAX_BROADCAST_CELLS`` cells
+    are raked in one task and carry a broadcast hint; more go through the same steps in many tasks.
     """
     sized = documents.select(_cell(mixture), F.greatest(mixture.tokens, F.lit(0)).alias("tokens"))
     cells = materialize(sized.groupBy("cell").agg(F.sum("tokens").alias("tokens")), "cells")
-    is_small = cells.count() <= MAX_BROADCAST_CELLS
-
-    def gathered(table: DataFrame) -> DataFrame:
-        # Within one partition, the many windows below need no shuffle.
-        return table.coalesce(1) if is_small else table
-
-    axes = range(len(mixture.marginals))
-    cells = _with_targets(gathered(cells), mixture).withColumn("weight", F.lit(float(mixture.keep)))
-    for done in range(0, mixture.max_sweeps, _SWEEPS_PER_PLAN):
-        for axis in [*reversed(axes)] * min(_SWEEPS_PER_PLAN, mixture.max_sweeps - done):
-            cells = cells.withColumn("weight", _raked_weight(axis))
-        cells = gathered(materialize(cells, "raked-cells"))
-        misses = F.array(*(F.abs(_expected(axis) - F.col(f"target_{axis}")) for axis in axes))
-        missed = F.array_max(misses) > mixture.tolerance * F.col("budget")
-        if cells.select(missed.alias("missed")).where("missed").isEmpty():
-            break
-    raked = cells.select("cell", "tokens", _probability().alias("probability"))
-    return F.broadcast(raked) if is_small else raked
+    result = ["cell", "tokens", _probability().alias("probability")]
+    if cells.count() <= MAX_BROADCAST_CELLS:
+        return F.broadcast(_rake_few(cells, mixture).select(result))
+    return _rake_many(cells, mixture).select(result)
 
 
 def mixture_draws(documents: DataFrame, mixture: Mixture) -> DataFrame:
@@ -147,13 +134,80 @@ def _probability() -> Column:
     return F.least("weight", F.lit(1.0))
 
 
+def _rake_few(cells: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add each cell's ``weight``. Within one partition, the many windows need no shuffle."""
+    axes = range(len(mixture.marginals))
+    cells = _with_targets(cells.coalesce(1), mixture)
+    cells = cells.withColumn("weight", F.lit(float(mixture.keep)))
+    for steps in _steps_between_checks(mixture):
+        for axis in steps:
+            cells = cells.withColumn("weight", _raked_weight(f"target_{axis}", _expected(axis)))
+        cells = materialize(cells, "raked-cells").coalesce(1)
+        misses = F.array(*(F.abs(_expected(axis) - F.col(f"target_{axis}")) for axis in axes))
+        missed = F.array_max(misses) > mixture.tolerance * F.col("budget")
+        if cells.select(missed.alias("missed")).where("missed").isEmpty():
+            break
+    return cells
+
+
+def _rake_many(cells: DataFrame, mixture: Mixture) -> DataFrame:
+    """``_rake_few`` by aggregates and joins, so that no task holds all cells of a common value."""
+    axes = range(len(mixture.marginals))
+    budget = mixture.keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    targets = [_value_targets(cells, axis, mixture.marginals[axis], budget) for axis in axes]
+
+    def standing(weighted: DataFrame, axis: int) -> DataFrame:
+        expected = F.sum(F.col("tokens") * _probability()).alias("expected")
+        return weighted.groupBy(_value(axis)).agg(expected).join(targets[axis], "value")
+
+    cells = cells.withColumn("weight", F.lit(float(mixture.keep)))
+    weight = _raked_weight("target", "expected").alias("weight")
+    missed = F.abs(F.col("expected") - F.col("target")) > mixture.tolerance * budget
+    for steps in _steps_between_checks(mixture):
+        for axis in steps:
+            sums = materialize(standing(cells, axis), "raked-values")
+            raked = cells.select("*", _value(axis)).join(sums, "value")
+            cells = materialize(raked.select("cell", "tokens", weight), "raked-cells")
+        if all(standing(cells, axis).where(missed).isEmpty() for axis in axes):
+            break
+    return cells
+
+
+def _steps_between_checks(mixture: Mixture) -> Iterator[list[int]]:
+    """The axes to rake in turn, a few sweeps at a time. Every sweep ends with the first axis."""
+    sweep = [*reversed(range(len(mixture.marginals)))]
+    for done in range(0, mixture.max_sweeps, _SWEEPS_PER_PLAN):
+        yield sweep * min(_SWEEPS_PER_PLAN, mixture.max_sweeps - done)
+
+
+def _value(axis: int) -> Column:
+    """A cell's ``value`` on ``axis``, inside an array so that null joins like any other."""
+    return F.slice("cell", axis + 1, 1).alias("value")
+
+
+def _value_targets(cells: DataFrame, axis: int, marginal: Marginal, budget: float) -> DataFrame:
+    """Each ``value`` with the ``target`` of ``_with_targets``, found without sorting the values.
+
+    Those that a level takes whole leave tokens to the rest, so the level rises until it holds.
+    """
+    supply, share = F.col("supply"), F.col("share")
+    values = cells.groupBy(_value(axis)).agg(F.sum("tokens").alias("supply"))
+    values = values.withColumn("share", marginal.share(F.col("value")[0], supply))
+    values, level, previous = materialize(values, "values"), 0.0, -1.0
+    while not isclose(level, previous, rel_tol=1e-12):
+        whole, previous = supply <= level * share, level
+        taken, left = values.agg(F.sum(F.when(whole, supply)), F.sum(F.when(~whole, share))).first()
+        level = max(level, (budget - (taken or 0)) / left) if left else level
+    return values.select("value", F.least(supply, level * share).alias("target"))
+
+
 def _expected(axis: int) -> Column:
     """The tokens that the present weights would sample of a cell's value on ``axis``."""
     return F.sum(F.col("tokens") * _probability()).over(Window.partitionBy(f"value_{axis}"))
 
 
-def _raked_weight(axis: int) -> Column:
-    factor = F.coalesce(F.try_divide(f"target_{axis}", _expected(axis)), F.lit(0.0))
+def _raked_weight(target: Column | str, expected: Column | str) -> Column:
+    factor = F.coalesce(F.try_divide(target, expected), F.lit(0.0))
     return F.least(factor * F.col("weight"), F.lit(_LARGEST_WEIGHT))
 
 

@@ -74,6 +74,15 @@ def test_a_scarce_value_is_taken_whole_and_an_unlisted_one_not_at_all(spark, mon
     assert found == pytest.approx(expected)
 
 
+def test_many_cells_get_the_same_weights_without_a_window(corpus, monkeypatch):
+    scarce = Marginal(F.nullif(F.greatest(F.col("doc_id") % 90 - 30, F.lit(0)), F.lit(7)), None, 0)
+    mixture = Mixture([scarce, *to_targets(0.8).marginals[1:]], F.col("size"), 0.8, max_sweeps=2)
+    in_one_task = probabilities(rake(corpus, mixture))
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_CELLS", 0)
+    monkeypatch.delattr(mixing, "Window")
+    assert probabilities(rake(corpus, mixture)) == pytest.approx(in_one_task)
+
+
 def test_of_contradicting_targets_the_first_is_met(spark):
     rows = [("a", "x", 100), ("b", "y", 100)]
     table = spark.createDataFrame(rows, "source string, lang string, n long")
